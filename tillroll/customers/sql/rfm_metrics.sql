@@ -1,0 +1,2 @@
+SELECT * REPLACE (CAST(m AS DOUBLE) AS m)
+FROM (${exact_metrics})
