@@ -9,7 +9,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.totals import add_up, negated
 from tillroll.shop.sales import category_months
 from tillroll.sources.saved import SavedTables
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import cached
 
 _KEY = ("month", "product_category")
 _FIGURES = ("tpv", "tpo", "total_cost")
@@ -27,21 +27,20 @@ def refresh_category_metrics(
     if loads.start is None:
         tables.replace(_figures(loads.new(items), products, loads.new(orders)), partition_by="month")
         return
-    changed = checkpoint(
-        loads.new(items).select("order_id").union(loads.new(orders).select("order_id")).distinct()
-    )
-
-    def of_changed_orders(rows: DataFrame, *columns: str) -> DataFrame:
-        needed = loads.so_far(rows).select("order_id", "loaded_at", *columns)
-        return checkpoint(lookup(needed, changed, "order_id", "left_semi"))
-
-    items = of_changed_orders(items, "product_id", "sale_price")
-    orders = of_changed_orders(orders, "created_at", "num_of_item")
-    before = _figures(loads.earlier(items), products, loads.earlier(orders))
-    gains = checkpoint(add_up(_KEY, _figures(items, products, orders), negated(_KEY, before)))
-    months = [row.month for row in gains.select("month").distinct().collect()]
-    affected = tables.read_partitions("month", months)
-    tables.replace_partitions(add_up(_KEY, affected, gains), "month", months)
+    new_ids = loads.new(items).select("order_id").union(loads.new(orders).select("order_id"))
+    items = loads.so_far(items).select("order_id", "product_id", "sale_price", "loaded_at")
+    orders = loads.so_far(orders).select("order_id", "created_at", "num_of_item", "loaded_at")
+    with (
+        cached(new_ids.distinct()) as changed,
+        cached(lookup(items, changed, "order_id", "left_semi")) as their_items,
+        cached(lookup(orders, changed, "order_id", "left_semi")) as their_orders,
+    ):
+        before = _figures(loads.earlier(their_items), products, loads.earlier(their_orders))
+        after = _figures(their_items, products, their_orders)
+        with cached(add_up(_KEY, after, negated(_KEY, before))) as gains:
+            months = [row.month for row in gains.select("month").distinct().collect()]
+            affected = tables.read_partitions("month", months)
+            tables.replace_partitions(add_up(_KEY, affected, gains), "month", months)
 
 
 def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tillroll.functions.periods import month_label
 from tillroll.operators.totals import add_up, negated
 from tillroll.shop.cohorts import TRACKED_MONTHS, active_months, cohort_cells, with_cohort
 from tillroll.sources.saved import SavedTables
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import cached
 
 _CELL = ["cohort", "month_index"]
 _USER_MONTHS = "user_months"
@@ -20,21 +20,14 @@ def merge_cohort_cells(tables: SavedTables, orders: DataFrame) -> None:
     they are in now; no other user is looked at. A cohort can only move back, so of each user just
     the months within the tracked span need remembering.
     """
-    arrived = checkpoint(active_months(orders))
-    known = tables.read(_USER_MONTHS, or_empty=arrived.schema).join(arrived, "user_id", "left_semi")
-    months = checkpoint(
-        known.withColumn("is_known", F.lit(True))
-        .unionByName(arrived.withColumn("is_known", F.lit(False)))
-        .groupBy("user_id", "month")
-        .agg(F.bool_or("is_known").alias("is_known"))
-    )
-    left = cohort_cells(months.where("is_known"), TRACKED_MONTHS)
-    entered = cohort_cells(months, TRACKED_MONTHS)
-    cells = add_up(_CELL, saved_cells(tables), entered, negated(_CELL, left))
-    tables.replace(cells.where(F.col("cnt") > 0))
+    with cached(active_months(orders)) as arrived, cached(_histories(tables, arrived)) as months:
+        left = cohort_cells(months.where("is_known"), TRACKED_MONTHS)
+        entered = cohort_cells(months, TRACKED_MONTHS)
+        cells = add_up(_CELL, saved_cells(tables), entered, negated(_CELL, left))
+        tables.replace(cells.where(F.col("cnt") > 0))
 
-    worth_keeping = ~F.col("is_known") & (F.col("month_index") <= TRACKED_MONTHS)
-    tables.append(with_cohort(months).where(worth_keeping).select(*arrived.columns), _USER_MONTHS)
+        tracked = with_cohort(months).where(F.col("month_index") <= TRACKED_MONTHS)
+        tables.append(tracked.where(~F.col("is_known")).select(*arrived.columns), _USER_MONTHS)
 
 
 def saved_cells(tables: SavedTables) -> DataFrame:
@@ -50,3 +43,15 @@ def compare_cells(before: DataFrame, after: DataFrame) -> DataFrame:
         .fillna(0, ["cnt_before", "cnt"])
         .select(month_label("cohort").alias("cohort_date"), "month_index", "cnt_before", "cnt")
     )
+
+
+def _histories(tables: SavedTables, arrived: DataFrame) -> DataFrame:
+    """The old and the new months of the users in a batch; ``is_known`` marks the old ones."""
+    remembered = tables.read(_USER_MONTHS, or_empty=arrived.schema)
+    return (
+        remembered.join(arrived, "user_id", "left_semi")
+        .withColumn("is_known", F.lit(True))
+        .unionByName(arrived.withColumn("is_known", F.lit(False)))
+        .groupBy("user_id", "month")
+        .agg(F.bool_or("is_known").alias("is_known"))
+    )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_label, month_number
+from tillroll.sources.catalog import ORDERS, SCHEMAS
 from tillroll.sources.saved import SavedTables
+from tillroll.sources.workspace import cached
 
 # Of an order's rows, the greatest by these columns wins. Null is least in each.
 _PRECEDENCE = ("loaded_at", "status", "created_at", "user_id", "num_of_item")
@@ -18,21 +20,13 @@ def upsert_orders(tables: SavedTables, batch: DataFrame) -> None:
     The table is divided by the month in which an order was first loaded. A batch rewrites only its
     own months and those of the orders that it sends again.
     """
-    incoming = _with_partition(batch.withColumn("first_loaded_at", F.col("loaded_at")))
-    stored = tables.read(or_empty=incoming.schema)
-    resent = stored.join(incoming.select("order_id").distinct(), "order_id", "left_semi")
-    months = [row[0] for row in incoming.unionByName(resent).select(_PARTITION).distinct().collect()]
-    winners = (
-        stored.where(F.col(_PARTITION).isin(months))
-        .unionByName(incoming)
-        .groupBy("order_id")
-        .agg(
-            F.max(F.struct(*_PRECEDENCE)).alias("winner"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-        )
-        .select("order_id", "winner.*", "first_loaded_at")
-    )
-    tables.replace_partitions(_with_partition(winners).select(*stored.columns), _PARTITION, months)
+    with cached(_winners(batch.withColumn("first_loaded_at", F.col("loaded_at")))) as incoming:
+        stored = tables.read(or_empty=incoming.schema)
+        resent = stored.join(incoming, "order_id", "left_semi")
+        touched = incoming.unionByName(resent).select(_PARTITION).distinct()
+        months = [row[_PARTITION] for row in touched.collect()]
+        affected = stored.where(F.col(_PARTITION).isin(months))
+        tables.replace_partitions(_winners(affected.unionByName(incoming)), _PARTITION, months)
 
 
 def current_orders(tables: SavedTables) -> DataFrame:
@@ -40,5 +34,14 @@ def current_orders(tables: SavedTables) -> DataFrame:
     return tables.read().drop(_PARTITION)
 
 
-def _with_partition(orders: DataFrame) -> DataFrame:
-    return orders.withColumn(_PARTITION, month_label(month_number("first_loaded_at")))
+def _winners(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("order_id")
+        .agg(
+            F.max(F.struct(*_PRECEDENCE)).alias("winner"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+        )
+        .select("order_id", "winner.*", "first_loaded_at")
+        .select(*SCHEMAS[ORDERS], "first_loaded_at")
+        .withColumn(_PARTITION, month_label(month_number("first_loaded_at")))
+    )

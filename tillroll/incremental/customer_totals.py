@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.customers.metrics import sale_lines
 from tillroll.sources.saved import SavedTables
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import cached
 
 _ORDER = ["customer_id", "order_id"]
 _COUNTED_ORDERS = "counted_orders"
@@ -26,25 +26,12 @@ def merge_customer_totals(tables: SavedTables, lines: DataFrame) -> None:
             F.count("*").alias("lines"),
         )
     )
-    counted = tables.read(_COUNTED_ORDERS, or_empty=orders.select(*_ORDER).schema)
-    is_new = F.col("order_id").isNotNull() & F.col("is_counted").isNull()
-    arrived = checkpoint(
-        orders.join(counted.withColumn("is_counted", F.lit(True)), _ORDER, "left").select(
-            *_ORDER, "last_order_date", is_new.cast("bigint").alias("f"), "m", "lines"
+    with cached(orders) as batch, cached(_uncounted(tables, batch.select(*_ORDER))) as new_orders:
+        gains = batch.withColumn("f", F.lit(0)).unionByName(
+            new_orders.withColumn("f", F.lit(1)), allowMissingColumns=True
         )
-    )
-    gains = arrived.drop("order_id")
-    totals = (
-        tables.read(or_empty=gains.schema)
-        .unionByName(gains)
-        .groupBy("customer_id")
-        .agg(
-            F.max("last_order_date").alias("last_order_date"),
-            *[F.sum(name).alias(name) for name in ("f", "m", "lines")],
-        )
-    )
-    tables.replace(totals)
-    tables.append(arrived.where(F.col("f") == 1).select(*_ORDER), _COUNTED_ORDERS)
+        tables.replace(_add_gains(tables, gains.drop("order_id")))
+        tables.append(new_orders, _COUNTED_ORDERS)
 
 
 def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -60,3 +47,25 @@ def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     matched = after.join(earlier, "customer_id", "left")
     return matched.select("customer_id", "last_order_date", "f", "m", outcome.alias("outcome"))
+
+
+def _uncounted(tables: SavedTables, orders: DataFrame) -> DataFrame:
+    orders = orders.dropna()
+    if _COUNTED_ORDERS not in tables:
+        return orders
+    # Narrowing the history to the batch first lets Spark broadcast a small batch to its scan, where
+    # an anti join with all of it would have to shuffle it.
+    counted = tables.read(_COUNTED_ORDERS).join(orders, _ORDER, "left_semi")
+    return orders.join(counted, _ORDER, "left_anti")
+
+
+def _add_gains(tables: SavedTables, gains: DataFrame) -> DataFrame:
+    return (
+        tables.read(or_empty=gains.schema)
+        .unionByName(gains)
+        .groupBy("customer_id")
+        .agg(
+            F.max("last_order_date").alias("last_order_date"),
+            *[F.sum(name).alias(name) for name in ("f", "m", "lines")],
+        )
+    )

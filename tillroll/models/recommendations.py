@@ -23,11 +23,18 @@ from tillroll.functions.periods import within
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import running_totals
 from tillroll.shop.sales import catalogue
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
 # Everyone's taste weighs as much as this many products of a buyer's own history.
 PRIOR_PRODUCTS = 5.0
 
+# The places of a chart that fit in the bits of a long. Few buyers own nearly all of them.
+_TOP_PLACES = 64
+
+_OVERALL = "overall"
+_ENTRY = ["chart", "place"]
+_SHELF = ["user_id", "chart"]
+
 
 def bought_products(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each ``user_id`` and ``product_id`` that share an order in any status, once."""
@@ -49,35 +56,17 @@ def recommend(
     if the catalogue has run out.
     """
     bought = checkpoint(bought_products(orders, items))
-    charts = checkpoint(_charts(bought, products))
-    owned = lookup(bought, charts.select("product_id", "chart", "place"), "product_id")
-    buyers = orders.select("user_id").dropna().distinct()
-    openings = checkpoint(_first_open_places(checkpoint(owned.drop("product_id")), buyers, count))
-
-    entry = F.struct("chart", "place").alias("entry")
-    candidates = lookup(
-        openings.select("user_id", "owned", entry),
-        charts.select(entry, "product_id", "category", "share_of_chart", "share_of_all"),
-        "entry",
-    )
-    taste = F.when(F.col("entry.chart.is_overall"), 0).otherwise(F.col("owned"))
-    buyer = Window.partitionBy("user_id")
-    best_first = buyer.orderBy(F.desc("weight"), "product_id")
-    return (
-        candidates.groupBy("user_id", "product_id", "category")
-        .agg(
-            F.max(taste * F.col("share_of_chart") + prior * F.col("share_of_all")).alias("weight"),
-            F.max("owned").alias("owned"),
-        )
-        .select(
-            "user_id",
-            F.row_number().over(best_first).alias("rank"),
-            "product_id",
-            "category",
-            (F.col("weight") / (F.max("owned").over(buyer) + prior)).alias("score"),
-        )
-        .where(F.col("rank") <= count)
-    )
+    charts = sized_checkpoint(_charts(bought, products))
+    owned = lookup(bought, charts.select("product_id", *_ENTRY), "product_id").drop("product_id")
+    shelves = checkpoint(_shelves(owned, orders.select("user_id").dropna()))
+
+    tops = sized_checkpoint(charts.where(F.col("place") < _TOP_PLACES))
+    candidates = lookup(_open_top_places(shelves, count), tops, _ENTRY)
+    crowded = shelves.where(_TOP_PLACES - F.bit_count("top_owned") < count)
+    if not crowded.isEmpty():
+        lower = checkpoint(_open_lower_places(owned, sized_checkpoint(crowded), count))
+        candidates = candidates.unionByName(lookup(lower, charts, _ENTRY))
+    return _best_offers(candidates, count, prior)
 
 
 def backtest(
@@ -99,56 +88,93 @@ def backtest(
     )
 
 
-def _chart(category: Column | None = None) -> Column:
-    """The key of one category's chart, or of the overall chart."""
-    name = F.lit(None).cast("string") if category is None else category
-    return F.struct(F.lit(category is None).alias("is_overall"), name.alias("category"))
-
-
 def _charts(bought: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product's ``place`` by number of buyers, once overall and once in its category."""
-    entries = (
+    """Every product's ``place`` from 0 by number of buyers, overall and in its category's chart."""
+    popularity = checkpoint(
         catalogue(products, "category")
         .join(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id", "left")
         .fillna({"buyers": 0})
-        .withColumn("chart", F.explode(F.array(_chart(), _chart(F.col("category")))))
-        .withColumn("products", F.lit(1))
+    )
+    own_chart = F.coalesce(F.concat(F.lit("category "), "category"), F.lit("no category"))
+    entries = popularity.withColumns(
+        {"chart": F.explode(F.array(F.lit(_OVERALL), own_chart)), "products": F.lit(1)}
     )
     order = [F.desc("buyers"), "product_id"]
-    all_purchases = entries.where("chart.is_overall").agg(F.sum("buyers")).scalar()
+
+    def share_of(total: Column) -> Column:
+        return F.coalesce(ratio(F.col("buyers"), total), F.lit(0.0))
+
     return running_totals(entries, order, ["products", "buyers"], by=["chart"]).select(
         "chart",
-        (F.col("products_before") + 1).alias("place"),
+        F.col("products_before").alias("place"),
         "product_id",
         "category",
-        F.coalesce(ratio(F.col("buyers"), F.col("buyers_total")), F.lit(0.0)).alias("share_of_chart"),
-        F.coalesce(ratio(F.col("buyers"), all_purchases), F.lit(0.0)).alias("share_of_all"),
+        share_of(F.col("buyers_total")).alias("share_of_chart"),
+        share_of(popularity.agg(F.sum("buyers")).scalar()).alias("share_of_all"),
     )
 
 
-def _first_open_places(owned: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """The first places not owned in each of a buyer's charts, with how many are ``owned`` there.
+def _shelves(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per buyer and chart: how many places are ``owned``, and the top ones as bits of ``top_owned``.
 
-    Such a place lies at most ``count`` below the top of the chart or below an owned place. So each
-    owned product proposes a few places on its own, and no buyer's history is gathered anywhere.
+    Every buyer has the overall chart, even with nothing from the catalogue to their name.
     """
-    shelf = F.struct("user_id", "chart").alias("shelf")
-    owned = owned.select(shelf, "place")
-    everyone = buyers.withColumn("chart", _chart()).select(shelf)
-    shelves = checkpoint(
-        owned.unionByName(everyone, allowMissingColumns=True)
-        .groupBy("shelf")
-        .agg(F.count("place").alias("owned"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").cast("int"))
+    top_bit = F.when(F.col("place") < _TOP_PLACES, bit).otherwise(0)
+    return (
+        owned.unionByName(buyers.withColumn("chart", F.lit(_OVERALL)), allowMissingColumns=True)
+        .groupBy(*_SHELF)
+        .agg(F.count("place").alias("owned"), F.bit_or(top_bit).alias("top_owned"))
     )
-    near_the_top = lookup(owned, shelves, "shelf").where(F.col("place") < F.col("owned") + count)
-    proposals = (
-        near_the_top.unionByName(shelves.withColumn("place", F.lit(0)))
-        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)))
-        .join(owned, ["shelf", "place"], "left_anti")
-        .distinct()
+
+
+def _open_top_places(shelves: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` places that are not owned, as far as the top of the chart has them."""
+    last_needed = F.least(F.bit_count("top_owned") + count, F.lit(_TOP_PLACES)) - 1
+    places = F.filter(F.sequence(F.lit(0), last_needed), lambda at: F.getbit("top_owned", at) == 0)
+    return shelves.select(*_SHELF, "owned", F.explode(F.slice(places, 1, count)).alias("place"))
+
+
+def _open_lower_places(owned: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` places below the top that are not owned.
+
+    Each lies at most ``count`` below the top or below an owned place. So every owned product proposes
+    a few places on its own, and not even the longest history is gathered in one task.
+    """
+    place = F.col("place")
+    shelves = shelves.drop("top_owned")
+    taken = checkpoint(
+        lookup(owned.where(place >= _TOP_PLACES), shelves, _SHELF).where(
+            place < _TOP_PLACES + F.col("owned") + count
+        )
     )
     return (
-        proposals.withColumn("nth", F.row_number().over(Window.partitionBy("shelf").orderBy("place")))
+        taken.unionByName(shelves.withColumn("place", F.lit(_TOP_PLACES - 1)))
+        .withColumn("place", F.explode(F.sequence(place + 1, place + count)))
+        .subtract(taken)
+        .withColumn("nth", F.row_number().over(Window.partitionBy(*_SHELF).orderBy(place)))
         .where(F.col("nth") <= count)
-        .select("shelf.*", "place", "owned")
+        .drop("nth")
+    )
+
+
+def _best_offers(candidates: DataFrame, count: int, prior: float) -> DataFrame:
+    """Score and rank the candidates, of which a buyer has a few for each of their charts."""
+    # A product from one of the buyer's categories also comes by that chart, with the higher weight.
+    taste = F.when(F.col("chart") == _OVERALL, 0).otherwise(F.col("owned"))
+    weight = taste * F.col("share_of_chart") + prior * F.col("share_of_all")
+    buyer = Window.partitionBy("user_id")
+    return (
+        candidates.select("user_id", "product_id", "category", "owned", weight.alias("weight"))
+        .repartition("user_id")
+        .groupBy("user_id", "product_id", "category")
+        .agg(F.max("weight").alias("weight"), F.max("owned").alias("owned"))
+        .select(
+            "user_id",
+            F.row_number().over(buyer.orderBy(F.desc("weight"), "product_id")).alias("rank"),
+            "product_id",
+            "category",
+            (F.col("weight") / (F.max("owned").over(buyer) + prior)).alias("score"),
+        )
+        .where(F.col("rank") <= count)
     )

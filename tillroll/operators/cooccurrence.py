@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.operators.totals import add_up
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
 _PAIR = ["item_a", "item_b"]
 
@@ -26,7 +26,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 128)
     shapes the work and never the result: baskets up to that size are paired directly.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = checkpoint(sizes.where(F.col("size") > block_size))
+    large = sized_checkpoint(sizes.where(F.col("size") > block_size))
     if large.isEmpty():
         pairs = _count_meetings(members, members, ["basket"])
     else:
@@ -50,7 +50,7 @@ def _pairs_with_large_baskets(sized: DataFrame, min_baskets: int, block_size: in
     in_small = sized.where(F.col("size").isNull())
     in_large = sized.where(F.col("size").isNotNull())
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    held_back = checkpoint(
+    held_back = sized_checkpoint(
         in_large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .select("basket", "item")

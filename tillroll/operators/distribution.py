@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from tillroll.operators.ordering import rows_at
+from tillroll.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -37,21 +37,18 @@ def quantiles(
     linearly. Spark's ``percentile`` gives the same but holds all distinct values in one task.
     Whole numbers and money give decimal results, so that comparisons with them are exact.
     """
+    placed = running_totals(counts, ["value"], ["frequency"], by)
 
-    def place(fraction: float, total: Column) -> Column:
-        return _exact(fraction) * (total - 1)
-
-    def neighbours(total: Column) -> list[Column]:
-        return [side(place(p, total)) for p in fractions.values() for side in (F.floor, F.ceil)]
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(F.col("frequency_before") <= position, F.col("value")))
 
     def interpolate(fraction: float) -> Column:
-        at = place(fraction, F.col("total"))
-        below = F.max(F.when(F.col("position") == F.floor(at), F.col("value")))
-        above = F.max(F.when(F.col("position") == F.ceil(at), F.col("value")))
-        return below + F.max(at % 1) * above - F.max(at % 1) * below
+        position = _exact(fraction) * (F.col("frequency_total") - 1)
+        upper_weight = F.max(position % 1)
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return (1 - upper_weight) * below + upper_weight * above
 
-    picked = rows_at(counts, ["value"], "frequency", neighbours, by)
-    return picked.groupBy(*by).agg(*[interpolate(p).alias(name) for name, p in fractions.items()])
+    return placed.groupBy(*by).agg(*[interpolate(p).alias(name) for name, p in fractions.items()])
 
 
 def with_fences(quartiles: DataFrame, reach: float = 1.5) -> DataFrame:

@@ -10,36 +10,51 @@ _PROBE_FRACTION = 0.01
 _SMALLEST_HOT_SHARE = 0.001
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a table that has one row, or a few, for each key.
 
-    The result is that of ``rows.join(table, key, how)`` for an inner, left, semi or anti join. A
+    The result is that of ``rows.join(table, on, how)`` for an inner, left, semi or anti join. A
     table within the session's broadcast limit is left to Spark to broadcast. A larger one needs a
     shuffle, which would send all the rows of a hot key to one task. Those keys are salted: their
     rows are dealt over all partitions, and each partition gets a copy of their table rows.
+
+    Finding the hot keys takes a scan of the key column. If ``rows`` are costly to compute, name
+    the table from which they take their keys as ``probe``.
     """
+    keys = [on] if isinstance(on, str) else on
     if _fits_broadcast(table):
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Keys are recognised by hash, which serves for any type and for null. A collision only salts a
-    # key that did not need it.
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
-    hot = _hot_hashes(rows, key_hash, max(0.5 / partitions, _SMALLEST_HOT_SHARE))
+    # key that did not need it. The cast makes both sides hash alike if their types differ.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+    share = max(0.5 / partitions, _SMALLEST_HOT_SHARE)
+    hot = _hot_hashes(rows if probe is None else probe, key_hash, share)
     if not hot:
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
     # The input partition separates identical rows, which a hash would not, and is the same when a
     # lost task is run again, which a random number need not be.
     salt = F.when(key_hash.isin(hot), F.spark_partition_id() % partitions).otherwise(0)
     last_salt = F.when(key_hash.isin(hot), partitions - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column, share: float) -> list[int]:
     """The hashes of the at most ``1 / share`` keys that hold about that share of the rows."""
-    counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(key_hash.alias("hash")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    return [row.hash for row in counts.where(F.col("count") >= share * total).collect()]
+    hashes = rows.sample(_PROBE_FRACTION, seed=0).select(key_hash.alias("hash"))
+    # The rollup adds the grand total, under a null hash, and no count can exceed it.
+    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash")
+    largest = dict(counts.take(int(1 / share) + 1))
+    total = largest.pop(None, 0)
+    return [value for value, count in largest.items() if count >= share * total]
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

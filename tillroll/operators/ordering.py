@@ -3,11 +3,15 @@
 A window over a whole table, or over a huge group, runs in one task. Here the rows are instead
 range-partitioned into *slices* of the order. Only the slices' totals are accumulated across the
 table; a row's running total is its slice's offset plus a window within that slice.
+
+The order must tell all rows of a group apart, since equal rows cannot be divided between slices.
 """
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.workspace import checkpoint
@@ -20,74 +24,61 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<weight>_before`` and ``<weight>_total`` for each non-null weight column.
 
-    They are its sums over the earlier rows of the group and over the whole group. ``order`` must
-    tell apart all rows of a group, since equal rows cannot be divided between slices.
+    They are its sums over the earlier rows of the group and over the whole group.
     """
-    sliced, slices = _slice(rows, order, weights, by)
-    return _accumulate(sliced, slices, order, weights, by)
-
+    # As a struct, a group with null keys still equals itself in a join.
+    group = F.struct(*by) if by else F.lit(0)
+    tag = F.struct(group.alias("group"), F.spark_partition_id().alias("number"))
+    sliced = _slice(rows, [*by, *order], tag)
 
-def rows_at(
-    rows: DataFrame,
-    order: Order,
-    weight: str,
-    positions: Callable[[Column], Sequence[Column]],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """The rows at some zero-based positions of each group, adding ``position`` and ``total``.
+    whole_group = Window.partitionBy("_slice.group")
+    slices = (
+        sliced.groupBy("_slice")
+        .agg(*[F.sum(w).alias(w) for w in weights])
+        .select(
+            "_slice",
+            *[_sum_before(w, "_slice.group", ["_slice.number"]).alias(f"_{w}") for w in weights],
+            *[F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights],
+        )
+    )
+    if not by:
+        # Without groups there is at most one slice per shuffle partition.
+        slices = F.broadcast(slices)
+    before = {f"{w}_before": F.col(f"_{w}") + _sum_before(w, "_slice", order) for w in weights}
+    offsets = [f"_{w}" for w in weights]
+    return sliced.join(slices, "_slice").withColumns(before).drop("_slice", *offsets)
 
-    A row takes up as many positions as its weight, and ``positions`` maps a group's total weight
-    to the positions wanted. Only the slices that hold one of them are sorted.
-    """
-    sliced, slices = _slice(rows, order, [weight], by)
-    total = F.col(f"{weight}_total")
 
-    def wanted_among(start: Column, length: Column) -> Column:
-        wanted = F.array_distinct(F.array(*positions(total)).cast("array<bigint>"))
-        return F.filter(wanted, lambda position: (position >= start) & (position < start + length))
+def rows_at(rows: DataFrame, order: Order, positions: Callable[[int], Iterable[int]]) -> list[Row]:
+    """Fetch the rows at a few zero-based positions, which are a function of the number of rows.
 
-    in_slice = wanted_among(F.col(f"_{weight}_offset"), F.col(f"_{weight}_size"))
-    needed = slices.withColumn("_wanted", in_slice).where(F.size("_wanted") > 0)
-    before = F.col(f"{weight}_before")
+    Only the slices that hold one of the positions are sorted.
+    """
+    sliced = _slice(rows, order, F.spark_partition_id())
+    sizes = sorted(sliced.groupBy("_slice").count().collect())
+    *offsets, total = accumulate((size for _, size in sizes), initial=0)
+    wanted = [position for position in positions(total) if 0 <= position < total]
+    if not wanted:
+        return []
+    holders = {bisect_right(offsets, position) - 1 for position in wanted}
+    offset_of = {sizes[holder]["_slice"]: offsets[holder] for holder in holders}
+    offset = F.create_map(*[F.lit(part) for entry in offset_of.items() for part in entry])
+    place_in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order)).cast("long")
     return (
-        _accumulate(sliced, needed, order, [weight], by)
-        .withColumn("position", F.explode("_wanted"))
-        .where(F.col("position").between(before, before + F.col(weight) - 1))
-        .select(*rows.columns, "position", total.alias("total"))
+        sliced.where(F.col("_slice").isin(*offset_of))
+        .withColumn("_position", offset[F.col("_slice")] + place_in_slice - 1)
+        .where(F.col("_position").isin(wanted))
+        .select(*rows.columns)
+        .collect()
     )
 
 
-def _slice(
-    rows: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows tagged with their slice, and one row per slice with its size and offset."""
-    # As a struct, a group with null keys still equals itself in a join.
-    group = F.struct(*by) if by else F.lit(0)
-    tag = F.struct(group.alias("group"), F.spark_partition_id().alias("number"))
+def _slice(rows: DataFrame, order: Order, tag: Column) -> DataFrame:
     # Range boundaries come from sampling and differ between evaluations. The checkpoint fixes
     # them, so that offsets and rows agree even if executors are lost in between.
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", tag))
-
-    slices = sliced.groupBy("_slice").agg(*[F.sum(w).alias(f"_{w}_size") for w in weights])
-    whole_group = Window.partitionBy("_slice.group")
-    so_far = whole_group.orderBy("_slice.number")
-    figures = {}
-    for weight in weights:
-        size = F.col(f"_{weight}_size")
-        figures[f"_{weight}_offset"] = F.sum(size).over(so_far) - size
-        figures[f"{weight}_total"] = F.sum(size).over(whole_group)
-    return sliced, slices.withColumns(figures)
+    return checkpoint(rows.repartitionByRange(*order).withColumn("_slice", tag))
 
 
-def _accumulate(
-    sliced: DataFrame, slices: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    if not by:
-        # Without groups there is one slice per shuffle partition at most.
-        slices = F.broadcast(slices)
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = {
-        f"{w}_before": F.col(f"_{w}_offset") + F.sum(w).over(so_far) - F.col(w) for w in weights
-    }
-    helpers = [f"_{w}_{figure}" for w in weights for figure in ("size", "offset")]
-    return sliced.join(slices, "_slice").withColumns(before).drop("_slice", *helpers)
+def _sum_before(weight: str, partition: str, order: Order) -> Column:
+    so_far = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(weight).over(so_far) - F.col(weight)

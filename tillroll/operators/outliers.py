@@ -6,6 +6,7 @@ value alone, so the rows themselves are filtered or changed in place: no join, n
 
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,16 @@ from tillroll.sources.workspace import checkpoint
 
 Limit = Column | Decimal | None
 
+_TRIMMING_PASS = pa.struct(
+    {
+        "pass_no": pa.int32(),
+        "values_in": pa.int64(),
+        "mean": pa.float64(),
+        "stddev": pa.float64(),
+        "removed": pa.int64(),
+    }
+)
+
 
 def is_outside(column: str, low: Limit, high: Limit) -> Column:
     """Whether a value lies strictly outside two limits; false if it or they are null."""
@@ -102,5 +113,5 @@ def trim_until_stable(rows: DataFrame, column: str, threshold: float = 3) -> Dat
         if removed == 0:
             break
         band = after
-    schema = "pass_no int, values_in bigint, mean double, stddev double, removed bigint"
-    return rows.sparkSession.createDataFrame(passes, schema)
+    log = pa.Table.from_struct_array(pa.array(passes, _TRIMMING_PASS))
+    return rows.sparkSession.createDataFrame(log)

@@ -31,51 +31,36 @@ def with_tiles(
     row with which each tile starts, for all measures in one range shuffle, and then tiles every
     row where it lies by comparing it with those few.
     """
-    if tiles < 2:
-        raise ValueError(f"tiles must be at least 2, not {tiles}")
-    rows = checkpoint(rows)
-    starts = _tile_starts(rows, measures, key, tiles)
+    rows = checkpoint(rows.withColumns(dict(measures)))
+    types = dict(rows.dtypes)
 
-    def tile(name: str, measure: Column) -> Column:
+    def tile(name: str, starts: list[Row]) -> Column:
+        # Structs compare field by field, with nulls first.
+        place = F.struct(name, key)
         reached = [
-            _is_at_or_after(measure, F.col(key), start[name], start[key]).cast("int")
+            place >= F.struct(*[F.lit(start[c]).cast(types[c]).alias(c) for c in (name, key)])
             for start in starts
-            if start["_measure"] == list(measures).index(name)
         ]
-        return sum(reached, F.lit(1))
+        return sum((flag.cast("int") for flag in reached), F.lit(1))
 
-    return rows.withColumns({name: tile(name, measure) for name, measure in measures.items()})
+    starts = _tile_starts(rows, list(measures), key, tiles)
+    return rows.withColumns({name: tile(name, starts[name]) for name in measures})
 
 
-def _tile_starts(rows: DataFrame, measures: Mapping[str, Column], key: str, tiles: int) -> list[Row]:
-    """The first row of every tile but the first: at most ``tiles - 1`` rows for each measure."""
+def _tile_starts(rows: DataFrame, names: list[str], key: str, tiles: int) -> dict[str, list[Row]]:
+    """For each named measure, the first row of every tile but the first."""
     # The orderings are laid end to end. Each measure keeps a column, and so a type, of its own.
-    index = F.explode(F.sequence(F.lit(0), F.lit(len(measures) - 1)))
-    stacked = rows.withColumn("_measure", index).select(
-        "_measure",
-        *[
-            F.when(F.col("_measure") == number, measure).alias(name)
-            for number, (name, measure) in enumerate(measures.items())
-        ],
+    stacked = rows.withColumn("_nth", F.explode(F.lit(list(range(len(names)))))).select(
+        "_nth",
+        *[F.when(F.col("_nth") == nth, F.col(name)).alias(name) for nth, name in enumerate(names)],
         key,
-        F.lit(1).alias("_rows"),
     )
 
-    def positions(total: Column) -> list[Column]:
-        count = F.call_function("div", total, F.lit(len(measures)))
-        size, longer_tiles = F.call_function("div", count, F.lit(tiles)), count % tiles
-        starts = [done * size + F.least(F.lit(done), longer_tiles) for done in range(1, tiles)]
-        return [
-            F.when(start < count, number * count + start)
-            for number in range(len(measures))
-            for start in starts
-        ]
-
-    return rows_at(stacked, ["_measure", *measures, key], "_rows", positions).collect()
-
+    def positions(total: int) -> list[int]:
+        count = total // len(names)
+        size, longer_tiles = divmod(count, tiles)
+        starts = [done * size + min(done, longer_tiles) for done in range(1, min(tiles, count))]
+        return [nth * count + start for nth in range(len(names)) for start in starts]
 
-def _is_at_or_after(measure: Column, key: Column, start_value, start_key) -> Column:
-    if start_value is None:
-        return measure.isNotNull() | (key >= start_key)
-    later = (measure > start_value) | ((measure == start_value) & (key >= start_key))
-    return measure.isNotNull() & later
+    found = rows_at(stacked, stacked.columns, positions)
+    return {name: [row for row in found if row["_nth"] == nth] for nth, name in enumerate(names)}

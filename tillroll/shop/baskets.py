@@ -11,7 +11,7 @@ from tillroll.functions.money import ratio
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.joins import lookup
 from tillroll.shop.sales import with_product
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -26,12 +26,12 @@ def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
         .distinct()
     )
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    baskets_with = checkpoint(members.groupBy("item").count())
+    baskets_with = sized_checkpoint(members.groupBy("item").count())
     pairs = checkpoint(frequent_pairs(members, min_baskets))
-    for side in ("a", "b"):
-        pairs = lookup(pairs, baskets_with.toDF(f"item_{side}", f"with_{side}"), f"item_{side}")
+    with_a = lookup(pairs, baskets_with.toDF("item_a", "with_a"), "item_a")
+    with_both = lookup(with_a, baskets_with.toDF("item_b", "with_b"), "item_b", probe=pairs)
     confidence_ab = F.col("baskets") / F.col("with_a")
-    return pairs.select(
+    return with_both.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         "baskets",

@@ -13,7 +13,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.outliers import is_outside
 from tillroll.operators.series import fill_gaps
 from tillroll.shop.sales import category_months, category_sales, with_product
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
 
 def daily_category_revenue(
@@ -134,7 +134,7 @@ def category_price_outliers(
     # As a struct, the null category equals itself in the joins below.
     grouped = with_product(prices, products, "category").withColumn("group", F.struct("category"))
     counts = checkpoint(value_counts(grouped, "sale_price", ["group"]))
-    rules = checkpoint(
+    rules = sized_checkpoint(
         box_plot(counts, reach, ["group"]).join(zscore_band(counts, threshold, ["group"]), "group")
     )
 

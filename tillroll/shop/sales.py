@@ -1,9 +1,9 @@
 """The ways in which order items meet products and orders, shared by the shop's reports.
 
 The reports are defined on plain joins, in which every match counts: an order row that was
-delivered twice doubles its items. These functions give the same figures without forming the
-matches. They sum each side first, so that neither a best seller nor an order id that is repeated
-on both sides can swell a join.
+delivered twice doubles its items. These functions give the same figures without forming all the
+matches. They first reduce one side to a row per key, or per key and month, so that not even an
+order id that is repeated on both sides can swell a join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -85,19 +85,18 @@ def category_months(
     If ``weighted``, each item counts ``num_of_item`` times for each of its order's rows. Otherwise
     it counts once in every month in which its order has a row.
     """
-    priced = items.select("order_id", "product_id", "sale_price")
-    per_order = (
-        with_product(priced, products, "category", "cost")
-        .groupBy("order_id", "category")
-        .agg(F.sum("sale_price").alias("revenue"), F.sum("cost").alias("cost"))
-    )
+    lines = items.select("order_id", "product_id", "sale_price").dropna(subset="order_id")
+    listed = with_product(lines, products, "category", "cost")
     weight = F.col("stated_items") if weighted else F.lit(1)
     return (
-        per_order.join(order_months(orders), "order_id")
+        lookup(listed, order_months(orders), "order_id", probe=lines)
+        # Unless an order id had to be salted, this grouping reuses the join's shuffle.
+        .groupBy("order_id", "month", "category", weight.alias("weight"))
+        .agg(F.sum("sale_price").alias("revenue"), F.sum("cost").alias("cost"))
         .groupBy("month", "category")
         .agg(
-            F.sum(F.col("revenue") * weight).alias("revenue"),
-            F.sum(F.col("cost") * weight).alias("cost"),
+            F.sum(F.col("revenue") * F.col("weight")).alias("revenue"),
+            F.sum(F.col("cost") * F.col("weight")).alias("cost"),
             F.count("*").alias("orders"),
         )
     )

@@ -113,6 +113,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a freshly read table whose files would keep less than half of the cores busy.
+
+    That pays before costly work on every row, such as retyping and rewriting the export. A table of
+    any real size has enough splits, and is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Intermediate data in the cluster's shared folder, where it outlives any executor."""
+"""Keeping intermediate results in ways that survive the loss of any executor."""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows on the executors for a block of work that finishes with them.
+
+    A lost part is recomputed and no file is left behind, which suits work that recurs for every
+    batch. The rows are computed at once, so that Spark chooses joins by their true size.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows.select("*")
+    finally:
+        rows.unpersist()
+
+
+def sized_checkpoint(rows: DataFrame) -> DataFrame:
+    """A checkpoint of which Spark knows the true size, for a lookup table that is often small.
+
+    A plain one inherits the estimate of its plan, which after a join is far too high to broadcast.
+    """
+    with cached(rows) as measured:
+        return checkpoint(measured)

@@ -89,13 +89,14 @@ def repeated_line_keys(raw: DataFrame) -> DataFrame:
     exact copies; more are ``conflicting`` entries.
     """
     key = ["ordernumber", "orderlinenumber"]
+    # Lines without a key are left out of the count; a filter would parse every key a second time.
+    has_key = F.col("ordernumber").isNotNull() & F.col("orderlinenumber").isNotNull()
     return (
         cast_columns(raw, *key)
-        .dropna(subset=key)
         .groupBy(*raw.columns)
-        .count()
+        .agg(F.count_if(has_key).alias("copies"))
         .groupBy(*key)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
         .where(F.col("row_count") > 1)
         .withColumn("conflicting", F.col("versions") > 1)
     )

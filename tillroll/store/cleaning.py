@@ -58,13 +58,25 @@ def cast_columns(lines: DataFrame, *columns: str, strict: bool = False) -> DataF
     return lines.withColumns({column: cast(column) for column in columns or PARSERS})
 
 
-def bad_columns() -> Column:
-    """The names of a raw line's columns that are filled but do not parse, joined by commas."""
+def retype_keeping_text(raw: DataFrame) -> DataFrame:
+    """Retype leniently, and keep each line's original text in the struct ``raw_text``."""
+    return cast_columns(raw.withColumn("raw_text", F.struct(*raw.columns)))
+
+
+def retype_marking_bad_lines(raw: DataFrame) -> DataFrame:
+    """Retype leniently, and name the columns that were filled but did not parse in ``bad_columns``.
+
+    The lines that have any keep their ``raw_text``, so that nothing is lost.
+    """
     names = [
-        F.when(parse(F.col(column)).isNull() & is_filled(F.col(column)), column)
-        for column, parse in PARSERS.items()
+        F.when(F.col(column).isNull() & is_filled(F.col(f"raw_text.{column}")), column)
+        for column in PARSERS
     ]
-    return F.concat_ws(",", *names)
+    return (
+        retype_keeping_text(raw)
+        .withColumn("bad_columns", F.concat_ws(",", *names))
+        .withColumn("raw_text", F.when(F.col("bad_columns") != "", F.col("raw_text")))
+    )
 
 
 def split_contact_name(

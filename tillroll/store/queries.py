@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import decimals_as_doubles
 from tillroll.operators import outliers
-from tillroll.sources.catalog import ITEMS, LEDGER, STORE_LINES, read_table, read_tables
+from tillroll.sources.catalog import (
+    ITEMS,
+    LEDGER,
+    STORE_LINES,
+    on_all_cores,
+    read_table,
+    read_tables,
+)
 from tillroll.sources.csv_delivery import load_delivery
 from tillroll.sources.saved import SavedTables, save_table
 from tillroll.sources.workspace import checkpoint, output_folder
@@ -62,12 +69,12 @@ def store_cast_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save all lines retyped leniently, and the raw text of malformed ones as ``quarantine``."""
-    marked = _raw(spark, data_dir).withColumn("bad_columns", cleaning.bad_columns())
     tables = SavedTables(spark, output_folder(spark, output_dir))
-    tables.replace(cleaning.cast_columns(marked))
-    tables.replace(marked.where(F.col("bad_columns") != ""), "quarantine")
+    tables.replace(cleaning.retype_marking_bad_lines(_raw_to_rewrite(spark, data_dir)))
+    bad_lines = tables.read().where(F.col("bad_columns") != "")
+    tables.replace(bad_lines.select("raw_text.*", "bad_columns"), "quarantine")
     tables.commit()
-    return tables.read()
+    return tables.read().drop("raw_text")
 
 
 def store_contact_names(
@@ -105,7 +112,7 @@ def store_clean_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the clean table, with z-score outliers in quantity replaced by the mean."""
-    lines = cleaning.clean_lines(_raw(spark, data_dir), "zscore")
+    lines = cleaning.clean_lines(_raw_to_rewrite(spark, data_dir), "zscore")
     return save_table(lines, output_folder(spark, output_dir))
 
 
@@ -113,7 +120,7 @@ def store_clean_table_iqr(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the clean table, divided by year, without the box-plot outliers in quantity."""
-    lines = cleaning.clean_lines(_raw(spark, data_dir), "iqr")
+    lines = cleaning.clean_lines(_raw_to_rewrite(spark, data_dir), "iqr")
     return save_table(lines, output_folder(spark, output_dir), partition_by="year_id")
 
 
@@ -191,9 +198,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORE_LINES)
 
 
+def _raw_to_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(_raw(spark, data_dir))
+
+
 def _quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cast_columns(_raw(spark, data_dir), QUANTITY)
 
 
 def _working_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> WorkingTable:
-    return WorkingTable(_raw(spark, data_dir), output_folder(spark, output_dir))
+    return WorkingTable(_raw_to_rewrite(spark, data_dir), output_folder(spark, output_dir))

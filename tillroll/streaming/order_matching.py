@@ -11,7 +11,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.periods import wall_clock
 from tillroll.sources.saved import SavedTables
 from tillroll.streaming.job import Reader, StreamJob
 
@@ -37,19 +36,22 @@ def match_items_to_orders(job: StreamJob, orders: DataFrame, items: DataFrame) -
         F.lit(False).alias("is_order"),
     )
     # As one stream, the two sides advance under one checkpoint and one batch number.
-    both = order_rows.unionByName(item_rows, allowMissingColumns=True)
-    tables = job.merge(both.dropna(subset=["order_id", "created_at"]), "matches", _merge_batch)
+    both = (
+        order_rows.unionByName(item_rows, allowMissingColumns=True)
+        .dropna(subset=["order_id", "created_at"])
+        .withColumn("week", _week(F.col("created_at")))
+    )
+    tables = job.merge(both, "matches", _merge_batch)
     return lambda: tables().read(or_empty=_MATCHES)
 
 
 def _merge_batch(tables: SavedTables, batch: DataFrame) -> None:
     """Emit each match in the batch that brings the later of its two rows."""
-    first, last = batch.agg(F.min("created_at"), F.max("created_at")).first()
+    first, last = batch.agg(F.min("week"), F.max("week")).first()
     if first is None:
         return
-    # Parquet's statistics let the scan skip the files that lie wholly outside this range.
-    reach = max(BEFORE_ORDER, AFTER_ORDER)
-    is_near = F.col("created_at").between(wall_clock(first) - reach, wall_clock(last) + reach)
+    # Partners are less than a week apart. The scan skips the files that lie wholly outside the range.
+    is_near = F.col("week").between(first - 1, last + 1)
     seen = tables.read(_SEEN, or_empty=batch.schema).where(is_near)
     of_new_items = _matches(items_from=batch, orders_from=seen.unionByName(batch))
     of_new_orders = _matches(items_from=seen, orders_from=batch)
@@ -66,10 +68,8 @@ def _matches(items_from: DataFrame, orders_from: DataFrame) -> DataFrame:
         .select("order_id", "user_id", F.col("created_at").alias("ordered_at"))
         .withColumn("week", F.explode(F.sequence(_week(earliest), _week(latest))))
     )
-    items = (
-        items_from.where(~F.col("is_order"))
-        .select("order_id", "item_id", "sale_price", F.col("created_at").alias("item_at"))
-        .withColumn("week", _week(item_at))
+    items = items_from.where(~F.col("is_order")).select(
+        "order_id", "week", "item_id", "sale_price", F.col("created_at").alias("item_at")
     )
     return (
         items.join(orders, ["order_id", "week"])

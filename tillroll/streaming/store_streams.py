@@ -15,10 +15,15 @@ from tillroll.operators.distribution import value_counts, zscore_band
 from tillroll.operators.outliers import is_outside
 from tillroll.sources import files
 from tillroll.sources.saved import SavedTables, apply_once
-from tillroll.store.cleaning import QUANTITY, REQUIRED, cast_columns, typed
+from tillroll.sources.workspace import cached
+from tillroll.store.cleaning import QUANTITY, REQUIRED, cast_columns, retype_keeping_text, typed
 from tillroll.store.revenue import line_amount
 from tillroll.streaming.job import Reader, StreamJob
 
+_ACCEPTED = "accepted"
+_QUARANTINE = "quarantine"
+_SUMMED = "outcome string, orderdate string, sales string"
+
 
 def ingest_store_lines(job: StreamJob, raw: DataFrame) -> Reader:
     """Append usable lines, typed, to ``accepted``, and the others as text to ``quarantine``.
@@ -26,24 +31,19 @@ def ingest_store_lines(job: StreamJob, raw: DataFrame) -> Reader:
     A quarantined line's ``outcome`` names the first required column that is missing or malformed.
     The result sums up both tables by outcome and year.
     """
-    failed = F.coalesce(*[F.when(typed(raw, column).isNull(), column) for column in REQUIRED])
-    accepted = job.append(cast_columns(raw).dropna(subset=REQUIRED), "accepted")
-    quarantine = job.append(raw.withColumn("outcome", failed).dropna(subset="outcome"), "quarantine")
+
+    def divide(tables: SavedTables, batch: DataFrame) -> None:
+        with cached(_with_outcome(batch)) as lines:
+            is_accepted = F.col("outcome") == _ACCEPTED
+            tables.append(lines.where(is_accepted).select(*raw.columns), _ACCEPTED)
+            tables.append(lines.where(~is_accepted).select("raw_text.*", "outcome"), _QUARANTINE)
+
+    open_tables = job.merge(raw, "store_lines", divide)
 
     def summary() -> DataFrame:
-        good, bad = (
-            lines.select(
-                "outcome",
-                F.year(typed(lines, "orderdate")).alias("year_id"),
-                line_amount(lines).alias("amount"),
-            )
-            for lines in (accepted().withColumn("outcome", F.lit("accepted")), quarantine())
-        )
-        return (
-            good.unionByName(bad)
-            .groupBy("outcome", "year_id")
-            .agg(F.count("*").alias("row_count"), F.sum("amount").cast("double").alias("revenue"))
-        )
+        tables = open_tables()
+        accepted = tables.read(_ACCEPTED, or_empty=_SUMMED).withColumn("outcome", F.lit(_ACCEPTED))
+        return _sum_up(accepted).unionByName(_sum_up(tables.read(_QUARANTINE, or_empty=_SUMMED)))
 
     return summary
 
@@ -75,6 +75,22 @@ def alert_on_quantities(
     return job.append(alerts, "alerts")
 
 
+def _with_outcome(raw: DataFrame) -> DataFrame:
+    failed = F.coalesce(*[F.when(F.col(column).isNull(), column) for column in REQUIRED])
+    return retype_keeping_text(raw).withColumns(
+        {
+            "outcome": F.coalesce(failed, F.lit(_ACCEPTED)),
+            "raw_text": F.when(failed.isNotNull(), F.col("raw_text")),
+        }
+    )
+
+
+def _sum_up(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("outcome", F.year(typed(lines, "orderdate")).alias("year_id")).agg(
+        F.count("*").alias("row_count"), F.sum(line_amount(lines)).cast("double").alias("revenue")
+    )
+
+
 def _readings(raw: DataFrame) -> DataFrame:
     # As a struct, the null product line equals itself in a join.
     return cast_columns(raw, QUANTITY, "orderdate").withColumn("line", F.struct("productline"))
