@@ -17,7 +17,8 @@ def fit(metrics: DataFrame, clusters: int = 5) -> PipelineModel | None:
     if metrics.isEmpty():
         return None
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    k_means = KMeans(k=clusters, maxIter=100, tol=0.005, seed=0)
+    # The default, blocked solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, maxIter=100, tol=0.005, seed=0, solver="row")
     return Pipeline(stages=[scaler, k_means]).fit(_with_point(metrics))
 
 

@@ -26,6 +26,8 @@ def read_delivery(spark: SparkSession, delivery_dir: str, line_end: str = "\n")
         multiLine=True,
         lineSep=line_end,
         escape='"',
+        # Left unset, this is the NUL character, which would then vanish from quoted values.
+        charToEscapeQuoteEscaping='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         # Spark turns every text equal to nullValue into null, by default "" too. With a marker that
