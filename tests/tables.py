@@ -30,7 +30,7 @@ from tillroll.sources.catalog import (
 STORE_LINE = dict(
     zip(
         SCHEMAS[STORE_LINES],
-        ("7", "30", "9.50", "1", "285.00", "11/24/2021 0:00", "10", "vel-ana", "Kites", "Small", "UK"),
+        "7,30,9.50,1,285.00,11/24/2021 0:00,10,vel-ana,Kites,Small,UK".split(","),
     )
 )
 
@@ -96,8 +96,8 @@ def _awkward_rows(draw: random.Random, size: int) -> dict[str, list[tuple]]:
     def hot_keys(count: int) -> list[int]:
         return [*range(-1, count), 2**62] + [3] * (count // 2)
 
-    edges = [datetime(2019, 1, 1), datetime(2022, 1, 15), datetime(2022, 4, 16), datetime(2022, 5, 1)]
-    edges += [datetime(2022, 3, 13), datetime(2023, 1, 1), datetime(2023, 7, 1), datetime(2024, 1, 1)]
+    limits = "2019-01-01 2022-01-15 2022-04-16 2022-05-01 2022-03-13 2023-01-01 2023-07-01"
+    edges = [*map(datetime.fromisoformat, limits.split()), datetime(2024, 1, 1)]
     offsets = [timedelta(hours=h, microseconds=us) for h in (-1, 0, 72) for us in (-1, 0, 1)]
     loads = [edge + offset for edge in edges for offset in offsets]
     times = [*loads, *(datetime(2021, month, 28) for month in range(1, 13)), None, None]
@@ -113,8 +113,8 @@ def _awkward_rows(draw: random.Random, size: int) -> dict[str, list[tuple]]:
     dates = [None, "", "44521", "2021", "2/30/2021 0:00", "25/11/2022 0:00", "1/1/2021 24:00"]
     dates += ["0000-00-00 00:00:00", "2021-1-1 00:00:00", "2021-01-01T00:00:00", "1/1/21 0:00"]
     dates += ["11/30/2021 23:59", " 3/13/2022 0:30 ", "2022-11-01 00:00:00", "01/01/2023 00:00"] * 8
-    names = [None, "", "-", "zor", "zor-", "-zor", " vel - ana ", "VEL-ANA", "vel-ana-mira", "éa–øb"]
-    names += ["жар-вик", "𠀋u-𠀋v", 'a,"b"\\\tc\nd-e\r\nf']
+    names = [None, "", "-", "zor", "zor-", "-zor", " vel - ana ", "VEL-ANA", "vel-ana-mira"]
+    names += ["éa–øb", "жар-вик", "𠀋u-𠀋v", 'a,"b"\\\tc\nd-e\r\nf']
 
     return {
         USERS: keyed(
@@ -130,7 +130,12 @@ def _awkward_rows(draw: random.Random, size: int) -> dict[str, list[tuple]]:
             loads,
         ),
         ITEMS: rows(
-            hot_keys(size), [None, *hot_keys(size // 3)], [None, *hot_keys(17)], times, prices, loads
+            hot_keys(size),
+            [None, *hot_keys(size // 3)],
+            [None, *hot_keys(17)],
+            times,
+            prices,
+            loads,
         ),
         STORE_LINES: rows(
             wholes,

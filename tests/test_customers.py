@@ -28,7 +28,8 @@ def test_a_customer_listed_twice_has_twice_the_money(table):
             (9, 11, "2023-12-01", 1.0),
         ],
     )
-    assert_rows(rfm_metrics(customers, lines, date(2024, 1, 1)), [(1, -2, 1, 10), (2, None, 0, None)])
+    metrics = rfm_metrics(customers, lines, date(2024, 1, 1))
+    assert_rows(metrics, [(1, -2, 1, 10), (2, None, 0, None)])
 
 
 def test_the_run_date_defaults_to_today(table):

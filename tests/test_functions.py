@@ -10,7 +10,9 @@ from tillroll.functions.parsing import parse_double, parse_int, parse_money, par
 from tillroll.functions.periods import month_label, month_number, shift_months, trailing_months
 
 # Deliberately corrupted text that no parser may accept.
-NEVER_VALID = dict.fromkeys([None, "", " ", "n/a", "NaN", "Infinity", "1e3", "7\n", "\t7", "٣", "7d"])
+NEVER_VALID = dict.fromkeys(
+    [None, "", " ", "n/a", "NaN", "Infinity", "1e3", "7\n", "\t7", "٣", "7d"]
+)
 
 
 def assert_maps(frame, kind, function, expected):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tillroll.models.recommendations import bought_products
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.joins import lookup
 from tillroll.shop.category_reports import category_monthly_metrics
@@ -52,6 +53,13 @@ def test_an_order_repeated_on_both_sides_is_not_multiplied_out(spread_spark, spr
     assert_rows(monthly_order_value(items, orders), [("2022-01", 1, 5)])
 
 
+def test_a_shared_order_id_does_not_pair_all_buyers_with_all_products(spark):
+    rows = spark.range(100_000).withColumn("order_id", F.lit(1))
+    orders = rows.selectExpr("order_id", "id AS user_id", "timestamp_seconds(-id) AS loaded_at")
+    bought = bought_products(orders, rows.withColumnRenamed("id", "product_id"))
+    assert_rows(bought.groupBy("user_id").count(), [(0, 100_000)])
+
+
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 128), (3, 4), (1, 4)])
 def test_pairs_equal_brute_force(spread_frame, min_baskets, block_size):
     draw = random.Random(0)
@@ -68,5 +76,6 @@ def test_pairs_equal_brute_force(spread_frame, min_baskets, block_size):
 def test_huge_baskets_count_without_being_paired_up(spark, frame):
     # Listing the pairs of these two baskets would give ten billion rows.
     huge = spark.range(200_000).selectExpr("-1 - id % 2 AS basket", "id DIV 2 AS item")
-    small = frame("basket bigint, item bigint", [(1, 10), (1, 11), (2, 10), (2, 11), (2, 12), (3, 13)])
+    members = [(1, 10), (1, 11), (2, 10), (2, 11), (2, 12), (3, 13)]
+    small = frame("basket bigint, item bigint", members)
     assert_rows(frequent_pairs(huge.union(small), 3), [(10, 11, 4), (10, 12, 3), (11, 12, 3)])

@@ -58,7 +58,8 @@ def test_a_refresh_rewrites_only_the_affected_months(spark, tmp_path):
     deliver(tmp_path, PRODUCTS, "id cost", [(5, "1.00")])
     orders = [(1, "2022-01-05", 1, early), (2, "2022-02-05", 1, early), (3, "2022-03-05", 1, late)]
     deliver(tmp_path, ORDERS, "order_id created_at num_of_item loaded_at", orders)
-    items = [(1, 5, "10.00", early), (2, 5, None, early), (2, 5, "20.00", late), (3, 5, "30.00", early)]
+    items = [(1, 5, "10.00", early), (2, 5, None, early), (3, 5, "30.00", early)]
+    items += [(2, 5, "20.00", late)]
     deliver(tmp_path, ITEMS, "order_id product_id sale_price loaded_at", items)
 
     output = str(tmp_path / "out")
@@ -77,7 +78,8 @@ def test_a_refresh_rewrites_only_the_affected_months(spark, tmp_path):
 
 def test_a_late_first_order_empties_the_former_cohort(spark, tmp_path):
     orders = [(7, "2022-03-05", "2022-03-06"), (7, "2022-06-05", "2022-06-06")]
-    deliver(tmp_path, ORDERS, "user_id created_at loaded_at", [*orders, (7, "2022-01-31", "2023-09-01")])
+    orders += [(7, "2022-01-31", "2023-09-01")]
+    deliver(tmp_path, ORDERS, "user_id created_at loaded_at", orders)
     assert_rows(
         queries.cohort_refresh(spark, str(tmp_path), str(tmp_path / "out")),
         [("2022-03", 1, 1, 0), ("2022-03", 4, 1, 0), ("2022-01", 1, 0, 1), ("2022-01", 3, 0, 1)],

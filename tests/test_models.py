@@ -14,7 +14,15 @@ from tillroll.defaults import CUTOFF
 from tillroll.models import lifetime_value, queries, recommendations, repeat_purchase
 from tillroll.models.history import purchase_days
 from tillroll.models.storage import load_model
-from tillroll.sources.catalog import CUSTOMERS, ITEMS, LEDGER, ORDERS, PRODUCTS, STORE_LINES, read_table
+from tillroll.sources.catalog import (
+    CUSTOMERS,
+    ITEMS,
+    LEDGER,
+    ORDERS,
+    PRODUCTS,
+    STORE_LINES,
+    read_table,
+)
 
 
 def area_under_curve(scores, outcomes):
@@ -60,7 +68,8 @@ def test_spend_forecasts_beat_repeating_last_year(spark, sample_dir):
     customers = forecasts.join(last_year, "customer_id", "left").fillna(0).toPandas()
     actual = customers.later_spend
     assert customers.predicted_spend.min() >= 0
-    assert (customers.predicted_spend - actual).abs().mean() < (customers.last_year - actual).abs().mean()
+    errors = customers[["predicted_spend", "last_year"]].sub(actual, axis=0).abs().mean()
+    assert errors.predicted_spend < errors.last_year
     assert customers.predicted_spend.sum() == pytest.approx(actual.sum(), rel=0.25)
 
     deciles = lifetime_value.calibration(forecasts).collect()
@@ -99,7 +108,8 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path, trained_on, predicted):
 
 def test_offers_equal_scoring_the_whole_catalogue(table):
     draw = random.Random(0)
-    category = {product: draw.choice([None, "", "overall"] + ["Kites"] * 5) for product in range(150)}
+    names = [None, "", "overall"] + ["Kites"] * 5
+    category = {product: draw.choice(names) for product in range(150)}
     weights = [1 / (1 + product) for product in range(150)]
     history = {user: set(draw.choices(range(150), weights, k=1 + user % 12)) for user in range(60)}
     history |= {97: {999}, 98: set(range(150)) - {3, 149}, 99: set(range(140)) - {5}}

@@ -17,7 +17,7 @@ def tied_rows(count):
     draw = random.Random(count)
     amounts = [None, "-1.50", "0.00", "0.00", "0.01", "7.25", "9999999999999999.99"]
     return [
-        (key, draw.choice([None, "a", "a", "b"]), draw.choice([None, 1, 1, 1, 2]), draw.choice(amounts))
+        (key, *map(draw.choice, ([None, "a", "a", "b"], [None, 1, 1, 1, 2], amounts)))
         for key in draw.sample(range(-1000, 1000), count)
     ]
 

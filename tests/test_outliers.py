@@ -86,7 +86,7 @@ def test_nothing_is_an_outlier_without_spread(column, quantities):
 
 def test_trimming_uncovers_hidden_outliers(column):
     passes = outliers.trim_until_stable(column([10] * 30 + [100, 100_000]), "q")
-    assert_rows(passes.select("pass_no", "values_in", "removed"), [(1, 32, 1), (2, 31, 1), (3, 30, 0)])
+    assert_rows(passes.drop("mean", "stddev"), [(1, 32, 1), (2, 31, 1), (3, 30, 0)])
 
 
 def test_trimming_a_single_value(column):

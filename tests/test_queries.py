@@ -26,7 +26,7 @@ def checks(request, spark, spread_spark, sample_dir, tmp_path_factory):
     data_dir = sample_dir if kind == "sample" else str(folder)
 
     def check(name: str) -> None:
-        if plain_sql.has_statement(name):
+        if plain_sql.is_stated(name):
             result = QUERIES[name](session, data_dir)
             rows = assert_matches_sql(result, plain_sql.statement(name), data_dir)
             assert rows > 0 or kind != "sample"

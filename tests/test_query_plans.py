@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from tests.tables import deliver
 from tillroll.customers import queries as customers
 from tillroll.shop import queries as shop
+from tillroll.sources.catalog import ITEMS, PRODUCTS, table_path
 from tillroll.store import queries as store
 
 
@@ -35,6 +38,17 @@ def test_filters_reach_the_scan(plan_of, query, pushed):
     assert pushed in scanned(plan_of(query), "PushedFilters")
 
 
+def test_other_days_of_a_partitioned_table_are_not_opened(spark, table, tmp_path):
+    deliver(tmp_path, PRODUCTS, "id", [(1,)])
+    items = table(ITEMS, "product_id created_at", [(1, "2022-01-15"), (1, "2022-04-15 23:59:59")])
+    folder = Path(table_path(str(tmp_path), ITEMS))
+    by_day = items.withColumn("created_on", items.created_at.cast("date"))
+    by_day.write.partitionBy("created_on").parquet(str(folder))
+    (folder / "created_on=2022-04-16").mkdir()
+    (folder / "created_on=2022-04-16" / "part.parquet").write_text("Made unreadable for the test.")
+    assert shop.daily_category_revenue(spark, str(tmp_path)).count() == 2
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
@@ -53,7 +67,8 @@ def test_lower_ranks_are_dropped_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [shop.category_month_over_month, shop.top_categories_by_gender_age, customers.rfm_metrics]
+    "query",
+    [shop.category_month_over_month, shop.top_categories_by_gender_age, customers.rfm_metrics],
 )
 def test_no_growing_table_is_forced_into_a_broadcast(plan_of, query):
     assert "Broadcast" not in plan_of(query)
@@ -65,7 +80,8 @@ def test_global_ranks_need_no_single_partition(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [shop.category_revenue_to_date, shop.trailing_active_buyers, store.store_outlier_review]
+    "query",
+    [shop.category_revenue_to_date, shop.trailing_active_buyers, store.store_outlier_review],
 )
 def test_calendars_and_limits_need_no_cross_join(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(query))

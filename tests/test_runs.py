@@ -35,7 +35,8 @@ def test_a_restart_finishes_only_what_is_missing(spark, tmp_path, stop_at_commit
     assert_matches_sql(totals, plain_sql.statement(run.__name__), data_dir)
     for name, version in versions(spark, output).items():
         assert version == 1
-        assert_matches_sql(load_table(spark, str(output / name)), plain_sql.statement(name), data_dir)
+        saved = load_table(spark, str(output / name))
+        assert_matches_sql(saved, plain_sql.statement(name), data_dir)
 
 
 def test_another_date_rebuilds_only_what_depends_on_it(spark, tmp_path):

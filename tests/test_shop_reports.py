@@ -23,7 +23,7 @@ SALES = [
 
 @pytest.fixture
 def products(table):
-    rows = [(1, "Cap", "Hats", "4.00"), (2, "Fedora", "Hats", "10.00"), (3, "Boot", "Shoes", "10.00")]
+    rows = [(1, "Cap", "Hats", "4"), (2, "Fedora", "Hats", "10"), (3, "Boot", "Shoes", "10")]
     return table(PRODUCTS, "*", rows)
 
 
@@ -55,7 +55,8 @@ def test_months_are_sorted_with_the_null_month_first(table, orders):
 
 
 def test_status_and_period_narrow_the_counts(orders):
-    report = order_reports.monthly_users_orders(orders, "Complete", date(2022, 1, 15), date(2022, 5, 1))
+    period = date(2022, 1, 15), date(2022, 5, 1)
+    report = order_reports.monthly_users_orders(orders, "Complete", *period)
     assert in_order(report) == [("2022-01", 2, 2), ("2022-04", 1, 1)]
 
 
@@ -75,7 +76,9 @@ def test_a_lone_age_is_both_youngest_and_oldest(table):
     assert_rows(user_reports.age_extremes(users, ["X"]).select("age"), [(5,), (5,)])
 
 
-@pytest.mark.parametrize(("descending", "leaders"), [(False, [(1, 12), (3, 12)]), (True, [(2, 20)])])
+@pytest.mark.parametrize(
+    ("descending", "leaders"), [(False, [(1, 12), (3, 12)]), (True, [(2, 20)])]
+)
 def test_profit_ranks_keep_ties(items, products, descending, leaders):
     ranked = product_reports.monthly_product_profit_rank(items, products, 1, descending)
     assert_rows(ranked.where("month_year = '2022-01'").select("product_id", "profit"), leaders)
@@ -120,7 +123,8 @@ def test_the_dashboard_unweighted_and_looking_back(items, products, orders):
 
 
 def test_cohorts_count_calendar_months(orders):
-    assert in_order(cohorts.cohort_retention(orders)) == [("2022-01", "100%", "33.33%", "0%", "33.33%")]
+    shares = ("100%", "33.33%", "0%", "33.33%")
+    assert in_order(cohorts.cohort_retention(orders)) == [("2022-01", *shares)]
     assert in_order(cohorts.cohort_counts(orders, months=5)) == [("2022-01", 3, 1, 0, 1, 1)]
     assert_rows(cohorts.cohort_activity(orders, 2).select("month_index", "cnt"), [(1, 3), (2, 1)])
 

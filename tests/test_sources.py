@@ -35,6 +35,8 @@ def test_a_table_can_be_replaced_by_a_change_of_itself(spark, frame, tmp_path):
     assert_rows(load_table(spark, str(tmp_path)), [(2,)])
     assert_rows(first, [(1,), (2,)])
     assert_rows(SavedTables(spark, str(tmp_path), version=1).read(), [(1,), (2,)])
+    (unused,) = SavedTables(spark, str(tmp_path)).unused_folders()
+    assert all(unused in file for file in first.inputFiles())
 
 
 def test_writes_are_invisible_until_they_are_committed(spark, frame, tmp_path):
@@ -69,8 +71,9 @@ def test_other_partitions_keep_their_files(spark, frame, tmp_path):
 
 
 def test_a_step_is_applied_once_per_position(spark, frame, tmp_path):
+    row = frame("n int", [(1,)])
     for position in (0, 0, 1, 0, 1):
-        apply_once(spark, str(tmp_path), "add", lambda t: t.append(frame("n int", [(1,)])), position)
+        apply_once(spark, str(tmp_path), "add", lambda tables: tables.append(row), position)
     assert load_table(spark, str(tmp_path)).count() == 2
 
 
@@ -78,14 +81,15 @@ def test_the_input_check_names_every_problem(spark, frame, tmp_path):
     deliver(tmp_path, PRODUCTS, "id", [(1,)])
     frame("order_id string", [("1",)]).write.parquet(table_path(str(tmp_path), ORDERS))
     check_tables(spark, str(tmp_path), {PRODUCTS: SCHEMAS[PRODUCTS]})
-    problems = "order_id is string, not bigint; .*user_id is missing; web_order_items cannot be read"
+    problems = "order_id is string, not bigint; .*user_id is missing; .*items cannot be read"
     with pytest.raises(InputError, match=problems):
         check_tables(spark, str(tmp_path), {ORDERS: ["order_id", "user_id"], ITEMS: ["id"]})
 
 
 def test_a_cluster_never_gets_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///shared"})
+    settings = {SHARED_FOLDER_SETTING: "hdfs:///shared"}
+    configured = SimpleNamespace(sparkContext=context, conf=settings)
     assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -67,7 +67,8 @@ def test_malformed_lines_are_quarantined_as_text(spark, tmp_path):
     bad = store_line(ordernumber=" n/a", sales="2,418.60")
     deliver(tmp_path, STORE_LINES, "*", [store_line(), store_line(msrp=" "), bad])
     assert queries.store_cast_columns(spark, str(tmp_path), str(tmp_path / "out")).count() == 3
-    assert_rows(load_table(spark, str(tmp_path / "out"), "quarantine"), [(*bad, "ordernumber,sales")])
+    quarantine = load_table(spark, str(tmp_path / "out"), "quarantine")
+    assert_rows(quarantine, [(*bad, "ordernumber,sales")])
 
 
 def test_added_columns_leave_the_others_alone(spark, export, tmp_path):

@@ -51,7 +51,8 @@ def test_a_batch_cut_short_is_neither_lost_nor_repeated(
 
 def test_a_copy_is_removed_after_a_restart(spark, tmp_path):
     columns, output = "id sale_price loaded_at", str(tmp_path / "out")
-    deliver(tmp_path, ITEMS, columns, [(1, None, "2019-01-01"), (2**62 + 1, "5.00", "2019-01-01")] * 2)
+    originals = [(1, None, "2019-01-01"), (2**62 + 1, "5.00", "2019-01-01")]
+    deliver(tmp_path, ITEMS, columns, originals * 2)
     queries.stream_item_dedup(spark, str(tmp_path), output)
     deliver(tmp_path, ITEMS, columns, [(1, None, "2024-01-01"), (1, "0.00", "2024-01-01")])
     landed = queries.stream_item_dedup(spark, str(tmp_path), output)

@@ -36,8 +36,8 @@ def wall_clock(moment: date) -> Column:
 def within(column: str, start: date | None, end: date | None) -> Column:
     """Whether ``start <= column < end``; a missing bound is open.
 
-    The stored timestamp is compared as it is, so the condition reaches the Parquet scan, which a
-    comparison of formatted dates would not.
+    The stored value is compared as it is, so the condition reaches the scan, which a comparison of
+    formatted dates would not.
     """
     condition = F.lit(True)
     if start is not None:

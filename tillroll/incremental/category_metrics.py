@@ -25,7 +25,8 @@ def refresh_category_metrics(
     item that arrives long before or after its order.
     """
     if loads.start is None:
-        tables.replace(_figures(loads.new(items), products, loads.new(orders)), partition_by="month")
+        first_table = _figures(loads.new(items), products, loads.new(orders))
+        tables.replace(first_table, partition_by="month")
         return
     new_ids = loads.new(items).select("order_id").union(loads.new(orders).select("order_id"))
     items = loads.so_far(items).select("order_id", "product_id", "sale_price", "loaded_at")

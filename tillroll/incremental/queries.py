@@ -1,8 +1,8 @@
 """The refresh jobs, run on the tables in a data folder.
 
 Each brings the tables in ``output_dir`` up to the latest load, and may be run again at any time.
-Without an ``output_dir`` it starts from nothing in a new folder. Those with a ``cutoff`` first catch
-up with the loads before that day, then merge the rest and report what that merge changed.
+Without an ``output_dir`` it starts from nothing in a new folder. Those with a ``cutoff`` first
+catch up with the loads before that day, then merge the rest and report what that merge changed.
 """
 
 from datetime import date

@@ -15,6 +15,7 @@ from tillroll.functions.money import decimals_as_doubles
 from tillroll.functions.periods import shift_months
 from tillroll.models import clusters, deal_size, lifetime_value, recommendations, repeat_purchase
 from tillroll.models.history import purchase_days
+from tillroll.models.recommendations import PRIOR_PRODUCTS
 from tillroll.models.storage import save_model
 from tillroll.sources.catalog import (
     CUSTOMERS,
@@ -74,17 +75,20 @@ def store_dealsize_model(
     return deal_size.fill_deal_sizes(lines, _saved(spark, deal_size.fit(lines), output_dir))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, count: int = 5, prior: float = PRIOR_PRODUCTS
+) -> DataFrame:
     """The products to offer each buyer, among those that they have not bought yet."""
-    return recommendations.recommend(*read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS), count)
+    tables = read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS)
+    return recommendations.recommend(*tables, count, prior)
 
 
 def recommendation_backtest(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, count: int = 5
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, prior: float = PRIOR_PRODUCTS
 ) -> DataFrame:
     """How often the offers made at the cutoff were bought afterwards, by rank."""
     tables = read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS)
-    return recommendations.backtest(*tables, cutoff, count)
+    return recommendations.backtest(*tables, cutoff, prior=prior)
 
 
 def _forecast_spend(

@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
-from tillroll.functions.periods import within
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import running_totals
+from tillroll.operators.time_ranges import created_within
 from tillroll.shop.sales import catalogue
 from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
-# Everyone's taste weighs as much as this many products of a buyer's own history.
-PRIOR_PRODUCTS = 5.0
+# Everyone's taste weighs as much as this many products of a buyer's own history. The best value
+# depends on the shop, and can be found with backtest().
+PRIOR_PRODUCTS = 30.0
 
 # The places of a chart that fit in the bits of a long. Few buyers own nearly all of them.
 _TOP_PLACES = 64
@@ -37,10 +38,17 @@ _SHELF = ["user_id", "chart"]
 
 
 def bought_products(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each ``user_id`` and ``product_id`` that share an order in any status, once."""
-    buyers = orders.select("order_id", "user_id").dropna().distinct()
-    contents = items.select("order_id", "product_id").dropna().distinct()
-    return buyers.join(contents, "order_id").drop("order_id").distinct()
+    """Each ``user_id`` with each ``product_id`` of their orders in any status, once.
+
+    An order has one buyer. If its deliveries name different users, the latest corrects the others.
+    """
+    buyers = (
+        orders.dropna(subset="user_id")
+        .groupBy("order_id")
+        .agg(F.max_by("user_id", F.struct("loaded_at", "user_id")).alias("user_id"))
+    )
+    lines = items.select("order_id", "product_id").dropna()
+    return lookup(lines, buyers, "order_id").select("user_id", "product_id").distinct()
 
 
 def recommend(
@@ -70,14 +78,19 @@ def recommend(
 
 
 def backtest(
-    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, count: int = 5
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    count: int = 5,
+    prior: float = PRIOR_PRODUCTS,
 ) -> DataFrame:
     """Make offers from the orders before a day, and count per ``rank`` those bought afterwards.
 
     Only buyers who did come back are counted, since no offer can be a hit with the others.
     """
-    offers = recommend(orders.where(within("created_at", None, cutoff)), items, products, count)
-    later = checkpoint(bought_products(orders.where(within("created_at", cutoff, None)), items))
+    offers = recommend(created_within(orders, None, cutoff), items, products, count, prior)
+    later = checkpoint(bought_products(created_within(orders, cutoff, None), items))
     return (
         offers.join(later.select("user_id").distinct(), "user_id")
         .join(later.withColumn("is_hit", F.lit(True)), ["user_id", "product_id"], "left")
@@ -115,7 +128,7 @@ def _charts(bought: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _shelves(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per buyer and chart: how many places are ``owned``, and the top ones as bits of ``top_owned``.
+    """Per buyer and chart: how many places are ``owned``, and the top ones as bits.
 
     Every buyer has the overall chart, even with nothing from the catalogue to their name.
     """
@@ -138,8 +151,8 @@ def _open_top_places(shelves: DataFrame, count: int) -> DataFrame:
 def _open_lower_places(owned: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
     """The first ``count`` places below the top that are not owned.
 
-    Each lies at most ``count`` below the top or below an owned place. So every owned product proposes
-    a few places on its own, and not even the longest history is gathered in one task.
+    Each lies at most ``count`` below the top or below an owned place. So every owned product
+    proposes a few places on its own, and not even the longest history is gathered in one task.
     """
     place = F.col("place")
     shelves = shelves.drop("top_owned")

@@ -67,7 +67,7 @@ def _pairs_with_large_baskets(sized: DataFrame, min_baskets: int, block_size: in
 
 
 def _count_meetings_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Hash each basket into blocks, and let every two of its blocks meet under a key of their own."""
+    """Hash each basket into blocks, and let every two of them meet under a key of their own."""
     blocks = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     visits = lookup(members, blocks, "basket").select(
         "basket",

@@ -32,7 +32,7 @@ def is_outside(column: str, low: Limit, high: Limit) -> Column:
 
 
 def iqr_bounds(rows: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
-    """One row with the exact quartiles of a column and its box-plot fences; nulls if it is empty."""
+    """One row with a column's exact quartiles and box-plot fences, all null if it is empty."""
     summary = box_plot(value_counts(rows, column), reach)
     return summary.select("q1", "q3", "iqr", "min_value", "max_value")
 

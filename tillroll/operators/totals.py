@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def add_up(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
-    """Add tables with the same columns, key by key. A figure stays null only if all its parts are."""
+    """Add tables with the same columns, key by key. A figure is null only if all its parts are."""
     rows = reduce(DataFrame.unionByName, tables)
     figures = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*figures)

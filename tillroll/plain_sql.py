@@ -12,7 +12,7 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def has_statement(name: str) -> bool:
+def is_stated(name: str) -> bool:
     """Whether a query's result can be stated exactly. That of a model or a sketch cannot."""
     return name in _FILES
 

@@ -33,7 +33,7 @@ def shop_analysis_run(
     """Check the shop's tables, save its seven standard reports and return their control totals.
 
     Each report gets a folder of its own in ``output_dir`` and appears there whole or not at all.
-    Running again with the same ``output_dir`` finishes what is missing; new data calls for a new one.
+    Running again with the same ``output_dir`` finishes what is missing; new data needs a new one.
     """
     check_tables(spark, data_dir, NEEDED_COLUMNS)
     users, products, orders, items = read_tables(spark, data_dir, USERS, PRODUCTS, ORDERS, ITEMS)

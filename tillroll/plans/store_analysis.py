@@ -47,7 +47,7 @@ def store_analysis_run(
     """Audit and clean the export, save its reports and best customers, and return control totals.
 
     Each output gets a folder of its own in ``output_dir`` and appears there whole or not at all.
-    Running again with the same ``output_dir`` finishes what is missing; new data calls for a new one.
+    Running again with the same ``output_dir`` finishes what is missing; new data needs a new one.
     Cleaning always starts from the raw export, so outliers are never treated twice.
     """
     check_tables(spark, data_dir, NEEDED_COLUMNS)
@@ -56,6 +56,8 @@ def store_analysis_run(
 
     missing_values = sum(F.col(f"{column}_nb") for column in REQUIRED)
     audit = Output("store_null_blank_counts", lambda: null_blank_counts(raw), missing_values)
+    save_outputs(spark, folder, [audit])
+
     clean = Output("store_clean_table", lambda: clean_lines(raw), F.col(QUANTITY))
     champions = Output(
         "rfm_champions",
@@ -63,7 +65,7 @@ def store_analysis_run(
         F.lit(1),
         settings=f"run date {run_date}",
     )
-    save_outputs(spark, folder, [audit, clean, champions])
+    save_outputs(spark, folder, [clean, champions])
 
     lines = load_table(spark, files.join(folder, clean.name))
     reports = [

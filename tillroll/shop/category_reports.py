@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent_label, ratio, rounded_ratio, sum_or_zero
-from tillroll.functions.periods import month_label, month_start, trailing_months, within
+from tillroll.functions.periods import month_label, month_start, trailing_months
 from tillroll.operators.distribution import box_plot, value_counts, zscore_band
 from tillroll.operators.joins import lookup
 from tillroll.operators.outliers import is_outside
 from tillroll.operators.series import fill_gaps
+from tillroll.operators.time_ranges import created_within
 from tillroll.shop.sales import category_months, category_sales, with_product
 from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
@@ -76,28 +77,26 @@ def category_monthly_metrics(
             earlier, later = F.col(name), F.lead(name).over(in_order)
         else:
             earlier, later = F.lag(name).over(in_order), F.col(name)
-        return F.struct((later - earlier).alias("change"), earlier.alias("base"))
+        return percent_label(later - earlier, earlier)
 
     profit = F.col("revenue") - F.col("cost")
-    return (
-        category_months(items, products, orders, weighted)
-        .withColumns({"in_revenue": growth_of("revenue"), "in_orders": growth_of("orders")})
-        .select(
-            month_label("month").alias("month"),
-            F.date_format(month_start("month"), "yyyy").alias("year"),
-            F.col("category").alias("product_category"),
-            F.col("revenue").alias("tpv"),
-            F.col("orders").alias("tpo"),
-            F.col("cost").alias("total_cost"),
-            percent_label(F.col("in_revenue.change"), F.col("in_revenue.base")).alias("revenue_growth"),
-            percent_label(F.col("in_orders.change"), F.col("in_orders.base")).alias("order_growth"),
-            profit.alias("total_profit"),
-            rounded_ratio(profit, F.col("cost")).alias("profit_to_cost_ratio"),
-        )
+    return category_months(items, products, orders, weighted).select(
+        month_label("month").alias("month"),
+        F.date_format(month_start("month"), "yyyy").alias("year"),
+        F.col("category").alias("product_category"),
+        F.col("revenue").alias("tpv"),
+        F.col("orders").alias("tpo"),
+        F.col("cost").alias("total_cost"),
+        growth_of("revenue").alias("revenue_growth"),
+        growth_of("orders").alias("order_growth"),
+        profit.alias("total_profit"),
+        rounded_ratio(profit, F.col("cost")).alias("profit_to_cost_ratio"),
     )
 
 
-def category_month_over_month(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def category_month_over_month(
+    items: DataFrame, products: DataFrame, orders: DataFrame
+) -> DataFrame:
     """Unweighted monthly figures per category, with growth in percent on the month and year before.
 
     Growth is null if the category has no row for that very month.
@@ -129,7 +128,7 @@ def category_month_over_month(items: DataFrame, products: DataFrame, orders: Dat
 def category_price_outliers(
     items: DataFrame, products: DataFrame, reach: float = 1.5, threshold: float = 2
 ) -> DataFrame:
-    """The spread of sale prices in each category, and how many prices either rule calls outliers."""
+    """The spread of sale prices in each category, and its outliers under either rule."""
     prices = items.select("product_id", "sale_price").where(F.col("sale_price").isNotNull())
     # As a struct, the null category equals itself in the joins below.
     grouped = with_product(prices, products, "category").withColumn("group", F.struct("category"))
@@ -156,7 +155,9 @@ def category_price_outliers(
     )
 
 
-def _recent_days(items: DataFrame, products: DataFrame, report_date: date, months: int) -> DataFrame:
+def _recent_days(
+    items: DataFrame, products: DataFrame, report_date: date, months: int
+) -> DataFrame:
     """Category sales in the months up to a date, with the day's number as ``period``."""
-    recent = items.where(within("created_at", *trailing_months(report_date, months)))
+    recent = created_within(items, *trailing_months(report_date, months))
     return category_sales(recent, products, F.unix_date(F.to_date("created_at")))

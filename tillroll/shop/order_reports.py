@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_ratio, sum_or_zero
-from tillroll.functions.periods import month_label, month_number, within
+from tillroll.functions.periods import month_label, month_number
 from tillroll.operators.joins import lookup
 from tillroll.operators.outliers import iqr_outliers
+from tillroll.operators.time_ranges import created_within
 from tillroll.shop.sales import order_totals, order_values, valued_orders
 from tillroll.sources.workspace import checkpoint
 
@@ -21,7 +22,7 @@ def monthly_users_orders(
     Each row is judged alone, so an order counts if any of its deliveries has the status. Without a
     date range, rows without a time form a null month.
     """
-    kept = orders.where(within("created_at", start, end))
+    kept = created_within(orders, start, end)
     if status is not None:
         kept = kept.where(F.col("status") == status)
     return _by_month(
@@ -39,7 +40,7 @@ def monthly_order_value(
     The mean runs over all matches of an item with an order row, so large orders weigh more; see
     :func:`monthly_value_per_order` for plain revenue per order. Orders without items do not count.
     """
-    rows = orders.where(F.col("created_at").isNotNull() & within("created_at", start, end))
+    rows = created_within(orders, start, end).where(F.col("created_at").isNotNull())
     weighted_prices = F.sum(F.col("order_value") * F.col("num_of_item"))
     matches = F.sum(F.when(F.col("num_of_item").isNotNull(), F.col("priced_items")))
     return _by_month(
@@ -53,7 +54,7 @@ def monthly_value_per_order(
     items: DataFrame, orders: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Buyers, orders, revenue and revenue per order for each month, over orders that have items."""
-    rows = orders.where(F.col("created_at").isNotNull() & within("created_at", start, end))
+    rows = created_within(orders, start, end).where(F.col("created_at").isNotNull())
     return _by_month(
         valued_orders(rows, items, "inner"),
         distinct_users=F.count_distinct("user_id"),
@@ -68,7 +69,7 @@ def order_value_outliers(items: DataFrame, reach: float = 1.5) -> DataFrame:
     return iqr_outliers(checkpoint(order_values(items)), "order_value", reach)
 
 
-def _by_month(rows: DataFrame, **figures) -> DataFrame:
+def _by_month(rows: DataFrame, **figures: Column) -> DataFrame:
     return (
         rows.groupBy(month_number("created_at").alias("month"))
         .agg(*[figure.alias(name) for name, figure in figures.items()])

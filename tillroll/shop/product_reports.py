@@ -33,7 +33,7 @@ def monthly_product_profit_rank(
     return (
         with_dense_rank(profits, "rank_per_month", ["month_year"], order, top)
         .withColumn("month_year", month_label("month_year"))
-        .orderBy("month_year")
+        .orderBy("month_year", "rank_per_month", "product_id")
     )
 
 

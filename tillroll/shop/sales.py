@@ -2,8 +2,8 @@
 
 The reports are defined on plain joins, in which every match counts: an order row that was
 delivered twice doubles its items. These functions give the same figures without forming all the
-matches. They first reduce one side to a row per key, or per key and month, so that not even an
-order id that is repeated on both sides can swell a join.
+matches. They sum before they join, so that neither a best seller nor an order id that is repeated
+on both sides can swell a join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,9 @@ def purchases(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
 
 
-def product_sales(items: DataFrame, products: DataFrame, period: Column, *columns: str) -> DataFrame:
+def product_sales(
+    items: DataFrame, products: DataFrame, period: Column, *columns: str
+) -> DataFrame:
     """``units`` and ``revenue`` per ``period`` and catalogue product, with some of its columns."""
     return (
         items.groupBy(period.alias("period"), "product_id")
@@ -70,6 +72,16 @@ def valued_orders(orders: DataFrame, items: DataFrame, how: str = "left") -> Dat
     return lookup(rows, order_totals(items).drop("priced_items"), "order_id", how).distinct()
 
 
+def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per ``order_id`` and ``category``: the ``revenue`` and ``cost`` of its catalogue items."""
+    lines = items.select("order_id", "product_id", "sale_price").dropna(subset="order_id")
+    return (
+        with_product(lines, products, "category", "cost")
+        .groupBy("order_id", "category")
+        .agg(F.sum("sale_price").alias("revenue"), F.sum("cost").alias("cost"))
+    )
+
+
 def order_months(orders: DataFrame) -> DataFrame:
     """Per ``order_id`` and ``month``: its ``order_rows``, and their summed ``stated_items``."""
     return orders.groupBy("order_id", month_number("created_at").alias("month")).agg(
@@ -85,18 +97,14 @@ def category_months(
     If ``weighted``, each item counts ``num_of_item`` times for each of its order's rows. Otherwise
     it counts once in every month in which its order has a row.
     """
-    lines = items.select("order_id", "product_id", "sale_price").dropna(subset="order_id")
-    listed = with_product(lines, products, "category", "cost")
     weight = F.col("stated_items") if weighted else F.lit(1)
     return (
-        lookup(listed, order_months(orders), "order_id", probe=lines)
-        # Unless an order id had to be salted, this grouping reuses the join's shuffle.
-        .groupBy("order_id", "month", "category", weight.alias("weight"))
-        .agg(F.sum("sale_price").alias("revenue"), F.sum("cost").alias("cost"))
+        order_categories(items, products)
+        .join(order_months(orders), "order_id")
         .groupBy("month", "category")
         .agg(
-            F.sum(F.col("revenue") * F.col("weight")).alias("revenue"),
-            F.sum(F.col("cost") * F.col("weight")).alias("cost"),
+            F.sum(F.col("revenue") * weight).alias("revenue"),
+            F.sum(F.col("cost") * weight).alias("cost"),
             F.count("*").alias("orders"),
         )
     )

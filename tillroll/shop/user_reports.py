@@ -10,7 +10,8 @@ from tillroll.functions.money import sum_or_zero
 from tillroll.functions.periods import trailing_months, wall_clock, within
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import with_dense_rank
-from tillroll.shop.sales import with_product
+from tillroll.operators.time_ranges import created_within
+from tillroll.shop.sales import order_categories
 
 # The gender codes that the reports cover. They compare exactly, so "f" and "M " are left out.
 GENDERS = ("F", "M")
@@ -57,13 +58,8 @@ def top_categories_by_gender_age(
         (F.col("age") - F.pmod("age", F.lit(10))).alias("age_band"),
     )
     buyers = lookup(orders.select("order_id", "user_id"), audience, "user_id").distinct()
-    spending = (
-        with_product(items.select("order_id", "product_id", "sale_price"), products, "category")
-        .groupBy("order_id", "category")
-        .agg(F.sum("sale_price").alias("revenue"))
-    )
     totals = (
-        buyers.join(spending, "order_id")
+        lookup(buyers, order_categories(items, products), "order_id", probe=orders)
         .groupBy("gender", "age_band", "category")
         .agg(sum_or_zero("revenue").alias("revenue"), F.count_distinct("user_id").alias("buyers"))
     )
@@ -78,7 +74,7 @@ def lapsed_users(users: DataFrame, orders: DataFrame, report_date: date, months:
     """
     start, end = trailing_months(report_date, months)
     latest = (
-        orders.where(within("created_at", None, end))
+        created_within(orders, None, end)
         .groupBy("user_id")
         .agg(F.max("created_at").alias("last_order_at"))
     )

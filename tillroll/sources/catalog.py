@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, and readers for batches and streams.
 
 A data folder holds each table as ``<name>.parquet``, which is a folder of files or a single file.
+The folder may be partitioned, for instance by ``loaded_at`` or by the day ``created_on``.
 """
 
 from collections.abc import Iterable, Mapping

@@ -78,6 +78,16 @@ class SavedTables:
         files.create_text(self.spark, self._manifest(self.version + 1), manifest)
         self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """The written folders of which this version needs nothing, for whoever manages storage."""
+        unused = []
+        for name in self._tables:
+            root = files.join(self.path, name)
+            used = {folder.partition("/")[0] for folder in self._folders(name)}
+            written = files.list_names(self.spark, root)
+            unused += [files.join(root, folder) for folder in written if folder not in used]
+        return unused
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         root = files.join(self.path, name)

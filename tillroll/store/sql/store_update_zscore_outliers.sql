@@ -1,5 +1,6 @@
 SELECT * REPLACE (
-    if(abs(quantityordered - avg(quantityordered) OVER ()) > 2 * stddev_samp(quantityordered) OVER (),
+    if(abs(quantityordered - avg(quantityordered) OVER ())
+           > 2 * stddev_samp(quantityordered) OVER (),
        CAST(round(avg(quantityordered) OVER ()) AS INTEGER),
        quantityordered) AS quantityordered
 )

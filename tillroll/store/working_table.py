@@ -35,7 +35,7 @@ class WorkingTable:
     def treat_outliers(self, treatment: cleaning.Treatment) -> DataFrame:
         """Replace or delete the outliers in quantity, retyping the table first if need be.
 
-        A table gets one treatment, once. A second would judge the remaining quantities by their
+        A table gets one treatment, once. A second would measure the remaining quantities by their
         narrower spread, and take ordinary ones for outliers.
         """
         self.retype()

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 def distinct_rows(stream: DataFrame) -> DataFrame:
     """Pass each distinct row of a stream once, when it is first seen. Nulls count as equal.
 
-    On a stream, ``dropDuplicates`` has no partial step: it would shuffle all the copies of a hot row
-    to the one task that holds its state. They are therefore collapsed where they are read, first.
+    On a stream, ``dropDuplicates`` has no partial step: it would shuffle all the copies of a hot
+    row to the one task that holds its state. So they are first collapsed where they are read.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

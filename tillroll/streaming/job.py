@@ -12,7 +12,7 @@ from tillroll.sources.workspace import output_folder
 
 Reader = Callable[[], DataFrame]
 
-# State that never expires outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State that never expires outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +30,9 @@ class StreamJob:
     such as ``"5 minutes"``, it keeps looking for more.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, every: str | None = None):
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, every: str | None = None
+    ):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
         self.queries: list[StreamingQuery] = []

@@ -50,7 +50,7 @@ def _merge_batch(tables: SavedTables, batch: DataFrame) -> None:
     first, last = batch.agg(F.min("week"), F.max("week")).first()
     if first is None:
         return
-    # Partners are less than a week apart. The scan skips the files that lie wholly outside the range.
+    # Partners are less than a week apart. The scan skips files that lie wholly outside the range.
     is_near = F.col("week").between(first - 1, last + 1)
     seen = tables.read(_SEEN, or_empty=batch.schema).where(is_near)
     of_new_items = _matches(items_from=batch, orders_from=seen.unionByName(batch))

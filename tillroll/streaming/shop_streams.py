@@ -4,10 +4,12 @@ Each function starts its queries in a :class:`StreamJob` and returns a function
 result as it stands.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import MONEY, decimals_as_doubles
+from tillroll.functions.money import decimals_as_doubles
 from tillroll.functions.periods import month_label, month_number
 from tillroll.incremental.cohort_cells import merge_cohort_cells, saved_cells
 from tillroll.operators.totals import add_up
@@ -17,7 +19,7 @@ from tillroll.sources.saved import SavedTables
 from tillroll.streaming.distinct import distinct_rows
 from tillroll.streaming.job import Reader, StreamJob
 
-_DAILY_REVENUE = f"sale_day date, category string, item_count bigint, revenue {MONEY.simpleString()}"
+_DAILY_REVENUE = "sale_day date, category string, item_count bigint, revenue decimal(38,2)"
 
 
 def keep_monthly_users_orders(job: StreamJob, orders: DataFrame) -> Reader:
@@ -44,7 +46,7 @@ def keep_late_order_counts(job: StreamJob, orders: DataFrame, grace_hours: int =
     A row is late if it was loaded more than ``grace_hours`` after it was created, whenever the
     stream happens to read it. An order is on time if any of its rows of that day is.
     """
-    is_late = F.col("loaded_at") > F.col("created_at") + F.make_dt_interval(hours=F.lit(grace_hours))
+    is_late = F.col("loaded_at") > F.col("created_at") + timedelta(hours=grace_hours)
     reason = F.when(F.col("created_at").isNull(), "undated").when(is_late, "late")
     job.append(orders.withColumn("reason", reason).dropna(subset="reason"), "set_aside")
 
