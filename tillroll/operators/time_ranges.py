@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.periods import within
 
