@@ -31,15 +31,12 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two amounts or counts to two places, halves away from zero.
 
     Decimal division rounds to six places on its own, and rounding that again would turn 0.0049999
-    into 0.01. Taking off the remainder first makes the division exact. A zero denominator gives
-    null.
+    into 0.01. Taking off the remainder first cuts the quotient off after three places instead,
+    which rounds as the whole quotient would. A zero denominator gives null.
     """
-    top, bottom = numerator.cast(MONEY), denominator.cast(MONEY)
-    dividend = 200 * F.abs(top) + F.abs(bottom)
-    divisor = 2 * F.abs(bottom)
-    hundredths = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor)
-    sign = F.when((top < 0) == (bottom < 0), 1).otherwise(-1)
-    return (sign * hundredths / 100).cast(MONEY)
+    dividend, divisor = 1000 * numerator.cast(MONEY), denominator.cast(MONEY)
+    thousandths = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor)
+    return (thousandths / 1000).cast(MONEY)
 
 
 def percent_label(part: Column, whole: Column) -> Column:
