@@ -24,3 +24,8 @@ def test_a_result_is_printed_or_exported(spark, sample_dir, tmp_path, capsys):
     assert capsys.readouterr().out.count("100%") == 3
     main(["age_extreme_counts", sample_dir, "--export", str(tmp_path / "ages")])
     assert spark.read.parquet(str(tmp_path / "ages")).count() == 4
+
+
+def test_unusable_input_ends_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="web_users cannot be read"):
+        main(["shop_analysis_run", str(tmp_path)])

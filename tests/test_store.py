@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.tables import deliver, store_line
+from tillroll.functions.parsing import parse_timestamp
 from tillroll.sources.catalog import SCHEMAS, STORE_LINES
 from tillroll.sources.saved import SavedTables, load_table
 from tillroll.store import audit, cleaning, queries, revenue
@@ -55,6 +56,13 @@ def test_strict_retyping_allows_nulls_but_not_bad_text(table):
         cleaning.cast_columns(table(STORE_LINES, "msrp", [("79.99",)]), strict=True).collect()
 
 
+def test_the_steps_serve_an_export_with_other_columns(frame):
+    lines = frame("buyer string, shipped string", [("vel/ana", "4/1/2021 0:00")])
+    dated = cleaning.cast_columns(lines, parsers={"shipped": parse_timestamp})
+    named = cleaning.split_contact_name(cleaning.add_date_parts(dated, "shipped"), "buyer", "/")
+    assert_rows(named.drop("buyer", "shipped"), [(2, 4, 2021, "Vel", "Ana")])
+
+
 @pytest.mark.parametrize(("msrp", "saved"), [(None, True), (" ", False), ("tbd", False)])
 def test_the_typed_table_is_saved_only_if_all_is_castable(spark, tmp_path, msrp, saved):
     deliver(tmp_path, STORE_LINES, "*", [store_line(), store_line(msrp=msrp)])

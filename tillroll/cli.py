@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillroll.registry import Query, all_queries
+from tillroll.sources.catalog import InputError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -16,7 +17,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     query, export, show = options.pop("query"), options.pop("export"), options.pop("show")
     spark = SparkSession.builder.appName(f"tillroll {query.__name__}").getOrCreate()
-    result = query(spark, **options)
+    try:
+        result = query(spark, **options)
+    except InputError as error:
+        raise SystemExit(str(error)) from error
     if export:
         result.write.parquet(export)
     else:

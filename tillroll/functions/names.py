@@ -13,5 +13,8 @@ def split_once(text: Column, separator: str) -> tuple[Column, Column]:
 
 def capitalise(name: Column, lower_rest: bool = False) -> Column:
     """Upper-case the first character only, where ``initcap`` would start every word anew."""
-    rest = F.substr(name, F.lit(2))
-    return F.concat(F.upper(F.left(name, F.lit(1))), F.lower(rest) if lower_rest else rest)
+    # Under the default collation the case of non-ASCII text follows the executor's locale, so that
+    # a Turkish one would take the dot off an i.
+    text = F.collate(name, "UNICODE")
+    first, rest = F.left(text, F.lit(1)), F.substr(text, F.lit(2))
+    return F.concat(F.upper(first), F.lower(rest) if lower_rest else rest).cast("string")

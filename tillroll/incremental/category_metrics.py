@@ -26,7 +26,7 @@ def refresh_category_metrics(
     """
     if loads.start is None:
         first_table = _figures(loads.new(items), products, loads.new(orders))
-        tables.replace(first_table, partition_by="month")
+        tables.replace(first_table.hint("rebalance", "month"), partition_by="month")
         return
     new_ids = loads.new(items).select("order_id").union(loads.new(orders).select("order_id"))
     items = loads.so_far(items).select("order_id", "product_id", "sale_price", "loaded_at")

@@ -27,7 +27,8 @@ def merge_cohort_cells(tables: SavedTables, orders: DataFrame) -> None:
         tables.replace(cells.where(F.col("cnt") > 0))
 
         tracked = with_cohort(months).where(F.col("month_index") <= TRACKED_MONTHS)
-        tables.append(tracked.where(~F.col("is_known")).select(*arrived.columns), _USER_MONTHS)
+        new_months = tracked.where(~F.col("is_known")).select(*arrived.columns)
+        tables.append(new_months.hint("rebalance"), _USER_MONTHS)
 
 
 def saved_cells(tables: SavedTables) -> DataFrame:
@@ -52,6 +53,8 @@ def _histories(tables: SavedTables, arrived: DataFrame) -> DataFrame:
         remembered.join(arrived, "user_id", "left_semi")
         .withColumn("is_known", F.lit(True))
         .unionByName(arrived.withColumn("is_known", F.lit(False)))
+        # The windows over each user's months reuse this shuffle.
+        .repartition("user_id")
         .groupBy("user_id", "month")
         .agg(F.bool_or("is_known").alias("is_known"))
     )

@@ -31,7 +31,7 @@ def merge_customer_totals(tables: SavedTables, lines: DataFrame) -> None:
             new_orders.withColumn("f", F.lit(1)), allowMissingColumns=True
         )
         tables.replace(_add_gains(tables, gains.drop("order_id")))
-        tables.append(new_orders, _COUNTED_ORDERS)
+        tables.append(new_orders.hint("rebalance"), _COUNTED_ORDERS)
 
 
 def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tillroll.sources.catalog import (
     SEGMENTS,
     STORE_LINES,
     check_tables,
+    on_all_cores,
     read_tables,
 )
 from tillroll.sources.saved import load_table
@@ -58,7 +59,7 @@ def store_analysis_run(
     audit = Output("store_null_blank_counts", lambda: null_blank_counts(raw), missing_values)
     save_outputs(spark, folder, [audit])
 
-    clean = Output("store_clean_table", lambda: clean_lines(raw), F.col(QUANTITY))
+    clean = Output("store_clean_table", lambda: clean_lines(on_all_cores(raw)), F.col(QUANTITY))
     champions = Output(
         "rfm_champions",
         lambda: customers_in_segment(rfm_metrics(customers, ledger, run_date), segment_score),

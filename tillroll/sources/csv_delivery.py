@@ -14,7 +14,7 @@ def read_delivery(spark: SparkSession, delivery_dir: str, line_end: str = "\n")
 
     An empty field is null and ``""`` is the empty string. Quotes inside a value are doubled, and a
     quoted value may span lines, so each file is read by one task. A file whose header differs
-    from the schema, or a row with too few or too many fields, fails the read.
+    from the schema in more than case, or a row with too few or too many fields, fails the read.
     """
     return spark.read.csv(
         delivery_dir,

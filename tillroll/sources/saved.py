@@ -70,7 +70,9 @@ class SavedTables:
     ) -> None:
         """Put ``rows`` in place of some partitions. The files of all others stay as they are."""
         stale = _folder_endings(column, values)
-        self._write(rows, name, column, [f for f in self._folders(name) if not f.endswith(stale)])
+        kept = [folder for folder in self._folders(name) if not folder.endswith(stale)]
+        # Rebalancing gives a small partition one file and splits a large one between tasks.
+        self._write(rows.hint("rebalance", column), name, column, kept)
 
     def commit(self) -> None:
         """Publish all writes and the progress as the next version."""
@@ -97,12 +99,9 @@ class SavedTables:
     def _write(self, rows: DataFrame, name: str, partition_by: str | None, kept: list[str]) -> None:
         folder = f"write=w{uuid.uuid4().hex}"
         target = files.join(self.path, name, folder)
-        if partition_by is None:
-            rows.write.parquet(target)
-            written = [folder]
-        else:
-            # Rebalancing gives a small partition one file and splits a large one between tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target)
+        rows.write.parquet(target, partitionBy=partition_by)
+        written = [folder]
+        if partition_by is not None:
             entries = files.list_names(self.spark, target)
             written = [f"{folder}/{e}" for e in entries if e.startswith(f"{partition_by}=")]
         self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}

@@ -1,6 +1,6 @@
 """The steps that turn the all-text export into the clean table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,13 @@ from tillroll.functions.names import capitalise, split_once
 from tillroll.functions.parsing import is_filled, parse_double, parse_int, parse_timestamp
 from tillroll.operators.outliers import drop_iqr_outliers, replace_zscore_outliers
 
+Parsers = Mapping[str, Callable[[Column], Column]]
+Treatment = Literal["zscore", "iqr"]
+
 QUANTITY = "quantityordered"
 
 # The columns that are not really text, in table order, each with the parser for its type.
-PARSERS: dict[str, Callable[[Column], Column]] = {
+PARSERS: Parsers = {
     "ordernumber": parse_int,
     "quantityordered": parse_int,
     "priceeach": parse_double,
@@ -29,33 +32,33 @@ REQUIRED = ("ordernumber", "quantityordered", "priceeach", "orderlinenumber", "s
 
 OUTLIER_TREATMENTS = {"zscore": replace_zscore_outliers, "iqr": drop_iqr_outliers}
 
-Treatment = Literal["zscore", "iqr"]
-
 
 def is_text(lines: DataFrame, column: str) -> bool:
     """Whether a column still holds raw text."""
     return isinstance(lines.schema[column].dataType, StringType)
 
 
-def typed(lines: DataFrame, column: str) -> Column:
+def typed(lines: DataFrame, column: str, parsers: Parsers = PARSERS) -> Column:
     """A column in its proper type, whether the lines are raw or have been retyped."""
-    return PARSERS[column](F.col(column)) if is_text(lines, column) else F.col(column)
+    return parsers[column](F.col(column)) if is_text(lines, column) else F.col(column)
 
 
-def cast_columns(lines: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
-    """Give some columns, by default all seven, their proper types.
+def cast_columns(
+    lines: DataFrame, *columns: str, strict: bool = False, parsers: Parsers = PARSERS
+) -> DataFrame:
+    """Give some columns, by default all that have a parser, their proper types.
 
     Text that does not parse, blanks included, becomes null. If ``strict`` it fails the job instead.
     """
 
     def cast(column: str) -> Column:
-        value = typed(lines, column)
+        value = typed(lines, column, parsers)
         if not strict:
             return value
         failure = F.raise_error(F.format_string(f"Cannot retype {column}: '%s'", column))
         return F.coalesce(value, F.when(F.col(column).isNotNull(), failure))
 
-    return lines.withColumns({column: cast(column) for column in columns or PARSERS})
+    return lines.withColumns({column: cast(column) for column in columns or parsers})
 
 
 def retype_keeping_text(raw: DataFrame) -> DataFrame:
@@ -80,7 +83,11 @@ def retype_marking_bad_lines(raw: DataFrame) -> DataFrame:
 
 
 def split_contact_name(
-    lines: DataFrame, separator: str = "-", lower_rest: bool = False, trim: bool = False
+    lines: DataFrame,
+    column: str = "contactfullname",
+    separator: str = "-",
+    lower_rest: bool = False,
+    trim: bool = False,
 ) -> DataFrame:
     """Add ``contactlastname`` and ``contactfirstname`` from a full name written last name first.
 
@@ -89,15 +96,15 @@ def split_contact_name(
     """
     last, first = (
         capitalise(F.trim(part) if trim else part, lower_rest)
-        for part in split_once(F.col("contactfullname"), separator)
+        for part in split_once(F.col(column), separator)
     )
     return lines.withColumns({"contactlastname": last, "contactfirstname": first})
 
 
-def add_date_parts(lines: DataFrame) -> DataFrame:
+def add_date_parts(lines: DataFrame, column: str = "orderdate") -> DataFrame:
     """Add the calendar ``qtr_id``, ``month_id`` and ``year_id`` of the order date."""
     return (
-        lines.withColumn("_day", F.to_date(typed(lines, "orderdate")))
+        lines.withColumn("_day", F.to_date(typed(lines, column)))
         .withColumns(
             {"qtr_id": F.quarter("_day"), "month_id": F.month("_day"), "year_id": F.year("_day")}
         )

@@ -30,7 +30,10 @@ _LINE_KEY = ("ordernumber", "orderlinenumber")
 def store_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = "\n"
 ) -> DataFrame:
-    """Load a folder of CSV files into the all-text staging table, once."""
+    """Load a folder of CSV files into the all-text staging table, once.
+
+    Here ``data_dir`` is the delivery itself. Every value is kept exactly as it was delivered.
+    """
     return load_delivery(spark, data_dir, output_folder(spark, output_dir), line_end)
 
 
@@ -58,7 +61,7 @@ def store_cast_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report which columns can be retyped strictly, and save the typed table only if all can."""
-    raw = _raw(spark, data_dir)
+    raw = _raw_on_all_cores(spark, data_dir)
     report = checkpoint(audit.cast_report(raw))
     if report.where(~F.col("castable")).isEmpty():
         save_table(cleaning.cast_columns(raw, strict=True), output_folder(spark, output_dir))
@@ -68,9 +71,12 @@ def store_cast_check(
 def store_cast_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save all lines retyped leniently, and the raw text of malformed ones as ``quarantine``."""
+    """Save all lines retyped leniently, and the raw text of malformed ones as ``quarantine``.
+
+    The quarantine is cut from the saved lines, so that the export is parsed only once.
+    """
     tables = SavedTables(spark, output_folder(spark, output_dir))
-    tables.replace(cleaning.retype_marking_bad_lines(_raw_to_rewrite(spark, data_dir)))
+    tables.replace(cleaning.retype_marking_bad_lines(_raw_on_all_cores(spark, data_dir)))
     bad_lines = tables.read().where(F.col("bad_columns") != "")
     tables.replace(bad_lines.select("raw_text.*", "bad_columns"), "quarantine")
     tables.commit()
@@ -112,7 +118,7 @@ def store_clean_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the clean table, with z-score outliers in quantity replaced by the mean."""
-    lines = cleaning.clean_lines(_raw_to_rewrite(spark, data_dir), "zscore")
+    lines = cleaning.clean_lines(_raw_on_all_cores(spark, data_dir), "zscore")
     return save_table(lines, output_folder(spark, output_dir))
 
 
@@ -120,7 +126,7 @@ def store_clean_table_iqr(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the clean table, divided by year, without the box-plot outliers in quantity."""
-    lines = cleaning.clean_lines(_raw_to_rewrite(spark, data_dir), "iqr")
+    lines = cleaning.clean_lines(_raw_on_all_cores(spark, data_dir), "iqr")
     return save_table(lines, output_folder(spark, output_dir), partition_by="year_id")
 
 
@@ -198,7 +204,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORE_LINES)
 
 
-def _raw_to_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(_raw(spark, data_dir))
 
 
@@ -207,4 +213,4 @@ def _quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _working_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> WorkingTable:
-    return WorkingTable(_raw_to_rewrite(spark, data_dir), output_folder(spark, output_dir))
+    return WorkingTable(_raw_on_all_cores(spark, data_dir), output_folder(spark, output_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.saved import SavedTables
+from tillroll.sources.workspace import cached
 from tillroll.streaming.job import Reader, StreamJob
 
 # An item belongs to an order row if its time is this close to the order's, both ends included.
@@ -45,18 +46,19 @@ def match_items_to_orders(job: StreamJob, orders: DataFrame, items: DataFrame) -
     return lambda: tables().read(or_empty=_MATCHES)
 
 
-def _merge_batch(tables: SavedTables, batch: DataFrame) -> None:
+def _merge_batch(tables: SavedTables, arrivals: DataFrame) -> None:
     """Emit each match in the batch that brings the later of its two rows."""
-    first, last = batch.agg(F.min("week"), F.max("week")).first()
-    if first is None:
-        return
-    # Partners are less than a week apart. The scan skips files that lie wholly outside the range.
-    is_near = F.col("week").between(first - 1, last + 1)
-    seen = tables.read(_SEEN, or_empty=batch.schema).where(is_near)
-    of_new_items = _matches(items_from=batch, orders_from=seen.unionByName(batch))
-    of_new_orders = _matches(items_from=seen, orders_from=batch)
-    tables.append(of_new_items.unionByName(of_new_orders))
-    tables.append(batch, _SEEN)
+    with cached(arrivals) as batch:
+        first, last = batch.agg(F.min("week"), F.max("week")).first()
+        if first is None:
+            return
+        # Partners are less than a week apart. The scan skips files wholly outside this range.
+        is_near = F.col("week").between(first - 1, last + 1)
+        seen = tables.read(_SEEN, or_empty=batch.schema).where(is_near)
+        of_new_items = _matches(items_from=batch, orders_from=seen.unionByName(batch))
+        of_new_orders = _matches(items_from=seen, orders_from=batch)
+        tables.append(of_new_items.unionByName(of_new_orders))
+        tables.append(batch, _SEEN)
 
 
 def _matches(items_from: DataFrame, orders_from: DataFrame) -> DataFrame:
