@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.distribution import QUANTILE_ACCURACY
 from tillroll.operators.ranking import with_tiles
 from tillroll.sources.workspace import checkpoint
 
 SCORES = ("r_score", "f_score", "m_score")
 
-# The rank of an approximate boundary is off by at most the inverse of this.
-_QUANTILE_ACCURACY = 10_000
-
 
 def with_scores(
     metrics: DataFrame, key: str = "customer_id", tiles: int = 5, high_is_best: bool = False
@@ -37,7 +35,7 @@ def with_approx_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     merits = [merit.cast("double") for merit in (-F.col("r"), F.col("f"), F.col("m"))]
     fractions = [done / tiles for done in range(1, tiles)]
     boundaries = metrics.agg(
-        *[F.percentile_approx(merit, fractions, _QUANTILE_ACCURACY) for merit in merits]
+        *[F.percentile_approx(merit, fractions, QUANTILE_ACCURACY) for merit in merits]
     ).first()
 
     def score(merit: Column, cuts: list[float] | None) -> Column:

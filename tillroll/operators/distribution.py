@@ -17,6 +17,9 @@ from tillroll.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Where quantiles are only estimated, their rank is off by at most the inverse of this.
+QUANTILE_ACCURACY = 2000
+
 
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null ``value`` of a column in each group, with its ``frequency``."""

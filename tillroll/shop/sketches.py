@@ -1,33 +1,40 @@
-"""Approximate figures from sketches of fixed size, for when the exact ones cost too much."""
+"""Approximate figures from sketches of fixed size, for when the exact ones cost too much.
+
+Every scan task sends a sketch per period, and a large table has hundreds of thousands of tasks but
+few periods. So the sketches are merged in two steps: first in lanes of tasks, then across lanes.
+"""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_label, month_number
-from tillroll.operators.distribution import QUARTILES, with_fences
+from tillroll.operators.distribution import QUANTILE_ACCURACY, QUARTILES, with_fences
 from tillroll.shop.sales import order_values
 
-# 2^15 HyperLogLog registers give a standard error of 0.6%.
-_REGISTER_BITS = 15
-
-# A frequent-items sketch of this size is off by less than 0.04% of the rows.
-_TRACKED_PRODUCTS = 10_000
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+_REGISTER_BITS = 14
 
-# The rank of an approximate quantile is off by at most the inverse of this.
-_QUANTILE_ACCURACY = 10_000
+_LANES = 256
 
 
 def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
     """One summary per month: its row count and HyperLogLog sketches of its users and orders."""
     return (
-        orders.where(F.col("created_at").isNotNull())
-        .groupBy(month_number("created_at").alias("month"))
+        _with_lane(orders.where(F.col("created_at").isNotNull()))
+        .groupBy(month_number("created_at").alias("month"), "lane")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("users"),
             F.hll_sketch_agg("order_id", _REGISTER_BITS).alias("orders"),
         )
-        .withColumn("month", month_label("month"))
+        .groupBy(month_label("month").alias("month"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_union_agg("users").alias("users"),
+            F.hll_union_agg("orders").alias("orders"),
+        )
     )
 
 
@@ -61,7 +68,7 @@ def approx_order_value_fences(items: DataFrame, reach: float = 1.5) -> DataFrame
     value = F.col("order_value").cast("double")
     summary = order_values(items).agg(
         F.count("*").alias("order_count"),
-        F.percentile_approx(value, list(fractions.values()), _QUANTILE_ACCURACY).alias("values"),
+        F.percentile_approx(value, list(fractions.values()), QUANTILE_ACCURACY).alias("values"),
     )
     named = [F.col("values")[place].alias(name) for place, name in enumerate(fractions)]
     return with_fences(summary.select("order_count", *named), reach).drop("iqr")
@@ -70,22 +77,24 @@ def approx_order_value_fences(items: DataFrame, reach: float = 1.5) -> DataFrame
 def approx_best_sellers(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The products with at least ``min_share`` of a year's units, with approximate unit counts.
 
-    Each task sends one sketch per year, whatever the size of the catalogue. So that the sketch's
-    error cannot hide a best seller, products down to three quarters of the share are listed too.
+    A frequent-items sketch with ``n`` counters is off by at most ``3.5 / n`` of the units, whatever
+    the size of the catalogue. It is sized to keep that below a quarter of the share, and products
+    down to three quarters of the share are listed, so that the error cannot hide a best seller.
     """
-    if min_share < 0.002:
-        raise ValueError("Shares below 0.2% are too close to the error of the sketch")
-    listed_share = 0.75 * min_share
-    leaders = F.call_function(
-        "approx_top_k",
-        F.col("product_id"),
-        F.lit(int(2 / min_share)),
-        F.lit(_TRACKED_PRODUCTS),
-    )
+    counters = F.lit(ceil(4 * 3.5 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(ceil(2 / min_share)))
     return (
-        items.where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy(F.year("created_at").alias("year_id"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_items"))
-        .select("year_id", F.inline("leaders").alias("product_id", "approx_units"), "year_items")
-        .where(F.col("approx_units") >= listed_share * F.col("year_items"))
+        _with_lane(items.where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull()))
+        .groupBy(F.year("created_at").alias("year_id"), "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("units"))
+        .groupBy("year_id")
+        .agg(merged.alias("sketch"), F.sum("units").alias("year_items"))
+        .select("year_id", F.inline(leaders).alias("product_id", "approx_units"), "year_items")
+        .where(F.col("approx_units") >= 0.75 * min_share * F.col("year_items"))
     )
+
+
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)
