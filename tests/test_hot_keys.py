@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tillroll.models.recommendations import bought_products
 from tillroll.operators.cooccurrence import frequent_pairs
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, partition_unless_hot
 from tillroll.shop.category_reports import category_monthly_metrics
 from tillroll.shop.order_reports import monthly_order_value
 
@@ -41,6 +41,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot):
     assert max(rows for _, rows, _ in tasks) < 80_000 / 5
 
 
+def test_rows_are_gathered_by_key_only_if_none_is_hot(spread_spark):
+    rows = skewed(spread_spark, 80_000, hot=7)
+    assert partition_unless_hot(rows, "key") is rows
+    even = partition_unless_hot(rows.where("key <> 7"), "key")
+    assert even.select("key", F.spark_partition_id()).distinct().count() == 1000
+
+
 def test_an_order_repeated_on_both_sides_is_not_multiplied_out(spread_spark, spread_frame):
     copies = spread_spark.range(200_000).select(F.lit(1).alias("order_id"))
     items = copies.selectExpr("*", "5 AS product_id", "2.50 AS sale_price")

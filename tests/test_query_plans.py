@@ -8,7 +8,8 @@ import pytest
 from tests.tables import deliver
 from tillroll.customers import queries as customers
 from tillroll.shop import queries as shop
-from tillroll.sources.catalog import ITEMS, PRODUCTS, table_path
+from tillroll.shop.order_reports import monthly_order_value
+from tillroll.sources.catalog import ITEMS, ORDERS, PRODUCTS, read_table, table_path
 from tillroll.store import queries as store
 
 
@@ -62,6 +63,16 @@ def test_only_the_needed_columns_are_read(plan_of, query, columns):
     assert set(re.findall(r"(\w+):", scanned(plan_of(query), "ReadSchema"))) == columns
 
 
+def test_bucketed_tables_meet_without_a_shuffle(spread_spark, sample_dir, tmp_path, capsys):
+    for name in (ITEMS, ORDERS):
+        writer = read_table(spread_spark, sample_dir, name).write.bucketBy(4, "order_id")
+        writer.saveAsTable(name, path=str(tmp_path / name))
+    monthly_order_value(spread_spark.table(ITEMS), spread_spark.table(ORDERS)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [order_id" in plan
+    assert "hashpartitioning(order_id" not in plan
+
+
 def test_lower_ranks_are_dropped_before_the_shuffle(plan_of):
     assert re.search(r"dense_rank\(.*, 5, Partial", plan_of(shop.monthly_product_profit_rank))
 

@@ -93,6 +93,8 @@ def test_the_steps_add_up_to_the_clean_table(export, tmp_path):
     working.add_contact_names()
     working.add_date_parts()
     assert_rows(working.treat_outliers("zscore"), cleaning.clean_lines(export).collect())
+    with pytest.raises(ValueError, match="already treated by zscore"):
+        working.treat_outliers("iqr")
 
 
 @pytest.mark.parametrize(
@@ -102,7 +104,7 @@ def test_outliers_are_treated_exactly_once(
     spark, export, tmp_path, stop_at_commit, treatment, treated
 ):
     working = WorkingTable(export, str(tmp_path))
-    stop_at_commit(lambda tables: "outliers" in tables.progress)
+    stop_at_commit(lambda tables: treatment in tables.progress)
     with pytest.raises(InterruptedError):
         working.treat_outliers(treatment)
     assert quantities(load_table(spark, str(tmp_path))) == QUANTITIES

@@ -1,4 +1,8 @@
-"""Looking up a table by a key that may be hot, such as a best seller or a walk-in account."""
+"""Joining on a key that may be hot, such as a best seller or a walk-in account.
+
+Finding the hot keys takes a scan of the key column. Where the rows are costly to compute, name the
+table from which they take their keys as ``probe``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 # Hot keys are spotted among this fraction of the rows. It decides only how the work is spread.
 _PROBE_FRACTION = 0.01
 
-# No key below this share is salted, so there are never more than a thousand hot keys.
+# No key below this share counts as hot, so there are never more than a thousand hot keys.
 _SMALLEST_HOT_SHARE = 0.001
 
 
@@ -23,32 +27,43 @@ def lookup(
     table within the session's broadcast limit is left to Spark to broadcast. A larger one needs a
     shuffle, which would send all the rows of a hot key to one task. Those keys are salted: their
     rows are dealt over all partitions, and each partition gets a copy of their table rows.
-
-    Finding the hot keys takes a scan of the key column. If ``rows`` are costly to compute, name
-    the table from which they take their keys as ``probe``.
     """
     keys = [on] if isinstance(on, str) else on
-    if _fits_broadcast(table):
+    if _is_small(table):
         return rows.join(table, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Keys are recognised by hash, which serves for any type and for null. A collision only salts a
-    # key that did not need it. The cast makes both sides hash alike if their types differ.
+    # The cast makes both sides hash alike if their types differ.
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    share = max(0.5 / partitions, _SMALLEST_HOT_SHARE)
-    hot = _hot_hashes(rows if probe is None else probe, key_hash, share)
+    hot = _hot_hashes(rows if probe is None else probe, key_hash)
     if not hot:
         return rows.join(table, keys, how)
     # The input partition separates identical rows, which a hash would not, and is the same when a
     # lost task is run again, which a random number need not be.
-    salt = F.when(key_hash.isin(hot), F.spark_partition_id() % partitions).otherwise(0)
-    last_salt = F.when(key_hash.isin(hot), partitions - 1).otherwise(0)
+    salts = _shuffle_partitions(rows)
+    salt = F.when(key_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
+    last_salt = F.when(key_hash.isin(hot), salts - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column, share: float) -> list[int]:
-    """The hashes of the at most ``1 / share`` keys that hold about that share of the rows."""
+def partition_unless_hot(rows: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
+    """Prepare rows that will be grouped by ``key`` and more, and then joined on ``key`` alone.
+
+    Partitioned by the key, they need one shuffle for both steps. If a key is hot they are left as
+    they are, so that the grouping shrinks that key before any shuffle gathers it.
+    """
+    keys = (rows if probe is None else probe).select(key)
+    if _is_small(keys) or not _hot_hashes(keys, F.xxhash64(key)):
+        return rows.repartition(key)
+    return rows
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the keys that would fill half of an average shuffle partition on their own.
+
+    A hash stands for a key of any type, or null. A collision only treats one more key as hot.
+    """
+    share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
     hashes = rows.sample(_PROBE_FRACTION, seed=0).select(key_hash.alias("hash"))
     # The rollup adds the grand total, under a null hash, and no count can exceed it.
     counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash")
@@ -57,8 +72,12 @@ def _hot_hashes(rows: DataFrame, key_hash: Column, share: float) -> list[int]:
     return [value for value, count in largest.items() if count >= share * total]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own estimate of the table's size is within the broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is within the session's broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return size <= settings.autoBroadcastJoinThreshold()

@@ -5,18 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import rows_at
+from tillroll.operators.ordering import Order, rows_at
 from tillroll.sources.workspace import checkpoint
 
 
 def with_dense_rank(
-    rows: DataFrame, name: str, by: Sequence[str], order: Column, top: int | None = None
+    rows: DataFrame, name: str, by: Sequence[str], order: Order, top: int | None = None
 ) -> DataFrame:
     """Rank aggregated rows within groups, without gaps, and keep the ``top`` ranks with all ties.
 
     Given ``top``, Spark discards the lower ranks in every task before it shuffles by group.
     """
-    ranked = rows.withColumn(name, F.dense_rank().over(Window.partitionBy(*by).orderBy(order)))
+    ranked = rows.withColumn(name, F.dense_rank().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked if top is None else ranked.where(F.col(name) <= top)
 
 

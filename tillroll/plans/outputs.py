@@ -1,6 +1,6 @@
 """Saving the outputs of a run, each once, and summing up what was saved."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -11,9 +11,7 @@ from pyspark.util import inheritable_thread_target
 
 from tillroll.functions.money import MONEY, decimals_as_doubles, sum_or_zero
 from tillroll.sources import files
-from tillroll.sources.saved import SavedTables, load_table
-
-_BUILT_WITH = "built with"
+from tillroll.sources.saved import SavedTables
 
 
 @dataclass(frozen=True)
@@ -30,34 +28,49 @@ class Output:
     settings: str = ""
 
 
-def save_outputs(spark: SparkSession, output_dir: str, outputs: Sequence[Output]) -> None:
-    """Build and save the outputs that no earlier run has finished with the same settings.
+@dataclass(frozen=True)
+class Run:
+    """One run from a data folder to an output folder."""
+
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
 
-    They run side by side, so that the small last stages of one do not leave the cluster idle. If
-    one fails, the others are still saved before its error is raised.
-    """
+    def save(self, *outputs: Output) -> None:
+        """Build and save outputs, but not those finished from the same folder and settings.
+
+        They run side by side, so that the small last stages of one do not leave the cluster idle.
+        If one fails, the others are still saved before its error is raised.
+        """
+        with ThreadPoolExecutor(len(outputs)) as pool:
+            in_this_session = inheritable_thread_target(self.spark)
+            saves = [pool.submit(in_this_session(self._save_one), output) for output in outputs]
+        for finished in saves:
+            finished.result()
+
+    def read(self, output: Output) -> DataFrame:
+        """The saved rows of an output."""
+        return self._tables(output).read()
+
+    def control_totals(self, *outputs: Output) -> DataFrame:
+        """The ``row_count`` and ``control_total`` of each ``report``, from its saved rows."""
+        totals = [
+            self.read(output).agg(
+                F.lit(output.name).alias("report"),
+                F.count("*").alias("row_count"),
+                sum_or_zero(output.control.cast(MONEY)).cast("double").alias("control_total"),
+            )
+            for output in outputs
+        ]
+        return reduce(DataFrame.unionByName, totals)
 
-    def save(output: Output) -> None:
-        tables = SavedTables(spark, files.join(output_dir, output.name))
-        if tables.progress.get(_BUILT_WITH) != output.settings:
+    def _save_one(self, output: Output) -> None:
+        tables = self._tables(output)
+        origin = {"input": files.full_uri(self.spark, self.data_dir), "settings": output.settings}
+        if tables.progress != origin:
             tables.replace(decimals_as_doubles(output.build()))
-            tables.progress[_BUILT_WITH] = output.settings
+            tables.progress = origin
             tables.commit()
 
-    with ThreadPoolExecutor(len(outputs)) as pool:
-        saves = [pool.submit(inheritable_thread_target(spark)(save), output) for output in outputs]
-    for finished in saves:
-        finished.result()
-
-
-def control_totals(spark: SparkSession, output_dir: str, outputs: Sequence[Output]) -> DataFrame:
-    """The ``row_count`` and ``control_total`` of each ``report``, from the rows that were saved."""
-    totals = [
-        load_table(spark, files.join(output_dir, output.name)).agg(
-            F.lit(output.name).alias("report"),
-            F.count("*").alias("row_count"),
-            sum_or_zero(output.control.cast(MONEY)).cast("double").alias("control_total"),
-        )
-        for output in outputs
-    ]
-    return reduce(DataFrame.unionByName, totals)
+    def _tables(self, output: Output) -> SavedTables:
+        return SavedTables(self.spark, files.join(self.output_dir, output.name))

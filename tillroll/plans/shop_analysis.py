@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import PERIOD_END, REPORT_DATE, REPORT_MONTHS
-from tillroll.plans.outputs import Output, control_totals, save_outputs
+from tillroll.plans.outputs import Output, Run
 from tillroll.shop.category_reports import category_monthly_metrics, daily_category_revenue
 from tillroll.shop.cohorts import cohort_retention
 from tillroll.shop.order_reports import monthly_order_value, monthly_users_orders
@@ -33,7 +33,7 @@ def shop_analysis_run(
     """Check the shop's tables, save its seven standard reports and return their control totals.
 
     Each report gets a folder of its own in ``output_dir`` and appears there whole or not at all.
-    Running again with the same ``output_dir`` finishes what is missing; new data needs a new one.
+    Running again finishes only what is missing, so a later edition needs a new ``output_dir``.
     """
     check_tables(spark, data_dir, NEEDED_COLUMNS)
     users, products, orders, items = read_tables(spark, data_dir, USERS, PRODUCTS, ORDERS, ITEMS)
@@ -64,6 +64,6 @@ def shop_analysis_run(
         ),
         Output("cohort_retention", lambda: cohort_retention(orders), F.replace("i2", F.lit("%"))),
     ]
-    folder = output_folder(spark, output_dir)
-    save_outputs(spark, folder, reports)
-    return control_totals(spark, folder, reports)
+    run = Run(spark, data_dir, output_folder(spark, output_dir))
+    run.save(*reports)
+    return run.control_totals(*reports)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.customers.metrics import rfm_metrics
 from tillroll.customers.segments import customers_in_segment
 from tillroll.defaults import RUN_DATE
-from tillroll.plans.outputs import Output, control_totals, save_outputs
-from tillroll.sources import files
+from tillroll.plans.outputs import Output, Run
 from tillroll.sources.catalog import (
     CUSTOMERS,
     LEDGER,
@@ -21,7 +20,6 @@ from tillroll.sources.catalog import (
     on_all_cores,
     read_tables,
 )
-from tillroll.sources.saved import load_table
 from tillroll.sources.workspace import output_folder
 from tillroll.store import revenue
 from tillroll.store.audit import null_blank_counts
@@ -48,16 +46,16 @@ def store_analysis_run(
     """Audit and clean the export, save its reports and best customers, and return control totals.
 
     Each output gets a folder of its own in ``output_dir`` and appears there whole or not at all.
-    Running again with the same ``output_dir`` finishes what is missing; new data needs a new one.
+    Running again finishes only what is missing, so a later edition needs a new ``output_dir``.
     Cleaning always starts from the raw export, so outliers are never treated twice.
     """
     check_tables(spark, data_dir, NEEDED_COLUMNS)
     raw, customers, ledger, segment_score = read_tables(spark, data_dir, *NEEDED_COLUMNS)
-    folder = output_folder(spark, output_dir)
+    run = Run(spark, data_dir, output_folder(spark, output_dir))
 
     missing_values = sum(F.col(f"{column}_nb") for column in REQUIRED)
     audit = Output("store_null_blank_counts", lambda: null_blank_counts(raw), missing_values)
-    save_outputs(spark, folder, [audit])
+    run.save(audit)
 
     clean = Output("store_clean_table", lambda: clean_lines(on_all_cores(raw)), F.col(QUANTITY))
     champions = Output(
@@ -66,12 +64,12 @@ def store_analysis_run(
         F.lit(1),
         settings=f"run date {run_date}",
     )
-    save_outputs(spark, folder, [clean, champions])
+    run.save(clean, champions)
 
-    lines = load_table(spark, files.join(folder, clean.name))
+    lines = run.read(clean)
     reports = [
         Output(name, partial(report, lines), F.col("revenue"))
         for name, report in REVENUE_REPORTS.items()
     ]
-    save_outputs(spark, folder, reports)
-    return control_totals(spark, folder, [audit, clean, *reports, champions])
+    run.save(*reports)
+    return run.control_totals(audit, clean, *reports, champions)

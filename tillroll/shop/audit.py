@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.periods import month_label, month_number
+from tillroll.operators.joins import partition_unless_hot
 from tillroll.shop.sales import order_months, order_totals, product_sales, with_product
 
 
@@ -63,6 +64,7 @@ def order_item_count_mismatches(orders: DataFrame, items: DataFrame) -> DataFram
     )
     found = (
         items.where(F.col("order_id").isNotNull())
+        .transform(partition_unless_hot, "order_id")
         .groupBy("order_id")
         .agg(F.count_distinct("id").alias("found_items"))
     )

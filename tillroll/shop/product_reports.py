@@ -29,7 +29,9 @@ def monthly_product_profit_rank(
         cost.alias("cost"),
         (F.col("revenue") - cost).alias("profit"),
     )
-    order = F.desc_nulls_last("profit") if descending else F.asc_nulls_first("profit")
+    # Wide decimals are slow to sort, so they only settle what their doubles leave tied.
+    direction = F.desc_nulls_last if descending else F.asc_nulls_first
+    order = [direction(F.col("profit").cast("double")), direction("profit")]
     return (
         with_dense_rank(profits, "rank_per_month", ["month_year"], order, top)
         .withColumn("month_year", month_label("month_year"))

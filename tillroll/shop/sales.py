@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_number
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, partition_unless_hot
 
 
 def catalogue(products: DataFrame, *columns: str) -> DataFrame:
@@ -77,6 +77,7 @@ def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     lines = items.select("order_id", "product_id", "sale_price").dropna(subset="order_id")
     return (
         with_product(lines, products, "category", "cost")
+        .transform(partition_unless_hot, "order_id", probe=lines)
         .groupBy("order_id", "category")
         .agg(F.sum("sale_price").alias("revenue"), F.sum("cost").alias("cost"))
     )
@@ -84,8 +85,10 @@ def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_months(orders: DataFrame) -> DataFrame:
     """Per ``order_id`` and ``month``: its ``order_rows``, and their summed ``stated_items``."""
-    return orders.groupBy("order_id", month_number("created_at").alias("month")).agg(
-        F.count("*").alias("order_rows"), F.sum("num_of_item").alias("stated_items")
+    return (
+        partition_unless_hot(orders, "order_id")
+        .groupBy("order_id", month_number("created_at").alias("month"))
+        .agg(F.count("*").alias("order_rows"), F.sum("num_of_item").alias("stated_items"))
     )
 
 

@@ -63,7 +63,7 @@ def top_categories_by_gender_age(
         .groupBy("gender", "age_band", "category")
         .agg(sum_or_zero("revenue").alias("revenue"), F.count_distinct("user_id").alias("buyers"))
     )
-    return with_dense_rank(totals, "r", ["gender", "age_band"], F.desc("revenue"), top)
+    return with_dense_rank(totals, "r", ["gender", "age_band"], [F.desc("revenue")], top)
 
 
 def lapsed_users(users: DataFrame, orders: DataFrame, report_date: date, months: int) -> DataFrame:

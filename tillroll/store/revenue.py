@@ -129,4 +129,4 @@ def _revenue_by(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def _ranked(totals: DataFrame, by: list[str], top: int | None) -> DataFrame:
-    return with_dense_rank(totals.drop("line_count"), "r", by, F.desc_nulls_first("revenue"), top)
+    return with_dense_rank(totals.drop("line_count"), "r", by, [F.desc_nulls_first("revenue")], top)

@@ -38,8 +38,11 @@ class WorkingTable:
         A table gets one treatment, once. A second would measure the remaining quantities by their
         narrower spread, and take ordinary ones for outliers.
         """
+        steps_done = SavedTables(self.raw.sparkSession, self.path).progress
+        if others := steps_done.keys() & (cleaning.OUTLIER_TREATMENTS.keys() - {treatment}):
+            raise ValueError(f"The outliers in {self.path} were already treated by {others.pop()}")
         self.retype()
-        return self._edit("outliers", lambda lines: cleaning.treat_outliers(lines, treatment))
+        return self._edit(treatment, lambda lines: cleaning.treat_outliers(lines, treatment))
 
     def _edit(self, step: str, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def change(tables: SavedTables) -> None:
