@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.tables import make_frame, make_table
+from tillroll.operators.joins import MIN_HOT_ROWS_SETTING
 from tillroll.sources.saved import SavedTables
 
 
@@ -31,12 +32,13 @@ def spark() -> SparkSession:
 def spread_spark(spark) -> SparkSession:
     """A session that plans small tables as a cluster plans huge ones, in a zone with clock changes.
 
-    Nothing is broadcast unless the code asks for it, and partitions are not merged.
+    Nothing is broadcast unless the code asks for it, hot keys are salted and partitions stay apart.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "1")
     session.conf.set("spark.sql.session.timeZone", "America/Havana")
     return session
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # Hot keys are spotted among this fraction of the rows. It decides only how the work is spread.
 _PROBE_FRACTION = 0.01
 
-# No key below this share counts as hot, so there are never more than a thousand hot keys.
-_SMALLEST_HOT_SHARE = 0.001
+# A key with fewer rows than this setting names is no burden for one task, whatever its share.
+MIN_HOT_ROWS_SETTING = "spark.tillroll.minHotKeyRows"
+_MIN_HOT_ROWS_DEFAULT = "20000"
 
 
 def lookup(
@@ -61,15 +62,16 @@ def partition_unless_hot(rows: DataFrame, key: str, probe: DataFrame | None = No
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The hashes of the keys that would fill half of an average shuffle partition on their own.
 
-    A hash stands for a key of any type, or null. A collision only treats one more key as hot.
+    So there are at most two for each partition. A hash stands for a key of any type, or for null;
+    a collision only treats one more key as hot.
     """
-    share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
+    most = 2 * _shuffle_partitions(rows)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS_DEFAULT))
     hashes = rows.sample(_PROBE_FRACTION, seed=0).select(key_hash.alias("hash"))
     # The rollup adds the grand total, under a null hash, and no count can exceed it.
-    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash")
-    largest = dict(counts.take(int(1 / share) + 1))
-    total = largest.pop(None, 0)
-    return [value for value, count in largest.items() if count >= share * total]
+    largest = dict(hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(most + 1))
+    threshold = max(largest.pop(None, 0) / most, min_rows * _PROBE_FRACTION)
+    return [value for value, count in largest.items() if count >= threshold]
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
