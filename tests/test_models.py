@@ -1,4 +1,4 @@
-"""The models, judged on data that they have not seen or against brute force."""
+"""The models, measured on data that they have not seen or against brute force."""
 
 import random
 from collections import Counter

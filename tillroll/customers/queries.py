@@ -1,4 +1,8 @@
-"""RFM scores and segments, run on the tables in a data folder."""
+"""RFM scores and segments, run on the tables in a data folder.
+
+The operators count recency from today unless they are given a run date. These reports give them
+the standard one by default, so that the same data always yields the same scores.
+"""
 
 from datetime import date
 

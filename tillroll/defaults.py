@@ -16,5 +16,5 @@ RUN_DATE = date(2024, 1, 1)
 # The half-year close, which separates history from what came later in refreshes and backtests.
 CUTOFF = date(2023, 7, 1)
 
-# Store lines dated before this day set the norm against which later quantities are judged.
+# Store lines dated before this day set the norm against which later quantities are measured.
 ALERTS_FROM = date(2023, 1, 1)

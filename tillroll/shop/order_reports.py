@@ -19,7 +19,7 @@ def monthly_users_orders(
 ) -> DataFrame:
     """Distinct buyers and orders per month, optionally of one status and from ``start`` to ``end``.
 
-    Each row is judged alone, so an order counts if any of its deliveries has the status. Without a
+    Each row stands alone, so an order counts if any of its deliveries has the status. Without a
     date range, rows without a time form a null month.
     """
     kept = created_within(orders, start, end)

@@ -54,7 +54,7 @@ def alert_on_quantities(
     """Append the lines dated ``since`` or later whose quantity is unusual for their product line.
 
     The norm is the mean and deviation of the lines in ``history`` that are dated earlier. It is
-    saved on the first start, so that a restart judges by the same one.
+    saved on the first start, so that a restart applies the same one.
     """
 
     def learn(tables: SavedTables) -> None:
