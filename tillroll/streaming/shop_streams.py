@@ -97,7 +97,8 @@ def land_distinct_items(job: StreamJob, items: DataFrame) -> Reader:
 
     Rows are the same item if they agree in everything but the load that brought them.
     """
-    return job.append(distinct_rows(items.drop("loaded_at")), "items")
+    identities = items.select("id", "order_id", "product_id", "created_at", "sale_price")
+    return job.append(distinct_rows(identities), "items")
 
 
 def _count(kind: str) -> Column:
