@@ -34,7 +34,7 @@ def checks(request, spark, spread_spark, sample_dir, tmp_path_factory):
             assert QUERIES[name](session, data_dir).collect() or kind == "empty"
 
     selected = {item.name for item in request.session.items}
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         name: pool.submit(check, name)
         for name in QUERIES

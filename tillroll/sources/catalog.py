@@ -89,6 +89,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+FILES_PER_BATCH = 1000
+
 
 class InputError(ValueError):
     """An input table is missing or does not have the columns that a job needs."""
@@ -125,7 +127,7 @@ def on_all_cores(table: DataFrame) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream that takes up each file once, as it lands."""
     reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)

@@ -94,11 +94,10 @@ def split_contact_name(
     Only the first separator splits, and without one the first name is null. Each part gets a
     capital; the rest is left as it was typed unless ``lower_rest`` or ``trim`` is set.
     """
-    last, first = (
-        capitalise(F.trim(part) if trim else part, lower_rest)
-        for part in split_once(F.col(column), separator)
-    )
-    return lines.withColumns({"contactlastname": last, "contactfirstname": first})
+    names = ("contactlastname", "contactfirstname")
+    parts = [F.trim(part) if trim else part for part in split_once(F.col(column), separator)]
+    split = lines.withColumns(dict(zip(names, parts)))
+    return split.withColumns({name: capitalise(F.col(name), lower_rest) for name in names})
 
 
 def add_date_parts(lines: DataFrame, column: str = "orderdate") -> DataFrame:

@@ -1,8 +1,8 @@
 """The streaming jobs, fed by the files that land in the table folders of a data folder.
 
-Each takes up the files that it has not yet seen, and returns its result once it has caught up.
-Given the same ``output_dir`` again, it resumes. With ``every``, such as ``"5 minutes"``, it keeps
-running until it is stopped.
+Each takes up the files that it has not yet seen, ``files_per_batch`` at a time, and returns its
+result once it has caught up. Given the same ``output_dir`` again, it resumes. With ``every``, such
+as ``"5 minutes"``, it keeps running until it is stopped.
 """
 
 from datetime import date
@@ -10,66 +10,104 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.defaults import ALERTS_FROM
-from tillroll.sources.catalog import ITEMS, ORDERS, PRODUCTS, STORE_LINES, read_table, stream_table
+from tillroll.sources.catalog import (
+    FILES_PER_BATCH,
+    ITEMS,
+    ORDERS,
+    PRODUCTS,
+    STORE_LINES,
+    read_table,
+    stream_table,
+)
 from tillroll.streaming import shop_streams, store_streams
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.order_matching import match_items_to_orders
 
 
 def stream_monthly_users_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the monthly buyer and order counts current."""
-    orders = stream_table(spark, data_dir, ORDERS)
+    orders = stream_table(spark, data_dir, ORDERS, files_per_batch)
     return StreamJob(spark, output_dir, every).run(shop_streams.keep_monthly_users_orders, orders)
 
 
 def stream_late_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count orders per day, and set late and undated rows aside for backfill."""
-    orders = stream_table(spark, data_dir, ORDERS)
+    orders = stream_table(spark, data_dir, ORDERS, files_per_batch)
     return StreamJob(spark, output_dir, every).run(shop_streams.keep_late_order_counts, orders)
 
 
 def stream_cohort_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the four-month cohort matrix of user counts current."""
-    orders = stream_table(spark, data_dir, ORDERS)
+    orders = stream_table(spark, data_dir, ORDERS, files_per_batch)
     return StreamJob(spark, output_dir, every).run(shop_streams.keep_cohort_counts, orders)
 
 
 def stream_daily_category_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep daily revenue per category current."""
-    inputs = stream_table(spark, data_dir, ITEMS), read_table(spark, data_dir, PRODUCTS)
+    items = stream_table(spark, data_dir, ITEMS, files_per_batch)
+    products = read_table(spark, data_dir, PRODUCTS)
     job = StreamJob(spark, output_dir, every)
-    return job.run(shop_streams.keep_daily_category_revenue, *inputs)
+    return job.run(shop_streams.keep_daily_category_revenue, items, products)
 
 
 def stream_item_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Land the items in a table, without the rows that were delivered again."""
-    items = stream_table(spark, data_dir, ITEMS)
+    items = stream_table(spark, data_dir, ITEMS, files_per_batch)
     return StreamJob(spark, output_dir, every).run(shop_streams.land_distinct_items, items)
 
 
 def stream_order_item_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Attach each item to its order, whichever arrives first."""
-    inputs = stream_table(spark, data_dir, ORDERS), stream_table(spark, data_dir, ITEMS)
-    return StreamJob(spark, output_dir, every).run(match_items_to_orders, *inputs)
+    orders = stream_table(spark, data_dir, ORDERS, files_per_batch)
+    items = stream_table(spark, data_dir, ITEMS, files_per_batch)
+    return StreamJob(spark, output_dir, every).run(match_items_to_orders, orders, items)
 
 
 def stream_store_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Retype arriving store lines, and divide them between a table and a quarantine."""
-    raw = stream_table(spark, data_dir, STORE_LINES)
+    raw = stream_table(spark, data_dir, STORE_LINES, files_per_batch)
     return StreamJob(spark, output_dir, every).run(store_streams.ingest_store_lines, raw)
 
 
@@ -78,9 +116,11 @@ def stream_quantity_alerts(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     since: date = ALERTS_FROM,
 ) -> DataFrame:
     """Flag arriving store lines whose quantity is unusual for their product line."""
-    inputs = stream_table(spark, data_dir, STORE_LINES), read_table(spark, data_dir, STORE_LINES)
+    raw = stream_table(spark, data_dir, STORE_LINES, files_per_batch)
+    history = read_table(spark, data_dir, STORE_LINES)
     job = StreamJob(spark, output_dir, every)
-    return job.run(store_streams.alert_on_quantities, *inputs, since)
+    return job.run(store_streams.alert_on_quantities, raw, history, since)
