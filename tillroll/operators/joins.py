@@ -24,13 +24,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row, or a few, for each key.
 
-    The result is that of ``rows.join(table, on, how)`` for an inner, left, semi or anti join. A
-    table within the session's broadcast limit is left to Spark to broadcast. A larger one needs a
+    The result is that of ``rows.join(table, on, how)`` for an inner, left, semi or anti join. If
+    either side is within the session's broadcast limit, Spark is left to it. Two large sides need a
     shuffle, which would send all the rows of a hot key to one task. Those keys are salted: their
     rows are dealt over all partitions, and each partition gets a copy of their table rows.
     """
     keys = [on] if isinstance(on, str) else on
-    if _is_small(table):
+    if _is_small(table) or _is_small(rows):
         return rows.join(table, keys, how)
     # The cast makes both sides hash alike if their types differ.
     types = dict(rows.dtypes)

@@ -3,21 +3,22 @@
 Each package keeps these statements in its ``sql`` folder, one file per query, over views named like
 the input tables. They use the most direct form, with whole-table windows and row-by-row joins, so
 they read as definitions and give the tests an independent answer. ``${name}`` stands for the text
-of another such file.
+of another such file, or of a part that several have in common, from ``sql/shared``.
 """
 
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_SHARED_PARTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/shared/*.sql")}
 
 
 def is_stated(name: str) -> bool:
     """Whether a query's result can be stated exactly. That of a model or a sketch cannot."""
-    return name in _FILES
+    return name in _STATEMENTS
 
 
 def statement(name: str) -> str:
     """The complete statement of a query."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = (_STATEMENTS | _SHARED_PARTS)[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda match: "\n" + statement(match[1]), text)

@@ -3,7 +3,7 @@
 Either side may come months after the other, so no row can ever be forgotten. A stream-stream join
 would hold both tables in its state store, with all the items of a hot order in one task. Here the
 rows seen so far are kept as Parquet, and each batch runs two ordinary joins against them, which
-Spark can broadcast when the batch is small and split when a key is skewed.
+can be broadcast when the batch is small and split when a key is hot.
 """
 
 from datetime import timedelta
@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup
 from tillroll.sources.saved import SavedTables
 from tillroll.sources.workspace import cached
 from tillroll.streaming.job import Reader, StreamJob
@@ -74,7 +75,7 @@ def _matches(items_from: DataFrame, orders_from: DataFrame) -> DataFrame:
         "order_id", "week", "item_id", "sale_price", F.col("created_at").alias("item_at")
     )
     return (
-        items.join(orders, ["order_id", "week"])
+        lookup(items, orders, ["order_id", "week"])
         .where(item_at.between(earliest, latest))
         .select("item_id", "order_id", "user_id", "ordered_at", "item_at", "sale_price")
     )
