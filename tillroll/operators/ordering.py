@@ -18,6 +18,9 @@ from tillroll.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# monotonically_increasing_id counts a partition's rows in this many bits, below its number.
+_ROW_BITS = 33
+
 
 def running_totals(
     rows: DataFrame, order: Order, weights: Sequence[str], by: Sequence[str] = ()
@@ -52,22 +55,22 @@ def running_totals(
 def rows_at(rows: DataFrame, order: Order, positions: Callable[[int], Iterable[int]]) -> list[Row]:
     """Fetch the rows at a few zero-based positions, which are a function of the number of rows.
 
-    Only the slices that hold one of the positions are sorted.
+    Only the slices that hold one of the positions are sorted, each in the partition where it lies.
     """
     sliced = _slice(rows, order, F.spark_partition_id())
     sizes = sorted(sliced.groupBy("_slice").count().collect())
     *offsets, total = accumulate((size for _, size in sizes), initial=0)
-    wanted = [position for position in positions(total) if 0 <= position < total]
-    if not wanted:
-        return []
-    holders = {bisect_right(offsets, position) - 1 for position in wanted}
-    offset_of = {sizes[holder]["_slice"]: offsets[holder] for holder in holders}
-    offset = F.create_map(*[F.lit(part) for entry in offset_of.items() for part in entry])
-    place_in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order)).cast("long")
+
+    def row_id(position: int) -> int:
+        holder = bisect_right(offsets, position) - 1
+        return (sizes[holder]["_slice"] << _ROW_BITS) + position - offsets[holder]
+
+    wanted = {row_id(position) for position in positions(total) if 0 <= position < total}
     return (
-        sliced.where(F.col("_slice").isin(*offset_of))
-        .withColumn("_position", offset[F.col("_slice")] + place_in_slice - 1)
-        .where(F.col("_position").isin(wanted))
+        sliced.where(F.col("_slice").isin({wanted_id >> _ROW_BITS for wanted_id in wanted}))
+        .sortWithinPartitions(*order)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .where(F.col("_row_id").isin(wanted))
         .select(*rows.columns)
         .collect()
     )
