@@ -33,6 +33,23 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or files.join(shared_folder(spark), f"tillroll-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a block of work.
+
+    Of blocks that overlap in several threads, only one that changed the setting changes it back.
+    """
+    previous = spark.conf.get(key)
+    if previous == value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, for a result that is read again."""
     spark = rows.sparkSession
