@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tillroll.models.recommendations import bought_products
 from tillroll.operators.cooccurrence import frequent_pairs
-from tillroll.operators.joins import lookup, partition_unless_hot
+from tillroll.operators.joins import balanced_join, lookup, partition_unless_hot
 from tillroll.shop.category_reports import category_monthly_metrics
 from tillroll.shop.order_reports import monthly_order_value
 
@@ -29,12 +29,28 @@ def test_a_salted_lookup_equals_a_join(spread_spark, spread_frame, how, hot):
     assert_rows(lookup(rows, table, "key", how), rows.join(table, "key", how).collect())
 
 
-@pytest.mark.parametrize("hot", [7, None])
-def test_a_hot_key_is_spread_over_tasks(spark, hot):
+@pytest.fixture
+def session(spark):
+    """A session that neither broadcasts nor splits a large partition by itself."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
+def test_keys_that_are_hot_on_either_side_are_spread(session):
+    def side(hot):
+        key = F.when(F.col("id") % 2 == 0, hot).otherwise(F.col("id"))
+        return session.range(0, 80_000, numPartitions=16).select(key.alias("key"))
+
+    joined = balanced_join(side(7), side(9), "key")
+    tasks = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 120_000 and max(tasks) < 20_000
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_key_is_spread_over_tasks(session, hot):
     table = session.range(1001).select(F.col("id").alias("key"), F.lit("x").alias("name"))
     joined = lookup(skewed(session, 80_000, hot), table, "key", "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("name")).collect()

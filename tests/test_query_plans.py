@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.tables import deliver
 from tillroll.customers import queries as customers
@@ -96,3 +97,23 @@ def test_global_ranks_need_no_single_partition(plan_of, query):
 )
 def test_calendars_and_limits_need_no_cross_join(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    "query", [shop.category_month_over_month, shop.top_categories_by_gender_age]
+)
+def test_items_and_orders_are_each_probed_once(plan_of, monkeypatch, query):
+    probes, sample = [], DataFrame.sample
+    monkeypatch.setattr(DataFrame, "sample", lambda *a, **k: probes.append(a) or sample(*a, **k))
+    plan_of(query)
+    assert len(probes) == 2
+
+
+def test_only_the_items_of_first_orders_are_aggregated(plan_of):
+    tree = plan_of(shop.cohort_retention_by_first_category).split("\n\n")[0]
+    assert tree.rindex("SortAggregate") < tree.index("LeftSemi")
+
+
+def test_a_month_filter_does_not_parse_dates_twice(plan_of):
+    filtered, plain = plan_of(store.productline_rank_in_month), plan_of(store.month_rank_per_year)
+    assert filtered.count("orderdate#") == plain.count("orderdate#")

@@ -1,9 +1,12 @@
 """Joining on a key that may be hot, such as a best seller or a walk-in account.
 
-Finding the hot keys takes a scan of the key column. Where the rows are costly to compute, name the
-table from which they take their keys as ``probe``.
+Finding the hot keys takes a scan of the key column. Where the rows are costly to compute, or are
+joined on several keys, pass a :class:`KeyProbe` of the table from which they take their keys.
 """
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +17,52 @@ _PROBE_FRACTION = 0.01
 MIN_HOT_ROWS_SETTING = "spark.tillroll.minHotKeyRows"
 _MIN_HOT_ROWS_DEFAULT = "20000"
 
+# One column, or several that make up a key together.
+Key = str | Sequence[str]
+
+
+class KeyProbe:
+    """Finds the hot values of all the given keys of a table in one scan, when first asked.
+
+    A value is hot if it would fill half of an average shuffle partition on its own, so a key has at
+    most two for each partition. It is known by its hash, which stands for any type or for null; a
+    collision only treats one more value as hot.
+    """
+
+    def __init__(self, table: DataFrame, *keys: Key):
+        self.table = table
+        self._keys = [_columns(key) for key in keys]
+
+    def is_hot(self, key: Key) -> Column | None:
+        """Whether a row's key is hot, or ``None`` if no value is."""
+        hashes = self._hot_hashes[self._keys.index(_columns(key))]
+        return self._hash(key).isin(hashes) if hashes else None
+
+    def _hash(self, key: Key) -> Column:
+        # The cast makes both sides of a join hash alike if their types differ.
+        types = dict(self.table.dtypes)
+        return F.xxhash64(*[F.col(name).try_cast(types[name]) for name in _columns(key)])
+
+    @cached_property
+    def _hot_hashes(self) -> list[list[int]]:
+        most = 2 * _shuffle_partitions(self.table) * len(self._keys)
+        settings = self.table.sparkSession.conf
+        min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS_DEFAULT))
+        hashes = F.posexplode(F.array(*map(self._hash, self._keys))).alias("key", "hash")
+        sample = self.table.sample(_PROBE_FRACTION, seed=0).select(hashes)
+        # The empty set adds the grand total, which no count can exceed.
+        counts = sample.groupingSets([["key", "hash"], []], "key", "hash").count()
+        largest = counts.orderBy(F.desc("count"), "key", "hash").take(most + 1)
+        total = largest[0]["count"] if largest else 0
+        threshold = max(total / most, min_rows * _PROBE_FRACTION)
+        return [
+            [value for key, value, count in largest if key == number and count >= threshold]
+            for number in range(len(self._keys))
+        ]
+
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    probe: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", probe: KeyProbe | None = None
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row, or a few, for each key.
 
@@ -29,49 +71,56 @@ def lookup(
     shuffle, which would send all the rows of a hot key to one task. Those keys are salted: their
     rows are dealt over all partitions, and each partition gets a copy of their table rows.
     """
-    keys = [on] if isinstance(on, str) else on
+    keys = _columns(on)
     if _is_small(table) or _is_small(rows):
         return rows.join(table, keys, how)
-    # The cast makes both sides hash alike if their types differ.
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    hot = _hot_hashes(rows if probe is None else probe, key_hash)
-    if not hot:
+    is_hot = (probe or KeyProbe(rows, on)).is_hot(on)
+    if is_hot is None:
         return rows.join(table, keys, how)
-    # The input partition separates identical rows, which a hash would not, and is the same when a
-    # lost task is run again, which a random number need not be.
-    salts = _shuffle_partitions(rows)
-    salt = F.when(key_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(key_hash.isin(hot), salts - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def partition_unless_hot(rows: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
+    dealt, copied = _salted(rows, table, is_hot, "_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
+    """An inner join that salts the hot keys of either side, as :func:`lookup` does those of one."""
+    keys = _columns(on)
+    if not (_is_small(left) or _is_small(right)):
+        hot_left, hot_right = (KeyProbe(side, on).is_hot(on) for side in (left, right))
+        if hot_left is not None:
+            left, right = _salted(left, right, hot_left, "_left_salt")
+            keys.append("_left_salt")
+        if hot_right is not None:
+            only_right = hot_right if hot_left is None else hot_right & ~hot_left
+            right, left = _salted(right, left, only_right, "_right_salt")
+            keys.append("_right_salt")
+    return left.join(right, keys).drop("_left_salt", "_right_salt")
+
+
+def partition_unless_hot(rows: DataFrame, key: str, probe: KeyProbe | None = None) -> DataFrame:
     """Prepare rows that will be grouped by ``key`` and more, and then joined on ``key`` alone.
 
     Partitioned by the key, they need one shuffle for both steps. If a key is hot they are left as
     they are, so that the grouping shrinks that key before any shuffle gathers it.
     """
-    keys = (rows if probe is None else probe).select(key)
-    if _is_small(keys) or not _hot_hashes(keys, F.xxhash64(key)):
+    probe = probe or KeyProbe(rows, key)
+    if _is_small(probe.table.select(key)) or probe.is_hot(key) is None:
         return rows.repartition(key)
     return rows
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the keys that would fill half of an average shuffle partition on their own.
+def _salted(
+    dealt: DataFrame, copied: DataFrame, is_hot: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    # The input partition separates identical rows, which a hash would not, and is the same when a
+    # lost task is run again, which a random number need not be.
+    salts = _shuffle_partitions(dealt)
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return dealt.withColumn(name, salt), copied.withColumn(name, F.explode(every_salt))
 
-    So there are at most two for each partition. A hash stands for a key of any type, or for null;
-    a collision only treats one more key as hot.
-    """
-    most = 2 * _shuffle_partitions(rows)
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS_DEFAULT))
-    hashes = rows.sample(_PROBE_FRACTION, seed=0).select(key_hash.alias("hash"))
-    # The rollup adds the grand total, under a null hash, and no count can exceed it.
-    largest = dict(hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(most + 1))
-    threshold = max(largest.pop(None, 0) / most, min_rows * _PROBE_FRACTION)
-    return [value for value, count in largest.items() if count >= threshold]
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
 from tillroll.operators.cooccurrence import frequent_pairs
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import KeyProbe, lookup
 from tillroll.shop.sales import with_product
 from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
@@ -27,9 +27,13 @@ def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     )
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     baskets_with = sized_checkpoint(members.groupBy("item").count())
-    pairs = checkpoint(frequent_pairs(members, min_baskets))
-    with_a = lookup(pairs, baskets_with.toDF("item_a", "with_a"), "item_a")
-    with_both = lookup(with_a, baskets_with.toDF("item_b", "with_b"), "item_b", probe=pairs)
+    # No pair shares more baskets than either of its products is in.
+    common = baskets_with.where(F.col("count") >= min_baskets)
+    pairable = checkpoint(lookup(members, common, "item", "left_semi"))
+    pairs = checkpoint(frequent_pairs(pairable, min_baskets))
+    probe = KeyProbe(pairs, "item_a", "item_b")
+    with_a = lookup(pairs, common.toDF("item_a", "with_a"), "item_a", probe=probe)
+    with_both = lookup(with_a, common.toDF("item_b", "with_b"), "item_b", probe=probe)
     confidence_ab = F.col("baskets") / F.col("with_a")
     return with_both.select(
         F.col("item_a").alias("product_a"),

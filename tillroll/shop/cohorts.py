@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent_label, ratio, sum_or_zero
 from tillroll.functions.periods import month_label, month_number, month_start
-from tillroll.operators.joins import lookup
-from tillroll.shop.sales import purchases, valued_orders, with_product
+from tillroll.operators.joins import KeyProbe, lookup
+from tillroll.shop.sales import catalogue, purchases, valued_orders
+from tillroll.sources.workspace import checkpoint
 
 # How many calendar months the retention matrix follows a cohort, its own included.
 TRACKED_MONTHS = 4
@@ -101,23 +102,27 @@ def cohort_retention_by_first_category(
     That is the category of the dearest catalogue item in the user's first order, or null if it has
     none. Ties go to the lowest order id and the lowest product id.
     """
+    active = F.sort_array(F.collect_set(month_number("created_at")))
+    first_orders = checkpoint(
+        purchases(orders)
+        .groupBy("user_id")
+        .agg(
+            F.min(F.struct("created_at", "order_id")).order_id.alias("order_id"),
+            F.slice(active, 1, months).alias("months"),
+        )
+    )
     lines = items.select("order_id", "product_id", "sale_price")
+    probe = KeyProbe(lines, "order_id", "product_id")
+    first_ids = first_orders.select("order_id").distinct()
+    first_lines = lookup(lines, first_ids, "order_id", "left_semi", probe)
     dearest_first = F.struct(F.col("sale_price").isNull(), -F.col("sale_price"), "product_id")
     leading_categories = (
-        with_product(lines, products, "category")
+        lookup(first_lines, catalogue(products, "category"), "product_id", probe=probe)
         .groupBy("order_id")
         .agg(F.min_by("category", dearest_first).alias("first_category"))
     )
-    rows = purchases(orders).select("order_id", "user_id", "created_at")
-    buyers = (
-        lookup(rows, leading_categories, "order_id", "left")
-        .groupBy("user_id")
-        .agg(
-            F.min_by("first_category", F.struct("created_at", "order_id")).alias("first_category"),
-            F.collect_set(month_number("created_at")).alias("months"),
-        )
-        .withColumn("cohort", F.array_min("months"))
-    )
+    buyers = lookup(first_orders, leading_categories, "order_id", "left")
+    buyers = buyers.withColumn("cohort", F.array_min("months"))
     returned = [
         F.count_if(F.array_contains("months", F.col("cohort") + index - 1)).alias(f"i{index}")
         for index in range(2, months + 1)

@@ -32,8 +32,15 @@ def monthly_product_profit_rank(
     # Wide decimals are slow to sort, so they only settle what their doubles leave tied.
     direction = F.desc_nulls_last if descending else F.asc_nulls_first
     order = [direction(F.col("profit").cast("double")), direction("profit")]
+    # Amounts are ranked rather than products, of which any number may tie. That leaves at most
+    # ``top`` rows for each month of the calendar. As a struct, a level with nulls equals itself.
+    level = F.struct("month_year", "profit")
+    amounts = profits.select("month_year", "profit").distinct()
+    ranks = with_dense_rank(amounts, "rank_per_month", ["month_year"], order, top)
     return (
-        with_dense_rank(profits, "rank_per_month", ["month_year"], order, top)
+        profits.withColumn("level", level)
+        .join(F.broadcast(ranks.select(level.alias("level"), "rank_per_month")), "level")
+        .drop("level")
         .withColumn("month_year", month_label("month_year"))
         .orderBy("month_year", "rank_per_month", "product_id")
     )

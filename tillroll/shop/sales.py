@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_number
-from tillroll.operators.joins import lookup, partition_unless_hot
+from tillroll.operators.joins import KeyProbe, lookup, partition_unless_hot
 
 
 def catalogue(products: DataFrame, *columns: str) -> DataFrame:
@@ -75,9 +75,10 @@ def valued_orders(orders: DataFrame, items: DataFrame, how: str = "left") -> Dat
 def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per ``order_id`` and ``category``: the ``revenue`` and ``cost`` of its catalogue items."""
     lines = items.select("order_id", "product_id", "sale_price").dropna(subset="order_id")
+    probe = KeyProbe(lines, "product_id", "order_id")
     return (
-        with_product(lines, products, "category", "cost")
-        .transform(partition_unless_hot, "order_id", probe=lines)
+        lookup(lines, catalogue(products, "category", "cost"), "product_id", probe=probe)
+        .transform(partition_unless_hot, "order_id", probe)
         .groupBy("order_id", "category")
         .agg(F.sum("sale_price").alias("revenue"), F.sum("cost").alias("cost"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.periods import trailing_months, wall_clock, within
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import KeyProbe, lookup
 from tillroll.operators.ranking import with_dense_rank
 from tillroll.operators.time_ranges import created_within
 from tillroll.shop.sales import order_categories
@@ -57,9 +57,11 @@ def top_categories_by_gender_age(
         "gender",
         (F.col("age") - F.pmod("age", F.lit(10))).alias("age_band"),
     )
-    buyers = lookup(orders.select("order_id", "user_id"), audience, "user_id").distinct()
+    placed = orders.select("order_id", "user_id")
+    probe = KeyProbe(placed, "user_id", "order_id")
+    buyers = lookup(placed, audience, "user_id", probe=probe).distinct()
     totals = (
-        lookup(buyers, order_categories(items, products), "order_id", probe=orders)
+        lookup(buyers, order_categories(items, products), "order_id", probe=probe)
         .groupBy("gender", "age_band", "category")
         .agg(sum_or_zero("revenue").alias("revenue"), F.count_distinct("user_id").alias("buyers"))
     )

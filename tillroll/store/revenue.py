@@ -62,7 +62,11 @@ def productline_rank_in_month(
     lines: DataFrame, month: int = 11, top: int | None = None
 ) -> DataFrame:
     """The product lines, ranked as ``r`` by their revenue in one calendar month of all years."""
-    totals = _revenue_by(lines, "month_id", "productline").where(F.col("month_id") == month)
+    is_chosen = F.col("month_id") == month
+    if "month_id" not in lines.columns:
+        # Tied to an aggregate, the filter is not pushed down to parse every date a second time.
+        is_chosen = is_chosen | (F.col("line_count") == 0)
+    totals = _revenue_by(lines, "month_id", "productline").where(is_chosen)
     return _ranked(totals, ["month_id"], top)
 
 
