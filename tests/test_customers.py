@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tillroll.customers.metrics import rfm_metrics
 from tillroll.customers.scoring import with_scores
-from tillroll.customers.segments import customers_in_segment
+from tillroll.customers.segments import customers_in_segment, with_segment
 from tillroll.sources.catalog import CUSTOMERS, LEDGER, SEGMENTS
 
 
@@ -51,3 +51,9 @@ def test_codes_and_segments_compare_exactly(table, best_to_worst):
     listed = [("511", "Champions"), ("411 ", "Champions"), ("322", "champions"), ("155", "Lost")]
     segment_score = table(SEGMENTS, "*", listed)
     assert_rows(customers_in_segment(best_to_worst, segment_score), [(1, "Champions")])
+
+
+def test_ten_tiles_lose_no_customer(frame, table):
+    metrics = frame("customer_id bigint, r int, f bigint, m int", [(n,) * 4 for n in range(20)])
+    codes = table(SEGMENTS, "*", [(str(score) * 3, "Listed") for score in range(1, 11)])
+    assert with_segment(with_scores(metrics, tiles=10), codes).count() == 20

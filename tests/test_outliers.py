@@ -65,12 +65,20 @@ def test_the_band_of_money_is_exact_to_the_cent(column):
     assert (band.low, band.high) == (Decimal("0.10"), Decimal("0.70"))
 
 
-def test_huge_amounts_fall_back_to_doubles(column):
+def test_the_largest_amounts_do_not_overflow(column):
     largest = "9999999999999999.99"
     prices = column([largest] * 200 + ["1.00"] * 2000, "decimal(18,2)")
     assert values(outliers.zscore_outliers(prices, "q")) == [Decimal(largest)] * 200
 
 
+@pytest.mark.parametrize("unit", [10**8, 10**9, 10**11])
+def test_the_deviation_of_large_values_does_not_change_with_their_number(frame, unit):
+    counts = [(2 * 10**9, 10 * unit), (2 * 10**9 + 1, 10 * unit), (2 * 10**9 + 10, unit)]
+    band = zscore_band(frame("value int, frequency bigint", counts), 2).first()
+    assert band.stddev == pytest.approx((110 / 21 - (20 / 21) ** 2) ** 0.5)
+    assert (band.low, band.high) == (2 * 10**9 - 3, 2 * 10**9 + 5)
+
+
 def test_zscores_refuse_inexact_values(column):
     with pytest.raises(TypeError, match="double"):
         outliers.zscore_outliers(column([0.1], "double"), "q")

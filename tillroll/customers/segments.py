@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.customers.metrics import rfm_metrics
 from tillroll.customers.scoring import with_scores
+from tillroll.operators.joins import lookup
 
 BEST_SEGMENT = "Champions"
 
 
 def with_segment(scored: DataFrame, segment_score: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``segment`` of each ``rfm_score``. Unlisted codes drop out unless ``how="left"``."""
-    # Codes are unique and only those of three digits can match, so at most 1,000 rows are sent.
-    codes = segment_score.where(F.col("scores").rlike(r"\A[0-9]{3}\z")).select(
-        F.col("scores").alias("rfm_score"), "segment"
-    )
-    return scored.join(F.broadcast(codes), "rfm_score", how)
+    codes = segment_score.select(F.col("scores").alias("rfm_score"), "segment")
+    return lookup(scored, codes, "rfm_score", how)
 
 
 def customers_in_segment(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
+from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -75,35 +76,45 @@ def zscore_band(counts: DataFrame, threshold: float, by: Sequence[str] = ()) ->
     """``n``, ``mean`` and sample ``stddev`` of counted values, and the band of ordinary values.
 
     A value is more than ``threshold`` deviations from the mean just if it is below ``low`` or
-    above ``high``. Both are null without a positive deviation. ``total`` is the exact sum.
+    above ``high``. Both are null without a positive deviation. ``total`` is the exact sum. A group
+    whose key may be null must have it wrapped in a struct.
 
-    The values must be whole numbers or money. Doubles can misplace a value that lies exactly on
-    the threshold, so they only propose each edge, and a test in decimals settles it. Where that
-    test would need more than 38 digits, the doubles decide.
+    The values must be whole numbers or money. They are measured from their rounded mean before they
+    are squared, so that nothing cancels however large or many they are. Doubles can still misplace
+    a value that lies exactly on the threshold. So they only propose each edge, and a test in
+    decimals settles it wherever 38 digits hold that test.
     """
     scale = _scale_of(counts.schema["value"].dataType)
     exact_type = DecimalType(38, scale)
     value, frequency = F.col("value").cast(exact_type), F.col("frequency")
-    squares = _product(value, value, frequency)
-    sums = counts.groupBy(*by).agg(
+    rounded_mean = (F.sum(value * frequency) / F.sum(frequency)).cast(exact_type)
+    centres = counts.groupBy(*by).agg(rounded_mean.alias("centre"))
+    centred = lookup(counts, centres, by) if by else counts.withColumn("centre", centres.scalar())
+    offset = value - F.col("centre")
+    square = _product(offset, offset, frequency)
+    sums = centred.groupBy(*by).agg(
         F.sum(frequency).alias("n"),
         F.sum(value * frequency).alias("total"),
-        F.when(F.every(squares.isNotNull()), F.try_sum(squares)).alias("squares"),
-        F.sum(F.pow("value", 2) * frequency).alias("rough_squares"),
+        F.max("centre").alias("centre"),
+        F.sum(offset * frequency).alias("offsets"),
+        F.sum(F.pow(offset, 2) * frequency).alias("squares"),
+        F.when(F.every(square.isNotNull()), F.try_sum(square)).alias("exact_squares"),
     )
 
     # The spread is n * (n - 1) times the variance, which keeps it free of division.
-    n, total, spread = F.col("n"), F.col("total"), F.col("spread")
-    rough_spread = F.greatest(n * F.col("rough_squares") - F.pow(total, 2), F.lit(0.0))
-    variance = F.try_divide(F.coalesce(spread.cast("double"), rough_spread), n * (n - 1.0))
-    moments = sums.withColumn(
-        "spread", _product(n, F.col("squares")) - _product(total, total)
-    ).withColumns({"mean": total.cast("double") / n, "stddev": F.sqrt(variance)})
+    n, offsets, spread = F.col("n"), F.col("offsets"), F.col("spread")
+    moments = sums.withColumns(
+        {
+            "mean": F.col("total").cast("double") / n,
+            "stddev": F.sqrt(F.try_divide(F.col("squares") - F.pow(offsets, 2) / n, n - 1)),
+            "spread": _product(n, F.col("exact_squares")) - _product(offsets, offsets),
+        }
+    )
 
     def edge(side: int) -> Column:
-        estimate = F.col("mean") + side * threshold * F.col("stddev")
+        estimate = offsets.cast("double") / n + side * threshold * F.col("stddev")
         nearest = estimate.cast(exact_type)
-        distance = side * (_product(n, nearest) - total)
+        distance = side * (_product(n, nearest) - offsets)
         limit = Fraction(str(threshold)) ** 2
         too_far = (distance > 0) & (
             _product(distance, distance, n - 1, F.lit(limit.denominator))
@@ -111,10 +122,10 @@ def zscore_band(counts: DataFrame, threshold: float, by: Sequence[str] = ()) ->
         )
         too_far = F.coalesce(too_far, side * (nearest - estimate) > 0)
         step_back = F.when(too_far, F.lit(side * Decimal(1).scaleb(-scale))).otherwise(0)
-        return F.when(F.col("stddev") > 0, nearest - step_back)
+        return F.when(F.col("stddev") > 0, F.col("centre") + nearest - step_back)
 
     return moments.select(
-        *by, n, total, "mean", "stddev", edge(-1).alias("low"), edge(1).alias("high")
+        *by, n, "total", "mean", "stddev", edge(-1).alias("low"), edge(1).alias("high")
     )
 
 
