@@ -5,7 +5,8 @@ from collections.abc import Callable
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.tables import make_frame, make_table
 from tillroll.operators.joins import MIN_HOT_ROWS_SETTING
@@ -50,8 +51,31 @@ def spread_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def lossy_spark(spread_spark, monkeypatch) -> SparkSession:
+    """A session that loses all shuffle files and cached blocks after each action."""
+    runtime = spread_spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def then_lose_everything(action):
+        def run(*args, **kwargs):
+            result = action(*args, **kwargs)
+            runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+            for rdd_id in spread_spark._jsc.getPersistentRDDs():
+                runtime.blockManager().master().removeRdd(rdd_id, True)
+            return result
+
+        return run
+
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(DataFrame, name, then_lose_everything(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", then_lose_everything(DataFrameWriter.parquet))
+    return spread_spark
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

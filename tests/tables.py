@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,6 +66,14 @@ def deliver(data_dir: Path, name: str, columns: str, rows: Iterable[tuple]) -> N
     pq.write_table(contents, folder / f"part-{number:03}.parquet")
 
 
+def spoil(uris: Iterable[str]) -> None:
+    """Make files unreadable, so that a job fails if it opens them."""
+    paths = [Path(unquote(urlparse(uri).path)) for uri in uris]
+    assert paths
+    for path in paths:
+        path.write_text("Deliberately corrupted for the test.")
+
+
 def _widen(name: str, columns: str, rows: Iterable[tuple]) -> list[tuple]:
     """Rows with the named columns, or with all for ``*``, as full rows of a table."""
     given = list(SCHEMAS[name]) if columns == "*" else columns.split()

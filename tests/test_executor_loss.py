@@ -1,7 +1,6 @@
 """Jobs of several steps, with all shuffle files and cached blocks lost after each step."""
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_matches_sql
 from tests.tables import write_awkward_tables
@@ -9,25 +8,6 @@ from tillroll import plain_sql
 from tillroll.registry import all_queries
 
 
-@pytest.fixture
-def lossy_spark(spread_spark, monkeypatch):
-    runtime = spread_spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def then_lose_everything(action):
-        def run(rows, *args, **kwargs):
-            result = action(rows, *args, **kwargs)
-            runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
-            for rdd_id in spread_spark._jsc.getPersistentRDDs():
-                runtime.blockManager().master().removeRdd(rdd_id, True)
-            return result
-
-        return run
-
-    for name in ("checkpoint", "collect", "count"):
-        monkeypatch.setattr(DataFrame, name, then_lose_everything(getattr(DataFrame, name)))
-    return spread_spark
-
-
 @pytest.mark.parametrize(
     "name", ["rfm_scores", "product_abc_classes", "product_pairs", "category_metrics_refresh"]
 )

@@ -5,23 +5,41 @@ from datetime import date, datetime
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import deliver, write_awkward_tables
+from tests.tables import deliver, spoil, write_awkward_tables
 from tillroll import plain_sql
 from tillroll.incremental import queries
-from tillroll.incremental.current_orders import current_orders, upsert_orders
-from tillroll.sources.catalog import ITEMS, LEDGER, ORDERS, PRODUCTS
+from tillroll.incremental.current_orders import CURRENT_ORDERS, upsert_orders
+from tillroll.incremental.status_history import HISTORY, merge_status_history
+from tillroll.sources.catalog import ITEMS, LEDGER, ORDERS, PRODUCTS, table_path
 from tillroll.sources.saved import SavedTables, load_table
 
+JOBS = [
+    queries.orders_upsert,
+    queries.order_status_history,
+    queries.category_metrics_refresh,
+    queries.cohort_refresh,
+    queries.rfm_metrics_merge,
+]
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.orders_upsert,
-        queries.category_metrics_refresh,
-        queries.cohort_refresh,
-        queries.rfm_metrics_merge,
-    ],
-)
+
+def deliver_sale(data_dir, number, loaded_at):
+    """One more file for each table, with an order of its own."""
+    day = f"2022-0{number}-01"
+    order = (number, number % 2, day, 1, loaded_at)
+    deliver(data_dir, ORDERS, "order_id user_id created_at num_of_item loaded_at", [order])
+    item = (number, 5, "2.00", loaded_at)
+    deliver(data_dir, ITEMS, "order_id product_id sale_price loaded_at", [item])
+    deliver(data_dir, LEDGER, "*", [(number % 2, number, day, 1.5, loaded_at)])
+
+
+def figures(report):
+    """A report without what it says about the last merge."""
+    if "cnt_before" in report.columns:
+        return report.where("cnt > 0").drop("cnt_before")
+    return report.drop("outcome")
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_a_stopped_merge_is_finished_once(spark, tmp_path, stop_at_commit, job):
     write_awkward_tables(tmp_path, seed=2, size=100)
     data_dir, output = str(tmp_path), str(tmp_path / "out")
@@ -31,12 +49,84 @@ def test_a_stopped_merge_is_finished_once(spark, tmp_path, stop_at_commit, job):
     assert SavedTables(spark, output).version == 1
     assert load_table(spark, output).collect()
 
-    assert_matches_sql(job(spark, data_dir, output), plain_sql.statement(job.__name__), data_dir)
+    statement = plain_sql.statement(job.__name__)
+    assert_matches_sql(job(spark, data_dir, output), statement, data_dir)
     finished = SavedTables(spark, output).version
-    job(spark, data_dir, output)
+    assert_matches_sql(job(spark, data_dir, output), statement, data_dir)
     assert SavedTables(spark, output).version == finished
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_late_split_and_far_future_loads_are_all_merged(spark, tmp_path, job):
+    data_dir, output = tmp_path / "in 100%", str(tmp_path / "out")
+    deliver(data_dir, PRODUCTS, "id cost", [(5, "1.00")])
+    deliver_sale(data_dir, 3, "2023-08-01")
+    deliver_sale(data_dir, 4, "9999-12-31")
+    job(spark, str(data_dir), output)
+    deliver_sale(data_dir, 1, "2020-01-01")
+    deliver_sale(data_dir, 2, "2023-08-01")
+    fresh = figures(job(spark, str(data_dir))).collect()
+    assert_rows(figures(job(spark, str(data_dir), output)), fresh)
+
+
+def test_products_that_are_listed_or_changed_later_count_in_their_months(spark, table, tmp_path):
+    def refreshed(*products):
+        catalogue = table(PRODUCTS, "id category", products)
+        catalogue.write.parquet(table_path(str(tmp_path), PRODUCTS), "overwrite")
+        result = queries.category_metrics_refresh(spark, str(tmp_path), str(tmp_path / "out"))
+        return result.select("month", "product_category", "tpv", "tpo")
+
+    columns = "order_id product_id sale_price loaded_at"
+    orders = [(1, "2022-01-05", 1, "2022-01-06"), (2, None, 1, "2022-01-06")]
+    deliver(tmp_path, ORDERS, "order_id created_at num_of_item loaded_at", orders)
+    deliver(tmp_path, ITEMS, columns, [(1, 6, "20.00", "2022-01-06"), (2, 5, "1.00", "2022-01-06")])
+    assert_rows(refreshed((5, "Kites")), [(None, "Kites", 1.0, 1)])
+    deliver(tmp_path, ITEMS, columns, [(1, 6, "5.00", "2023-09-01")])
+    expected = [(None, "Toys", 1.0, 1), ("2022-01", "Toys", 25.0, 1)]
+    assert_rows(refreshed((5, "Toys"), (6, "Toys")), expected)
+
+
+def test_rewritten_input_files_are_not_counted_twice(spark, table, tmp_path):
+    lines = table(LEDGER, "customer_id sales loaded_at", [(1, 2.5, "2022-01-01 10:00:00")] * 2)
+    for _ in range(2):
+        lines.write.parquet(table_path(str(tmp_path), LEDGER), "overwrite", partitionBy="loaded_at")
+        totals = queries.rfm_metrics_merge(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_rows(totals.select("m", "outcome"), [(5.0, "unchanged")])
+
+
+def test_a_one_key_batch_neither_opens_nor_rewrites_other_buckets(spark, table, tmp_path):
+    columns, tables = "order_id status loaded_at", SavedTables(spark, str(tmp_path))
+    upsert_orders(tables, table(ORDERS, columns, [(n, "Open", "2022-01-01") for n in range(200)]))
+    stored = set(tables.read().inputFiles())
+    bucket = tables.read().where("order_id = 7").first().bucket
+    spoil(file for file in stored if f"bucket={bucket}/" not in file)
+    upsert_orders(tables, table(ORDERS, columns, [(7, "Complete", "2022-02-01")]))
+    (added,) = stored ^ set(tables.read().inputFiles())
+    assert_rows(spark.read.parquet(added).select("order_id", "status"), [(7, "Complete")])
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "in reverse"])
+def test_a_late_load_splits_a_status_period(spark, table, tmp_path, step):
+    days = [datetime(2022, 1, day) for day in range(1, 6)]
+    batches = [
+        [(1, "Open", days[0]), (1, "Open", days[1]), (1, "Open", days[3]), (2, None, days[0])],
+        [(1, "Complete", days[2]), (1, None, days[2]), (2, None, days[1]), (2, "", days[4])],
+    ]
+    tables = SavedTables(spark, str(tmp_path))
+    for rows in [*batches[::step], batches[0]]:
+        merge_status_history(tables, table(ORDERS, "order_id status loaded_at", rows))
+    assert_rows(
+        HISTORY.read(tables),
+        [
+            (1, 1, "Open", days[0], days[2], False),
+            (1, 2, "Complete", days[2], days[3], False),
+            (1, 3, "Open", days[3], None, True),
+            (2, 1, None, days[0], days[4], False),
+            (2, 2, "", days[4], None, True),
+        ],
+    )
+
+
 @pytest.mark.parametrize("step", [1, -1], ids=["in order", "in reverse"])
 def test_the_latest_row_wins_even_with_nulls(spark, table, tmp_path, step):
     batches = [
@@ -48,7 +138,7 @@ def test_the_latest_row_wins_even_with_nulls(spark, table, tmp_path, step):
         upsert_orders(tables, table(ORDERS, "order_id user_id status loaded_at", rows))
     january, march = datetime(2022, 1, 1), datetime(2022, 3, 1)
     assert_rows(
-        current_orders(tables).drop("created_at", "num_of_item"),
+        CURRENT_ORDERS.read(tables).drop("created_at", "num_of_item"),
         [(1, None, None, march, january), (2, 7, "", january, january)],
     )
 

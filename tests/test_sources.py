@@ -2,9 +2,11 @@ import csv
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_rows
 from tests.tables import deliver, store_line
+from tillroll.sources import files
 from tillroll.sources.catalog import (
     ITEMS,
     ORDERS,
@@ -15,8 +17,8 @@ from tillroll.sources.catalog import (
     check_tables,
     table_path,
 )
-from tillroll.sources.saved import SavedTables, apply_once, load_table, save_table
-from tillroll.sources.workspace import SHARED_FOLDER_SETTING, cached, shared_folder
+from tillroll.sources.saved import SavedTables, apply_once, attach_tables, load_table, save_table
+from tillroll.sources.workspace import SHARED_FOLDER_SETTING, cached, output_folder, shared_folder
 from tillroll.store.queries import store_csv_load
 
 HEADER = list(SCHEMAS[STORE_LINES])
@@ -77,6 +79,42 @@ def test_a_step_is_applied_once_per_position(spark, frame, tmp_path):
     assert load_table(spark, str(tmp_path)).count() == 2
 
 
+def test_a_plain_read_fails_and_sql_reads_by_name(spark, frame, tmp_path):
+    for number in (1, 2):
+        save_table(frame("n int", [(number,)]), str(tmp_path))
+    for path in (tmp_path, tmp_path / "rows"):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(str(path))
+    session = spark.newSession()
+    assert attach_tables(session, str(tmp_path), "numbers") == ["numbers"]
+    assert_rows(session.sql("SELECT n FROM numbers"), [(2,)])
+
+
+def test_the_latest_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    tables, probes, is_file = SavedTables(spark, str(tmp_path)), [], files.is_file
+    monkeypatch.delattr(files, "list_names")
+    monkeypatch.setattr(files, "is_file", lambda *path: probes.append(path) or is_file(*path))
+    for version in range(1, 41):
+        tables.commit()
+        probes.clear()
+        assert SavedTables(spark, str(tmp_path)).version == version
+        assert len(probes) <= 2 * version.bit_length()
+
+
+def test_appended_folders_are_merged_and_later_keys_win(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.saved.FOLDERS_PER_MERGE", 3)
+    tables = SavedTables(spark, str(tmp_path))
+    for number in range(10):
+        rows = [(0, number % 4, number)] + [(1, 9, number)] * (number % 2)
+        tables.append(frame("part int, key int, n int", rows), partition_by="part", key="key")
+    assert_rows(tables.read(), [(0, 0, 8), (0, 1, 9), (0, 2, 6), (0, 3, 7), (1, 9, 9)])
+    assert len(tables.read().inputFiles()) == 5
+
+
+def test_the_caller_is_told_a_default_output_folder(spark, caplog):
+    assert output_folder(spark) in caplog.text
+
+
 def test_the_input_check_names_every_problem(spark, frame, tmp_path):
     deliver(tmp_path, PRODUCTS, "id", [(1,)])
     frame("order_id string", [("1",)]).write.parquet(table_path(str(tmp_path), ORDERS))
@@ -123,10 +161,29 @@ def test_each_delivery_is_loaded_once(spark, tmp_path):
     assert_rows(staged.select("ordernumber"), [("1",), ("2",)])
 
 
+def test_a_file_that_joins_a_loaded_delivery_is_loaded_once(spark, tmp_path):
+    def load():
+        return store_csv_load(spark, str(tmp_path / "in"), str(tmp_path / "staging"))
+
+    write_csv(tmp_path / "in" / "a.csv", [store_line(ordernumber="1")])
+    load()
+    write_csv(tmp_path / "in" / "b [late] 5%.csv", [store_line(ordernumber="2")])
+    for _ in range(2):
+        assert_rows(load().select("ordernumber"), [("1",), ("2",)])
+    write_csv(tmp_path / "in" / "a.csv", [store_line()] * 2)
+    with pytest.raises(InputError, match="a.csv has changed"):
+        load()
+
+
 @pytest.mark.parametrize(
     ("header", "row"),
-    [(HEADER[::-1], store_line()), (HEADER[:-1], store_line()[:-1]), (HEADER, store_line()[:-1])],
-    ids=["reordered header", "short header", "short row"],
+    [
+        (HEADER[::-1], store_line()),
+        ([name.upper() for name in HEADER], store_line()),
+        (HEADER[:-1], store_line()[:-1]),
+        (HEADER, store_line()[:-1]),
+    ],
+    ids=["reordered header", "header in capitals", "short header", "short row"],
 )
 def test_a_bad_file_fails_its_whole_delivery(spark, tmp_path, header, row):
     write_csv(tmp_path / "in" / "good.csv", [store_line()])

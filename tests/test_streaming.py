@@ -7,13 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import deliver, store_line, write_awkward_tables
+from tests.tables import deliver, spoil, store_line, write_awkward_tables
 from tillroll import plain_sql
 from tillroll.sources.catalog import ITEMS, ORDERS, PRODUCTS, STORE_LINES, stream_table
 from tillroll.sources.saved import load_table
 from tillroll.streaming import queries, shop_streams
 from tillroll.streaming.job import StreamJob
 
+# The number of the week that starts on 10 March 2022.
+MARCH_10 = 2723
+
 
 def land(source: Path, target: Path, pattern: str) -> None:
     for file in source.glob(pattern):
@@ -29,6 +32,7 @@ def land(source: Path, target: Path, pattern: str) -> None:
         (queries.stream_cohort_counts, False),
         (queries.stream_daily_category_revenue, True),
         (queries.stream_order_item_match, True),
+        (queries.stream_item_dedup, False),
         (queries.stream_store_ingest, False),
     ],
 )
@@ -59,6 +63,41 @@ def test_a_copy_is_removed_after_a_restart(spark, tmp_path):
     assert_rows(landed.select("id", "sale_price"), [(1, None), (1, 0), (2**62 + 1, 5)])
 
 
+def test_a_late_copy_opens_only_its_own_week(spark, tmp_path):
+    columns, output = "id created_at", tmp_path / "out"
+    deliver(tmp_path, ITEMS, columns, [(n, f"2022-0{n}-10") for n in range(1, 10)] + [(0, None)])
+    landed = queries.stream_item_dedup(spark, str(tmp_path), str(output)).inputFiles()
+    spoil(file for file in landed if f"week={MARCH_10}/" not in file)
+    deliver(tmp_path, ITEMS, columns, [(3, "2022-03-10"), (30, "2022-03-10"), (31, "2023-01-01")])
+    queries.stream_item_dedup(spark, str(tmp_path), str(output))
+    week = load_table(spark, str(output / "items")).where(f"week = {MARCH_10}")
+    assert_rows(week.select("id"), [(3,), (30,)])
+
+
+def test_a_late_item_opens_only_the_weeks_of_its_orders(spark, tmp_path):
+    output, matches = str(tmp_path / "out"), str(tmp_path / "out" / "matches")
+    deliver(tmp_path, ORDERS, "order_id created_at", [(n, f"2022-0{n}-10") for n in range(1, 10)])
+    deliver(tmp_path, ITEMS, "id", [])
+    queries.stream_order_item_match(spark, str(tmp_path), output)
+    seen = load_table(spark, matches, "seen").inputFiles()
+    spoil(file for file in seen if f"week={MARCH_10}/" not in file)
+    deliver(tmp_path, ITEMS, "id order_id created_at", [(1, 3, "2022-03-11"), (2, 9, "2023-01-01")])
+    matched = queries.stream_order_item_match(spark, str(tmp_path), output)
+    assert_rows(matched.select("item_id", "order_id"), [(1, 3)])
+
+
+def test_a_late_order_opens_only_the_bucket_of_its_user(spark, tmp_path):
+    output = tmp_path / "out"
+    deliver(tmp_path, ORDERS, "user_id created_at", [(n, "2022-03-10") for n in range(100)])
+    queries.stream_cohort_counts(spark, str(tmp_path), str(output))
+    users = load_table(spark, str(output / "cohorts"), "user_months")
+    bucket = users.where("user_id = 7").first().bucket
+    spoil(file for file in users.inputFiles() if f"bucket={bucket}/" not in file)
+    deliver(tmp_path, ORDERS, "user_id created_at", [(7, "2022-02-10")])
+    matrix = queries.stream_cohort_counts(spark, str(tmp_path), str(output))
+    assert_rows(matrix, [("2022-02", 1, 1, 0, 0), ("2022-03", 99, 0, 0, 0)])
+
+
 def test_alerts_keep_their_norm_across_a_restart(spark, tmp_path):
     def lines(day, *quantities):
         return [store_line(orderdate=day, quantityordered=q, productline=None) for q in quantities]
@@ -105,8 +144,6 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
         deliver(tmp_path, ORDERS, "order_id user_id", [(2, 7)])
         job.queries[0].processAllAvailable()
         assert_rows(read(), [(None, 1, 2)])
-        state = job.queries[0].recentProgress[0].stateOperators[0]
-        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     finally:
         job.stop()
     assert spark.conf.getAll == settings

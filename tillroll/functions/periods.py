@@ -28,6 +28,11 @@ def month_label(number: Column | str) -> Column:
     return F.date_format(month_start(number), "yyyy-MM")
 
 
+def week_number(time: Column | str) -> Column:
+    """Whole weeks from 1 January 1970 to a date or timestamp."""
+    return F.floor(F.unix_date(F.to_date(time)) / 7)
+
+
 def wall_clock(moment: date) -> Column:
     """A date or datetime as a zone-free timestamp literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

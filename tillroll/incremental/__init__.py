@@ -1,5 +1,5 @@
 """Saved tables that are brought up to date with new loads instead of being rebuilt.
 
 Each module has one merge, which folds a batch of rows into its tables. :mod:`.loads` feeds the
-merges by load time, and :mod:`tillroll.streaming` feeds some of them from streams.
+merges with the files that are new, and :mod:`tillroll.streaming` feeds some of them from streams.
 """

@@ -3,45 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.periods import month_label
-from tillroll.incremental.loads import LoadWindow
+from tillroll.functions.periods import month_label, month_number
+from tillroll.incremental.loads import Batch
 from tillroll.operators.joins import lookup
 from tillroll.operators.totals import add_up, negated
 from tillroll.shop.sales import category_months
-from tillroll.sources.saved import SavedTables
+from tillroll.sources.catalog import ITEMS, ORDERS
+from tillroll.sources.saved import SavedTables, distinct_values
 from tillroll.sources.workspace import cached
 
 _KEY = ("month", "product_category")
 _FIGURES = ("tpv", "tpo", "total_cost")
 
+# The products as they were when the saved figures were worked out.
+_CATALOGUE = "catalogue"
 
-def refresh_category_metrics(
-    tables: SavedTables, loads: LoadWindow, items: DataFrame, products: DataFrame, orders: DataFrame
-) -> None:
-    """Merge some loads of ``items`` and ``orders``, rewriting only the months that they affect.
 
-    Every figure is a sum over orders. So only the orders with a new row on either side are worked
-    out, with and without those rows, and the difference is added to the table. That also covers an
-    item that arrives long before or after its order.
+def refresh_category_metrics(tables: SavedTables, batch: Batch, products: DataFrame) -> None:
+    """Merge a batch of items and orders, rewriting only the months that it affects.
+
+    A product that was listed, changed or withdrawn since the last batch affects its months too.
     """
-    if loads.start is None:
-        first_table = _figures(loads.new(items), products, loads.new(orders))
+    products = products.select("id", "category", "cost")
+    if _CATALOGUE not in tables:
+        tables.replace(products, _CATALOGUE)
+        first_table = _figures(batch.new(ITEMS), products, batch.new(ORDERS))
         tables.replace(first_table.hint("rebalance", "month"), partition_by="month")
         return
-    new_ids = loads.new(items).select("order_id").union(loads.new(orders).select("order_id"))
-    items = loads.so_far(items).select("order_id", "product_id", "sale_price", "loaded_at")
-    orders = loads.so_far(orders).select("order_id", "created_at", "num_of_item", "loaded_at")
-    with (
-        cached(new_ids.distinct()) as changed,
-        cached(lookup(items, changed, "order_id", "left_semi")) as their_items,
-        cached(lookup(orders, changed, "order_id", "left_semi")) as their_orders,
-    ):
-        before = _figures(loads.earlier(their_items), products, loads.earlier(their_orders))
-        after = _figures(their_items, products, their_orders)
-        with cached(add_up(_KEY, after, negated(_KEY, before))) as gains:
-            months = [row.month for row in gains.select("month").distinct().collect()]
-            affected = tables.read_partitions("month", months)
-            tables.replace_partitions(add_up(_KEY, affected, gains), "month", months)
+    known = tables.read(_CATALOGUE)
+    _add_new_rows(tables, batch, known)
+    editions = known.unionByName(products).groupBy(*products.columns).count()
+    changed = editions.where(F.col("count") == 1).select(F.col("id").alias("product_id"))
+    if not changed.isEmpty():
+        _redo_months_of(changed, tables, batch, products)
+        tables.replace(products, _CATALOGUE)
 
 
 def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -57,6 +52,45 @@ def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
     return matched.select(*_KEY, *_FIGURES, outcome.alias("outcome"))
 
 
+def _add_new_rows(tables: SavedTables, batch: Batch, products: DataFrame) -> None:
+    """Every figure is a sum over orders, so only those with a new row on either side matter.
+
+    They are worked out with and without the new rows, and the difference is added to the table.
+    That also covers an item that arrives long before or after its order.
+    """
+
+    def rows_of(orders: DataFrame, name: str, *columns: str) -> DataFrame:
+        earlier = batch.earlier(name).select("order_id", *columns, F.lit(False).alias("is_new"))
+        new = batch.new(name).select("order_id", *columns, F.lit(True).alias("is_new"))
+        return lookup(earlier, orders, "order_id", "left_semi").unionByName(new)
+
+    new_ids = batch.new(ITEMS).select("order_id").union(batch.new(ORDERS).select("order_id"))
+    with (
+        cached(new_ids.distinct()) as changed,
+        cached(rows_of(changed, ITEMS, "product_id", "sale_price")) as items,
+        cached(rows_of(changed, ORDERS, "created_at", "num_of_item")) as orders,
+    ):
+        before = _figures(items.where("NOT is_new"), products, orders.where("NOT is_new"))
+        gains = add_up(_KEY, _figures(items, products, orders), negated(_KEY, before))
+        with cached(gains) as gains:
+            months = distinct_values(gains, "month")
+            affected = tables.read_partitions("month", months)
+            tables.replace_partitions(add_up(_KEY, affected, gains), "month", months)
+
+
+def _redo_months_of(
+    changed: DataFrame, tables: SavedTables, batch: Batch, products: DataFrame
+) -> None:
+    """Work out whole the months in which any of the changed products was ordered."""
+    items, orders = (batch.earlier(name).unionByName(batch.new(name)) for name in (ITEMS, ORDERS))
+    month = month_label(month_number("created_at"))
+    their_orders = lookup(items, changed, "product_id", "left_semi").select("order_id").distinct()
+    placed = lookup(orders, their_orders, "order_id", "left_semi").select(month.alias("month"))
+    months = distinct_values(placed, "month")
+    in_months = orders.where(F.when(month.isNull(), None in months).otherwise(month.isin(months)))
+    tables.replace_partitions(_figures(items, products, in_months), "month", months)
+
+
 def _figures(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     return category_months(items, products, orders, weighted=True).select(
         month_label("month").alias("month"),

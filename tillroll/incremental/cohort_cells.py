@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.periods import month_label
+from tillroll.functions.periods import month_label, month_number
+from tillroll.incremental.keyed import KeyedTable
 from tillroll.operators.totals import add_up, negated
-from tillroll.shop.cohorts import TRACKED_MONTHS, active_months, cohort_cells, with_cohort
+from tillroll.shop.cohorts import TRACKED_MONTHS
+from tillroll.shop.sales import purchases
 from tillroll.sources.saved import SavedTables
 from tillroll.sources.workspace import cached
 
 _CELL = ["cohort", "month_index"]
-_USER_MONTHS = "user_months"
+_USER_MONTHS = KeyedTable("user_id", "user_months")
 
 
 def merge_cohort_cells(tables: SavedTables, orders: DataFrame) -> None:
@@ -18,17 +20,17 @@ def merge_cohort_cells(tables: SavedTables, orders: DataFrame) -> None:
 
     The users in the batch are taken out of the cells that they were in, and put into those that
     they are in now; no other user is looked at. A cohort can only move back, so of each user just
-    the months within the tracked span need remembering.
+    the months within the tracked span need remembering, in one short row.
     """
-    with cached(active_months(orders)) as arrived, cached(_histories(tables, arrived)) as months:
-        left = cohort_cells(months.where("is_known"), TRACKED_MONTHS)
-        entered = cohort_cells(months, TRACKED_MONTHS)
+    months = F.collect_set(month_number("created_at")).alias("months")
+    with (
+        cached(purchases(orders).groupBy("user_id").agg(months)) as arrived,
+        cached(_changed_users(tables, arrived)) as changed,
+    ):
+        entered, left = _cells(changed, "months"), _cells(changed, "known")
         cells = add_up(_CELL, saved_cells(tables), entered, negated(_CELL, left))
         tables.replace(cells.where(F.col("cnt") > 0))
-
-        tracked = with_cohort(months).where(F.col("month_index") <= TRACKED_MONTHS)
-        new_months = tracked.where(~F.col("is_known")).select(*arrived.columns)
-        tables.append(new_months.hint("rebalance"), _USER_MONTHS)
+        _USER_MONTHS.put(tables, changed.drop("known"))
 
 
 def saved_cells(tables: SavedTables) -> DataFrame:
@@ -46,15 +48,22 @@ def compare_cells(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _histories(tables: SavedTables, arrived: DataFrame) -> DataFrame:
-    """The old and the new months of the users in a batch; ``is_known`` marks the old ones."""
-    remembered = tables.read(_USER_MONTHS, or_empty=arrived.schema)
+def _changed_users(tables: SavedTables, arrived: DataFrame) -> DataFrame:
+    """The users whose tracked ``months`` differ from those ``known`` before the batch."""
+    remembered = _USER_MONTHS.rows_for(tables, arrived).withColumnRenamed("months", "known")
+    both = F.sort_array(F.array_union("months", F.coalesce("known", "months")))
+    tracked = F.filter("months", lambda month: month < F.col("months")[0] + TRACKED_MONTHS)
+    return (
+        arrived.join(remembered, "user_id", "left")
+        .withColumn("months", both)
+        .withColumn("months", tracked)
+        .where(~F.col("months").eqNullSafe(F.col("known")))
+    )
+
+
+def _cells(users: DataFrame, months: str) -> DataFrame:
     return (
-        remembered.join(arrived, "user_id", "left_semi")
-        .withColumn("is_known", F.lit(True))
-        .unionByName(arrived.withColumn("is_known", F.lit(False)))
-        # The windows over each user's months reuse this shuffle.
-        .repartition("user_id")
-        .groupBy("user_id", "month")
-        .agg(F.bool_or("is_known").alias("is_known"))
+        users.select(F.col(months)[0].alias("cohort"), F.explode(months).alias("month"))
+        .groupBy("cohort", (F.col("month") - F.col("cohort") + 1).alias("month_index"))
+        .agg(F.count("*").alias("cnt"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.periods import month_label, month_number
+from tillroll.incremental.keyed import KeyedTable
 from tillroll.sources.catalog import ORDERS, SCHEMAS
 from tillroll.sources.saved import SavedTables
 from tillroll.sources.workspace import cached
@@ -11,27 +11,15 @@ from tillroll.sources.workspace import cached
 # Of an order's rows, the greatest by these columns wins. Null is least in each.
 _PRECEDENCE = ("loaded_at", "status", "created_at", "user_id", "num_of_item")
 
-_PARTITION = "first_load_month"
+# Each order's winning row, with the time at which the order was first loaded.
+CURRENT_ORDERS = KeyedTable("order_id")
 
 
 def upsert_orders(tables: SavedTables, batch: DataFrame) -> None:
-    """Insert the new orders of a batch and update the known ones, in any order of batches.
-
-    The table is divided by the month in which an order was first loaded. A batch rewrites only its
-    own months and those of the orders that it sends again.
-    """
+    """Insert the new orders of a batch and update the known ones, in any order of batches."""
     with cached(_winners(batch.withColumn("first_loaded_at", F.col("loaded_at")))) as incoming:
-        stored = tables.read(or_empty=incoming.schema)
-        resent = stored.join(incoming, "order_id", "left_semi")
-        touched = incoming.unionByName(resent).select(_PARTITION).distinct()
-        months = [row[_PARTITION] for row in touched.collect()]
-        affected = stored.where(F.col(_PARTITION).isin(months))
-        tables.replace_partitions(_winners(affected.unionByName(incoming)), _PARTITION, months)
-
-
-def current_orders(tables: SavedTables) -> DataFrame:
-    """Each order's winning row, with the time at which the order was first loaded."""
-    return tables.read().drop(_PARTITION)
+        known = CURRENT_ORDERS.rows_for(tables, incoming)
+        CURRENT_ORDERS.put(tables, _winners(known.unionByName(incoming)))
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -43,5 +31,4 @@ def _winners(rows: DataFrame) -> DataFrame:
         )
         .select("order_id", "winner.*", "first_loaded_at")
         .select(*SCHEMAS[ORDERS], "first_loaded_at")
-        .withColumn(_PARTITION, month_label(month_number("first_loaded_at")))
     )

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.customers.metrics import sale_lines
+from tillroll.incremental.keyed import KeyedTable
 from tillroll.sources.saved import SavedTables
 from tillroll.sources.workspace import cached
 
+TOTALS = KeyedTable("customer_id")
+
 _ORDER = ["customer_id", "order_id"]
-_COUNTED_ORDERS = "counted_orders"
+_COUNTED_ORDERS = KeyedTable("order_id", "counted_orders")
 
 
 def merge_customer_totals(tables: SavedTables, lines: DataFrame) -> None:
@@ -30,8 +33,9 @@ def merge_customer_totals(tables: SavedTables, lines: DataFrame) -> None:
         gains = batch.withColumn("f", F.lit(0)).unionByName(
             new_orders.withColumn("f", F.lit(1)), allowMissingColumns=True
         )
-        tables.replace(_add_gains(tables, gains.drop("order_id")))
-        tables.append(new_orders.hint("rebalance"), _COUNTED_ORDERS)
+        gains = gains.drop("order_id")
+        TOTALS.put(tables, _add_up(TOTALS.rows_for(tables, gains).unionByName(gains)))
+        _COUNTED_ORDERS.add(tables, new_orders)
 
 
 def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -51,21 +55,11 @@ def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _uncounted(tables: SavedTables, orders: DataFrame) -> DataFrame:
     orders = orders.dropna()
-    if _COUNTED_ORDERS not in tables:
-        return orders
-    # Narrowing the history to the batch first lets Spark broadcast a small batch to its scan, where
-    # an anti join with all of it would have to shuffle it.
-    counted = tables.read(_COUNTED_ORDERS).join(orders, _ORDER, "left_semi")
-    return orders.join(counted, _ORDER, "left_anti")
+    return orders.join(_COUNTED_ORDERS.rows_for(tables, orders), _ORDER, "left_anti")
 
 
-def _add_gains(tables: SavedTables, gains: DataFrame) -> DataFrame:
-    return (
-        tables.read(or_empty=gains.schema)
-        .unionByName(gains)
-        .groupBy("customer_id")
-        .agg(
-            F.max("last_order_date").alias("last_order_date"),
-            *[F.sum(name).alias(name) for name in ("f", "m", "lines")],
-        )
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("customer_id").agg(
+        F.max("last_order_date").alias("last_order_date"),
+        *[F.sum(name).alias(name) for name in ("f", "m", "lines")],
     )

@@ -1,78 +1,126 @@
-"""Merging the rows of a source table in the order in which they were loaded, each exactly once.
+"""Merging every row of some source tables exactly once, whenever and in whatever order it lands.
 
-The saved tables carry a high-water mark of ``loaded_at``, which moves in the same commit as their
-rows. A run that is repeated, or restarted after a stop, takes up only what lies beyond the mark.
-This relies on loads becoming visible whole and in the order of their ``loaded_at``.
+The saved tables keep a record of the input files that they hold. A run takes up the files that are
+not in it as one *intake*, which it divides into batches by ``loaded_at``. Each batch is committed
+together with its place in the intake, so a restart finishes an open intake before it starts
+another, and a replay finds the very versions that the first run made.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
-from functools import reduce
+from datetime import date, datetime, time
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import within
-from tillroll.sources.saved import SavedTables, apply_once
+from tillroll.sources import files
+from tillroll.sources.catalog import read_files, table_path
+from tillroll.sources.saved import SavedTables
 
-_MARK = "loaded before"
+_RECORD = "merged_files"
 
 
 @dataclass(frozen=True)
-class LoadWindow:
-    """The loads from ``start`` up to but excluding ``end``. The very first has no start."""
+class Batch:
+    """The rows of an intake from ``start`` up to but excluding ``end``, by source table."""
 
+    earlier_intakes: Callable[[str], DataFrame]
+    intake: Mapping[str, DataFrame]
     start: datetime | None
-    end: datetime
+    end: datetime | None
 
-    def new(self, rows: DataFrame) -> DataFrame:
-        """The rows that these loads brought."""
-        return rows.where(within("loaded_at", self.start, self.end))
+    def new(self, name: str) -> DataFrame:
+        """The rows that this batch brings."""
+        return self.intake[name].where(within("loaded_at", self.start, self.end))
 
-    def so_far(self, rows: DataFrame) -> DataFrame:
-        """The rows of these and all earlier loads."""
-        return rows.where(within("loaded_at", None, self.end))
+    def earlier(self, name: str) -> DataFrame:
+        """The rows that were merged before it."""
+        merged = self.intake[name].where(~within("loaded_at", self.start, None))
+        return self.earlier_intakes(name).unionByName(merged)
 
-    def earlier(self, rows: DataFrame) -> DataFrame:
-        """The rows of earlier loads only."""
-        return rows.where(~within("loaded_at", self.start, None))
 
-
-def available_loads(*tables: DataFrame) -> LoadWindow:
-    """The narrowest window that holds all rows of some tables."""
-    times = reduce(DataFrame.union, [rows.select("loaded_at") for rows in tables])
-    first, last = times.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
-        return LoadWindow(datetime.min, datetime.min)
-    return LoadWindow(first, last + timedelta(microseconds=1))
-
-
-def split_evenly(loads: LoadWindow, batches: int) -> list[datetime]:
-    """The ends of equally long windows that together cover the loads."""
-    length = loads.end - loads.start
-    return [loads.start + length * done // batches for done in range(1, batches + 1)]
-
-
-def split_at(loads: LoadWindow, cutoff: date) -> list[datetime]:
-    """The ends of two windows: the loads before a day, and all the others."""
-    # The mark must never run ahead of the data, or loads that are yet to come would be skipped.
-    return [min(datetime.combine(cutoff, time.min), loads.end), loads.end]
-
-
-def merge_loads(
-    spark: SparkSession,
-    path: str,
-    ends: Iterable[datetime],
-    merge: Callable[[SavedTables, LoadWindow], None],
-) -> list[SavedTables]:
-    """Advance the tables at a path to each of the ends in turn, and return them after each."""
-
-    def advance(end: datetime) -> SavedTables:
-        def change(tables: SavedTables) -> None:
-            mark = tables.progress.get(_MARK)
-            merge(tables, LoadWindow(datetime.fromisoformat(mark) if mark else None, end))
-
-        return apply_once(spark, path, _MARK, change, end.isoformat(timespec="microseconds"))
-
-    return [advance(end) for end in ends]
+@dataclass(frozen=True)
+class Refresh:
+    """Brings the tables at ``path`` up to date with the ``sources`` in a data folder.
+
+    ``split`` is a day, which divides an intake into the loads before it and the others, or a number
+    of equally long batches. ``lookups`` are tables that the merge reads whole; a change to one
+    starts an intake too. If a merged file has changed or gone, as after a compaction, everything is
+    merged anew, unless the merge is ``repeatable`` and so takes no harm from seeing a row twice.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    path: str
+    sources: Sequence[str]
+    split: date | int
+    lookups: Sequence[str] = ()
+    repeatable: bool = False
+
+    def run(self, merge: Callable[[SavedTables, Batch], None]) -> list[SavedTables]:
+        """Merge what is new, and return the tables after each batch of the latest intake."""
+        tables = SavedTables(self.spark, self.path)
+        if tables.progress:
+            self._finish_intake(tables, merge)
+        if self._open_intake(tables):
+            self._finish_intake(tables, merge)
+        return [SavedTables(self.spark, self.path, n) for n in tables.progress["versions"]]
+
+    def _open_intake(self, tables: SavedTables) -> bool:
+        """Record the new files and how to divide their rows, unless nothing has changed."""
+        lookups = [table_path(self.data_dir, name) for name in self.lookups]
+        origin = {"split": str(self.split), "lookups": files.fingerprint(self.spark, *lookups)}
+        listings = [
+            files.listing(self.spark, table_path(self.data_dir, name)).withColumn("of", F.lit(name))
+            for name in self.sources
+        ]
+        present = reduce(DataFrame.union, listings)
+
+        def recorded() -> DataFrame:
+            return tables.read(_RECORD).drop("intake")
+
+        if tables.progress and not self.repeatable:
+            has_lost_files = not recorded().subtract(present).isEmpty()
+            if has_lost_files or tables.progress["split"] != origin["split"]:
+                tables.start_over()
+        new = present.subtract(recorded()) if tables.progress else present
+        if tables.progress.get("lookups") == origin["lookups"] and new.isEmpty():
+            return False
+
+        number = tables.progress.get("intake", 0) + 1
+        tables.append(new.withColumn("intake", F.lit(number)), _RECORD)
+        tables.progress = {**origin, "intake": number, "versions": []}
+        tables.progress["cuts"] = [cut.isoformat() for cut in self._cuts(tables)]
+        return True
+
+    def _finish_intake(
+        self, tables: SavedTables, merge: Callable[[SavedTables, Batch], None]
+    ) -> None:
+        versions = tables.progress["versions"]
+        bounds = [None, *map(datetime.fromisoformat, tables.progress["cuts"]), None]
+        remaining = list(pairwise(bounds))[len(versions) :]
+        intake = {name: self._rows(tables, name) for name in self.sources if remaining}
+        for start, end in remaining:
+            merge(tables, Batch(partial(self._rows, tables, latest=False), intake, start, end))
+            versions.append(tables.version + 1)
+            tables.commit()
+
+    def _rows(self, tables: SavedTables, name: str, latest: bool = True) -> DataFrame:
+        """The rows of a source in the files of the latest intake, or of all the others."""
+        is_chosen = (F.col("intake") == tables.progress["intake"]) == latest
+        chosen = tables.read(_RECORD).where(is_chosen & (F.col("of") == name))
+        paths = [path for (path,) in chosen.select("path").collect()]
+        return read_files(self.spark, self.data_dir, name, paths)
+
+    def _cuts(self, tables: SavedTables) -> list[datetime]:
+        if isinstance(self.split, date):
+            return [datetime.combine(self.split, time.min)]
+        times = [self._rows(tables, name).select("loaded_at") for name in self.sources]
+        bounds = reduce(DataFrame.union, times).agg(F.min("loaded_at"), F.max("loaded_at"))
+        first, last = bounds.first()
+        if first is None:
+            return []
+        return [first + (last - first) * done // self.split for done in range(1, self.split)]

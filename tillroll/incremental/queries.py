@@ -1,25 +1,23 @@
 """The refresh jobs, run on the tables in a data folder.
 
-Each brings the tables in ``output_dir`` up to the latest load, and may be run again at any time.
-Without an ``output_dir`` it starts from nothing in a new folder. Those with a ``cutoff`` first
-catch up with the loads before that day, then merge the rest and report what that merge changed.
+Each merges the input files that the tables in ``output_dir`` do not hold yet, and may be run again
+at any time. Without an ``output_dir`` it starts from nothing in a new folder. Those with a
+``cutoff`` first merge the new rows loaded before that day, then the rest, and report what the rest
+changed. While nothing is new, they keep giving that report.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.defaults import CUTOFF
 from tillroll.functions.money import decimals_as_doubles
-from tillroll.incremental import category_metrics, cohort_cells, current_orders, customer_totals
-from tillroll.incremental.loads import (
-    LoadWindow,
-    available_loads,
-    merge_loads,
-    split_at,
-    split_evenly,
-)
-from tillroll.sources.catalog import ITEMS, LEDGER, ORDERS, PRODUCTS, read_table, read_tables
+from tillroll.incremental import category_metrics, cohort_cells, customer_totals
+from tillroll.incremental.current_orders import CURRENT_ORDERS, upsert_orders
+from tillroll.incremental.loads import Batch, Refresh
+from tillroll.incremental.status_history import HISTORY, merge_status_history
+from tillroll.sources.catalog import ITEMS, LEDGER, ORDERS, PRODUCTS, read_table
 from tillroll.sources.saved import SavedTables
 from tillroll.sources.workspace import output_folder
 
@@ -28,27 +26,29 @@ def orders_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Upsert the order loads, batch by batch, into a table with one row per order."""
-    orders = read_table(spark, data_dir, ORDERS)
+    path = output_folder(spark, output_dir)
+    refresh = Refresh(spark, data_dir, path, [ORDERS], batches, repeatable=True)
+    *_, final = refresh.run(lambda tables, batch: upsert_orders(tables, batch.new(ORDERS)))
+    return CURRENT_ORDERS.read(final)
 
-    def merge(tables: SavedTables, loads: LoadWindow) -> None:
-        current_orders.upsert_orders(tables, loads.new(orders))
 
-    ends = split_evenly(available_loads(orders), batches)
-    versions = merge_loads(spark, output_folder(spark, output_dir), ends, merge)
-    return current_orders.current_orders(versions[-1])
+def order_status_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep every order's statuses with the periods in which they held."""
+    path = output_folder(spark, output_dir)
+    refresh = Refresh(spark, data_dir, path, [ORDERS], batches, repeatable=True)
+    *_, final = refresh.run(lambda tables, batch: merge_status_history(tables, batch.new(ORDERS)))
+    return HISTORY.read(final)
 
 
 def category_metrics_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Refresh the dashboard's figures with new and late orders and items."""
-    items, products, orders = read_tables(spark, data_dir, ITEMS, PRODUCTS, ORDERS)
-
-    def merge(tables: SavedTables, loads: LoadWindow) -> None:
-        category_metrics.refresh_category_metrics(tables, loads, items, products, orders)
-
-    ends = split_at(available_loads(items, orders), cutoff)
-    before, after = merge_loads(spark, output_folder(spark, output_dir), ends, merge)
+    """Refresh the dashboard's figures with new and late orders and items, and changed products."""
+    path, products = output_folder(spark, output_dir), read_table(spark, data_dir, PRODUCTS)
+    merge = partial(category_metrics.refresh_category_metrics, products=products)
+    before, after = Refresh(spark, data_dir, path, [ITEMS, ORDERS], cutoff, [PRODUCTS]).run(merge)
     return decimals_as_doubles(category_metrics.with_outcome(before.read(), after.read()))
 
 
@@ -56,25 +56,22 @@ def cohort_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Update the saved cohort counts, moving users whose first order arrives late."""
-    orders = read_table(spark, data_dir, ORDERS)
 
-    def merge(tables: SavedTables, loads: LoadWindow) -> None:
-        cohort_cells.merge_cohort_cells(tables, loads.new(orders))
+    def merge(tables: SavedTables, batch: Batch) -> None:
+        cohort_cells.merge_cohort_cells(tables, batch.new(ORDERS))
 
-    ends = split_at(available_loads(orders), cutoff)
-    versions = merge_loads(spark, output_folder(spark, output_dir), ends, merge)
-    return cohort_cells.compare_cells(*map(cohort_cells.saved_cells, versions))
+    refresh = Refresh(spark, data_dir, output_folder(spark, output_dir), [ORDERS], cutoff)
+    return cohort_cells.compare_cells(*map(cohort_cells.saved_cells, refresh.run(merge)))
 
 
 def rfm_metrics_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Merge later loads into each customer's saved last order date, order count and spend."""
-    lines = read_table(spark, data_dir, LEDGER)
 
-    def merge(tables: SavedTables, loads: LoadWindow) -> None:
-        customer_totals.merge_customer_totals(tables, loads.new(lines))
+    def merge(tables: SavedTables, batch: Batch) -> None:
+        customer_totals.merge_customer_totals(tables, batch.new(LEDGER))
 
-    ends = split_at(available_loads(lines), cutoff)
-    before, after = merge_loads(spark, output_folder(spark, output_dir), ends, merge)
-    return decimals_as_doubles(customer_totals.with_outcome(before.read(), after.read()))
+    refresh = Refresh(spark, data_dir, output_folder(spark, output_dir), [LEDGER], cutoff)
+    before, after = map(customer_totals.TOTALS.read, refresh.run(merge))
+    return decimals_as_doubles(customer_totals.with_outcome(before, after))

@@ -116,6 +116,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Iterable[str]) -> DataFrame:
+    """Read some of a table's files, with the partition values that their folders give them."""
+    reader, table = spark.read.schema(schema_of(name)), table_path(data_dir, name)
+    if not files.is_file(spark, table):
+        reader = reader.option("basePath", table)
+    return reader.parquet(*map(files.literally, paths)).select(*SCHEMAS[name])
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Spread a freshly read table whose files would keep less than half of the cores busy.
 

@@ -1,23 +1,29 @@
 """Loading deliveries of CSV files into the all-text staging table that cleaning starts from."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
-from tillroll.sources.catalog import STORE_LINES, schema_of
-from tillroll.sources.saved import apply_once
+from tillroll.sources.catalog import STORE_LINES, InputError, schema_of
+from tillroll.sources.saved import SavedTables
 
+_RECORD = "loaded_files"
 
-def read_delivery(spark: SparkSession, delivery_dir: str, line_end: str = "\n") -> DataFrame:
-    """Read a folder of UTF-8 CSV files with the store's columns, changing no value.
+
+def read_delivery(spark: SparkSession, paths: Iterable[str], line_end: str = "\n") -> DataFrame:
+    """Read UTF-8 CSV files with the store's columns, changing no value.
 
     An empty field is null and ``""`` is the empty string. Quotes inside a value are doubled, and a
     quoted value may span lines, so each file is read by one task. A file whose header differs
-    from the schema in more than case, or a row with too few or too many fields, fails the read.
+    from the schema in any way, or a row with too few or too many fields, fails the read.
     """
-    return spark.read.csv(
-        delivery_dir,
+    # Spark compares headers as it does column names. A session of its own keeps the setting local.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact.read.csv(
+        [files.literally(path) for path in paths],
         schema=schema_of(STORE_LINES),
         header=True,
         enforceSchema=False,
@@ -39,10 +45,19 @@ def read_delivery(spark: SparkSession, delivery_dir: str, line_end: str = "\n")
 def load_delivery(
     spark: SparkSession, delivery_dir: str, staging_dir: str, line_end: str = "\n"
 ) -> DataFrame:
-    """Append a delivery to the staging table, all or nothing, and return that table.
+    """Append a folder's new files to the staging table, all or nothing, and return that table.
 
-    A delivery is known by its folder, so loading the same folder again adds nothing.
+    A file is known by its path, so loading a folder again adds only what was put there since. A
+    loaded file that now has another length is refused, since its old rows cannot be told apart.
     """
-    step = f"delivery {files.full_uri(spark, delivery_dir)}"
-    lines = read_delivery(spark, delivery_dir, line_end)
-    return apply_once(spark, staging_dir, step, lambda staging: staging.append(lines)).read()
+    staging = SavedTables(spark, staging_dir)
+    present = files.listing(spark, delivery_dir).select("path", "length")
+    loaded = staging.read(_RECORD, or_empty=present.schema)
+    new = present.subtract(loaded)
+    if changed := new.join(loaded, "path", "left_semi").first():
+        raise InputError(f"{changed.path} has changed since it was loaded")
+    if paths := [row.path for row in new.collect()]:
+        staging.append(read_delivery(spark, paths, line_end))
+        staging.append(new, _RECORD)
+        staging.commit()
+    return staging.read(or_empty=schema_of(STORE_LINES))

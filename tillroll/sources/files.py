@@ -1,9 +1,11 @@
 """Small file operations through Hadoop, so that they work on any storage that Spark can read."""
 
 import posixpath
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -36,6 +38,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of every data file at or below some paths."""
+    found = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return found.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes whenever a data file at or below the paths comes, goes or changes."""
+    if not paths:
+        return ""
+    found = listing(spark, *paths)
+    return str(found.agg(F.bit_xor(F.xxhash64(*found.columns))).first()[0])
+
+
+def literally(path: str) -> str:
+    """A path as a reader must be given it, lest it take some characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     storage, location = _resolve(spark, path)

@@ -5,26 +5,34 @@ overwrite a table that it is reading. So every write goes to a new folder, and a
 manifest then names the folders that make up the current tables::
 
     <path>/_versions/0000000002.json
-    <path>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
+    <path>/_tables/<table>/write=<number>-<id>/[<partition column>=<value>/]part-*.parquet
 
 A job that stops before its manifest appears has changed nothing. The manifest also records how far
 the job has come, in the same step, which lets a restart skip exactly the work that was saved.
-Nothing is ever deleted, and one job at a time may write to a path.
+Parquet readers pass over names with a leading underscore, so a plain read of the path fails instead
+of mixing versions. Nothing is ever deleted, and one job at a time may write to a path.
 """
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 
 MAIN = "rows"
 
+# This many appended folders of one generation are rewritten as one of the next.
+FOLDERS_PER_MERGE = 8
+
 # Partitions are named by numbers or month labels, which Spark writes into folder names unescaped.
 Partitions = Iterable[int | str | None]
+Schema = StructType | str | None
 
 
 class SavedTables:
@@ -38,41 +46,65 @@ class SavedTables:
         self.path = path
         self.version = self._latest_version() if version is None else version
         manifest = json.loads(files.read_text(spark, self._manifest())) if self.version else {}
-        self.progress: dict[str, int | str] = manifest.get("progress", {})
+        self.progress: dict = manifest.get("progress", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
+    def __iter__(self):
+        return iter(self._tables)
 
-    def read(self, name: str = MAIN, or_empty: StructType | str | None = None) -> DataFrame:
+    def read(self, name: str = MAIN, or_empty: Schema = None) -> DataFrame:
         """A table's rows. One that was never written is an error, unless a schema is given."""
-        if name not in self:
-            if or_empty is None:
-                raise FileNotFoundError(f"No saved table {name!r} in {self.path}")
-            return self.spark.read.schema(or_empty).parquet()
-        return self._read(name, self._folders(name))
-
-    def read_partitions(self, column: str, values: Partitions, name: str = MAIN) -> DataFrame:
-        """The rows of some partitions only."""
+        return self._read(name, self._folders(name), or_empty)
+
+    def read_partitions(
+        self,
+        column: str,
+        values: Partitions,
+        name: str = MAIN,
+        or_empty: Schema = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows of some partitions, or only those of them that match a row of ``matching``."""
         wanted = _folder_endings(column, values)
-        return self._read(name, [f for f in self._folders(name) if f.endswith(wanted)])
+        folders = [folder for folder in self._folders(name) if folder.endswith(wanted)]
+        return self._read(name, folders, or_empty, matching)
 
     def replace(self, rows: DataFrame, name: str = MAIN, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, name, partition_by, kept=[])
-
-    def append(self, rows: DataFrame, name: str = MAIN) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, name, None, kept=self._folders(name))
+        self._tables.pop(name, None)
+        self._write(rows, name, partition_by)
 
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Partitions, name: str = MAIN
     ) -> None:
         """Put ``rows`` in place of some partitions. The files of all others stay as they are."""
         stale = _folder_endings(column, values)
-        kept = [folder for folder in self._folders(name) if not folder.endswith(stale)]
-        # Rebalancing gives a small partition one file and splits a large one between tasks.
-        self._write(rows.hint("rebalance", column), name, column, kept)
+        replaced = [folder for folder in self._folders(name) if folder.endswith(stale)]
+        self._write(_rebalanced(rows, column), name, column, replaced)
+
+    def append(
+        self,
+        rows: DataFrame,
+        name: str = MAIN,
+        partition_by: str | None = None,
+        key: str | None = None,
+    ) -> None:
+        """Add ``rows``. With a ``key``, they take the place of the earlier rows with their keys.
+
+        A key must always fall into the same partition. Small folders are merged as they pile up,
+        so that a partition has a logarithmic number of them, and a row is rewritten as rarely.
+        """
+        self._write(_rebalanced(rows, partition_by) if partition_by else rows, name, partition_by)
+        self._tables[name]["key"] = key
+        generation = 0
+        while piled_up := self._piled_up(name, generation):
+            generation += 1
+            merged = _rebalanced(self._read(name, piled_up), partition_by)
+            self._write(merged, name, partition_by, piled_up, generation)
+
+    def start_over(self) -> None:
+        """Let the next version hold only what is written from now on."""
+        self.progress, self._tables = {}, {}
 
     def commit(self) -> None:
         """Publish all writes and the progress as the next version."""
@@ -83,38 +115,81 @@ class SavedTables:
     def unused_folders(self) -> list[str]:
         """The written folders of which this version needs nothing, for whoever manages storage."""
         unused = []
-        for name in self._tables:
-            root = files.join(self.path, name)
+        for name in self:
             used = {folder.partition("/")[0] for folder in self._folders(name)}
-            written = files.list_names(self.spark, root)
-            unused += [files.join(root, folder) for folder in written if folder not in used]
+            written = files.list_names(self.spark, self._location(name))
+            unused += [self._location(name, folder) for folder in written if folder not in used]
         return unused
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        root = files.join(self.path, name)
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*[files.join(root, f) for f in folders]).select(*schema.names)
-
-    def _write(self, rows: DataFrame, name: str, partition_by: str | None, kept: list[str]) -> None:
-        folder = f"write=w{uuid.uuid4().hex}"
-        target = files.join(self.path, name, folder)
-        rows.write.parquet(target, partitionBy=partition_by)
+    def _read(
+        self,
+        name: str,
+        folders: Iterable[str],
+        or_empty: Schema = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        if name not in self:
+            if or_empty is None:
+                raise FileNotFoundError(f"No saved table {name!r} in {self.path}")
+            return self.spark.read.schema(or_empty).parquet()
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", self._location(name))
+        rows = reader.parquet(*[self._location(name, folder) for folder in folders])
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if table["key"] and len({folder.partition("/")[0] for folder in folders}) > 1:
+            latest = F.max("write").over(Window.partitionBy(table["key"]))
+            rows = rows.withColumn("_latest", latest).where(F.col("write") == F.col("_latest"))
+        return rows.select(*schema.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        name: str,
+        partition_by: str | None,
+        replaced: Iterable[str] = (),
+        generation: int = 0,
+    ) -> None:
+        table = self._tables.get(name, {"writes": 0, "key": None, "folders": {}})
+        folder = f"write=w{table['writes']:010d}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._location(name, folder), partitionBy=partition_by)
         written = [folder]
         if partition_by is not None:
-            entries = files.list_names(self.spark, target)
+            entries = files.list_names(self.spark, self._location(name, folder))
             written = [f"{folder}/{e}" for e in entries if e.startswith(f"{partition_by}=")]
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        for stale in replaced:
+            del table["folders"][stale]
+        table["folders"] |= dict.fromkeys(written, generation)
+        table["writes"] += 1
+        self._tables[name] = table | {"schema": rows.schema.jsonValue()}
 
-    def _folders(self, name: str) -> list[str]:
-        return self._tables[name]["folders"] if name in self else []
+    def _piled_up(self, name: str, generation: int) -> list[str]:
+        piles = defaultdict(list)
+        for folder, its_generation in self._folders(name).items():
+            if its_generation == generation:
+                piles[folder.partition("/")[2]].append(folder)
+        return [f for pile in piles.values() if len(pile) >= FOLDERS_PER_MERGE for f in pile]
+
+    def _folders(self, name: str) -> dict[str, int]:
+        return self._tables[name]["folders"] if name in self else {}
+
+    def _location(self, name: str, *folder: str) -> str:
+        return files.join(self.path, "_tables", name, *folder)
 
     def _manifest(self, version: int | None = None) -> str:
         return files.join(self.path, "_versions", f"{version or self.version:010d}.json")
 
     def _latest_version(self) -> int:
-        names = files.list_names(self.spark, files.join(self.path, "_versions"))
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """Versions have no gaps, so a few probes find the last, where a listing would fetch all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.is_file(self.spark, self._manifest(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -130,17 +205,29 @@ def load_table(spark: SparkSession, path: str, name: str = MAIN) -> DataFrame:
     return SavedTables(spark, path).read(name)
 
 
+def attach_tables(spark: SparkSession, path: str, main_as: str = MAIN) -> list[str]:
+    """Let the session's SQL read the tables at a path by name, and return the names.
+
+    They all show the version that is current now, until the path is attached again.
+    """
+    tables = SavedTables(spark, path)
+    views = {main_as if name == MAIN else name: tables.read(name) for name in tables}
+    for view, rows in views.items():
+        rows.createOrReplaceTempView(view)
+    return list(views)
+
+
 def apply_once(
     spark: SparkSession,
     path: str,
     step: str,
     change: Callable[[SavedTables], None],
-    position: int | str = 1,
+    position: int = 1,
 ) -> SavedTables:
-    """Make a change unless an earlier run has committed it, and return the tables after it.
+    """Make a change unless an earlier run has committed it, and return the current tables.
 
-    A step that recurs gives a rising ``position``, such as a batch number or an ISO time, and is
-    skipped for every position up to the last one committed.
+    A step that recurs gives a rising ``position``, such as a batch number, and is skipped for
+    every position up to the last one committed.
     """
     tables = SavedTables(spark, path)
     if step not in tables.progress or tables.progress[step] < position:
@@ -150,5 +237,15 @@ def apply_once(
     return tables
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values of a partition column in some rows, which are the partitions that they touch."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
+def _rebalanced(rows: DataFrame, column: str | None) -> DataFrame:
+    """Give a small partition one file, and split a large one between tasks."""
+    return rows.hint("rebalance", column) if column else rows.hint("rebalance")
+
+
 def _folder_endings(column: str, values: Partitions) -> tuple[str, ...]:
     return tuple(f"/{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values)

@@ -1,5 +1,6 @@
 """Keeping intermediate results in ways that survive the loss of any executor."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -28,9 +29,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The name of a new folder in the shared one."""
+    return files.join(shared_folder(spark), f"tillroll-{uuid.uuid4().hex}")
+
+
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or files.join(shared_folder(spark), f"tillroll-{uuid.uuid4().hex}")
+    """The folder that the caller chose, or else a new one, of which the log tells them."""
+    if chosen:
+        return chosen
+    folder = scratch_folder(spark)
+    logging.getLogger("tillroll").warning("No output folder was given; saving in %s", folder)
+    return folder
 
 
 @contextmanager

@@ -1,22 +1,27 @@
-"""Removing repeated rows from a stream, however many copies there are."""
+"""Telling the new rows of a batch from those seen before, however long ago.
 
-from collections.abc import Iterator
+``dropDuplicates`` would keep every row in the state store for ever, and send all the copies of a
+hot row to one task. Here the rows seen so far are a saved table, divided by a period of time that
+is part of a row's identity, and a batch is compared only with the periods that it touches.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillroll.sources.saved import SavedTables, distinct_values
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row of a stream once, when it is first seen. Nulls count as equal.
 
-    On a stream, ``dropDuplicates`` has no partial step: it would shuffle all the copies of a hot
-    row to the one task that holds its state. So they are first collapsed where they are read.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            groups = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-            yield from groups.cast(rows.schema).to_batches()
+def unseen_rows(tables: SavedTables, name: str, batch: DataFrame, period: str) -> DataFrame:
+    """Those of some distinct rows that a table lacks. Nulls count as equal.
 
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
+    The table is divided by the column ``period``. The batch is read several times.
+    """
+    if name not in tables:
+        return batch
+    # As structs, rows with nulls equal themselves in a join.
+    whole = F.struct(*batch.columns).alias("row")
+    arrived = batch.select(whole)
+    seen = tables.read_partitions(period, distinct_values(batch, period), name).select(whole)
+    # Narrowing the table to the batch first lets Spark broadcast a small batch to its scan, where
+    # an anti join with all of it would have to shuffle it.
+    return arrived.join(seen.join(arrived, "row", "left_semi"), "row", "left_anti").select("row.*")

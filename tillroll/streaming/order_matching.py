@@ -2,17 +2,19 @@
 
 Either side may come months after the other, so no row can ever be forgotten. A stream-stream join
 would hold both tables in its state store, with all the items of a hot order in one task. Here the
-rows seen so far are kept as Parquet, and each batch runs two ordinary joins against them, which
-can be broadcast when the batch is small and split when a key is hot.
+rows seen so far are kept as Parquet, divided by week. A batch opens only the weeks in which its
+partners can lie, and keeps of those only its own order ids. The joins that follow are broadcast
+when the batch is small, and split when an id is hot on either side.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
-from tillroll.sources.saved import SavedTables
+from tillroll.functions.periods import week_number
+from tillroll.operators.joins import balanced_join, lookup
+from tillroll.sources.saved import SavedTables, distinct_values
 from tillroll.sources.workspace import cached
 from tillroll.streaming.job import Reader, StreamJob
 
@@ -41,7 +43,7 @@ def match_items_to_orders(job: StreamJob, orders: DataFrame, items: DataFrame) -
     both = (
         order_rows.unionByName(item_rows, allowMissingColumns=True)
         .dropna(subset=["order_id", "created_at"])
-        .withColumn("week", _week(F.col("created_at")))
+        .withColumn("week", week_number("created_at"))
     )
     tables = job.merge(both, "matches", _merge_batch)
     return lambda: tables().read(or_empty=_MATCHES)
@@ -49,17 +51,19 @@ def match_items_to_orders(job: StreamJob, orders: DataFrame, items: DataFrame) -
 
 def _merge_batch(tables: SavedTables, arrivals: DataFrame) -> None:
     """Emit each match in the batch that brings the later of its two rows."""
+    time, is_order = F.col("created_at"), F.col("is_order")
+    earliest = F.when(is_order, time - BEFORE_ORDER).otherwise(time - AFTER_ORDER)
+    latest = F.when(is_order, time + AFTER_ORDER).otherwise(time + BEFORE_ORDER)
+    partner_weeks = F.explode(F.sequence(week_number(earliest), week_number(latest)))
     with cached(arrivals) as batch:
-        first, last = batch.agg(F.min("week"), F.max("week")).first()
-        if first is None:
-            return
-        # Partners are less than a week apart. The scan skips files wholly outside this range.
-        is_near = F.col("week").between(first - 1, last + 1)
-        seen = tables.read(_SEEN, or_empty=batch.schema).where(is_near)
-        of_new_items = _matches(items_from=batch, orders_from=seen.unionByName(batch))
-        of_new_orders = _matches(items_from=seen, orders_from=batch)
-        tables.append(of_new_items.unionByName(of_new_orders))
-        tables.append(batch, _SEEN)
+        weeks = distinct_values(batch.select(partner_weeks.alias("week")), "week")
+        near = tables.read_partitions("week", weeks, _SEEN, or_empty=batch.schema)
+        own_ids = batch.select("order_id").distinct()
+        with cached(lookup(near, own_ids, "order_id", "left_semi")) as seen:
+            of_new_items = _matches(items_from=batch, orders_from=seen.unionByName(batch))
+            of_new_orders = _matches(items_from=seen, orders_from=batch)
+            tables.append(of_new_items.unionByName(of_new_orders))
+        tables.append(batch, _SEEN, "week")
 
 
 def _matches(items_from: DataFrame, orders_from: DataFrame) -> DataFrame:
@@ -69,17 +73,13 @@ def _matches(items_from: DataFrame, orders_from: DataFrame) -> DataFrame:
     orders = (
         orders_from.where("is_order")
         .select("order_id", "user_id", F.col("created_at").alias("ordered_at"))
-        .withColumn("week", F.explode(F.sequence(_week(earliest), _week(latest))))
+        .withColumn("week", F.explode(F.sequence(week_number(earliest), week_number(latest))))
     )
     items = items_from.where(~F.col("is_order")).select(
         "order_id", "week", "item_id", "sale_price", F.col("created_at").alias("item_at")
     )
     return (
-        lookup(items, orders, ["order_id", "week"])
+        balanced_join(items, orders, ["order_id", "week"])
         .where(item_at.between(earliest, latest))
         .select("item_id", "order_id", "user_id", "ordered_at", "item_at", "sale_price")
     )
-
-
-def _week(time: Column) -> Column:
-    return F.floor(F.unix_date(F.to_date(time)) / 7)

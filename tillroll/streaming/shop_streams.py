@@ -4,40 +4,46 @@ Each function starts its queries in a :class:`StreamJob` and returns a function
 result as it stands.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import decimals_as_doubles
-from tillroll.functions.periods import month_label, month_number
+from tillroll.functions.periods import month_label, month_number, week_number
 from tillroll.incremental.cohort_cells import merge_cohort_cells, saved_cells
 from tillroll.operators.totals import add_up
 from tillroll.shop.cohorts import TRACKED_MONTHS, cohort_matrix
 from tillroll.shop.sales import category_sales
-from tillroll.sources.saved import SavedTables
-from tillroll.streaming.distinct import distinct_rows
+from tillroll.sources.saved import MAIN, SavedTables
+from tillroll.sources.workspace import cached
+from tillroll.streaming.distinct import unseen_rows
 from tillroll.streaming.job import Reader, StreamJob
 
+_MONTHLY_COUNTS = "month_year string, total_user bigint, total_order bigint"
+_DAILY_ORDERS = "order_day date, on_time_orders bigint, late_orders bigint, late_rows bigint"
 _DAILY_REVENUE = "sale_day date, category string, item_count bigint, revenue decimal(38,2)"
 
 
 def keep_monthly_users_orders(job: StreamJob, orders: DataFrame) -> Reader:
     """Keep the exact numbers of distinct buyers and orders per month.
 
-    A stream cannot count distinct values directly. Each id is instead remembered, per month, under
-    a state key of its own, and counted when it is first seen.
+    A stream cannot count distinct values directly. Each id is instead remembered, per month, and
+    counted when it is first seen.
     """
+
+    def add_batch(tables: SavedTables, batch: DataFrame) -> None:
+        with _first_sightings(tables, "counted_ids", batch, "month") as firsts:
+            gains = firsts.groupBy(month_label("month")).agg(_count("user_id"), _count("order_id"))
+            _add_gains(tables, _MONTHLY_COUNTS, ["month_year"], gains)
+
     ids = orders.select(month_number("created_at").alias("month"), "user_id", "order_id").unpivot(
         "month", ["user_id", "order_id"], "kind", "id"
     )
-    totals = (
-        distinct_rows(ids.where(F.col("id").isNotNull()))
-        .groupBy("month")
-        .agg(_count("user_id").alias("total_user"), _count("order_id").alias("total_order"))
-        .select(month_label("month").alias("month_year"), "total_user", "total_order")
-    )
-    return job.publish(totals, "monthly_users_orders")
+    tables = job.merge(ids.dropna(subset="id"), "monthly_users_orders", add_batch)
+    return lambda: tables().read(or_empty=_MONTHLY_COUNTS)
 
 
 def keep_late_order_counts(job: StreamJob, orders: DataFrame, grace_hours: int = 72) -> Reader:
@@ -50,23 +56,22 @@ def keep_late_order_counts(job: StreamJob, orders: DataFrame, grace_hours: int =
     reason = F.when(F.col("created_at").isNull(), "undated").when(is_late, "late")
     job.append(orders.withColumn("reason", reason).dropna(subset="reason"), "set_aside")
 
+    def add_batch(tables: SavedTables, batch: DataFrame) -> None:
+        kinds = F.when(F.col("is_late"), F.lit(["order"])).otherwise(F.lit(["order", "on time"]))
+        month = month_number("order_day").alias("month")
+        marks = batch.select(month, "order_day", "order_id", F.explode(kinds).alias("kind"))
+        late_rows = batch.where("is_late").select("order_day", F.lit("late row").alias("kind"))
+        figures = _count("on time"), _count("order") - _count("on time"), _count("late row")
+        with _first_sightings(tables, "counted_orders", marks, "month") as firsts:
+            counted = firsts.select("order_day", "kind").union(late_rows)
+            gains = counted.groupBy("order_day").agg(*figures)
+            _add_gains(tables, _DAILY_ORDERS, ["order_day"], gains)
+
     dated = orders.dropna(subset="created_at").select(
         F.to_date("created_at").alias("order_day"), "order_id", is_late.alias("is_late")
     )
-    kinds = F.when(F.col("is_late"), F.lit(["order"])).otherwise(F.lit(["order", "on time"]))
-    firsts = distinct_rows(dated.select("order_day", "order_id", F.explode(kinds).alias("kind")))
-    late_rows = dated.where("is_late").select("order_day", F.lit("late row").alias("kind"))
-    totals = (
-        firsts.drop("order_id")
-        .unionByName(late_rows)
-        .groupBy("order_day")
-        .agg(
-            _count("on time").alias("on_time_orders"),
-            (_count("order") - _count("on time")).alias("late_orders"),
-            _count("late row").alias("late_rows"),
-        )
-    )
-    return job.publish(totals, "daily_orders")
+    tables = job.merge(dated, "daily_orders", add_batch)
+    return lambda: tables().read(or_empty=_DAILY_ORDERS)
 
 
 def keep_daily_category_revenue(job: StreamJob, items: DataFrame, products: DataFrame) -> Reader:
@@ -77,9 +82,8 @@ def keep_daily_category_revenue(job: StreamJob, items: DataFrame, products: Data
     """
 
     def add_batch(tables: SavedTables, batch: DataFrame) -> None:
-        saved = tables.read(or_empty=_DAILY_REVENUE)
-        gains = category_sales(batch, products, F.to_date("created_at")).toDF(*saved.columns)
-        tables.replace(add_up(["sale_day", "category"], saved, gains))
+        gains = category_sales(batch, products, F.to_date("created_at"))
+        _add_gains(tables, _DAILY_REVENUE, ["sale_day", "category"], gains)
 
     dated = items.select("product_id", "created_at", "sale_price").dropna(subset="created_at")
     tables = job.merge(dated, "daily_category_revenue", add_batch)
@@ -97,8 +101,29 @@ def land_distinct_items(job: StreamJob, items: DataFrame) -> Reader:
 
     Rows are the same item if they agree in everything but the load that brought them.
     """
+
+    def land(tables: SavedTables, arrivals: DataFrame) -> None:
+        with cached(arrivals.distinct().withColumn("week", week_number("created_at"))) as batch:
+            tables.append(unseen_rows(tables, MAIN, batch, "week"), partition_by="week")
+
     identities = items.select("id", "order_id", "product_id", "created_at", "sale_price")
-    return job.append(distinct_rows(identities), "items")
+    tables = job.merge(identities, "items", land)
+    return lambda: tables().read(or_empty=identities.schema).drop("week")
+
+
+@contextmanager
+def _first_sightings(
+    tables: SavedTables, name: str, rows: DataFrame, period: str
+) -> Iterator[DataFrame]:
+    """The distinct rows that a table has not seen before, and remembers from now on."""
+    with cached(rows.distinct()) as batch, cached(unseen_rows(tables, name, batch, period)) as new:
+        tables.append(new, name, period)
+        yield new
+
+
+def _add_gains(tables: SavedTables, schema: str, keys: list[str], gains: DataFrame) -> None:
+    saved = tables.read(or_empty=schema)
+    tables.replace(add_up(keys, saved, gains.toDF(*saved.columns)))
 
 
 def _count(kind: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import ratio
 from tillroll.functions.periods import within
 from tillroll.operators.distribution import value_counts, zscore_band
+from tillroll.operators.joins import lookup
 from tillroll.operators.outliers import is_outside
 from tillroll.sources import files
 from tillroll.sources.saved import SavedTables, apply_once
@@ -23,6 +24,10 @@ from tillroll.streaming.job import Reader, StreamJob
 _ACCEPTED = "accepted"
 _QUARANTINE = "quarantine"
 _SUMMED = "outcome string, orderdate string, sales string"
+_ALERTS = (
+    "ordernumber string, orderlinenumber string, productline string, quantityordered int, "
+    "z_score double"
+)
 
 
 def ingest_store_lines(job: StreamJob, raw: DataFrame) -> Reader:
@@ -65,14 +70,16 @@ def alert_on_quantities(
     step = f"{threshold} deviations, before {since}"
     norms = apply_once(job.spark, files.join(job.folder, "norms"), step, learn).read()
     z_score = ratio(F.col(QUANTITY) - F.col("mean"), F.col("stddev"))
-    alerts = (
-        _readings(raw)
-        .where(within("orderdate", since, None))
-        .join(norms, "line")
-        .where(is_outside(QUANTITY, F.col("low"), F.col("high")))
-        .select("ordernumber", "orderlinenumber", "productline", QUANTITY, z_score.alias("z_score"))
-    )
-    return job.append(alerts, "alerts")
+    columns = ["ordernumber", "orderlinenumber", "productline", QUANTITY]
+
+    def alert(tables: SavedTables, batch: DataFrame) -> None:
+        is_unusual = is_outside(QUANTITY, F.col("low"), F.col("high"))
+        unusual = lookup(batch, norms, "line").where(is_unusual)
+        tables.append(unusual.select(*columns, z_score.alias("z_score")))
+
+    recent = _readings(raw).where(within("orderdate", since, None)).select("line", *columns)
+    tables = job.merge(recent, "alerts", alert)
+    return lambda: tables().read(or_empty=_ALERTS)
 
 
 def _with_outcome(raw: DataFrame) -> DataFrame:
