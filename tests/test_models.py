@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.tables import deliver, store_line
 from tillroll.defaults import CUTOFF
 from tillroll.models import lifetime_value, queries, recommendations, repeat_purchase
 from tillroll.models.history import purchase_days
+from tillroll.models.product_model import COMPANIONS, ProductModel
 from tillroll.models.storage import load_model
 from tillroll.sources.catalog import (
     CUSTOMERS,
@@ -64,7 +66,8 @@ def test_spend_forecasts_beat_repeating_last_year(spark, sample_dir):
     last_year = days.where(F.year("order_date") == 2022).groupBy("customer_id").agg(
         F.sum("spend").cast("double").alias("last_year")
     )
-    forecasts = lifetime_value.predict(days, lifetime_value.fit(days, start), start)
+    listed = days.where(F.col("order_date") < start).select("customer_id").distinct()
+    forecasts = lifetime_value.predict(days, listed, lifetime_value.fit(days, listed, start), start)
     customers = forecasts.join(last_year, "customer_id", "left").fillna(0).toPandas()
     actual = customers.later_spend
     assert customers.predicted_spend.min() >= 0
@@ -86,6 +89,18 @@ def test_customer_models_cope_with_a_single_new_customer(spark, tmp_path):
     assert queries.rfm_clusters(spark, str(tmp_path)).first().cluster_id == 1
 
 
+def test_customers_without_sales_get_the_saved_newcomer_estimate(spark, tmp_path):
+    deliver(tmp_path, CUSTOMERS, "customer_id", [(1,), (2,), (3,), (3,), (4,)])
+    sales = [(1, "2021-05-01", 10.0), (2, "2023-05-01", 90.0)]
+    sales += [(3, None, 5.0), (9, "2023-05-01", 7.0)]
+    deliver(tmp_path, LEDGER, "customer_id order_date sales", sales)
+    forecasts = queries.customer_lifetime_value(spark, str(tmp_path), str(tmp_path / "model"))
+    assert_rows(forecasts.select("customer_id", "visits"), [(1, 1), (2, 1), (3, 0), (4, 0)])
+    assert_rows(forecasts.where("visits = 0").select("predicted_spend"), [(30.0,), (30.0,)])
+    model = lifetime_value.SpendModel.load(spark, str(tmp_path / "model"))
+    assert (model.typical_visit, model.newcomer_spend) == (10.0, 30.0)
+
+
 def test_deal_sizes_of_held_out_orders(spark, sample_dir):
     lines = queries.store_dealsize_model(spark, sample_dir).toPandas()
     labelled = lines.dealsize.isin(["Small", "Medium", "Large"])
@@ -106,13 +121,24 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path, trained_on, predicted):
     )
 
 
-def test_offers_equal_scoring_the_whole_catalogue(table):
+def test_offers_equal_scoring_the_whole_catalogue(spark, tmp_path):
     draw = random.Random(0)
     names = [None, "", "overall"] + ["Kites"] * 5
     category = {product: draw.choice(names) for product in range(150)}
     weights = [1 / (1 + product) for product in range(150)]
     history = {user: set(draw.choices(range(150), weights, k=1 + user % 12)) for user in range(60)}
     history |= {97: {999}, 98: set(range(150)) - {3, 149}, 99: set(range(140)) - {5}}
+    history |= {100 + user: {140 + user % 2, 142 + user % 2} for user in range(24)}
+    history |= {130: {140}, 131: {143, 0}}
+
+    baskets = Counter(product for owned in history.values() for product in owned)
+    together = Counter(pair for owned in history.values() for pair in permutations(owned, 2))
+    affinity = {product: {} for product in baskets}
+    for (own, other), shared in sorted(together.items()):
+        lift = shared * len(history) / (baskets[own] * baskets[other])
+        if shared > 2 and lift >= 3:
+            affinity[own][other] = shared / baskets[own] * ((1 - 1 / lift) * (1 - 2 / shared))
+    affinity = {own: dict(Counter(of).most_common(COMPANIONS)) for own, of in affinity.items()}
 
     buyers = Counter(product for owned in history.values() for product in owned & category.keys())
     in_category = Counter(category[product] for product in buyers.elements())
@@ -122,6 +148,7 @@ def test_offers_equal_scoring_the_whole_catalogue(table):
         weight = {
             product: taste[name] * (buyers[product] / in_category[name])
             + prior * (buyers[product] / buyers.total())
+            + recommendations.COMPANION_PULL * sum(affinity[own].get(product, 0) for own in owned)
             for product, name in category.items()
             if product not in owned
         }
@@ -131,15 +158,31 @@ def test_offers_equal_scoring_the_whole_catalogue(table):
             for rank, product in enumerate(best, 1)
         ]
 
-    orders = table(ORDERS, "order_id user_id", [(user, user) for user in history] * 2 + [(0, None)])
+    orders = [(user, user) for user in history] * 2 + [(0, None)]
     bought = [(user, product) for user, owned in history.items() for product in owned]
-    items = table(ITEMS, "order_id product_id", bought * 2 + [(None, 1), (1, None)])
-    products = table(PRODUCTS, "id category", category.items())
-    assert_rows(recommendations.recommend(orders, items, products), expected)
-
-
-def test_offers_are_bought_far_more_often_than_by_chance(spark, sample_dir):
-    ranks = queries.recommendation_backtest(spark, sample_dir).collect()
+    deliver(tmp_path, ORDERS, "order_id user_id", orders)
+    deliver(tmp_path, ITEMS, "order_id product_id", bought * 2 + [(None, 1), (1, None)])
+    deliver(tmp_path, PRODUCTS, "id category", category.items())
+    output = str(tmp_path / "model")
+    assert_rows(queries.product_recommendations(spark, str(tmp_path), output), expected)
+    saved = ProductModel.load(spark, output).companions.where("product_id = 140")
+    assert_rows(saved, [(140, 142, affinity[140][142])])
+
+
+def test_offers_beat_best_sellers_after_the_tuning_period(spark, sample_dir):
+    # The prior and the pull were chosen on orders from before the cutoff.
+    ranks = queries.recommendation_backtest(spark, sample_dir, CUTOFF).collect()
     assert [row["rank"] for row in ranks] == [1, 2, 3, 4, 5]
     assert ranks[0].hit_rate > ranks[-1].hit_rate
-    assert sum(row.hits for row in ranks) / sum(row.offers for row in ranks) > 0.08
+
+    orders, items = read_table(spark, sample_dir, ORDERS), read_table(spark, sample_dir, ITEMS)
+    earlier, later = (
+        set(recommendations.bought_products(orders.where(period), items).collect())
+        for period in (F.col("created_at") < CUTOFF, F.col("created_at") >= CUTOFF)
+    )
+    chart = [product for product, _ in Counter(p for _, p in sorted(earlier)).most_common()]
+    hits = 0
+    for user in {user for user, _ in earlier} & {user for user, _ in later}:
+        offers = [product for product in chart if (user, product) not in earlier][:5]
+        hits += sum((user, product) in later for product in offers)
+    assert sum(row.hits for row in ranks) > 1.1 * hits

@@ -1 +1 @@
-"""Models learnt with Spark MLlib. Each is saved, and scores are made with the saved copy."""
+"""Models learnt on Spark. Each is saved, and scores are made with the saved copy."""

@@ -2,18 +2,21 @@
 
 The forecast is expected visits times spend per visit. Visits come from a Poisson regression that
 corrects the customer's past pace for signs of having left. Spend per visit is the customer's own,
-drawn towards the typical one while their visits are few.
+drawn towards the typical one while their visits are few. A customer without a dated sale is
+expected to spend what such customers spent, on average, in the last twelve months.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import shift_months
 from tillroll.models.history import snapshot, training_set, with_features
+from tillroll.models.storage import load_figures, load_model, save_model
 from tillroll.operators.ranking import with_tiles
 from tillroll.sources.workspace import checkpoint
 
@@ -26,9 +29,30 @@ _PRIOR_VISITS = 1
 _PRIOR_DAYS = 180
 
 
-def fit(days: DataFrame, run_date: date) -> PipelineModel:
-    """Learn how often customers came back in the last twelve months before the run date."""
-    examples = _with_pace(training_set(days, shift_months(run_date, -HORIZON_MONTHS), run_date))
+@dataclass(frozen=True)
+class SpendModel:
+    """The regression of visits, the typical spend per visit, and the yearly spend of a newcomer."""
+
+    visits: PipelineModel
+    typical_visit: float
+    newcomer_spend: float
+
+    def save(self, spark: SparkSession, path: str) -> "SpendModel":
+        """Make this the current model at a path, and return it as loaded from there."""
+        figures = {"typical_visit": self.typical_visit, "newcomer_spend": self.newcomer_spend}
+        save_model(spark, self.visits, path, **figures)
+        return self.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpendModel":
+        """The model that was last saved at a path."""
+        return cls(load_model(spark, path), **load_figures(spark, path))
+
+
+def fit(days: DataFrame, listed: DataFrame, run_date: date) -> SpendModel:
+    """Learn from the last twelve months before the run date. ``listed`` has each customer once."""
+    year_before = shift_months(run_date, -HORIZON_MONTHS)
+    examples = _with_pace(training_set(days, year_before, run_date))
     # Unweighted, a few accounts that buy every day would decide the fit for everyone.
     weight = 1 / (1 + F.exp("log_pace"))
     regression = GeneralizedLinearRegression(
@@ -40,20 +64,28 @@ def fit(days: DataFrame, run_date: date) -> PipelineModel:
         tol=1e-4,
     )
     columns = ["features", "later_visits", "log_pace", weight.alias("weight")]
-    return Pipeline(stages=[regression]).fit(checkpoint(examples.select(*columns)))
+    visits = Pipeline(stages=[regression]).fit(checkpoint(examples.select(*columns)))
+
+    histories = listed.join(snapshot(days, run_date, run_date), "customer_id", "left")
+    was_new = F.coalesce(F.col("tenure") <= (run_date - year_before).days, F.lit(True))
+    typical, newcomer = histories.agg(
+        F.percentile_approx(F.col("spend") / F.col("visits"), 0.5),
+        F.avg(F.when(was_new, F.coalesce("spend", F.lit(0.0)))),
+    ).first()
+    return SpendModel(visits, typical or 0.0, max(newcomer or 0.0, 0.0))
 
 
-def predict(days: DataFrame, model: PipelineModel, run_date: date) -> DataFrame:
-    """Each customer's history up to the run date, ``expected_visits`` and ``predicted_spend``.
+def predict(days: DataFrame, listed: DataFrame, model: SpendModel, run_date: date) -> DataFrame:
+    """Each listed customer's history up to the run date, and their ``predicted_spend``.
 
-    ``later_spend`` is what they really spent in the forecast period, as far as is known. The
-    forecast does not depend on it, and is never negative.
+    Without a history, ``visits`` is 0 and ``expected_visits`` null. ``later_spend`` is what a past
+    buyer really spent in the forecast period, as far as is known. The forecast does not depend on
+    it, and is never negative.
     """
-    customers = checkpoint(snapshot(days, run_date, shift_months(run_date, HORIZON_MONTHS)))
-    spend, visits = F.col("spend"), F.col("visits")
-    typical = customers.agg(F.percentile_approx(spend / visits, 0.5)).scalar()
-    per_visit = F.greatest((spend + _PRIOR_VISITS * typical) / (visits + _PRIOR_VISITS), F.lit(0.0))
-    return model.transform(_with_pace(with_features(customers))).select(
+    customers = snapshot(days, run_date, shift_months(run_date, HORIZON_MONTHS))
+    smoothed = F.col("spend") + _PRIOR_VISITS * model.typical_visit
+    per_visit = F.greatest(smoothed / (F.col("visits") + _PRIOR_VISITS), F.lit(0.0))
+    forecasts = model.visits.transform(_with_pace(with_features(customers))).select(
         "customer_id",
         "recency",
         "visits",
@@ -62,11 +94,14 @@ def predict(days: DataFrame, model: PipelineModel, run_date: date) -> DataFrame:
         F.round(F.col("prediction") * per_visit, 2).alias("predicted_spend"),
         "later_spend",
     )
+    newcomer = {"visits": 0, "spend": 0, "predicted_spend": round(model.newcomer_spend, 2)}
+    return listed.join(forecasts, "customer_id", "left").fillna(newcomer)
 
 
 def calibration(forecasts: DataFrame, groups: int = 10) -> DataFrame:
-    """Predicted against actual spend in equal groups of customers, the most promising first."""
-    ranked = with_tiles(forecasts, {"decile": -F.col("predicted_spend")}, "customer_id", groups)
+    """Predicted against actual spend in equal groups of past buyers, the most promising first."""
+    buyers = forecasts.where(F.col("visits") > 0)
+    ranked = with_tiles(buyers, {"decile": -F.col("predicted_spend")}, "customer_id", groups)
     error = F.abs(F.col("predicted_spend") - F.col("later_spend"))
     return (
         ranked.groupBy("decile")

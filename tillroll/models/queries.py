@@ -1,7 +1,7 @@
 """The models, learnt from the tables in a data folder.
 
 A fitted model is saved in ``output_dir``, by default a new folder in the shared one, and can be
-loaded from there with :func:`tillroll.models.storage.load_model`.
+loaded from there with :func:`tillroll.models.storage.load_model`, or the ``load`` of its class.
 """
 
 from datetime import date
@@ -15,6 +15,7 @@ from tillroll.functions.money import decimals_as_doubles
 from tillroll.functions.periods import shift_months
 from tillroll.models import clusters, deal_size, lifetime_value, recommendations, repeat_purchase
 from tillroll.models.history import purchase_days
+from tillroll.models.product_model import ProductModel
 from tillroll.models.recommendations import PRIOR_PRODUCTS
 from tillroll.models.storage import save_model
 from tillroll.sources.catalog import (
@@ -55,7 +56,7 @@ def repeat_purchase_model(
 def customer_lifetime_value(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Predict the spend of each listed customer with sales over the next twelve months."""
+    """Predict the spend of each listed customer over the next twelve months."""
     return _forecast_spend(spark, data_dir, output_dir, run_date).drop("later_spend")
 
 
@@ -76,11 +77,17 @@ def store_dealsize_model(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, count: int = 5, prior: float = PRIOR_PRODUCTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    count: int = 5,
+    prior: float = PRIOR_PRODUCTS,
 ) -> DataFrame:
     """The products to offer each buyer, among those that they have not bought yet."""
-    tables = read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS)
-    return recommendations.recommend(*tables, count, prior)
+    orders, items, products = read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS)
+    bought = checkpoint(recommendations.bought_products(orders, items))
+    model = ProductModel.learn(bought, items, products).save(output_folder(spark, output_dir))
+    return recommendations.recommend(orders, bought, model, count, prior)
 
 
 def recommendation_backtest(
@@ -97,8 +104,8 @@ def _forecast_spend(
     customers, lines = read_tables(spark, data_dir, CUSTOMERS, LEDGER)
     listed = customers.select("customer_id").distinct()
     days = checkpoint(purchase_days(lines).join(listed, "customer_id"))
-    model = _saved(spark, lifetime_value.fit(days, run_date), output_dir)
-    return lifetime_value.predict(days, model, run_date)
+    model = lifetime_value.fit(days, listed, run_date).save(spark, output_folder(spark, output_dir))
+    return lifetime_value.predict(days, listed, model, run_date)
 
 
 def _saved(

@@ -1,38 +1,39 @@
-"""Products to offer each buyer, from their taste in categories and what sells within those.
+"""Products to offer each buyer, from their taste in categories and what sells with their products.
 
-The chance that a buyer's next product is ``p`` is modelled as
+The weight of product ``p`` for a buyer is
 
-    P(category of p | buyer) * P(p | its category)
+    P(category of p | buyer) * P(p | its category)  +  pull * mean affinity of their products to p
 
 The first factor is the category's share of the buyer's history, smoothed towards its share among
-all buyers. So a new buyer is offered the best sellers, and a regular their favourite shelves.
+all buyers. So a new buyer is offered the best sellers, and a regular their favourite shelves and
+the companions of what they own. Every product of a history counts, however long that is.
 
-The best offers are exact, yet no buyer is scored against the catalogue. Within a category the order
-is that of popularity, and so it is across all categories in which the buyer has bought nothing. The
-best ``k`` are thus among the first ``k`` unbought products of the overall chart and of the charts
-of the buyer's own categories.
+The best offers are exact, yet no buyer is scored against the catalogue. Apart from companions, the
+order within a category is that of popularity, and so it is across all categories in which the buyer
+has bought nothing. The best ``k`` are thus among the companions, and the first ``k`` unbought
+products of the overall chart and of the charts of the buyer's own categories.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import ratio
+from tillroll.models.product_model import OVERALL, ProductModel
 from tillroll.operators.joins import lookup
-from tillroll.operators.ordering import running_totals
 from tillroll.operators.time_ranges import created_within
-from tillroll.shop.sales import catalogue
 from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
 # Everyone's taste weighs as much as this many products of a buyer's own history. The best value
 # depends on the shop, and can be found with backtest().
 PRIOR_PRODUCTS = 30.0
 
+# How much selling together in one basket says about being bought in a later one.
+COMPANION_PULL = 0.3
+
 # The places of a chart that fit in the bits of a long. Few buyers own nearly all of them.
 _TOP_PLACES = 64
 
-_OVERALL = "overall"
 _ENTRY = ["chart", "place"]
 _SHELF = ["user_id", "chart"]
 
@@ -53,18 +54,18 @@ def bought_products(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def recommend(
     orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
+    bought: DataFrame,
+    model: ProductModel,
     count: int = 5,
     prior: float = PRIOR_PRODUCTS,
+    pull: float = COMPANION_PULL,
 ) -> DataFrame:
     """For every buyer, the ``count`` likeliest catalogue products that they have not bought.
 
-    Offers have a ``rank`` from 1, and the model's probability as ``score``. A buyer gets fewer only
-    if the catalogue has run out.
+    ``bought`` is a checkpoint of :func:`bought_products`. Offers have a ``rank`` from 1, and their
+    weight as ``score``. A buyer gets fewer only if the catalogue has run out.
     """
-    bought = checkpoint(bought_products(orders, items))
-    charts = sized_checkpoint(_charts(bought, products))
+    charts = model.charts
     owned = lookup(bought, charts.select("product_id", *_ENTRY), "product_id").drop("product_id")
     shelves = checkpoint(_shelves(owned, orders.select("user_id").dropna()))
 
@@ -74,7 +75,9 @@ def recommend(
     if not crowded.isEmpty():
         lower = checkpoint(_open_lower_places(owned, sized_checkpoint(crowded), count))
         candidates = candidates.unionByName(lookup(lower, charts, _ENTRY))
-    return _best_offers(candidates, count, prior)
+    from_charts = _weighed(candidates.withColumn("affinity", F.lit(0.0)), prior, pull)
+    companions = _ranked(_weighed(_companions(bought, shelves, model), prior, pull), count)
+    return _best_offers(from_charts.unionByName(companions.drop("rank")), count, prior)
 
 
 def backtest(
@@ -84,12 +87,17 @@ def backtest(
     cutoff: date,
     count: int = 5,
     prior: float = PRIOR_PRODUCTS,
+    pull: float = COMPANION_PULL,
 ) -> DataFrame:
     """Make offers from the orders before a day, and count per ``rank`` those bought afterwards.
 
     Only buyers who did come back are counted, since no offer can be a hit with the others.
     """
-    offers = recommend(created_within(orders, None, cutoff), items, products, count, prior)
+    earlier = created_within(orders, None, cutoff)
+    their_items = lookup(items, earlier.select("order_id").distinct(), "order_id", "left_semi")
+    bought = checkpoint(bought_products(earlier, items))
+    model = ProductModel.learn(bought, their_items, products)
+    offers = recommend(earlier, bought, model, count, prior, pull)
     later = checkpoint(bought_products(created_within(orders, cutoff, None), items))
     return (
         offers.join(later.select("user_id").distinct(), "user_id")
@@ -101,32 +109,6 @@ def backtest(
     )
 
 
-def _charts(bought: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product's ``place`` from 0 by number of buyers, overall and in its category's chart."""
-    popularity = checkpoint(
-        catalogue(products, "category")
-        .join(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id", "left")
-        .fillna({"buyers": 0})
-    )
-    own_chart = F.coalesce(F.concat(F.lit("category "), "category"), F.lit("no category"))
-    entries = popularity.withColumns(
-        {"chart": F.explode(F.array(F.lit(_OVERALL), own_chart)), "products": F.lit(1)}
-    )
-    order = [F.desc("buyers"), "product_id"]
-
-    def share_of(total: Column) -> Column:
-        return F.coalesce(ratio(F.col("buyers"), total), F.lit(0.0))
-
-    return running_totals(entries, order, ["products", "buyers"], by=["chart"]).select(
-        "chart",
-        F.col("products_before").alias("place"),
-        "product_id",
-        "category",
-        share_of(F.col("buyers_total")).alias("share_of_chart"),
-        share_of(popularity.agg(F.sum("buyers")).scalar()).alias("share_of_all"),
-    )
-
-
 def _shelves(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per buyer and chart: how many places are ``owned``, and the top ones as bits.
 
@@ -135,7 +117,7 @@ def _shelves(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").cast("int"))
     top_bit = F.when(F.col("place") < _TOP_PLACES, bit).otherwise(0)
     return (
-        owned.unionByName(buyers.withColumn("chart", F.lit(_OVERALL)), allowMissingColumns=True)
+        owned.unionByName(buyers.withColumn("chart", F.lit(OVERALL)), allowMissingColumns=True)
         .groupBy(*_SHELF)
         .agg(F.count("place").alias("owned"), F.bit_or(top_bit).alias("top_owned"))
     )
@@ -171,23 +153,40 @@ def _open_lower_places(owned: DataFrame, shelves: DataFrame, count: int) -> Data
     )
 
 
+def _companions(bought: DataFrame, shelves: DataFrame, model: ProductModel) -> DataFrame:
+    """The unbought companions of each buyer's products, with their summed ``affinity``."""
+    drawn = checkpoint(
+        lookup(bought, model.companions, "product_id")
+        .groupBy("user_id", F.col("companion_id").alias("product_id"))
+        .agg(F.sum("affinity").alias("affinity"))
+        .join(bought, ["user_id", "product_id"], "left_anti")
+    )
+    listed = lookup(drawn, model.charts.where(F.col("chart") != OVERALL), "product_id")
+    return lookup(listed, shelves, _SHELF, "left").fillna({"owned": 0})
+
+
+def _weighed(candidates: DataFrame, prior: float, pull: float) -> DataFrame:
+    # A product from one of the buyer's categories also comes by that chart, with the higher weight.
+    taste = F.when(F.col("chart") == OVERALL, 0).otherwise(F.col("owned"))
+    by_charts = taste * F.col("share_of_chart") + prior * F.col("share_of_all")
+    weight = by_charts + pull * F.col("affinity")
+    return candidates.select("user_id", "product_id", "category", "owned", weight.alias("weight"))
+
+
+def _ranked(candidates: DataFrame, count: int) -> DataFrame:
+    """Each buyer's best candidates. Spark drops the others before it shuffles by buyer."""
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("weight"), "product_id")
+    ranked = candidates.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= count)
+
+
 def _best_offers(candidates: DataFrame, count: int, prior: float) -> DataFrame:
     """Score and rank the candidates, of which a buyer has a few for each of their charts."""
-    # A product from one of the buyer's categories also comes by that chart, with the higher weight.
-    taste = F.when(F.col("chart") == _OVERALL, 0).otherwise(F.col("owned"))
-    weight = taste * F.col("share_of_chart") + prior * F.col("share_of_all")
-    buyer = Window.partitionBy("user_id")
-    return (
-        candidates.select("user_id", "product_id", "category", "owned", weight.alias("weight"))
-        .repartition("user_id")
+    history = F.max("owned").over(Window.partitionBy("user_id"))
+    scored = (
+        candidates.repartition("user_id")
         .groupBy("user_id", "product_id", "category")
         .agg(F.max("weight").alias("weight"), F.max("owned").alias("owned"))
-        .select(
-            "user_id",
-            F.row_number().over(buyer.orderBy(F.desc("weight"), "product_id")).alias("rank"),
-            "product_id",
-            "category",
-            (F.col("weight") / (F.max("owned").over(buyer) + prior)).alias("score"),
-        )
-        .where(F.col("rank") <= count)
+        .withColumn("score", F.col("weight") / (history + prior))
     )
+    return _ranked(scored, count).select("user_id", "rank", "product_id", "category", "score")

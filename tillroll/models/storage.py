@@ -9,14 +9,20 @@ from tillroll.sources import files
 from tillroll.sources.saved import SavedTables
 
 _CURRENT = "current model"
+_FIGURES = "figures"
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
-    """Write a model to a new folder, make it the current one at a path and load it from there."""
+def save_model(
+    spark: SparkSession, model: PipelineModel, path: str, **figures: float
+) -> PipelineModel:
+    """Write a model to a new folder, make it the current one at a path and load it from there.
+
+    ``figures`` are numbers that were learnt with it, and become current in the same step.
+    """
     folder = f"model-{uuid.uuid4().hex}"
     model.save(files.join(path, folder))
     manifest = SavedTables(spark, path)
-    manifest.progress[_CURRENT] = folder
+    manifest.progress = {_CURRENT: folder, _FIGURES: figures}
     manifest.commit()
     return load_model(spark, path)
 
@@ -27,3 +33,8 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     if _CURRENT not in progress:
         raise FileNotFoundError(f"No saved model in {path}")
     return PipelineModel.load(files.join(path, progress[_CURRENT]))
+
+
+def load_figures(spark: SparkSession, path: str) -> dict[str, float]:
+    """The figures of the model that was last saved at a path."""
+    return SavedTables(spark, path).progress[_FIGURES]
