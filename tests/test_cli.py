@@ -2,8 +2,11 @@ from datetime import date
 
 import pytest
 
+from tests.compare import assert_rows
+from tests.tables import deliver, store_line
 from tillroll.cli import build_parser, main
 from tillroll.registry import all_queries
+from tillroll.sources import catalog
 
 
 def test_the_help_lists_every_query():
@@ -29,3 +32,47 @@ def test_a_result_is_printed_or_exported(spark, sample_dir, tmp_path, capsys):
 def test_unusable_input_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="web_users cannot be read"):
         main(["shop_analysis_run", str(tmp_path)])
+
+
+@pytest.fixture
+def exported(spark, tmp_path, tmp_path_factory):
+    """The result of a command on the tables in the test's folder."""
+
+    def run(command):
+        name, *options = command.split()
+        target = str(tmp_path_factory.mktemp("export") / "rows")
+        main([name, str(tmp_path), *options, "--export", target])
+        return spark.read.parquet(target)
+
+    return run
+
+
+def test_the_options_of_the_cleaning_jobs(tmp_path, exported):
+    # The 19 lies 2.67 deviations from the mean of 11.
+    lines = [store_line(quantityordered=q, contactfullname="VEL-ANA") for q in ["10"] * 8 + ["19"]]
+    deliver(tmp_path, catalog.STORE_LINES, "*", lines)
+    largest = ["max(quantityordered)", "max(contactlastname)"]
+    assert_rows(exported("store_clean_table").selectExpr(*largest), [(11, "VEL")])
+    lenient = exported("store_clean_table --threshold 3 --lower-rest")
+    assert_rows(lenient.selectExpr(*largest), [(19, "Vel")])
+    updated = exported("store_update_zscore_outliers --threshold 3")
+    assert_rows(updated.selectExpr(largest[0]), [(19,)])
+    assert exported("store_contact_names --lower-rest").first().contactfirstname == "Ana"
+
+
+def test_the_options_of_the_dashboard(tmp_path, exported):
+    deliver(tmp_path, catalog.PRODUCTS, "id", [(5,)])
+    orders = [(1, "2022-01-01", 3), (2, "2022-02-01", 3)]
+    deliver(tmp_path, catalog.ORDERS, "order_id created_at num_of_item", orders)
+    deliver(tmp_path, catalog.ITEMS, "order_id product_id sale_price", [(1, 5, "8"), (2, 5, "9")])
+    dataset = exported("category_monthly_metrics --no-weighted --growth lag")
+    assert_rows(dataset.select("tpv", "revenue_growth"), [(8.0, None), (9.0, "12.5%")])
+
+
+def test_the_segment_and_the_run_date(spark, tmp_path, exported):
+    deliver(tmp_path, catalog.CUSTOMERS, "customer_id", [(1,)])
+    deliver(tmp_path, catalog.LEDGER, "customer_id order_date", [(1, date.today())])
+    deliver(tmp_path, catalog.SEGMENTS, "*", [("111", "Lost")])
+    assert_rows(exported("rfm_champions --segment Lost"), [(1, "Lost")])
+    assert build_parser().parse_args(["rfm_scores", "tables"]).run_date == date.today()
+    assert all_queries()["rfm_metrics"](spark, str(tmp_path)).first().r == 0

@@ -1,6 +1,8 @@
 """Every query on sample, awkward and empty tables, against its plain SQL where it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -25,9 +27,13 @@ def checks(request, spark, spread_spark, sample_dir, tmp_path_factory):
     session = spread_spark if kind == "awkward" else spark
     data_dir = sample_dir if kind == "sample" else str(folder)
 
+    # Publications in one session go by the same table names, so they take turns.
+    publishing = Lock()
+
     def check(name: str) -> None:
         if plain_sql.is_stated(name):
-            result = QUERIES[name](session, data_dir)
+            with publishing if name.startswith("publish") else nullcontext():
+                result = QUERIES[name](session, data_dir)
             rows = assert_matches_sql(result, plain_sql.statement(name), data_dir)
             assert rows > 0 or kind != "sample"
         elif kind != "sample":

@@ -4,13 +4,14 @@ from datetime import date
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import deliver, write_awkward_tables
 from tillroll import plain_sql
+from tillroll.plans.publishing import publish_tables
 from tillroll.plans.shop_analysis import shop_analysis_run
 from tillroll.plans.store_analysis import store_analysis_run
 from tillroll.sources.catalog import ITEMS, ORDERS, PRODUCTS, USERS, InputError, table_path
-from tillroll.sources.saved import SavedTables, load_table
+from tillroll.sources.saved import SavedTables, attach_tables, load_table
 
 
 def versions(spark, output):
@@ -48,6 +49,34 @@ def test_another_date_rebuilds_only_what_depends_on_it(spark, tmp_path):
     assert rebuilt == ["daily_category_revenue"]
 
 
+def test_changed_input_rebuilds_the_reports(spark, tmp_path):
+    write_awkward_tables(tmp_path, size=30)
+    data_dir, output = str(tmp_path), str(tmp_path / "reports")
+    shop_analysis_run(spark, data_dir, output)
+    deliver(tmp_path, ORDERS, "order_id created_at", [(999, "2020-05-05")])
+    totals = shop_analysis_run(spark, data_dir, output)
+    assert_matches_sql(totals, plain_sql.statement("shop_analysis_run"), data_dir)
+
+
+def test_a_stopped_publication_leaves_the_earlier_edition(spark, tmp_path, stop_at_commit):
+    write_awkward_tables(tmp_path, size=60)
+    data_dir, output = str(tmp_path), str(tmp_path / "published")
+    publisher, reader = spark.newSession(), spark.newSession()
+    publish_tables(publisher, data_dir, output)
+    stop_at_commit(lambda tables: True)
+    with pytest.raises(InterruptedError):
+        publish_tables(publisher, data_dir, output, weighted=False, segment="Lost")
+
+    assert attach_tables(reader, output) == ["store_clean", "dashboard", "segment_customers"]
+    assert_rows(publisher.table("dashboard"), reader.table("dashboard").collect())
+    for name, report in [
+        ("store_clean", "store_clean_table"),
+        ("dashboard", "category_monthly_metrics"),
+        ("segment_customers", "rfm_champions"),
+    ]:
+        assert_matches_sql(reader.table(name), plain_sql.statement(report), data_dir)
+
+
 def test_nothing_is_written_if_a_column_is_mistyped(spark, table, tmp_path):
     for name in (USERS, PRODUCTS, ORDERS):
         deliver(tmp_path, name, "*", [])

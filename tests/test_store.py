@@ -77,6 +77,8 @@ def test_malformed_lines_are_quarantined_as_text(spark, tmp_path):
     assert queries.store_cast_columns(spark, str(tmp_path), str(tmp_path / "out")).count() == 3
     quarantine = load_table(spark, str(tmp_path / "out"), "quarantine")
     assert_rows(quarantine, [(*bad, "ordernumber,sales")])
+    saved_files = load_table(spark, str(tmp_path / "out")).inputFiles()
+    assert spark.read.parquet(*saved_files).columns == [*SCHEMAS[STORE_LINES], "bad_columns"]
 
 
 def test_added_columns_leave_the_others_alone(spark, export, tmp_path):
@@ -104,7 +106,7 @@ def test_outliers_are_treated_exactly_once(
     spark, export, tmp_path, stop_at_commit, treatment, treated
 ):
     working = WorkingTable(export, str(tmp_path))
-    stop_at_commit(lambda tables: treatment in tables.progress)
+    stop_at_commit(lambda tables: "outliers" in tables.progress)
     with pytest.raises(InterruptedError):
         working.treat_outliers(treatment)
     assert quantities(load_table(spark, str(tmp_path))) == QUANTITIES

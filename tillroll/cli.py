@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -12,9 +12,9 @@ from tillroll.registry import Query, all_queries
 from tillroll.sources.catalog import InputError
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one query, and print its first rows or export all of them."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> None:
+    """Run one query, by default a retail one, and print its first rows or export all of them."""
+    options = vars(build_parser(queries).parse_args(argv))
     query, export, show = options.pop("query"), options.pop("export"), options.pop("show")
     spark = SparkSession.builder.appName(f"tillroll {query.__name__}").getOrCreate()
     try:
@@ -27,11 +27,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query] | None = None) -> argparse.ArgumentParser:
     """The parser, made from the queries' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="tillroll", description="Retail analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tillroll", description="Run a query on Spark.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
-    for name, query in all_queries().items():
+    for name, query in (queries or all_queries()).items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), query)
@@ -42,16 +42,25 @@ def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     command.set_defaults(query=query)
     command.add_argument("data_dir", help="the folder or URI that holds the input")
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
-        kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
-            type=_day if kind is date else kind,
-            default=parameter.default,
-            help=("YYYY-MM-DD or 'today'; " if kind is date else "") + "default: %(default)s",
-        )
+        command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
     command.add_argument("--export", metavar="DIR", help="write the result to a new Parquet folder")
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
 
 
+def _option(parameter: inspect.Parameter) -> dict:
+    """How to read a parameter from the command line. A run date is today unless one is given."""
+    alternatives = typing.get_args(parameter.annotation)
+    kind, *_ = alternatives or [parameter.annotation]
+    default = "today" if parameter.name == "run_date" else parameter.default
+    option = {"default": default, "help": "default: %(default)s"}
+    if typing.get_origin(parameter.annotation) is typing.Literal:
+        return option | {"choices": alternatives}
+    if kind is bool:
+        return option | {"action": argparse.BooleanOptionalAction}
+    if kind is date:
+        return option | {"type": _day, "help": f"YYYY-MM-DD or 'today'; {option['help']}"}
+    return option | {"type": kind}
+
+
 def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)

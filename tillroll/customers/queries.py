@@ -1,7 +1,7 @@
 """RFM scores and segments, run on the tables in a data folder.
 
-The operators count recency from today unless they are given a run date. These reports give them
-the standard one by default, so that the same data always yields the same scores.
+``rfm_metrics`` counts recency from today unless it is given a run date, as do the operators and the
+command line. The other functions are the reports of the annual close, and default to its date.
 """
 
 from datetime import date
@@ -24,11 +24,16 @@ from tillroll.sources.catalog import (
 )
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Recency, frequency and money of every listed customer with sales."""
+def rfm_metrics(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Recency, frequency and money of every listed customer with sales, by default as of today."""
     return decimals_as_doubles(_metrics(spark, data_dir, run_date))
 
 
+def rfm_metrics_at_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and money on the first day after the annual close."""
+    return rfm_metrics(spark, data_dir, RUN_DATE)
+
+
 def rfm_scores(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Exact quintile scores of every customer, all three cut in descending order."""
     scored = with_scores(_metrics(spark, data_dir, run_date))
@@ -51,10 +56,15 @@ def rfm_segments_high_is_best(
     return segmented.select("customer_id", "rfm_score", "segment")
 
 
-def rfm_champions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The customers in the Champions segment."""
-    segment_score = read_table(spark, data_dir, SEGMENTS)
-    return segments.customers_in_segment(_metrics(spark, data_dir, run_date), segment_score)
+def rfm_champions(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    segment: str = segments.BEST_SEGMENT,
+) -> DataFrame:
+    """The customers in one segment, by default the Champions."""
+    customers = _metrics(spark, data_dir, run_date)
+    return segments.customers_in_segment(customers, read_table(spark, data_dir, SEGMENTS), segment)
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -87,5 +97,5 @@ def shop_user_rfm(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return decimals_as_doubles(segmented.select(*buyers.columns, "rfm_score", "segment"))
 
 
-def _metrics(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+def _metrics(spark: SparkSession, data_dir: str, run_date: date | None) -> DataFrame:
     return metrics.rfm_metrics(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_date)

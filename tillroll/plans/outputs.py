@@ -1,6 +1,6 @@
 """Saving the outputs of a run, each once, and summing up what was saved."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +11,9 @@ from pyspark.util import inheritable_thread_target
 
 from tillroll.functions.money import MONEY, decimals_as_doubles, sum_or_zero
 from tillroll.sources import files
+from tillroll.sources.catalog import table_path
 from tillroll.sources.saved import SavedTables
+from tillroll.sources.workspace import output_folder
 
 
 @dataclass(frozen=True)
@@ -30,14 +32,22 @@ class Output:
 
 @dataclass(frozen=True)
 class Run:
-    """One run from a data folder to an output folder."""
+    """One run to an output folder. ``edition`` tells the state of its input from any other."""
 
     spark: SparkSession
-    data_dir: str
+    edition: str
     output_dir: str
 
+    @classmethod
+    def over(
+        cls, spark: SparkSession, data_dir: str, names: Iterable[str], output_dir: str | None
+    ) -> "Run":
+        """A run over the files that the named tables have now."""
+        edition = files.fingerprint(spark, *[table_path(data_dir, name) for name in names])
+        return cls(spark, edition, output_folder(spark, output_dir))
+
     def save(self, *outputs: Output) -> None:
-        """Build and save outputs, but not those finished from the same folder and settings.
+        """Build and save outputs, but not those finished from the same files and settings.
 
         They run side by side, so that the small last stages of one do not leave the cluster idle.
         If one fails, the others are still saved before its error is raised.
@@ -66,7 +76,7 @@ class Run:
 
     def _save_one(self, output: Output) -> None:
         tables = self._tables(output)
-        origin = {"input": files.full_uri(self.spark, self.data_dir), "settings": output.settings}
+        origin = {"input": self.edition, "settings": output.settings}
         if tables.progress != origin:
             tables.replace(decimals_as_doubles(output.build()))
             tables.progress = origin

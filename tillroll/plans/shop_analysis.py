@@ -13,7 +13,6 @@ from tillroll.shop.order_reports import monthly_order_value, monthly_users_order
 from tillroll.shop.product_reports import monthly_product_profit_rank
 from tillroll.shop.user_reports import age_extreme_counts
 from tillroll.sources.catalog import ITEMS, ORDERS, PRODUCTS, USERS, check_tables, read_tables
-from tillroll.sources.workspace import output_folder
 
 NEEDED_COLUMNS = {
     USERS: ("gender", "age"),
@@ -33,9 +32,10 @@ def shop_analysis_run(
     """Check the shop's tables, save its seven standard reports and return their control totals.
 
     Each report gets a folder of its own in ``output_dir`` and appears there whole or not at all.
-    Running again finishes only what is missing, so a later edition needs a new ``output_dir``.
+    Running again finishes only what is missing, or rebuilds all if an input file has changed.
     """
     check_tables(spark, data_dir, NEEDED_COLUMNS)
+    run = Run.over(spark, data_dir, NEEDED_COLUMNS, output_dir)
     users, products, orders, items = read_tables(spark, data_dir, USERS, PRODUCTS, ORDERS, ITEMS)
     reports = [
         Output("monthly_users_orders", lambda: monthly_users_orders(orders), F.col("total_order")),
@@ -64,6 +64,5 @@ def shop_analysis_run(
         ),
         Output("cohort_retention", lambda: cohort_retention(orders), F.replace("i2", F.lit("%"))),
     ]
-    run = Run(spark, data_dir, output_folder(spark, output_dir))
     run.save(*reports)
     return run.control_totals(*reports)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.customers.metrics import rfm_metrics
-from tillroll.customers.segments import customers_in_segment
+from tillroll.customers.segments import BEST_SEGMENT, customers_in_segment
 from tillroll.defaults import RUN_DATE
 from tillroll.plans.outputs import Output, Run
 from tillroll.sources.catalog import (
@@ -20,7 +20,6 @@ from tillroll.sources.catalog import (
     on_all_cores,
     read_tables,
 )
-from tillroll.sources.workspace import output_folder
 from tillroll.store import revenue
 from tillroll.store.audit import null_blank_counts
 from tillroll.store.cleaning import QUANTITY, REQUIRED, clean_lines
@@ -41,28 +40,41 @@ REVENUE_REPORTS = {
 
 
 def store_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    threshold: float = 2,
+    lower_rest: bool = False,
+    segment: str = BEST_SEGMENT,
 ) -> DataFrame:
     """Audit and clean the export, save its reports and best customers, and return control totals.
 
     Each output gets a folder of its own in ``output_dir`` and appears there whole or not at all.
-    Running again finishes only what is missing, so a later edition needs a new ``output_dir``.
+    Running again finishes only what is missing, or rebuilds all if an input file has changed.
     Cleaning always starts from the raw export, so outliers are never treated twice.
     """
     check_tables(spark, data_dir, NEEDED_COLUMNS)
+    run = Run.over(spark, data_dir, NEEDED_COLUMNS, output_dir)
     raw, customers, ledger, segment_score = read_tables(spark, data_dir, *NEEDED_COLUMNS)
-    run = Run(spark, data_dir, output_folder(spark, output_dir))
 
     missing_values = sum(F.col(f"{column}_nb") for column in REQUIRED)
     audit = Output("store_null_blank_counts", lambda: null_blank_counts(raw), missing_values)
     run.save(audit)
 
-    clean = Output("store_clean_table", lambda: clean_lines(on_all_cores(raw)), F.col(QUANTITY))
+    cleaning = f"threshold {threshold:g}, lower rest {lower_rest}"
+    clean = Output(
+        "store_clean_table",
+        lambda: clean_lines(on_all_cores(raw), "zscore", threshold, lower_rest),
+        F.col(QUANTITY),
+        cleaning,
+    )
+    metrics = rfm_metrics(customers, ledger, run_date)
     champions = Output(
         "rfm_champions",
-        lambda: customers_in_segment(rfm_metrics(customers, ledger, run_date), segment_score),
+        lambda: customers_in_segment(metrics, segment_score, segment),
         F.lit(1),
-        settings=f"run date {run_date}",
+        settings=f"run date {run_date}, segment {segment}",
     )
     run.save(clean, champions)
 

@@ -1,7 +1,7 @@
 """All the queries, by name. A query is a function of a session and a data folder."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ Query = Callable[..., DataFrame]
 _MODULES = (
     "tillroll.plans.shop_analysis",
     "tillroll.plans.store_analysis",
+    "tillroll.plans.publishing",
     "tillroll.shop.queries",
     "tillroll.store.queries",
     "tillroll.customers.queries",
@@ -20,11 +21,11 @@ _MODULES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
+def all_queries(modules: Iterable[str] = _MODULES) -> dict[str, Query]:
     """The public functions of the query modules, in the order in which they are defined."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(import_module(module)).items()
         if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }

@@ -16,6 +16,8 @@ from tillroll.operators.time_ranges import created_within
 from tillroll.shop.sales import category_months, category_sales, with_product
 from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
+Growth = Literal["lead", "lag"]
+
 
 def daily_category_revenue(
     items: DataFrame, products: DataFrame, report_date: date, months: int
@@ -59,7 +61,7 @@ def category_monthly_metrics(
     products: DataFrame,
     orders: DataFrame,
     weighted: bool = True,
-    growth: Literal["lead", "lag"] = "lead",
+    growth: Growth = "lead",
 ) -> DataFrame:
     """The dashboard's dataset: revenue (``tpv``), orders (``tpo``), cost, growth and profit.
 

@@ -16,15 +16,17 @@ from tillroll.shop import (
     baskets,
     category_reports,
     cohorts,
+    growth_drivers,
     order_reports,
     product_reports,
+    sales_table,
     sketches,
     trends,
     user_reports,
 )
 from tillroll.sources.catalog import ITEMS, ORDERS, PRODUCTS, USERS, read_table, read_tables
-from tillroll.sources.saved import save_table
-from tillroll.sources.workspace import output_folder
+from tillroll.sources.saved import SavedTables, save_table
+from tillroll.sources.workspace import cached, output_folder
 
 
 def monthly_users_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +137,16 @@ def category_revenue_to_date(
 
 
 def category_monthly_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    weighted: bool = True,
+    growth: category_reports.Growth = "lead",
 ) -> DataFrame:
     """Save the dashboard's dataset of revenue, orders, cost, growth and profit, and return it."""
     tables = read_tables(spark, data_dir, ITEMS, PRODUCTS, ORDERS)
-    dataset = decimals_as_doubles(category_reports.category_monthly_metrics(*tables))
-    return save_table(dataset, output_folder(spark, output_dir))
+    dataset = category_reports.category_monthly_metrics(*tables, weighted, growth)
+    return save_table(decimals_as_doubles(dataset), output_folder(spark, output_dir))
 
 
 def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +155,12 @@ def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(category_reports.category_month_over_month(*tables))
 
 
+def category_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, by volume, mix, price, new and lost products."""
+    items, products = read_tables(spark, data_dir, ITEMS, PRODUCTS)
+    return decimals_as_doubles(growth_drivers.category_growth_drivers(items, products))
+
+
 def category_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of sale prices in each category, with the outliers under both rules counted."""
     items, products = read_tables(spark, data_dir, ITEMS, PRODUCTS)
@@ -211,6 +223,20 @@ def trailing_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.trailing_active_buyers(read_table(spark, data_dir, ORDERS))
 
 
+def shop_sales_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the clean sales table and a ``quarantine`` of unusable items, and return both."""
+    tables = SavedTables(spark, output_folder(spark, output_dir))
+    inputs = read_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS, USERS)
+    with cached(sales_table.sales_rows(*inputs)) as rows:
+        is_accepted = rows.outcome == sales_table.ACCEPTED
+        tables.replace(rows.where(is_accepted))
+        tables.replace(rows.where(~is_accepted), "quarantine")
+    tables.commit()
+    return tables.read().unionByName(tables.read("quarantine"))
+
+
 def shop_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of repeated keys, broken links and missing values in the shop's tables."""
     return audit.shop_integrity_audit(*read_tables(spark, data_dir, USERS, PRODUCTS, ORDERS, ITEMS))

@@ -31,6 +31,7 @@ PARSERS: Parsers = {
 REQUIRED = ("ordernumber", "quantityordered", "priceeach", "orderlinenumber", "sales", "orderdate")
 
 OUTLIER_TREATMENTS = {"zscore": replace_zscore_outliers, "iqr": drop_iqr_outliers}
+CUSTOMARY_LIMITS = {"zscore": 2, "iqr": 1.5}
 
 
 def is_text(lines: DataFrame, column: str) -> bool:
@@ -111,16 +112,25 @@ def add_date_parts(lines: DataFrame, column: str = "orderdate") -> DataFrame:
     )
 
 
-def treat_outliers(lines: DataFrame, treatment: Treatment) -> DataFrame:
-    """Replace z-score outliers in quantity by the mean, or drop the box-plot outliers."""
-    return OUTLIER_TREATMENTS[treatment](lines, QUANTITY)
+def treat_outliers(lines: DataFrame, treatment: Treatment, limit: float | None = None) -> DataFrame:
+    """Replace z-score outliers in quantity by the mean, or drop the box-plot outliers.
+
+    ``limit`` is the threshold of the one or the reach of the other, by default the customary one.
+    """
+    limit = CUSTOMARY_LIMITS[treatment] if limit is None else limit
+    return OUTLIER_TREATMENTS[treatment](lines, QUANTITY, limit)
 
 
-def clean_lines(raw: DataFrame, treatment: Treatment = "zscore") -> DataFrame:
+def clean_lines(
+    raw: DataFrame,
+    treatment: Treatment = "zscore",
+    limit: float | None = None,
+    lower_rest: bool = False,
+) -> DataFrame:
     """The clean table: proper types, treated outliers, contact names and calendar columns."""
     return (
         cast_columns(raw)
-        .transform(treat_outliers, treatment)
-        .transform(split_contact_name)
+        .transform(treat_outliers, treatment, limit)
+        .transform(split_contact_name, lower_rest=lower_rest)
         .transform(add_date_parts)
     )

@@ -19,7 +19,7 @@ from tillroll.sources.catalog import (
 )
 from tillroll.sources.csv_delivery import load_delivery
 from tillroll.sources.saved import SavedTables, save_table
-from tillroll.sources.workspace import checkpoint, output_folder
+from tillroll.sources.workspace import cached, checkpoint, output_folder
 from tillroll.store import audit, cleaning, revenue
 from tillroll.store.cleaning import QUANTITY
 from tillroll.store.working_table import WorkingTable
@@ -71,23 +71,21 @@ def store_cast_check(
 def store_cast_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save all lines retyped leniently, and the raw text of malformed ones as ``quarantine``.
-
-    The quarantine is cut from the saved lines, so that the export is parsed only once.
-    """
+    """Save all lines retyped leniently, and the raw text of malformed ones as ``quarantine``."""
     tables = SavedTables(spark, output_folder(spark, output_dir))
-    tables.replace(cleaning.retype_marking_bad_lines(_raw_on_all_cores(spark, data_dir)))
-    bad_lines = tables.read().where(F.col("bad_columns") != "")
-    tables.replace(bad_lines.select("raw_text.*", "bad_columns"), "quarantine")
+    with cached(cleaning.retype_marking_bad_lines(_raw_on_all_cores(spark, data_dir))) as lines:
+        tables.replace(lines.drop("raw_text"))
+        bad_lines = lines.where(F.col("bad_columns") != "")
+        tables.replace(bad_lines.select("raw_text.*", "bad_columns"), "quarantine")
     tables.commit()
-    return tables.read().drop("raw_text")
+    return tables.read()
 
 
 def store_contact_names(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lower_rest: bool = False
 ) -> DataFrame:
     """Add the contact's last and first name to a stored working copy of the export."""
-    lines = _working_table(spark, data_dir, output_dir).add_contact_names()
+    lines = _working_table(spark, data_dir, output_dir).add_contact_names(lower_rest)
     return lines.select(*_LINE_KEY, "contactfullname", "contactlastname", "contactfirstname")
 
 
@@ -101,32 +99,37 @@ def store_date_parts(
 
 
 def store_delete_iqr_outliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = 1.5
 ) -> DataFrame:
     """Delete the lines with box-plot outliers in quantity from a stored working copy."""
-    return _working_table(spark, data_dir, output_dir).treat_outliers("iqr")
+    return _working_table(spark, data_dir, output_dir).treat_outliers("iqr", reach)
 
 
 def store_update_zscore_outliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 2
 ) -> DataFrame:
     """Set z-score outliers in quantity to the mean in a stored working copy."""
-    return _working_table(spark, data_dir, output_dir).treat_outliers("zscore")
+    return _working_table(spark, data_dir, output_dir).treat_outliers("zscore", threshold)
 
 
 def store_clean_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = 2,
+    lower_rest: bool = False,
 ) -> DataFrame:
     """Save the clean table, with z-score outliers in quantity replaced by the mean."""
-    lines = cleaning.clean_lines(_raw_on_all_cores(spark, data_dir), "zscore")
+    raw = _raw_on_all_cores(spark, data_dir)
+    lines = cleaning.clean_lines(raw, "zscore", threshold, lower_rest)
     return save_table(lines, output_folder(spark, output_dir))
 
 
 def store_clean_table_iqr(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reach: float = 1.5
 ) -> DataFrame:
     """Save the clean table, divided by year, without the box-plot outliers in quantity."""
-    lines = cleaning.clean_lines(_raw_on_all_cores(spark, data_dir), "iqr")
+    lines = cleaning.clean_lines(_raw_on_all_cores(spark, data_dir), "iqr", reach)
     return save_table(lines, output_folder(spark, output_dir), partition_by="year_id")
 
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillroll.sources.saved import MAIN, SavedTables, apply_once
+from tillroll.sources.saved import MAIN, SavedTables
 from tillroll.store import cleaning
+from tillroll.store.cleaning import Treatment
 
 
 @dataclass(frozen=True)
@@ -24,28 +26,36 @@ class WorkingTable:
         """Give the numbers and the order date their proper types."""
         return self._edit("retype", cleaning.cast_columns)
 
-    def add_contact_names(self) -> DataFrame:
-        """Add the contact's last and first name."""
-        return self._edit("contact names", cleaning.split_contact_name)
+    def add_contact_names(self, lower_rest: bool = False) -> DataFrame:
+        """Add the contact's last and first name, or write them anew in the other casing."""
+        split = partial(cleaning.split_contact_name, lower_rest=lower_rest)
+        return self._edit("contact names", split, "lower rest" if lower_rest else "as typed")
 
     def add_date_parts(self) -> DataFrame:
         """Add the quarter, month and year of the order date."""
         return self._edit("date parts", cleaning.add_date_parts)
 
-    def treat_outliers(self, treatment: cleaning.Treatment) -> DataFrame:
+    def treat_outliers(self, treatment: Treatment, limit: float | None = None) -> DataFrame:
         """Replace or delete the outliers in quantity, retyping the table first if need be.
 
         A table gets one treatment, once. A second would measure the remaining quantities by their
         narrower spread, and take ordinary ones for outliers.
         """
-        steps_done = SavedTables(self.raw.sparkSession, self.path).progress
-        if others := steps_done.keys() & (cleaning.OUTLIER_TREATMENTS.keys() - {treatment}):
-            raise ValueError(f"The outliers in {self.path} were already treated by {others.pop()}")
+        limit = cleaning.CUSTOMARY_LIMITS[treatment] if limit is None else limit
+        wanted = f"{treatment} {limit:g}"
+        done = SavedTables(self.raw.sparkSession, self.path).progress.get("outliers", wanted)
+        if done != wanted:
+            raise ValueError(f"The outliers in {self.path} were already treated by {done}")
         self.retype()
-        return self._edit(treatment, lambda lines: cleaning.treat_outliers(lines, treatment))
-
-    def _edit(self, step: str, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        def change(tables: SavedTables) -> None:
+        treat = partial(cleaning.treat_outliers, treatment=treatment, limit=limit)
+        return self._edit("outliers", treat, wanted)
+
+    def _edit(
+        self, step: str, edit: Callable[[DataFrame], DataFrame], settings: str = ""
+    ) -> DataFrame:
+        tables = SavedTables(self.raw.sparkSession, self.path)
+        if tables.progress.get(step) != settings:
             tables.replace(edit(tables.read() if MAIN in tables else self.raw))
-
-        return apply_once(self.raw.sparkSession, self.path, step, change).read()
+            tables.progress[step] = settings
+            tables.commit()
+        return tables.read()
