@@ -12,6 +12,8 @@ from tests.tables import make_frame
 
 DOCS = "doc_id bigint, text string"
 
+SYLLABLES = "ka lo mi ren tu sha ve dor i an"
+
 ODD_TEXTS = [
     None,
     "",
@@ -29,7 +31,7 @@ ODD_TEXTS = [
 CLASHING = "id row doc tie key group root draw count bytes shortened contents start end".split()
 
 
-def prose(draw: random.Random, words: int, syllables: str = "ka lo mi ren tu sha ve dor i an") -> str:
+def prose(draw: random.Random, words: int, syllables: str = SYLLABLES) -> str:
     """Sentences of invented words."""
     parts, text = syllables.split(), []
     for _ in range(words):

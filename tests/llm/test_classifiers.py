@@ -24,7 +24,8 @@ def test_held_out_languages_of_the_sample(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     rows = queries.document_languages(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(truth)
-    assert all(r.held_out == (zlib.crc32(b"%d" % r.doc_id) % 3 == 1) and 0 <= r.score <= 1 for r in rows)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
+    assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
 
 
@@ -48,8 +49,8 @@ def test_languages_of_whole_and_odd_texts(spark, frame):
 
 
 def test_a_model_without_examples_determines_nothing(spark, frame):
-    result = identify_language(documents(spark, [(1, "a")]), fit_language_model(frame(LABELLED, [])))
-    assert_rows(result, [(1, "a", "und", 0.0)])
+    model = fit_language_model(frame(LABELLED, []))
+    assert_rows(identify_language(documents(spark, [(1, "a")]), model), [(1, "a", "und", 0.0)])
 
 
 def test_backpropagation_matches_finite_differences():
@@ -81,7 +82,8 @@ def test_junk_goes_and_prose_stays_with_its_columns(spark):
         junk += ["!! ".join(words).upper(), "### ".join(words), f"{words[0]} " * 80]
         junk.append(" | ".join(word for word in words if len(word) > 4))
     rows = [*enumerate(good), (0, good[0]), (None, good[1])]
-    docs = with_clashing_columns(documents(spark, [*rows, *enumerate(junk, 500)]), "quality", "kept")
+    docs = documents(spark, [*rows, *enumerate(junk, 500)])
+    docs = with_clashing_columns(docs, "quality", "kept")
     assert_rows(drop_low_quality(docs), [(*row, *docs.columns[2:]) for row in rows])
 
 

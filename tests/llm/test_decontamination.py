@@ -54,7 +54,8 @@ def test_odd_rows_in_one_broadcast_or_several(spark, frame, broadcast_bytes):
     items += [(5, None), (6, "?!"), (7, "日本語の文"), (8, "words " + other)]
     halves = " ".join(other.split()[:5]), " ".join(other.split()[5:])
     texts = [*ODD_TEXTS, *halves, long.upper(), unnamed, f"two-WORDS {other} two words two", "two"]
-    texts += [f"{prose(draw, 60_000)} {' '.join(long.split()[7:22])} end", long.replace(" ", "\n- ")]
+    texts += [f"{prose(draw, 60_000)} {' '.join(long.split()[7:22])} end"]
+    texts += [long.replace(" ", "\n- ")]
     rows = [*enumerate(texts), (None, long), (12, texts[12])]
     found = find_contamination(documents(spark, rows, 1), frame(ITEMS, items), 10, broadcast_bytes)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "hit_items"), brute_force(rows, items))

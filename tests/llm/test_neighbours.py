@@ -23,9 +23,8 @@ def brute_force(rows, every, k):
         and all(x is not None and math.isfinite(x) for x in embedding)
     ]
     for query_id, query in {(i, tuple(vector)) for i, vector in vectors if i % every == 0}:
-        scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), i) for i, vector in vectors if i != query_id
-        )
+        others = [(i, vector) for i, vector in vectors if i != query_id]
+        scored = sorted((-sum(a * b for a, b in zip(query, vector)), i) for i, vector in others)
         yield from ((query_id, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1))
 
 

@@ -41,8 +41,8 @@ def test_the_sample(spark, sample_dir):
     found = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"), 100)
     expected = []
     for doc_id, spans, kept in found:
-        gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        gone, digest = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
 
 
@@ -56,7 +56,8 @@ def test_odd_rows_with_and_without_dividing_groups(spread_spark, group_size):
     texts += [prose(draw, draw.randrange(9)) + passage + prose(draw, 9) for _ in range(60)]
     rows = list(zip(draw.sample(range(-200, 200), len(texts)), texts))
     unique = (300, prose(draw, 50))
-    check(spread_spark, [*rows, rows[-1], unique, unique, (None, passage)], 100, group_size=group_size)
+    rows += [rows[-1], unique, unique, (None, passage)]
+    check(spread_spark, rows, 100, group_size=group_size)
 
 
 @pytest.mark.parametrize("window, group_size", [(8, 4096), (14, 4096), (30, 5)])

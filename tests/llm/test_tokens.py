@@ -55,7 +55,8 @@ def as_written(tokenizer, rows):
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_texts_are_coded_as_by_the_library(spark, name):
     draw, definition = random.Random(7), tokenizer_file(name)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 5000, prose(draw, 2000).replace(" ", ""), prose(draw, 60_000)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 5000]
+    texts += [prose(draw, 2000).replace(" ", ""), prose(draw, 60_000)]
     texts += [" ".join(f"{chr(c)} a{chr(c)}. A.{chr(c)}" for c in range(0x400))]
     tokenizer, rows = Tokenizer.from_str(definition), list(enumerate(texts))
     docs = with_clashing_columns(documents(spark, rows), "TOKEN_IDS", "decoded")
@@ -77,7 +78,8 @@ def test_unknown_ids_and_empty_tables(spark, frame, definition):
 @given(st.lists(st.text() | st.text("aAé ß'st.<|>1\n\u0301"), max_size=6))
 def test_remembered_words_change_nothing(forgetful_encoder, library, texts):
     packed = forgetful_encoder.encode(pa.array(texts, pa.string()))
-    assert [np.frombuffer(ids, "u4").tolist() for ids in packed] == [ids_of(library, t) for t in texts]
+    encoded = [np.frombuffer(ids, "u4").tolist() for ids in packed]
+    assert encoded == [ids_of(library, text) for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -116,7 +118,8 @@ def test_the_sample_export(spark, sample_dir, library):
 
 def test_files_give_back_all_or_only_the_requested_documents(spark, tmp_path, definition, library):
     draw, path = random.Random(8), tmp_path / "ids 100%"
-    texts = [prose(draw, 30), *ODD_TEXTS, *(prose(draw, 30) for _ in range(60)), prose(draw, 200_000)]
+    texts = [prose(draw, 30), *ODD_TEXTS, *(prose(draw, 30) for _ in range(60))]
+    texts.append(prose(draw, 200_000))
     rows = [*enumerate(texts, -5), (20, texts[25]), (None, "no id")]
     write_token_files(documents(spark, rows), str(path), definition, 1, shard_tokens=200)
     expected = list(as_written(library, rows))
@@ -150,6 +153,7 @@ def test_a_seekable_file_is_plain_zstd_and_notices_damage():
     assert (reader.label, [reader.read(n) for n in range(3)]) == (b"label", contents)
     plain = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
     assert plain.read() == b"".join(contents)
-    for damaged in (data.replace(b"first", b"fIrst"), data.replace(b"label", b"lAbel"), data[:-1], b""):
+    altered = [data.replace(word, word.upper()) for word in (b"first", b"label")]
+    for damaged in (*altered, data[:-1], b""):
         with pytest.raises(CorruptFileError):
             FrameReader(io.BytesIO(damaged)).read(0)

@@ -71,9 +71,10 @@ def test_empty_tables(spark, frame):
 
 def test_viterbi_finds_the_best_of_all_paths():
     draw = np.random.default_rng(19)
-    initial, moves, emissions = draw.normal(size=3), draw.normal(size=(3, 3)), draw.normal(size=(6, 3))
+    initial, moves, emissions = (draw.normal(size=size) for size in (3, (3, 3), (6, 3)))
 
     def score(path):
-        return initial[path[0]] + sum(moves[m] for m in pairwise(path)) + emissions[range(6), path].sum()
+        moving = sum(moves[move] for move in pairwise(path))
+        return initial[path[0]] + moving + emissions[range(6), path].sum()
 
     assert tuple(viterbi(initial, moves, emissions)) == max(product(range(3), repeat=6), key=score)

@@ -44,10 +44,11 @@ def test_the_sample_without_any_python_task(spark, sample_dir, capsys):
 
 def test_odd_addresses(frame):
     # The addresses are made up.
-    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "x://telecom/", "x://a.com./"]
+    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "x://telecom/"]
     urls += ["HTTP://WWW.Example.COM/en/a", "x://www.example.com/EN/", "x://awww.example.com/en/"]
     urls += ["x://example.com/en", "x://example.com?/en/", "x://a.net#/es/", "x://a.net:80/es/"]
-    urls += ["x://É.net/fr/\n?b://c.com/", "?u=x://.net/es/", "x://" + "a." * 9000 + "net" + "/es" * 9000]
+    urls += ["x://É.net/fr/\n?b://c.com/", "?u=x://.net/es/", "x://a.com./"]
+    urls += ["x://" + "a." * 9000 + "net" + "/es" * 9000]
     pages = [*enumerate(urls), (5, urls[5]), (None, urls[8])]
     assert_rows(judged(frame, pages, queries.URL_RULES), brute_force(pages, queries.URL_RULES))
 

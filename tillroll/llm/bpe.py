@@ -102,7 +102,7 @@ class _Encoder:
 
 
 class _Decoder:
-    """Joins tokens with spaces if the tokenizer has no decoder, and else as the bytes they spell."""
+    """Joins tokens with spaces if the tokenizer has no decoder, or else as the bytes they spell."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)

@@ -18,7 +18,7 @@ _LINKS = "id bigint, root bigint"
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest that the links ``left[i]``, ``right[i]`` lead to."""
+    """For each of ``count`` nodes, the smallest that links ``left[i]``, ``right[i]`` lead to."""
     roots = np.arange(count)
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

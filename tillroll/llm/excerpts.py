@@ -92,8 +92,10 @@ def settle_copies(excerpts: pa.RecordBatch) -> pa.RecordBatch:
 def repeated_spans(excerpts: pa.RecordBatch, offsets: np.ndarray, window: int) -> pa.RecordBatch:
     """The known repeats among whole groups of excerpts with the same key."""
     cuts = run_offsets(offsets[:-1] // _EXCERPTS_AT_ONCE)
-    parts = [offsets[first : last + 1] for first, last in pairwise(cuts)]
-    found = [_repeated_windows(excerpts[part[0] : part[-1]], part - part[0], window) for part in parts]
+    found = []
+    for first, last in pairwise(cuts):
+        part, bounds = excerpts[offsets[first] : offsets[last]], offsets[first : last + 1]
+        found.append(_repeated_windows(part, bounds - bounds[0], window))
     return _known_repeats(*map(np.concatenate, zip(*found)))
 
 
@@ -112,8 +114,9 @@ def _repeated_windows(excerpts: pa.RecordBatch, offsets: np.ndarray, window: int
     at = bounds[:-1] + anchor + window
     forwards = sliding_window_view(symbols, window)[at] * (np.arange(window) < after[:, None])
     backwards = sliding_window_view(symbols[::-1], leads)[len(symbols) - at]
+    backwards *= np.arange(leads) < anchor[:, None]
     right_order, right_common = sort_suffixes(forwards, offsets)
-    left_order, left_common = sort_suffixes(backwards * (np.arange(leads) < anchor[:, None]), offsets)
+    left_order, left_common = sort_suffixes(backwards, offsets)
 
     age = _dense_ranks(doc, tie, start + anchor)
     bits = len(age).bit_length()

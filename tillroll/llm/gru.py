@@ -42,7 +42,8 @@ class Network(NamedTuple):
         states, gates, candidates, recalled = map(np.stack, zip(*self._steps(symbols)))
         scores = self.output @ states
         predicted = _softmax(scores[:, 0] + scores[::-1, 1] + self.bias)
-        truth = np.broadcast_to(labels, symbols.shape)[:, None] == np.arange(len(self.bias))[:, None]
+        classes = np.arange(len(self.bias))[:, None]
+        truth = np.broadcast_to(labels, symbols.shape)[:, None] == classes
         counted = (symbols != PADDING)[:, None]
         weights = (counted / counted.sum()).astype(predicted.dtype)
         loss = -(np.log(predicted + 1e-12) * truth * weights).sum()

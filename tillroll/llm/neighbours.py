@@ -29,7 +29,7 @@ BLOCK_VALUES = 1 << 18
 _SLACK = 1e-5
 _QUERIES_AT_ONCE = 128
 
-_MATCHES = "query_id bigint, twin bigint, vec_id bigint, score bigint"
+_MATCHES = "query_id bigint, hash bigint, vec_id bigint, score bigint"
 
 
 def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -61,7 +61,8 @@ def top_inner_products(
     """
     queries, candidates = _usable(queries).distinct(), stored(_usable(candidates))
     space = _Space.around(queries, candidates, max_pivots)
-    queries, candidates = stored(space.locate(queries, True)), stored(space.locate(candidates, False))
+    queries = stored(space.locate(queries, are_queries=True))
+    candidates = stored(space.locate(candidates, are_queries=False))
     routes = _Routes.plan(space, queries, candidates, k, max(1, block_values // space.dimensions))
     schema = arrow_schema(_MATCHES)
 
@@ -69,9 +70,10 @@ def top_inner_products(
         return pa.Table.from_batches(_best_matches(asking, offered, k, space.dimensions), schema)
 
     task = ["pack", "query_block", "data_block"]
-    asking, offered = routes.deal(queries, True), routes.deal(candidates, False)
-    matches = asking.groupBy(*task).cogroup(offered.groupBy(*task)).applyInArrow(solve, _MATCHES)
-    best_first = Window.partitionBy("query_id", "twin").orderBy(F.desc("score"), "vec_id")
+    asking = routes.deal(queries, are_queries=True).groupBy(*task)
+    offered = routes.deal(candidates, are_queries=False).groupBy(*task)
+    matches = asking.cogroup(offered).applyInArrow(solve, _MATCHES)
+    best_first = Window.partitionBy("query_id", "hash").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -147,7 +149,8 @@ class _Routes:
         needed_by_group = between - (query_radii + reach)[:, None] - _SLACK
 
         order = _nearest_neighbour_tour(between)
-        _, packs = np.unique(offsets_of(query_counts[order])[:-1] // block_rows, return_inverse=True)
+        queries_before = offsets_of(query_counts[order])[:-1]
+        _, packs = np.unique(queries_before // block_rows, return_inverse=True)
         pack_of_cell = packs[np.argsort(order)]
         needed_from = np.full((packs.max() + 1, len(between)), np.inf)
         asking = query_counts > 0
@@ -163,20 +166,21 @@ class _Routes:
 
         def address(batches: Batches) -> Batches:
             for batch in chunks(batches, "vector", BLOCK_VALUES // len(self.needed_from)):
-                cell, distance, twin = numbers(batch, "cell", "distance", "twin")
+                cell, distance, hash = numbers(batch, "cell", "distance", "hash")
                 if are_queries:
                     chosen, pack = np.arange(len(cell)), self.pack_of_cell[cell]
                 else:
                     pack, chosen = np.nonzero(self.needed_from[:, cell] <= distance)
-                copies = batch.select(["vec_id", "twin", "vector"]).take(chosen).columns
-                places = [pack, twin[chosen] % own_blocks[pack], other_blocks[pack]]
+                copies = batch.select(["vec_id", "hash", "vector"]).take(chosen).columns
+                places = [pack, hash[chosen] % own_blocks[pack], other_blocks[pack]]
                 yield pa.record_batch(copies + places, names)
 
-        names = ["vec_id", "twin", "vector", "pack", own_name, "others"]
+        names = ["vec_id", "hash", "vector", "pack", own_name, "others"]
         schema = ", ".join(f"{n} {'array<bigint>' if n == 'vector' else 'bigint'}" for n in names)
-        addressed = rows.withColumn("twin", F.xxhash64("vec_id", "vector")).mapInArrow(address, schema)
+        # The hash picks a row's block, and tells different vectors with one id apart.
+        hashed = rows.withColumn("hash", F.xxhash64("vec_id", "vector"))
         every_other = F.explode(F.sequence(F.lit(0), F.col("others") - 1))
-        return addressed.withColumn(other_name, every_other).drop("others")
+        return hashed.mapInArrow(address, schema).withColumn(other_name, every_other).drop("others")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -212,7 +216,8 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, k: int, dimensions: i
     if not len(queries) or not len(candidates):
         return
     candidates = candidates.sort_by("vec_id")
-    (vec_ids,), (query_ids, twins) = numbers(candidates, "vec_id"), numbers(queries, "vec_id", "twin")
+    (vec_ids,) = numbers(candidates, "vec_id")
+    query_ids, hashes = numbers(queries, "vec_id", "hash")
     asking, offered = (
         _matrix(side["vector"].combine_chunks(), dimensions) for side in (queries, candidates)
     )
@@ -227,8 +232,8 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, k: int, dimensions: i
         order = np.lexsort((-scores[rows, columns], rows))
         best = order[ranges(0, np.bincount(rows)) < k]
         rows, columns = rows[best], columns[best]
-        found = query_ids[part][rows], twins[part][rows], vec_ids[columns], scores[rows, columns]
-        yield pa.record_batch(list(found), ["query_id", "twin", "vec_id", "score"])
+        found = query_ids[part][rows], hashes[part][rows], vec_ids[columns], scores[rows, columns]
+        yield pa.record_batch(list(found), ["query_id", "hash", "vec_id", "score"])
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -54,7 +54,8 @@ def find_repeats(
 
     A null or short text has no repeats. Null ids come last. Identical rows are one document and get
     the same spans; different texts under one id are ordered by a hash. Groups of more than
-    ``group_size`` excerpts are divided, which never changes the result.
+    ``group_size`` excerpts are divided, which never changes the result. ``docs`` is scanned three
+    times and should be a stored table, whose rows come in the same order when a task is run again.
     """
     if min_bytes < 8:
         raise ValueError("A repeat must have at least 8 bytes")
@@ -76,7 +77,7 @@ def find_repeats(
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Cut the spans of :func:`find_repeats` out of the texts. A document that is all repeat goes."""
+    """Cut the spans of :func:`find_repeats` out of the texts, and drop those that are gone."""
     found = find_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), min_bytes)
     first = F.get("repeats", 0)
     is_all_repeat = first.end - first.start == F.octet_length("row.text")
@@ -117,7 +118,8 @@ def _cut_excerpts(batches: Batches, window: int) -> Batches:
         data, offsets = utf8(chunk.column("text"))
         recurring = np.sort(chunk.column("keys").flatten().to_numpy())
         for anchors in find_anchors(data, offsets, window):
-            wanted = recurring.take(recurring.searchsorted(anchors.keys), mode="clip") == anchors.keys
+            nearest = recurring.take(recurring.searchsorted(anchors.keys), mode="clip")
+            wanted = nearest == anchors.keys
             texts, keys, positions, starts, ends = (column[wanted] for column in anchors)
             contents = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
             place = doc[texts], tie[texts], starts - offsets[texts], ends - offsets[texts]
@@ -155,7 +157,7 @@ def _divided(excerpts: DataFrame, window: int, width: int) -> DataFrame:
     """Cut excerpts into parts of ``width`` windows, keyed by all the bytes that those share.
 
     Windows are dealt to the parts by how far they start before the anchor, so equal ones stay
-    together. At a width of one the key covers the whole window, and the group is nothing but copies.
+    together. At a width of one the key covers the whole window, and a group holds only copies.
     """
     anchor, band = F.col("anchor"), F.col("band")
     least_lead = window - (F.length("bytes") - anchor)

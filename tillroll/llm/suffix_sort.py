@@ -57,7 +57,7 @@ class _HashedSuffixes:
 
 
 def _mergesort(suffixes: _HashedSuffixes, offsets: np.ndarray) -> np.ndarray:
-    """Merge runs of doubling length. An entry's new place follows from its rank in the other run."""
+    """Merge runs of doubling length. An entry's place follows from its rank in the other run."""
     order, groups = np.arange(offsets[-1]), owners(offsets)
     places, starts, ends = order.copy(), offsets[groups], offsets[groups + 1]
     run = 1

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.catalog import table_path
-from tillroll.sources.workspace import output_folder, session_setting
+from tillroll.sources.workspace import scratch_folder, session_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,7 +21,7 @@ def stored(rows: DataFrame) -> DataFrame:
     job of many steps needs the disk of its largest step only.
     """
     spark = rows.sparkSession
-    path = output_folder(spark)
+    path = scratch_folder(spark)
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         # Small row groups keep the memory of writers and readers low, and the files splittable.
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")

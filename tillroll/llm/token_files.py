@@ -59,8 +59,9 @@ def write_token_files(
     spark = docs.sparkSession
     folder = files.full_uri(spark, files.join(path, "shards"))
     settings = json.loads(definition)
-    ids = [end_id, *settings["model"]["vocab"].values(), *(t["id"] for t in settings["added_tokens"])]
-    dtype = "<u2" if max(ids) < 1 << 16 else "<u4"
+    added = [token["id"] for token in settings["added_tokens"]]
+    dtype = "<u2" if max(end_id, *settings["model"]["vocab"].values(), *added) < 1 << 16 else "<u4"
+    schema = arrow_schema(_SHARDS)
 
     def write(batches: Batches) -> Batches:
         task = TaskContext.get().partitionId()
@@ -76,7 +77,6 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("from"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "from"]
     ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    schema = arrow_schema(_SHARDS)
     shards = stored(ordered.mapInArrow(write, _SHARDS))
     placed = running_totals(shards, ["task", "number"], ["n_tokens"])
     manifest = placed.withColumnRenamed("n_tokens_before", "start")

@@ -22,6 +22,7 @@ ROLES = ("system", "user", "assistant")
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+_DELIMITER = r"<\|(im_start|im_end)\|>"
 _VALUES = sum(FEATURES.values())
 _SMOOTHING = 0.01
 
@@ -108,7 +109,7 @@ def render_turns(turns: Column | str) -> Column:
     """
 
     def render(turn: Column) -> Column:
-        text = F.regexp_replace(F.coalesce(turn.text, F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
+        text = F.regexp_replace(F.coalesce(turn.text, F.lit("")), _DELIMITER, "<$1>")
         return F.concat(F.lit(TURN_START), turn.role, F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
 
     return F.concat_ws("", F.transform(turns, render))
