@@ -63,10 +63,10 @@ def test_the_options_of_the_cleaning_jobs(tmp_path, exported):
 def test_the_options_of_the_dashboard(tmp_path, exported):
     deliver(tmp_path, catalog.PRODUCTS, "id", [(5,)])
     orders = [(1, "2022-01-01", 3), (2, "2022-02-01", 3)]
-    deliver(tmp_path, catalog.ORDERS, "order_id created_at num_of_item", orders)
+    deliver(tmp_path, catalog.ORDERS, "order_id created_at num_of_item", orders * 2)
     deliver(tmp_path, catalog.ITEMS, "order_id product_id sale_price", [(1, 5, "8"), (2, 5, "9")])
     dataset = exported("category_monthly_metrics --no-weighted --growth lag")
-    assert_rows(dataset.select("tpv", "revenue_growth"), [(8.0, None), (9.0, "12.5%")])
+    assert_rows(dataset.select("tpv", "revenue_growth"), [(16.0, None), (18.0, "12.5%")])
 
 
 def test_the_segment_and_the_run_date(spark, tmp_path, exported):

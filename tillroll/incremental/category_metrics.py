@@ -92,7 +92,7 @@ def _redo_months_of(
 
 
 def _figures(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    return category_months(items, products, orders, weighted=True).select(
+    return category_months(items, products, orders, F.col("stated_items")).select(
         month_label("month").alias("month"),
         F.col("category").alias("product_category"),
         F.col("revenue").alias("tpv"),

@@ -65,10 +65,10 @@ def category_monthly_metrics(
 ) -> DataFrame:
     """The dashboard's dataset: revenue (``tpv``), orders (``tpo``), cost, growth and profit.
 
-    There is a row for each month of the order and category. If ``weighted``, prices and costs are
-    multiplied by the order's stated item count. Growth is a label such as ``-12.5%``: with
-    ``lead`` it runs from this row to the category's next, with ``lag`` from its previous row to
-    this one, however many months lie between them.
+    There is a row for each month of the order and category, and every match of an item with an
+    order row counts. If ``weighted``, prices and costs are multiplied by that row's stated item
+    count. Growth is a label such as ``-12.5%``: with ``lead`` it runs from this row to the
+    category's next, with ``lag`` from its previous row to this one, across any gap.
     """
     if growth not in ("lead", "lag"):
         raise ValueError(f"growth must be 'lead' or 'lag', not {growth!r}")
@@ -82,7 +82,8 @@ def category_monthly_metrics(
         return percent_label(later - earlier, earlier)
 
     profit = F.col("revenue") - F.col("cost")
-    return category_months(items, products, orders, weighted).select(
+    weight = F.col("stated_items" if weighted else "order_rows")
+    return category_months(items, products, orders, weight).select(
         month_label("month").alias("month"),
         F.date_format(month_start("month"), "yyyy").alias("year"),
         F.col("category").alias("product_category"),
@@ -111,7 +112,7 @@ def category_month_over_month(
 
     dated = orders.where(F.col("created_at").isNotNull())
     return (
-        category_months(items, products, dated, weighted=False)
+        category_months(items, products, dated, F.lit(1))
         .select(
             "month",
             "category",

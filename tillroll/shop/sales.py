@@ -94,14 +94,13 @@ def order_months(orders: DataFrame) -> DataFrame:
 
 
 def category_months(
-    items: DataFrame, products: DataFrame, orders: DataFrame, weighted: bool
+    items: DataFrame, products: DataFrame, orders: DataFrame, weight: Column
 ) -> DataFrame:
     """``revenue``, ``cost`` and distinct ``orders`` per ``month`` of the order and ``category``.
 
-    If ``weighted``, each item counts ``num_of_item`` times for each of its order's rows. Otherwise
-    it counts once in every month in which its order has a row.
+    An item counts ``weight`` times in every month in which its order has a row. The weight may use
+    the columns of :func:`order_months`.
     """
-    weight = F.col("stated_items") if weighted else F.lit(1)
     return (
         order_categories(items, products)
         .join(order_months(orders), "order_id")
