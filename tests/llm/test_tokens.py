@@ -88,7 +88,7 @@ def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(seed):
     merges = [(draw.randrange(new), draw.randrange(new), new) for new in range(2, 12)]
     draw.shuffle(merges)
     ranks = {(left, right): (rank, new) for rank, (left, right, new) in enumerate(merges)}
-    pieces = [draw.choices([0, 1], k=length) for length in range(70)]
+    pieces = [draw.choices([0, 1], k=length) for length in [*range(70), 2100, 2100]]
     symbols, offsets = np.array(sum(pieces, [])), offsets_of(list(map(len, pieces)))
     tokens, offsets = MergeTable(np.array(merges)).merge(symbols, offsets)
     for piece, (start, end) in zip(pieces, pairwise(offsets)):

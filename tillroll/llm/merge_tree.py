@@ -3,14 +3,18 @@
 Leaf ``i`` holds the rank of the pair that starts at symbol ``i``, with ``i`` in its low bits, and
 each inner node the least of its children. So the root is the leftmost pair of the lowest rank. A
 merge changes three leaves, and a piece of n symbols takes O(n log n) however its pairs tie. Pieces
-of similar length advance together, one merge each per step, as the rows of one array.
+of similar length advance together, one merge each per step, as the rows of one array. A very long piece
+has no company, and is merged in plain Python, where a single step costs less.
 """
 
+from functools import cached_property
+
 import numpy as np
 
 from tillroll.llm.arrays import offsets_of, ranges
 
 _NO_SYMBOL = -1
+_TALLEST_SHARED_TREE = 11
 
 
 class MergeTable:
@@ -35,7 +39,11 @@ class MergeTable:
             target = ranges((np.arange(len(pieces)) << height) + 1, lengths[pieces])
             leaves = np.full(len(pieces) << height, _NO_SYMBOL)
             leaves[target] = tokens[source]
-            self._merge_in_place(leaves, height)
+            if height <= _TALLEST_SHARED_TREE:
+                self._merge_together(leaves, height)
+            else:
+                for row in leaves.reshape(len(pieces), -1):
+                    row[:] = self._merge_alone(row, height)
             tokens[source] = leaves[target]
         alive = tokens != _NO_SYMBOL
         return tokens[alive], offsets_of(alive)[offsets]
@@ -45,21 +53,25 @@ class MergeTable:
         found = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[found] == pairs, self._ranks[found], self._no_rank)
 
-    def _merge_in_place(self, symbols: np.ndarray, height: int) -> None:
-        """Merge rows of ``2 ** height`` symbols, leaving a gap where a symbol was absorbed."""
-        width = 1 << height
-        slots = np.arange(len(symbols))
-        before, after = slots - 1, (slots + 1) % len(symbols)
-
-        def leaf_values(at: np.ndarray) -> np.ndarray:
-            return self._rank(symbols[at], symbols[after[at]]) << height | at & (width - 1)
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
 
+    def _plant(self, symbols: np.ndarray, height: int) -> np.ndarray:
+        """A tree for each row of ``2 ** height`` symbols. Node ``n`` has ``2n`` and ``2n + 1``."""
+        width = 1 << height
         trees = np.empty((len(symbols) >> height, 2 * width), np.int64)
-        trees[:, width:] = leaf_values(slots).reshape(-1, width)
+        ranks = self._rank(symbols, np.roll(symbols, -1)).reshape(-1, width)
+        trees[:, width:] = ranks << height | np.arange(width)
         for level in reversed(range(height)):
             children = trees[:, 2 << level : 4 << level]
             trees[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
+        return trees
 
+    def _merge_together(self, symbols: np.ndarray, height: int) -> None:
+        """Merge all rows in place, leaving a gap where a symbol was absorbed."""
+        width, trees, slots = 1 << height, self._plant(symbols, height), np.arange(len(symbols))
+        before, after = slots - 1, slots + 1
         nodes, rows = trees.reshape(-1), np.arange(len(trees))
         while len(rows := rows[trees[rows, 1] >> height < self._no_rank]):
             roots = trees[rows, 1]
@@ -71,8 +83,29 @@ class MergeTable:
 
             changed = np.concatenate([before[left], left, right])
             tree, node = changed >> height << (height + 1), width + (changed & (width - 1))
-            nodes[tree + node] = values = leaf_values(changed)
+            ranks = self._rank(symbols[changed], symbols[after[changed]])
+            nodes[tree + node] = values = ranks << height | changed & (width - 1)
             for _ in range(height):
                 values = np.minimum(values, nodes[tree + (node ^ 1)])
                 node >>= 1
                 nodes[tree + node] = values
+
+    def _merge_alone(self, row: np.ndarray, height: int) -> list[int]:
+        """The same for a single row."""
+        width, nodes, symbols = 1 << height, self._plant(row, height)[0].tolist(), row.tolist()
+        before, after = list(range(-1, width - 1)), list(range(1, width + 1))
+        rank_of = self._rank_of_pair.get
+        while (rank := nodes[1] >> height) < self._no_rank:
+            left = nodes[1] & (width - 1)
+            right = after[left]
+            symbols[left], symbols[right] = int(self._merged[rank]), _NO_SYMBOL
+            after[left] = after[right]
+            before[after[left]] = left
+
+            for changed in (before[left], left, right):
+                pair, node = symbols[changed] << 32 | symbols[after[changed]], width + changed
+                value = rank_of(pair, self._no_rank) << height | changed
+                while node and nodes[node] != value:
+                    nodes[node] = value
+                    value, node = min(value, nodes[node ^ 1]), node >> 1
+        return symbols
