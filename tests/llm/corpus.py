@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "it's 12.5% <|endoftext|>x<|ENDOFTEXT|> we'LL a_b",
 ]
 
-# Names that the operators use for their own columns.
-CLASHING = "id row doc tie key group root draw count bytes shortened contents start end".split()
+# Names that the operators use for their own columns, and one that needs quoting.
+CLASHING = "id row doc tie key group root draw count bytes shortened contents start end a.b".split()
 
 
 def prose(draw: random.Random, words: int, syllables: str = SYLLABLES) -> str:

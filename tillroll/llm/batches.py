@@ -68,7 +68,9 @@ def with_computed_columns(
     names = [name.lower() for name in rows.columns]
     sources = [names.index(name) for name in inputs]
     passing = [n for n, name in enumerate(names) if name not in [*added.names, *dropped]]
-    result = StructType([rows.schema[number] for number in passing] + added.fields)
+    # Columns go by their positions in between, so that any name can pass.
+    numbered = rows.toDF(*[f"_{number}" for number in range(len(names))])
+    result = StructType([numbered.schema[number] for number in passing] + added.fields)
 
     def extend(batches: Batches) -> Batches:
         for chunk in chunks(batches, sources[0], chunk_size):
@@ -79,7 +81,8 @@ def with_computed_columns(
             ]
             yield pa.RecordBatch.from_arrays(chunk.select(passing).columns + new, result.names)
 
-    return rows.mapInArrow(extend, result)
+    extended = numbered.mapInArrow(extend, result)
+    return extended.toDF(*[rows.columns[number] for number in passing], *added.names)
 
 
 def with_text_columns(

@@ -117,7 +117,8 @@ def _with_texts(neighbours: DataFrame, texts: DataFrame, block_size: int) -> Dat
     ids = F.explode(F.array("id", "root"))
     members = stored(neighbours.select(F.col("root").alias("group"), ids.alias("id")).distinct())
     places = F.greatest(F.octet_length("text") / _BYTES_PER_PLACE, F.lit(1))
-    return lookup(texts, members, "id").select(
+    distinct_rows = lookup(texts, members, "id").distinct()
+    return distinct_rows.select(
         "group",
         "id",
         F.col("text").alias("contents"),
