@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows
@@ -12,6 +13,7 @@ from tillroll.llm import queries
 from tillroll.llm.gru import PADDING, Network
 from tillroll.llm.language import fit_language_model, identify_language
 from tillroll.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from tillroll.llm.quality_signals import Signals
 from tillroll.llm.weak_labels import LabelModel
 
 LABELLED = "lang string, text string"
@@ -101,3 +103,13 @@ def test_expectation_maximisation_recovers_the_accuracies():
     votes *= draw.random(votes.shape) < 0.6
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert [model.good_share, *model.accuracies] == pytest.approx([0.7, *accuracies], abs=0.02)
+
+
+def test_repetition_stays_suspect_when_much_of_it_carries_a_common_passage():
+    draw = random.Random(21)
+    texts = [prose(draw, 150) for _ in range(2000)]
+    # Deliberately corrupted text.
+    texts += ["ka, " * draw.randrange(60, 400) + texts[0] * (number % 2) for number in range(80)]
+    votes = Signals(pa.array(texts)).votes()
+    patterns = np.unique(np.column_stack(list(votes.values())), axis=0, return_counts=True)
+    assert dict(zip(votes, LabelModel.fit(*patterns).accuracies))["echoes"] > 0.9

@@ -21,6 +21,9 @@ from tillroll.llm.weak_labels import LabelModel, logistic
 _EXAMPLES = "label double, buckets array<short>, shares array<float>"
 _FEATURE_BITS = 12
 
+# Every text is scored with this many typical words added, lest one odd word condemn a short one.
+_NOTIONAL_WORDS = 2
+
 # Gradient descent with momentum. The features are shares, so a fixed rate suits every corpus.
 _STEPS, _RATE, _MOMENTUM, _PENALTY = 150, 4.0, 0.95, 1e-5
 
@@ -32,13 +35,15 @@ class QualityModel:
     accuracies: dict[str, float]
     weights: np.ndarray
     bias: float
+    typical_word: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each non-null text is good."""
         signals = Signals(texts)
         by_word = sum(self.weights[buckets] for buckets in signals.features(_FEATURE_BITS))
         counts = signals.words.counts
-        means = row_sums(by_word, signals.words.offsets) / np.maximum(counts, 1)
+        sums = row_sums(by_word, signals.words.offsets) + _NOTIONAL_WORDS * self.typical_word
+        means = sums / (counts + _NOTIONAL_WORDS)
         return np.where(counts > 0, logistic(self.bias + means), 0.0)
 
 
@@ -69,15 +74,15 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 4000) -> QualityModel:
     drawn = texts.where(F.col("text").rlike(r"\S")).withColumn("draw", draw)
     chosen = drawn.where(F.col("draw") < 1).distinct()
     featured = with_text_columns(chosen, _EXAMPLES, examples, keep_text=False)
-    weights, bias = _train(bounded_sample(featured, F.col("draw"), sample_size))
-    return QualityModel(dict(zip(names, labeller.accuracies.tolist())), weights, bias)
+    scorer = _train(bounded_sample(featured, F.col("draw"), sample_size))
+    return QualityModel(dict(zip(names, labeller.accuracies.tolist())), *scorer)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add to every row a ``quality`` from 0 to 1, and ``kept`` if that reaches the threshold.
 
-    The score is a mean over all words, so the length of a text does not sway it and equal texts
-    score alike. A null text, or one without words, scores 0.
+    The score is a mean over all words, however many, and equal texts score alike. A null
+    text, or one without words, scores 0.
     """
     scored = with_text_columns(docs, "quality double", lambda texts: [model.scores(texts)])
     return scored.withColumn("kept", F.col("quality") >= threshold)
@@ -100,11 +105,11 @@ def _sparse_features(signals: Signals) -> list[pa.Array]:
     return [list_array(offsets, buckets.astype(np.int16)), list_array(offsets, shares)]
 
 
-def _train(examples: pa.Table) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels."""
+def _train(examples: pa.Table) -> tuple[np.ndarray, float, float]:
+    """Logistic regression on soft labels: the weights, the bias and a typical word's score."""
     parameters, velocity = np.zeros((2, (1 << _FEATURE_BITS) + 1))
     if not len(examples):
-        return parameters[:-1], 0.0
+        return parameters[:-1], 0.0, 0.0
     labels, listed = examples["label"].to_numpy(), examples["buckets"].combine_chunks()
     offsets, buckets = listed.offsets.to_numpy(), listed.flatten().to_numpy().astype(np.intp)
     rows, shares = owners(offsets), examples["shares"].combine_chunks().flatten().to_numpy()
@@ -116,4 +121,4 @@ def _train(examples: pa.Table) -> tuple[np.ndarray, float]:
         gradient[-1] = errors.sum()
         velocity = _MOMENTUM * velocity - _RATE * gradient
         parameters += velocity
-    return parameters[:-1], float(parameters[-1])
+    return parameters[:-1], float(parameters[-1]), float(np.median(scores) - parameters[-1])

@@ -60,9 +60,13 @@ class Signals:
         return recurs
 
     def votes(self) -> dict[str, np.ndarray]:
-        """Each heuristic's vote on each text."""
+        """Each heuristic's vote on each text.
+
+        The first three look for prose, and so overlap with all the others, which each look for one
+        kind of junk. The accuracy of a heuristic that overlapped with none could not be estimated.
+        """
         kinds, counts = self.kinds, self.words.counts
-        is_plain = (kinds & _SMALL > 0) & (kinds & (_DIGIT | _SYMBOL) == 0)
+        is_plain = (kinds & _SMALL > 0) & (kinds & (_DIGIT | _SYMBOL) == 0) & ~self.echoes
         plain, short = self._share(is_plain), self._share(is_plain & (self.lengths <= 3))
         symbols, wordless = self._share(kinds & _SYMBOL > 0), self._share(kinds & _LETTER == 0)
         shouted = self._share((kinds & _LETTER == _CAPITAL) & (self.lengths > 2))
