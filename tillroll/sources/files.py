@@ -78,3 +78,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if storage.exists(location) or not storage.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the running job made itself."""
+    storage, location = _resolve(spark, folder)
+    storage.delete(location, True)
