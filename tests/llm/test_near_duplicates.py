@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tillroll.llm import queries
+from tillroll.llm import group_links, queries
 from tillroll.llm.chosen_paths import ORDERS, Forest, sketches_of
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -78,10 +78,30 @@ def test_odd_rows_chains_and_groups_larger_than_a_block(spread_spark):
         texts += [" ".join(f"{stem}{n}" for n in range(size)) for size in sizes]
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     rows += [rows[70], rows[-1], (None, base), (2**62, base), (2**62, passage)]
-    groups = near_duplicate_groups(documents(spread_spark, rows), 0.85, leaf_size=4, block_size=24)
+    groups = near_duplicate_groups(documents(spread_spark, rows), 0.85, leaf_size=4, block_size=8)
     assert_rows(groups, brute_force(rows, 85))
 
 
+def test_a_star_of_copies_and_shared_boilerplate_take_linear_work(spark, monkeypatch):
+    draw = random.Random(22)
+    base, boilerplate = prose(draw, 100), prose(draw, 100)
+    # Each copy is linked with the base, and with few of the others.
+    texts = [edited(draw, base, 1) for _ in range(900)] + [base]
+    texts += [f"{boilerplate} {prose(draw, 22)}" for _ in range(1500)]
+    texts += [f"{text} again" for text in texts[-200:]]
+    pair_blocks = group_links._remaining_cells
+
+    def few_pairs_of_blocks(members):
+        cells = pair_blocks(members)
+        assert cells.where("loose + settled > 9").isEmpty()
+        return cells
+
+    monkeypatch.setattr(group_links, "_remaining_cells", few_pairs_of_blocks)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), 0.85, block_size=40)
+    expected = [0] * 901 + [*range(901, 2401), *range(2201, 2401)]
+    assert_rows(groups.select("doc_id", "component_id"), enumerate(expected))
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, [(3, "a b"), (2, "A\tb"), (1, None), (0, None)])
     docs = with_clashing_columns(docs, "kept", "component_id")

@@ -8,6 +8,7 @@ compared. Independent trees are added until a pair at the threshold is all but s
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from itertools import accumulate, count
 
@@ -23,6 +24,8 @@ from tillroll.operators.joins import lookup
 
 ORDERS = 256
 
+_MEMBER = ("group", "id", "size")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -89,25 +92,43 @@ def sketches_of(tokens: np.ndarray) -> list[bytes]:
 
 
 def leaves(walkers: DataFrame, levels: int, leaf_size: int) -> DataFrame:
-    """The ``id`` of each document in each leaf that has company, with the leaf as ``group``.
+    """The ``id`` of each document in each leaf that has company, with its ``group`` and ``size``.
 
     ``walkers`` has a row for each document and tree, with its ``path`` of nodes. A node of the last
-    level is a leaf whatever its size. Leaves with the same documents are one group.
+    level is a leaf whatever its size.
     """
     found = []
     for level in range(levels):
         walkers = walkers.select(
             "id", F.col("path")[0].alias("node"), F.slice("path", 2, levels).alias("path")
         )
-        nodes = walkers.groupBy("node").agg(
-            F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20)")).alias("sum")
-        )
-        shared = nodes.where(F.col("size") > 1).select(
-            "node",
-            F.xxhash64("size", "sum").alias("group"),
-            ((F.col("size") <= leaf_size) | F.lit(level == levels - 1)).alias("is_leaf"),
-        )
-        placed = stored(lookup(walkers, stored(shared), "node").drop("node"))
-        found.append(placed.where("is_leaf").select("group", "id"))
-        walkers = placed.where(~F.col("is_leaf"))
+        shared = stored(_nodes(walkers).where(F.col("size") > 1))
+        placed = stored(lookup(walkers, shared, "node").drop("node"))
+        is_leaf = (F.col("size") <= leaf_size) | F.lit(level == levels - 1)
+        found.append(placed.where(is_leaf).select(*_MEMBER))
+        walkers = placed.where(~is_leaf)
     return reduce(DataFrame.union, found).distinct()
+
+
+def thinned(crowded: DataFrame, sets: DataFrame, threshold: Fraction, leaf_size: int) -> DataFrame:
+    """Move out of huge leaves the documents that only boilerplate has brought there.
+
+    ``sets`` has the ``id`` and ``shingles`` of their members. A document can lack only so many of
+    another's shingles and still be linked with it. So one with more rare shingles than that shares
+    a rare one with each of its partners, and can branch by those instead, into small leaves.
+    """
+    held = sets.select("id", F.xxhash64("shingles").alias("set"), "shingles")
+    held = stored(held).select("id", "set", F.explode("shingles").alias("node"))
+    rare = stored(_nodes(held).where(F.col("size") <= leaf_size))
+    placed = stored(lookup(held, rare, "node", "left").drop("node"))
+    common, total = F.count_if(F.col("size").isNull()), F.count("*")
+    stays = threshold.denominator * common >= threshold.numerator * total
+    staying = placed.groupBy("id", "set").agg(stays.alias("stays")).where("stays")
+    branched = placed.where(F.col("size") > 1).select(*_MEMBER).distinct()
+    return branched.unionByName(crowded.join(staying, "id", "left_semi"))
+
+
+def _nodes(walkers: DataFrame) -> DataFrame:
+    """Each node's ``size``, and a ``group`` that it shares with all nodes of the same documents."""
+    size, members = F.count("*"), F.sum(F.xxhash64("id").cast("decimal(20)"))
+    return walkers.groupBy("node").agg(size.alias("size"), F.xxhash64(size, members).alias("group"))

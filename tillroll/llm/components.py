@@ -15,6 +15,7 @@ from tillroll.operators.joins import lookup
 LINKS_PER_TASK = 1_000_000
 
 _LINKS = "id bigint, root bigint"
+_LINK_BYTES = 16
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
 
     def contract(batches: Batches) -> Batches:
-        for batch in gathered(batches, 2 * 16 * links_per_task):
+        for batch in gathered(batches, 2 * _LINK_BYTES * links_per_task):
             ids, ends = np.unique(np.concatenate(numbers(batch, "id", "root")), return_inverse=True)
             roots = ids[smallest_reachable(len(ids), *ends.reshape(2, -1))]
             yield pa.record_batch([ids[ids != roots], roots[ids != roots]], ["id", "root"])
@@ -46,6 +47,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
         stars = stored(links.repartition(tasks, "id").mapInArrow(contract, _LINKS))
+        if tasks == 1:
+            # So few links were contracted in one piece.
+            return stars
         parents = stars.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("higher"))
         moved = lookup(stars, parents, "root", "left")
         links = stored(

@@ -1,9 +1,10 @@
 """Finding which members of a group are connected by similarity, in groups of any size.
 
 Only connections are wanted, so a task answers with one link per member and never with all pairs. A
-group too large for one task is cut into blocks, which all get the same few *scouts*. The members
-that reach the group's best scout are then known to be connected, which settles a mass of near
-copies in linear time. Only the remaining members are compared with every block. No link is lost.
+group too large for one task is cut into blocks, which all get the same few *scouts*: its most
+central member and some at random. The members that reach the best scout are then known to be
+connected, which settles a mass of near copies in linear time. Only the remaining members are
+compared with every block. No link is lost.
 """
 
 from collections.abc import Callable
@@ -27,14 +28,17 @@ _SCOUTS = 16
 def link_within_groups(members: DataFrame, similar: Comparison) -> DataFrame:
     """Links ``id``, ``root`` that connect exactly the members which similar pairs connect.
 
-    ``members`` has ``group``, ``id``, ``contents`` and ``load``, the share of a block that the
-    member takes up. A task holds two blocks at most. The input is read twice.
+    ``members`` has ``group``, ``id``, ``contents``, a ``centrality`` and ``load``, the share of a
+    block that the member takes up. A task holds two blocks at most. The input is read twice.
     """
     sizes = members.groupBy("group").agg(
-        F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size")
+        F.ceil(F.sum("load")).alias("blocks"),
+        F.count("*").alias("size"),
+        F.max_by("id", "centrality").alias("centre"),
     )
     sized = lookup(members, stored(sizes.where(F.col("blocks") > 1)), "group", "left")
-    is_scout = F.coalesce(_draw("size", "scout") < _SCOUTS, F.lit(False))
+    is_chosen = (F.col("id") == F.col("centre")) | (_draw("size", "scout") < _SCOUTS)
+    is_scout = F.coalesce(is_chosen, F.lit(False))
     own_block = F.coalesce(_draw("blocks", "block"), F.lit(0))
     blocks = F.when(is_scout, _below(F.col("blocks"))).otherwise(F.array(own_block))
     cells = sized.withColumns({"cell": F.explode(blocks), "follows": ~is_scout})

@@ -3,8 +3,8 @@
 Leaf ``i`` holds the rank of the pair that starts at symbol ``i``, with ``i`` in its low bits, and
 each inner node the least of its children. So the root is the leftmost pair of the lowest rank. A
 merge changes three leaves, and a piece of n symbols takes O(n log n) however its pairs tie. Pieces
-of similar length advance together, one merge each per step, as the rows of one array. A very long piece
-has no company, and is merged in plain Python, where a single step costs less.
+of similar length advance together, one merge each per step, as the rows of one array. A very long
+piece has no company, and is merged in plain Python, where a single step costs less.
 """
 
 from functools import cached_property

@@ -7,21 +7,23 @@
 4. Each text in a neighbourhood is fetched once, and the links are confirmed on the full sets.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import list_array
+from tillroll.llm.arrays import list_array, offsets_of
 from tillroll.llm.batches import with_text_columns
-from tillroll.llm.chosen_paths import ORDERS, Forest, leaves, sketches_of
+from tillroll.llm.chosen_paths import ORDERS, Forest, leaves, sketches_of, thinned
 from tillroll.llm.components import connected_components
 from tillroll.llm.group_links import link_within_groups
 from tillroll.llm.shingles import minwise_tokens, shingle_sets, similar_sets
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import stored, stored_alone
 from tillroll.operators.joins import lookup
 
 _SIGNATURE = "n_shingles bigint, digest binary, sketch binary, paths array<array<bigint>>"
@@ -29,6 +31,9 @@ _SIGNATURE = "n_shingles bigint, digest binary, sketch binary, paths array<array
 # A text that is longer than this takes up several places of a block.
 _BYTES_PER_PLACE = 4096
 
+# In a leaf of more blocks than this, thinning out costs less than comparing block with block might.
+_CROWD_BLOCKS = 8
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -46,51 +51,16 @@ def near_duplicate_groups(
     and one right at the threshold is missed with at most ``miss_chance``; closer ones far less.
 
     A node is split further if it has more than ``leaf_size`` documents at one of the ``depths``.
-    Deeper trees separate documents with common boilerplate better, but more of them are needed.
     A task compares at most two blocks of ``block_size`` documents at a time.
 
     A null text, or one without words, is linked with nothing. So is a row without an id, which is
     kept and has no component. Rows with the same id are one document, linked through any of them.
     """
     forest = Forest.for_recall(threshold, miss_chance, depths)
+    exact = Fraction(threshold).limit_denominator(1_000_000)
+    join = _Join(exact, shingle_words, forest, leaf_size, block_size)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-
-    def signatures(batch: pa.Array) -> list:
-        sets = shingle_sets(batch, shingle_words)
-        tokens = minwise_tokens([s if len(s) else np.zeros(1, s.dtype) for s in sets], ORDERS)
-        nodes = forest.paths(tokens).reshape(-1)
-        paths = list_array(np.arange(0, len(nodes) + 1, len(depths)), nodes)
-        return [
-            [len(shingles) for shingles in sets],
-            [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-            sketches_of(tokens),
-            list_array(np.arange(0, len(paths) + 1, forest.trees), paths),
-        ]
-
-    signed = stored(with_text_columns(texts, _SIGNATURE, signatures, keep_text=False))
-    linkable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    originals, copy_links = _collapse_copies(linkable)
-
-    walkers = originals.select("id", F.explode("paths").alias("path"))
-    sketches = originals.select("id", F.col("sketch").alias("contents"))
-    in_leaves = leaves(walkers, len(depths), leaf_size).join(sketches, "id")
-    in_leaves = stored(in_leaves).withColumn("load", F.lit(1 / block_size))
-    neighbours = connected_components(link_within_groups(in_leaves, forest.likely_similar))
-
-    def confirm(batch: pa.Array) -> np.ndarray:
-        return similar_sets(shingle_sets(batch, shingle_words), exact_threshold)
-
-    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
-    members = stored(_with_texts(neighbours, texts, block_size))
-    roots = connected_components(link_within_groups(members, confirm).union(copy_links))
-
-    component = F.coalesce("root", "id")
-    return lookup(signed.select("id", "n_shingles"), roots, "id", "left").select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
-    )
+    return stored_alone(join.groups, texts)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -100,6 +70,70 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return lookup(packed, stored(dropped.distinct()), "doc_id", "left_anti").select("row.*")
 
 
+@dataclass(frozen=True)
+class _Join:
+    threshold: Fraction
+    shingle_words: int
+    forest: Forest
+    leaf_size: int
+    block_size: int
+
+    def groups(self, texts: DataFrame) -> DataFrame:
+        sign = partial(_signatures, self.forest, self.shingle_words)
+        signed = stored(with_text_columns(texts, _SIGNATURE, sign, keep_text=False))
+        linkable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+        originals, copy_links = _collapse_copies(linkable)
+        neighbours = self._neighbourhoods(self._leaves(originals, texts), originals)
+        roots = connected_components(self._confirmed_links(neighbours, texts).union(copy_links))
+
+        component = F.coalesce("root", "id")
+        return lookup(signed.select("id", "n_shingles"), roots, "id", "left").select(
+            F.col("id").alias("doc_id"),
+            "n_shingles",
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("id")).alias("kept"),
+        )
+
+    def _leaves(self, originals: DataFrame, texts: DataFrame) -> DataFrame:
+        walkers = originals.select("id", F.explode("paths").alias("path"))
+        members = stored(leaves(walkers, len(self.forest.depths), self.leaf_size))
+        is_crowded = F.col("size") > _CROWD_BLOCKS * self.block_size
+        crowded = members.where(is_crowded)
+        if crowded.isEmpty():
+            return members
+        theirs = lookup(texts, stored(crowded.select("id").distinct()), "id", "left_semi")
+        shingle = partial(_shingle_lists, self.shingle_words)
+        sets = with_text_columns(theirs, "shingles array<bigint>", shingle, keep_text=False)
+        remaining = thinned(crowded, sets, self.threshold, self.leaf_size)
+        return members.where(~is_crowded).unionByName(remaining)
+
+    def _neighbourhoods(self, members: DataFrame, originals: DataFrame) -> DataFrame:
+        """The ``id`` and ``centrality`` of the documents in each ``group`` that sketches connect.
+
+        The text from which near copies were made lies in the largest leaf of every tree. So the
+        sizes of a document's leaves tell how central it is.
+        """
+        centrality = F.sum("size").over(Window.partitionBy("id")).alias("centrality")
+        sketches = originals.select("id", F.col("sketch").alias("contents"))
+        load = F.lit(1 / self.block_size).alias("load")
+        members = stored(members.select("group", "id", centrality, load).join(sketches, "id"))
+        roots = connected_components(link_within_groups(members, self.forest.likely_similar))
+
+        ids = F.explode(F.array("id", "root")).alias("id")
+        neighbours = roots.select(F.col("root").alias("group"), ids).distinct()
+        return stored(neighbours.join(members.select("id", "centrality").distinct(), "id"))
+
+    def _confirmed_links(self, neighbours: DataFrame, texts: DataFrame) -> DataFrame:
+        places = F.greatest(F.octet_length("text") / _BYTES_PER_PLACE, F.lit(1))
+        members = stored(
+            lookup(texts, neighbours, "id")
+            .distinct()
+            .withColumn("load", F.least(places / self.block_size, F.lit(1)))
+            .withColumnRenamed("text", "contents")
+        )
+        return link_within_groups(members, partial(_similar, self.threshold, self.shingle_words))
+
+
 def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row for each distinct set, and the links from its other documents to that one."""
     same_for_all = [F.any_value(name).alias(name) for name in ("sketch", "paths")]
@@ -112,15 +146,23 @@ def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return originals, lookup(signed.select("digest", "id"), copied, "digest").select("id", "root")
 
 
-def _with_texts(neighbours: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """The members of each neighbourhood, its root included, with their texts as ``contents``."""
-    ids = F.explode(F.array("id", "root"))
-    members = stored(neighbours.select(F.col("root").alias("group"), ids.alias("id")).distinct())
-    places = F.greatest(F.octet_length("text") / _BYTES_PER_PLACE, F.lit(1))
-    distinct_rows = lookup(texts, members, "id").distinct()
-    return distinct_rows.select(
-        "group",
-        "id",
-        F.col("text").alias("contents"),
-        F.least(places / block_size, F.lit(1)).alias("load"),
-    )
+def _signatures(forest: Forest, shingle_words: int, texts: pa.Array) -> list:
+    sets = shingle_sets(texts, shingle_words)
+    tokens = minwise_tokens([s if len(s) else np.zeros(1, s.dtype) for s in sets], ORDERS)
+    nodes = forest.paths(tokens).reshape(-1)
+    paths = list_array(np.arange(0, len(nodes) + 1, len(forest.depths)), nodes)
+    return [
+        [len(shingles) for shingles in sets],
+        [xxhash.xxh3_128_digest(shingles) for shingles in sets],
+        sketches_of(tokens),
+        list_array(np.arange(0, len(paths) + 1, forest.trees), paths),
+    ]
+
+
+def _shingle_lists(shingle_words: int, texts: pa.Array) -> list[pa.Array]:
+    sets = shingle_sets(texts, shingle_words)
+    return [list_array(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))]
+
+
+def _similar(threshold: Fraction, shingle_words: int, texts: pa.Array) -> np.ndarray:
+    return similar_sets(shingle_sets(texts, shingle_words), threshold)

@@ -30,7 +30,7 @@ from tillroll.llm.excerpts import (
     settle_copies,
 )
 from tillroll.llm.spans import SPANS, cut_spans
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import stored, stored_alone
 from tillroll.llm.text import utf8
 from tillroll.operators.joins import lookup
 
@@ -64,9 +64,7 @@ def find_repeats(
         F.xxhash64("doc_id", "text").alias("tie"),
     ]
     texts = docs.where(F.octet_length("text") >= min_bytes).select(*place, "text")
-    marked = texts.join(stored(_recurring_anchors(texts, min_bytes)), "tie")
-    excerpts = stored(_settled(marked, partial(_cut_excerpts, window=min_bytes)))
-    spans = stored(_maximal_spans(_repeated_spans(excerpts, min_bytes, group_size)))
+    spans = stored_alone(_spans_by_document, texts, min_bytes, group_size)
 
     passing = [name for name in docs.columns if name.lower() != "repeats"]
     matched = docs.select(*place, F.struct("*").alias("row")).join(spans, ["doc", "tie"], "left")
@@ -84,6 +82,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return cut_spans(found.where(~F.coalesce(is_all_repeat, F.lit(False))), "repeats")
 
 
+def _spans_by_document(texts: DataFrame, window: int, group_size: int) -> DataFrame:
+    marked = texts.join(stored(_recurring_anchors(texts, window)), "tie")
+    excerpts = stored(_settled(marked, partial(_cut_excerpts, window=window)))
+    return _maximal_spans(_repeated_spans(excerpts, window, group_size))
+
+
 def _recurring_anchors(texts: DataFrame, window: int) -> DataFrame:
     """For each ``tie``, the ``keys`` of its anchors that occur more than once in the corpus."""
 

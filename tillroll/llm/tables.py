@@ -1,12 +1,18 @@
 """The tables of a corpus folder, and the scratch tables that operators write between steps."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import files
 from tillroll.sources.catalog import table_path
 from tillroll.sources.workspace import scratch_folder, session_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_interim_tables: ContextVar[list[str]] = ContextVar("interim_tables")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a corpus folder, with whatever columns it has."""
@@ -25,4 +31,19 @@ def stored(rows: DataFrame) -> DataFrame:
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         # Small row groups keep the memory of writers and readers low, and the files splittable.
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    _interim_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_alone(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Store the result of a function, and then remove the tables that it stored on the way."""
+    interim = []
+    outer = _interim_tables.set(interim)
+    try:
+        rows = build(*arguments)
+    finally:
+        _interim_tables.reset(outer)
+    result = stored(rows)
+    for path in interim:
+        files.remove_folder(result.sparkSession, path)
+    return result
