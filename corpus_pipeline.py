@@ -14,7 +14,7 @@ from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import TOKENIZER
 from tillroll.llm.repeats import remove_repeats
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import read_table, stored_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(stage, spark, docs, sf_dir)
     return docs
