@@ -37,7 +37,7 @@ def library(definition):
 
 @pytest.fixture(scope="module")
 def forgetful_encoder(definition):
-    return TextEncoder(definition, capacity=20)
+    return TextEncoder(definition, slot_bits=4)
 
 
 def ids_of(tokenizer, text):
@@ -58,6 +58,7 @@ def test_odd_texts_are_coded_as_by_the_library(spark, name):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 5000]
     texts += [prose(draw, 2000).replace(" ", ""), prose(draw, 60_000)]
     texts += [" ".join(f"{chr(c)} a{chr(c)}. A.{chr(c)}" for c in range(0x400))]
+    texts += ["a", ".b", " ".join("q" * size + end for size in range(30) for end in "\0qz")]
     tokenizer, rows = Tokenizer.from_str(definition), list(enumerate(texts))
     docs = with_clashing_columns(documents(spark, rows), "TOKEN_IDS", "decoded")
     coded = decode_tokens(encode_texts(docs, definition), definition)

@@ -7,13 +7,20 @@ words of a corpus have been seen before, so a task remembers their ids and works
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
-from itertools import chain, islice
+from functools import partial
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
+
+from tillroll.llm.text import WHITE_SPACE, Words, word_table
+from tillroll.llm.word_cache import SLOT_BITS, WordCache
 
 # Gives the ids of each piece, packed as unsigned 32-bit numbers.
 Merger = Callable[[list[str]], list[bytes]]
@@ -34,11 +41,12 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Latin-1 letters and then ASCII punctuation: those steps cut such a word exactly between the two.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
-
-CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
+# Those steps end a piece wherever ASCII punctuation follows a letter, and they leave a run of small
+# Latin-1 letters whole and as it is.
+_LOWER_CASED = word_table(WHITE_SPACE)
+_IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+_SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,11 +63,9 @@ class TextEncoder:
     The pieces are merged by ``merge``, or else by the library's own model.
     """
 
-    def __init__(self, definition: str, merge: Merger | None = None, capacity: int = CACHED_WORDS):
+    def __init__(self, definition: str, merge: Merger | None = None, slot_bits: int = SLOT_BITS):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._merge = merge or self._merge_with_library
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._merge = merge or partial(_merge_with, self._tokenizer.model)
 
         settings = json.loads(definition)
         added = settings["added_tokens"]
@@ -70,54 +76,53 @@ class TextEncoder:
         self._added_ids = {token["content"]: array("I", [token["id"]]).tobytes() for token in added}
         longest_first = sorted(self._added_ids, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._by_words = (
-            (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-            and all(content.split() == [content] for content in self._added_ids)
-        )
+        normalizers = (settings["normalizer"] or {}).get("normalizers")
+        splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers")
+        by_words = (normalizers, splitters) == (_WORD_NORMALIZERS, _WORD_SPLITTERS)
+        self._cache = WordCache(slot_bits) if by_words else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each non-null text, packed as unsigned 32-bit numbers."""
-        if not self._by_words:
-            return self._encode_afresh(texts.to_pylist())
-        known = self._known
-        split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, self._encode_afresh([word.decode() for word in new])))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-
-        for word in new:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del known[word]
-        # The words that came last are mostly the rarest.
-        for word in list(islice(reversed(known), max(0, len(known) - self._capacity))):
-            del known[word]
-        return encoded
-
-    def _encode_afresh(self, texts: list[str]) -> list[bytes]:
-        cut = [self._pieces(text) for text in texts]
-        pieces = [piece for piece in set(chain.from_iterable(cut)) if isinstance(piece, str)]
-        ids = dict(zip(pieces, self._merge(pieces)))
-        return [b"".join(map(ids.get, parts, parts)) for parts in cut]
-
-    def _pieces(self, text: str) -> list[str | bytes]:
-        """The pieces of a text, with an added token given as its packed id."""
-        parts = self._added.split(text)
-        if self._by_words and len(parts) == 1 and (plain := _PLAIN_WORD.fullmatch(text)):
-            letters = plain[1].lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(BYTE_SPELLING)
-            return [letters, plain[2]]
+        # Every second part of a text is an added token.
+        split = [self._added.split(text) for text in texts.to_pylist()]
+        encoded = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        for parts in split:
+            parts[::2] = islice(encoded, len(parts) // 2 + 1)
+            parts[1::2] = map(self._added_ids.get, parts[1::2])
+        return [b"".join(parts) for parts in split]
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        if self._cache is None:
+            return self._encode_pieces([self._pieces(text) for text in texts])
+        words = Words.split(pa.array(texts, pa.large_string()), _LOWER_CASED)
+        is_letter = np.frombuffer(words.data.translate(_IS_LETTER), bool)
+        is_punctuation = np.frombuffer(words.data.translate(_IS_PUNCTUATION), bool)
+        words = words.cut_at(np.flatnonzero(is_letter[:-1] & is_punctuation[1:]) + 1)
+        tokens, offsets = self._cache.tokens_of(words, self._encode_words)
+        return [tokens[start:end].tobytes() for start, end in pairwise(offsets[words.offsets])]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        def pieces(word: bytes) -> list[str]:
+            if word.isalpha():
+                return [word.decode()]
+            if _SMALL_LETTERS.fullmatch(word.decode()):
+                return [word.decode("latin-1").translate(BYTE_SPELLING)]
+            return self._pieces(word.decode())
+
+        return self._encode_pieces(list(map(pieces, words)))
+
+    def _encode_pieces(self, cut: list[list[str]]) -> list[bytes]:
+        distinct = list(set(chain.from_iterable(cut)))
+        ids_of = dict(zip(distinct, self._merge(distinct))).get
+        return [b"".join(map(ids_of, pieces)) for pieces in cut]
+
+    def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        pieces = []
-        for number, part in enumerate(parts):
-            if number % 2:
-                pieces.append(self._added_ids[part])
-            elif part:
-                part = normalizer.normalize_str(part) if normalizer else part
-                pieces += [p for p, _ in splitter.pre_tokenize_str(part)] if splitter else [part]
-        return pieces
-
-    def _merge_with_library(self, pieces: list[str]) -> list[bytes]:
-        tokenize = self._tokenizer.model.tokenize
-        return [array("I", [token.id for token in tokenize(piece)]).tobytes() for piece in pieces]
+        text = normalizer.normalize_str(text) if normalizer else text
+        if splitter and text:
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+        return [text]
+
+
+def _merge_with(model: Model, pieces: list[str]) -> list[bytes]:
+    return [array("I", [token.id for token in model.tokenize(piece)]).tobytes() for piece in pieces]

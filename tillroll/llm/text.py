@@ -14,7 +14,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # An odd number without a pattern in its bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -75,7 +75,7 @@ class Words:
         blocks, lengths = eight_bytes(self.data), self.ends - self.starts
 
         def block_hashes(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            contents = blocks[positions] & _LOW_BYTES[np.minimum(remaining, 8)]
+            contents = blocks[positions] & LOW_BYTES[np.minimum(remaining, 8)]
             return mix(contents + remaining.view(np.uint64) * GOLDEN)
 
         hashes = block_hashes(self.starts, lengths)
@@ -115,8 +115,8 @@ class Words:
         """Some consecutive words of one text."""
         return self.data[self.starts[first] : self.ends[first + length - 1]].split()
 
-    def to_arrow(self) -> pa.Array:
-        """All the words as one binary column."""
-        offsets, letters = offsets_of(self.ends - self.starts), self.data.translate(None, b" ")
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+    def cut_at(self, positions: np.ndarray) -> "Words":
+        """The same words, divided before some positions that follow a byte of a word."""
+        starts, ends = (np.sort(np.append(edges, positions)) for edges in (self.starts, self.ends))
+        offsets = np.searchsorted(starts, self.text_offsets)
+        return Words(self.data, self.text_offsets, starts, ends, offsets)
