@@ -79,7 +79,8 @@ class TextEncoder:
         normalizers = (settings["normalizer"] or {}).get("normalizers")
         splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers")
         by_words = (normalizers, splitters) == (_WORD_NORMALIZERS, _WORD_SPLITTERS)
-        self._cache = WordCache(slot_bits) if by_words else None
+        largest_id = max(self._tokenizer.get_vocab().values())
+        self._cache = WordCache(largest_id, slot_bits) if by_words else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each non-null text, packed as unsigned 32-bit numbers."""

@@ -10,6 +10,7 @@ from tillroll.sources.catalog import table_path
 from tillroll.sources.workspace import scratch_folder, session_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _interim_tables: ContextVar[list[str]] = ContextVar("interim_tables")
 
@@ -28,8 +29,11 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
-        # Small row groups keep the memory of writers and readers low, and the files splittable.
+    # Small batches and row groups keep the memory of tasks low, and the files splittable.
+    with (
+        session_setting(spark, _RELEASE_SHUFFLES, "true"),
+        session_setting(spark, _ARROW_BATCH, "8m"),
+    ):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     _interim_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,10 +10,10 @@ from tillroll.llm.text import GOLDEN, LOW_BYTES, Words, eight_bytes
 # Gives the ids of each word, packed as unsigned 32-bit numbers.
 Encoder = Callable[[list[bytes]], list[bytes]]
 
-# Slots take 73 bytes each, so this is about 150 MB.
+# With ids of two bytes a slot takes 45, so this is about 90 MB.
 SLOT_BITS = 21
 
-_KEY_BLOCKS, _MOST_TOKENS = 3, 12
+_KEY_BLOCKS, _MOST_TOKENS = 3, 10
 _LONGEST_WORD = 8 * _KEY_BLOCKS - 1
 
 
@@ -23,11 +23,11 @@ class WordCache:
     A slot holds the word itself, so a hit is never false. Longer words are encoded every time.
     """
 
-    def __init__(self, slot_bits: int = SLOT_BITS):
+    def __init__(self, largest_id: int, slot_bits: int = SLOT_BITS):
         self._shift = 64 - slot_bits
         self._keys = np.zeros((1 << slot_bits, _KEY_BLOCKS), np.uint64)
         self._counts = np.zeros(1 << slot_bits, np.uint8)
-        self._tokens = np.zeros(_MOST_TOKENS << slot_bits, np.uint32)
+        self._tokens = np.zeros(_MOST_TOKENS << slot_bits, np.min_scalar_type(largest_id))
 
     def tokens_of(self, words: Words, encode: Encoder) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all the words end to end, and the offsets between the words."""
@@ -42,6 +42,7 @@ class WordCache:
         counts[missed] = [len(ids) // 4 for ids in fresh]
         offsets = offsets_of(counts)
         tokens = self._tokens.take(ranges(slots * _MOST_TOKENS, counts), mode="clip")
+        tokens = tokens.astype(np.uint32)
         tokens[ranges(offsets[missed], counts[missed])] = np.frombuffer(b"".join(fresh), np.uint32)
 
         lengths = words.ends[missed] - words.starts[missed]
