@@ -74,7 +74,8 @@ def test_bucketed_tables_meet_without_a_shuffle(spread_spark, sample_dir, tmp_pa
     assert "hashpartitioning(order_id" not in plan
 
 
-def test_lower_ranks_are_dropped_before_the_shuffle(plan_of):
+def test_lower_ranks_are_dropped_before_the_shuffle(plan_of, monkeypatch):
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: rows)
     assert re.search(r"dense_rank\(.*, 5, Partial", plan_of(shop.monthly_product_profit_rank))
 
 

@@ -8,6 +8,7 @@ from tillroll.functions.periods import month_label, month_number
 from tillroll.operators.ordering import running_totals
 from tillroll.operators.ranking import with_dense_rank
 from tillroll.shop.sales import catalogue, product_sales
+from tillroll.sources.workspace import checkpoint
 
 
 def monthly_product_profit_rank(
@@ -32,13 +33,16 @@ def monthly_product_profit_rank(
     # Wide decimals are slow to sort, so they only settle what their doubles leave tied.
     direction = F.desc_nulls_last if descending else F.asc_nulls_first
     order = [direction(F.col("profit").cast("double")), direction("profit")]
+    # Only the leaders of their own task can lead their month.
+    by_task = profits.withColumn("task", F.spark_partition_id())
+    leaders = checkpoint(with_dense_rank(by_task, "rank", ["month_year", "task"], order, top))
     # Amounts are ranked rather than products, of which any number may tie. That leaves at most
     # ``top`` rows for each month of the calendar. As a struct, a level with nulls equals itself.
     level = F.struct("month_year", "profit")
-    amounts = profits.select("month_year", "profit").distinct()
+    amounts = leaders.select("month_year", "profit").distinct()
     ranks = with_dense_rank(amounts, "rank_per_month", ["month_year"], order, top)
     return (
-        profits.withColumn("level", level)
+        leaders.select(*profits.columns, level.alias("level"))
         .join(F.broadcast(ranks.select(level.alias("level"), "rank_per_month")), "level")
         .drop("level")
         .withColumn("month_year", month_label("month_year"))
