@@ -7,19 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillroll.sources.catalog import SCHEMAS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table in a data folder."""
+    """An in-process DuckDB with a view for each table in a data folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(pattern)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(pattern)).create_view(path.stem)
     return database
 
 
