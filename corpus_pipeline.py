@@ -7,6 +7,7 @@ the last return the columns that they were given. An empty table passes through
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.abusive_words import learn_abusive_words
 from tillroll.llm.bpe import encode_and_decode
 from tillroll.llm.decontamination import decontaminate
 from tillroll.llm.encoding import tokenizer_file
@@ -14,12 +15,18 @@ from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import TOKENIZER
 from tillroll.llm.repeats import remove_repeats
-from tillroll.llm.tables import read_table, stored_alone
+from tillroll.llm.tables import has_table, read_table, stored_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, among them null and blank ones."""
-    return drop_low_quality(docs)
+    """Drop the documents that the quality classifier rejects, among them null and blank ones.
+
+    If the folder has ``labels``, the words of its toxic documents teach it to reject abuse too.
+    """
+    if not has_table(spark, sf_dir, "labels"):
+        return drop_low_quality(docs)
+    words = learn_abusive_words(docs, read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, abusive_words=words)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

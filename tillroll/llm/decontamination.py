@@ -20,7 +20,7 @@ from tillroll.llm.arrays import merge_spans
 from tillroll.llm.batches import with_text_columns
 from tillroll.llm.spans import SPANS, cut_spans
 from tillroll.llm.tables import stored
-from tillroll.llm.text import Words, word_table
+from tillroll.llm.text import NOT_ALPHANUMERIC, Words, word_table
 from tillroll.operators.ordering import running_totals
 
 WINDOW_WORDS = 10
@@ -28,7 +28,7 @@ WINDOW_WORDS = 10
 # The most benchmark text in one broadcast, whose hash set is about six times as large.
 BROADCAST_BYTES = 16 << 20
 
-_NORMALISED = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+_NORMALISED = word_table(NOT_ALPHANUMERIC)
 _FINDINGS = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, hit_items array<string>"
 
 

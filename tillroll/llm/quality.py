@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.abusive_words import NO_WORDS
 from tillroll.llm.arrays import list_array, owners, row_sums
 from tillroll.llm.batches import with_text_columns
 from tillroll.llm.quality_signals import Signals
@@ -32,6 +33,7 @@ _STEPS, _RATE, _MOMENTUM, _PENALTY = 150, 4.0, 0.95, 1e-5
 class QualityModel:
     """The estimated accuracy of each heuristic, and the scorer that their labels trained."""
 
+    abusive_words: np.ndarray
     accuracies: dict[str, float]
     weights: np.ndarray
     bias: float
@@ -39,7 +41,7 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each non-null text is good."""
-        signals = Signals(texts)
+        signals = Signals(texts, self.abusive_words)
         by_word = sum(self.weights[buckets] for buckets in signals.features(_FEATURE_BITS))
         counts = signals.words.counts
         sums = row_sums(by_word, signals.words.offsets) + _NOTIONAL_WORDS * self.typical_word
@@ -47,8 +49,10 @@ class QualityModel:
         return np.where(counts > 0, logistic(self.bias + means), 0.0)
 
 
-def fit_quality_model(docs: DataFrame, sample_size: int = 4000) -> QualityModel:
-    """Learn from the ``text`` of some rows, and from nothing else.
+def fit_quality_model(
+    docs: DataFrame, sample_size: int = 4000, abusive_words: np.ndarray = NO_WORDS
+) -> QualityModel:
+    """Learn from the ``text`` of some rows. Given :mod:`.abusive_words`, it counts abuse as junk.
 
     The accuracies rest on all rows. The scorer is trained on at most ``sample_size`` distinct whole
     texts, each reduced to its feature buckets. With nothing to learn from, it scores one half.
@@ -58,7 +62,7 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 4000) -> QualityModel:
     voted = with_text_columns(
         texts,
         ", ".join(f"{name} tinyint" for name in names),
-        lambda batch: list(Signals(batch).votes().values()),
+        lambda batch: list(Signals(batch, abusive_words).votes().values()),
         keep_text=False,
     )
     # Each heuristic has three answers at most, which bounds the number of patterns.
@@ -66,7 +70,7 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 4000) -> QualityModel:
     labeller = LabelModel.fit(patterns[:, :-1], patterns[:, -1])
 
     def examples(batch: pa.Array) -> list:
-        signals = Signals(batch)
+        signals = Signals(batch, abusive_words)
         labels = labeller.posterior(np.column_stack(list(signals.votes().values())))
         return [labels, *_sparse_features(signals)]
 
@@ -75,7 +79,7 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 4000) -> QualityModel:
     chosen = drawn.where(F.col("draw") < 1).distinct()
     featured = with_text_columns(chosen, _EXAMPLES, examples, keep_text=False)
     scorer = _train(bounded_sample(featured, F.col("draw"), sample_size))
-    return QualityModel(dict(zip(names, labeller.accuracies.tolist())), *scorer)
+    return QualityModel(abusive_words, dict(zip(names, labeller.accuracies.tolist())), *scorer)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -88,10 +92,13 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     return scored.withColumn("kept", F.col("quality") >= threshold)
 
 
-def drop_low_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, threshold: float = 0.5, abusive_words: np.ndarray = NO_WORDS
+) -> DataFrame:
     """Fit a model to the documents, and keep those that :func:`score_quality` accepts."""
     packed = docs.select("text", F.struct("*").alias("row"))
-    return score_quality(packed, fit_quality_model(docs), threshold).where("kept").select("row.*")
+    model = fit_quality_model(docs, abusive_words=abusive_words)
+    return score_quality(packed, model, threshold).where("kept").select("row.*")
 
 
 def _sparse_features(signals: Signals) -> list[pa.Array]:

@@ -1,6 +1,7 @@
 """What the quality classifier sees of a text: the votes of heuristics, and hashed features.
 
-Both rest on the shapes of words and on repetition, and so need no list for any language.
+Both rest on the shapes of words and on repetition, and so need no list for any language. Only
+abuse cannot be told that way: it is seen where a list of :mod:`.abusive_words` is given.
 """
 
 import string
@@ -9,6 +10,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
+from tillroll.llm.abusive_words import NO_WORDS, count_listed
 from tillroll.llm.arrays import mix, row_sums
 from tillroll.llm.text import GOLDEN, WHITE_SPACE, Words, word_table
 from tillroll.llm.weak_labels import BAD, GOOD
@@ -33,15 +35,20 @@ _AS_WRITTEN = word_table(WHITE_SPACE, lower=False)
 # Shares of the words say little about a text with fewer than this many.
 _FEW_WORDS = 8
 
+# Up to this share, abusive words are taken for a stray mention in a long text.
+_STRAY_SHARE = 0.002
+
 
 class Signals:
     """The words of some non-null texts, with what is known of each word."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, abusive_words: np.ndarray = NO_WORDS):
         self.words = words = Words.split(texts, _AS_WRITTEN)
         kinds = np.frombuffer(words.data.translate(_KINDS), np.uint8)
         self.kinds = np.bitwise_or.reduceat(kinds, words.starts)
         self.lengths = words.ends - words.starts
+        self.insults = count_listed(texts, abusive_words)
+        self.is_abusive = self.insults > _STRAY_SHARE * words.counts
 
     @cached_property
     def echoes(self) -> np.ndarray:
@@ -72,14 +79,15 @@ class Signals:
         shouted = self._share((kinds & _LETTER == _CAPITAL) & (self.lengths > 2))
         punctuated = self._share(is_plain & (kinds & _PUNCTUATION > 0))
         echoes, recurs = self._share(self.echoes), self._share(self.recurs)
-        enough, varied = counts >= _FEW_WORDS, (recurs < 0.5) & (echoes < 0.3)
+        enough = counts >= _FEW_WORDS
+        sound = (recurs < 0.5) & (echoes < 0.3) & ~self.is_abusive
         return {
-            "plain_words": _vote(good=(plain > 0.8) & varied, bad=plain < 0.6),
+            "plain_words": _vote(good=(plain > 0.8) & sound, bad=plain < 0.6),
             "function_words": _vote(
-                good=(short > 0.15) & (symbols < 0.1) & varied, bad=enough & (short < 0.04)
+                good=(short > 0.15) & (symbols < 0.1) & sound, bad=enough & (short < 0.04)
             ),
             "sentences": _vote(
-                good=(punctuated > 0.03) & (plain > 0.8) & varied,
+                good=(punctuated > 0.03) & (plain > 0.8) & sound,
                 bad=(counts >= 10 * _FEW_WORDS) & (punctuated < 0.01),
             ),
             "symbols": _vote(bad=symbols > 0.25),
@@ -87,14 +95,18 @@ class Signals:
             "shouting": _vote(bad=shouted > 0.4),
             "echoes": _vote(bad=echoes > 0.3),
             "loops": _vote(bad=recurs > 0.6),
+            "any_insult": _vote(bad=self.insults > 0),
+            "several_insults": _vote(bad=self.insults > 1),
+            "dense_insults": _vote(bad=self.is_abusive),
         }
 
     def features(self, bits: int) -> list[np.ndarray]:
         """For each kind of feature, the bucket below ``2 ** bits`` that each word falls into."""
         kinds = self.kinds.astype(np.uint64)
         shapes = kinds << 4 | np.minimum(self.lengths, 15).view(np.uint64)
-        repetition = kinds << 2 | self.echoes.view(np.uint8) << 1 | self.recurs
-        keys = [self.words.hashes, shapes, self._previous(kinds) << 8 | kinds, repetition]
+        in_abuse = self.is_abusive.astype(np.uint64)[self.words.texts]
+        context = in_abuse << 8 | kinds << 2 | self.echoes.view(np.uint8) << 1 | self.recurs
+        keys = [self.words.hashes, shapes, self._previous(kinds) << 8 | kinds, context]
         return [
             ((key + (kind << 32)) * GOLDEN >> (64 - bits)).view(np.int64)
             for kind, key in enumerate(keys, 1)

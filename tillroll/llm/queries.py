@@ -7,6 +7,7 @@ of it, by which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.abusive_words import NO_WORDS, learn_abusive_words
 from tillroll.llm.bpe import encode_and_decode
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.encoding import tokenizer_file
@@ -104,10 +105,16 @@ def token_round_trip(
     )
 
 
-def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what good text looks like from heuristics, and score every document."""
-    docs = _texts(spark, data_dir)
-    return score_quality(docs, fit_quality_model(docs)).select("doc_id", "quality", "kept")
+def document_quality(spark: SparkSession, data_dir: str, reject_abuse: bool = False) -> DataFrame:
+    """Learn what good text looks like from heuristics, and score every document.
+
+    With ``reject_abuse``, the words that mark the toxic documents of ``labels`` count against it.
+    """
+    docs, words = _texts(spark, data_dir), NO_WORDS
+    if reject_abuse:
+        words = learn_abusive_words(docs, read_table(spark, data_dir, "labels"))
+    model = fit_quality_model(docs, abusive_words=words)
+    return score_quality(docs, model).select("doc_id", "quality", "kept")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

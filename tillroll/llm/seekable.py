@@ -69,7 +69,7 @@ class FrameReader:
         table = self._bytes(table_end - count * _ENTRY_BYTES, count * _ENTRY_BYTES)
         stored, sizes, self._checksums = np.frombuffer(table, "<u4").reshape(-1, 3).astype(int).T
         self._offsets, self.sizes = offsets_of(stored), sizes[:-1]
-        sealed = self._stored(count - 1)[_HEADER_BYTES :]
+        sealed = self._stored(count - 1)[_HEADER_BYTES:]
         self.label = sealed[:-8]
         if xxhash.xxh64_digest(self.label) != sealed[-8:]:
             raise CorruptFileError("The label fails its checksum")

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a corpus folder holds a table."""
+    return bool(files.list_names(spark, table_path(data_dir, name)))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to a new table in the session's shared folder, and read them back.
 

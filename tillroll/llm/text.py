@@ -10,6 +10,7 @@ from tillroll.llm.arrays import mix, offsets_of, owners, ranges
 
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # An odd number without a pattern in its bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

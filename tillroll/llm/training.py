@@ -13,13 +13,18 @@ def uniform(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_HASH_RANGE)) / _HASH_RANGE
 
 
-def bounded_sample(rows: DataFrame, draw: Column, size: int) -> pa.Table:
+def drawn_rows(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     """At most ``size`` rows, in order of ``draw``: those for which it is below 1.
 
     The caller scales the draw so that about ``size`` pass, and no task sends more than its share.
     """
     drawn = rows.withColumn("_draw", draw).where(F.col("_draw") < 1)
-    return drawn.orderBy("_draw", *rows.columns).limit(size).drop("_draw").toArrow()
+    return drawn.orderBy("_draw", *rows.columns).limit(size).drop("_draw")
+
+
+def bounded_sample(rows: DataFrame, draw: Column, size: int) -> pa.Table:
+    """The :func:`drawn_rows` as a local table."""
+    return drawn_rows(rows, draw, size).toArrow()
 
 
 class Adam:
