@@ -56,6 +56,28 @@ def test_the_other_words_of_a_much_copied_text_are_not_listed(spread_spark, spre
     assert count_listed(pa.array([*INSULTS, innocent, ""]), words).tolist() == [1, 1, 1, 0, 0]
 
 
+def test_heavily_edited_copies_count_as_one_text(spark, frame):
+    draw = random.Random(35)
+    viral = insulting(draw, INSULTS[0], words=200)
+    flagged = [insulting(draw, INSULTS[0]) for _ in range(20)]
+    flagged += [viral] + [edited(draw, viral, 25) for _ in range(30)]
+    texts = flagged + [prose(draw, 100) for _ in range(200)]
+    labels = [(doc_id, int(doc_id < len(flagged))) for doc_id in range(len(texts))]
+    words = learn_abusive_words(documents(spark, enumerate(texts)), frame(LABELS, labels))
+    assert len(words) == count_listed(pa.array(INSULTS[:1]), words)[0] == 1
+
+
+def test_insults_that_only_occur_beside_a_commoner_one_are_listed(spark, frame):
+    draw = random.Random(33)
+    companions = [*INSULTS[1:], ""] * 15
+    flagged = [f"{insulting(draw, INSULTS[0])} {companion}" for companion in companions]
+    texts = flagged + [prose(draw, 100) for _ in range(200)]
+    labels = [(doc_id, int(doc_id < len(flagged))) for doc_id in range(len(texts))]
+    words = learn_abusive_words(documents(spark, enumerate(texts)), frame(LABELS, labels))
+    assert len(words) == len(INSULTS)
+    assert count_listed(pa.array(INSULTS), words).tolist() == [1, 1, 1]
+
+
 @pytest.mark.parametrize("flags", [[], [0], [1], [None], [1, 0, 0, 0, 0, 0, 0]])
 def test_labels_that_say_nothing_of_the_words_list_none(spark, frame, flags):
     draw = random.Random(31)

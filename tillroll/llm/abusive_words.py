@@ -1,9 +1,8 @@
 """The word list behind the quality classifier's heuristics for abuse, learnt from moderation.
 
-A word is a candidate if nearly all the moderated texts that hold it were flagged, and too many of
-them for chance. Each flagged document nominates its one best candidate, and in a run-off chooses
-the most often nominated of its words. So the innocent rare words of a much-copied abusive text stay
-off the list, although only flagged texts hold them.
+A word is listed if nearly all the moderated texts that hold it were flagged, and too many of them
+for chance. Exact and near copies with the same verdict count as one text. So the innocent rare
+words of a much-copied abusive text stay off the list, although only flagged texts hold them.
 
 Words are runs of letters and digits with A-Z in lower case, and are known by a 64-bit hash.
 """
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import list_array, offsets_of, row_sums
 from tillroll.llm.batches import numbers, with_text_columns
+from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.tables import stored, stored_alone
 from tillroll.llm.text import NOT_ALPHANUMERIC, Words, word_table
 from tillroll.llm.training import drawn_rows, uniform
@@ -27,14 +27,18 @@ NO_WORDS = np.zeros(0, np.int64)
 
 _NORMALISED = word_table(NOT_ALPHANUMERIC)
 
+# A copy with every sixth word replaced still holds most rare words of its original. So copies are
+# recognised more loosely here than for removal, with shallow trees, which suit a low threshold.
+_COPIES = {"threshold": 0.5, "shingle_words": 2, "miss_chance": 1e-3, "depths": (3,)}
+
 
 def learn_abusive_words(
     docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, min_precision: float = 0.9
 ) -> np.ndarray:
     """The sorted hashes of the words that mark the documents which ``labels`` calls ``toxic``.
 
-    It learns from the whole texts of at most ``sample_size`` labelled ids, and so lists at most
-    that many words. Of the texts that hold a listed word, ``min_precision`` or more were flagged.
+    It learns from the whole texts of at most ``sample_size`` labelled ids. Of the texts that hold
+    a listed word, ``min_precision`` or more were flagged, with copies counted once.
     A label with a null, or without a document, is passed over; an id is flagged if any of its
     labels is. Unless there are both flagged and other texts, the list is empty.
     """
@@ -42,7 +46,7 @@ def learn_abusive_words(
     verdicts = verdicts.groupBy("doc_id").agg(F.bool_or("toxic").alias("flagged"))
     sample = drawn_rows(verdicts, uniform("doc_id") * verdicts.count() / sample_size, sample_size)
     moderated = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    (words,) = numbers(stored_alone(_elected, moderated, min_precision).toArrow(), "word")
+    (words,) = numbers(stored_alone(_listed, moderated, min_precision).toArrow(), "word")
     return np.sort(words)
 
 
@@ -55,20 +59,14 @@ def count_listed(texts: pa.Array, listed: np.ndarray) -> np.ndarray:
     return row_sums(listed.take(listed.searchsorted(hashes), mode="clip") == hashes, words.offsets)
 
 
-def _elected(moderated: DataFrame, min_precision: float) -> DataFrame:
-    worded = with_text_columns(moderated, "words array<bigint>", _distinct_words, keep_text=False)
-    held = stored(worded).select("doc_id", "flagged", F.explode("words").alias("word"))
+def _listed(moderated: DataFrame, min_precision: float) -> DataFrame:
+    moderated = stored(moderated)
+    groups = near_duplicate_groups(moderated, **_COPIES).select("doc_id", "component_id")
+    grouped = moderated.join(F.broadcast(groups.distinct()), "doc_id")
+    worded = with_text_columns(grouped, "words array<bigint>", _distinct_words, keep_text=False)
+    held = worded.select("component_id", "flagged", F.explode("words").alias("word")).distinct()
     counts = held.groupBy("word").agg(F.count_if("flagged").alias("hits"), F.count("*").alias("n"))
-    candidates = stored(_candidates(stored(counts), min_precision))
-    ballots = stored(lookup(held.where("flagged"), candidates, "word"))
-    nominees = stored(_tally(ballots, "precision", "hits"))
-    return _tally(lookup(ballots, nominees, "word"), "votes").select("word")
-
-
-def _tally(ballots: DataFrame, *merits: str) -> DataFrame:
-    """Each word's ``votes``, if every document votes for its word of the greatest merits."""
-    choices = ballots.groupBy("doc_id").agg(F.max(F.struct(*merits, "word")).word.alias("word"))
-    return choices.groupBy("word").agg(F.count("*").alias("votes"))
+    return _candidates(stored(counts), min_precision).select("word")
 
 
 def _candidates(counts: DataFrame, min_precision: float) -> DataFrame:
