@@ -13,7 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, w
 from tests.tables import make_frame
 from tillroll.llm.abusive_words import count_listed, learn_abusive_words
 from tillroll.llm.quality import drop_low_quality
+from tillroll.llm.quality_signals import Signals
 from tillroll.llm.tables import read_table
+from tillroll.llm.text import NOT_ALPHANUMERIC, Words, word_table
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -98,3 +100,23 @@ def test_the_quality_stage_drops_abuse_but_not_a_stray_mention(lossy_spark, tmp_
     docs = documents(lossy_spark, (clean | abusive).items())
     assert_rows(corpus_pipeline.filter_quality(lossy_spark, docs, str(tmp_path)), clean.items())
     assert_rows(corpus_pipeline.filter_quality(lossy_spark, docs.limit(0), str(tmp_path)), [])
+
+
+def test_one_abusive_paragraph_condemns_a_very_long_text(spark):
+    draw = random.Random(34)
+    words = np.sort(Words.split(pa.array(INSULTS), word_table(NOT_ALPHANUMERIC)).hashes.view("i8"))
+
+    def insults_at(*places: int) -> str:
+        plain = prose(draw, 5000).split()
+        return " ".join(INSULTS[0] if at in places else word for at, word in enumerate(plain))
+
+    spacings = [(250, 400, 549), (250, 400, 550), (4998, 4999), (0, 1), (4997, 4998, 4999)]
+    signals = Signals(pa.array(["", *(insults_at(*places) for places in spacings)]), words)
+    assert signals.is_abusive.tolist() == [False, True, False, False, False, True]
+
+    clean = [prose(draw, 100) for _ in range(200)] + [insults_at(0, 2000, 4000)]
+    abusive = [insulting(draw, insult) for insult in INSULTS * 10]
+    paragraph = insulting(draw, INSULTS[1], times=40)
+    abusive.append(f"{prose(draw, 10_000)}\n\n{paragraph}\n\n{prose(draw, 10_000)}")
+    kept = drop_low_quality(documents(spark, enumerate(clean + abusive)), abusive_words=words)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import list_array, offsets_of, row_sums
+from tillroll.llm.arrays import list_array, offsets_of
 from tillroll.llm.batches import numbers, with_text_columns
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.tables import stored, stored_alone
@@ -52,11 +52,18 @@ def learn_abusive_words(
 
 def count_listed(texts: pa.Array, listed: np.ndarray) -> np.ndarray:
     """How many words of each non-null text are on a sorted list of hashes."""
+    return np.bincount(find_listed(texts, listed)[0], minlength=len(texts))
+
+
+def find_listed(texts: pa.Array, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of a listed word, in order: its text, and its place among that text's words."""
     if not len(listed):
-        return np.zeros(len(texts))
+        return np.zeros(0, np.intp), np.zeros(0, np.intp)
     words = Words.split(texts, _NORMALISED)
     hashes = words.hashes.view(np.int64)
-    return row_sums(listed.take(listed.searchsorted(hashes), mode="clip") == hashes, words.offsets)
+    found = np.flatnonzero(listed.take(listed.searchsorted(hashes), mode="clip") == hashes)
+    holders = words.offsets.searchsorted(found, side="right") - 1
+    return holders, found - words.offsets[holders]
 
 
 def _listed(moderated: DataFrame, min_precision: float) -> DataFrame:

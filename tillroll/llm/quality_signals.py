@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.abusive_words import NO_WORDS, count_listed
+from tillroll.llm.abusive_words import NO_WORDS, find_listed
 from tillroll.llm.arrays import mix, row_sums
 from tillroll.llm.text import GOLDEN, WHITE_SPACE, Words, word_table
 from tillroll.llm.weak_labels import BAD, GOOD
@@ -38,6 +38,9 @@ _FEW_WORDS = 8
 # Up to this share, abusive words are taken for a stray mention in a long text.
 _STRAY_SHARE = 0.002
 
+# So many of them within so many consecutive words are no stray mention, however long the text is.
+_PASSAGE_INSULTS, _PASSAGE_WORDS = 3, 300
+
 
 class Signals:
     """The words of some non-null texts, with what is known of each word."""
@@ -47,8 +50,10 @@ class Signals:
         kinds = np.frombuffer(words.data.translate(_KINDS), np.uint8)
         self.kinds = np.bitwise_or.reduceat(kinds, words.starts)
         self.lengths = words.ends - words.starts
-        self.insults = count_listed(texts, abusive_words)
+        holders, places = find_listed(texts, abusive_words)
+        self.insults = np.bincount(holders, minlength=len(texts))
         self.is_abusive = self.insults > _STRAY_SHARE * words.counts
+        self.is_abusive[_with_abusive_passage(holders, places)] = True
 
     @cached_property
     def echoes(self) -> np.ndarray:
@@ -121,5 +126,12 @@ class Signals:
         return previous
 
 
+def _with_abusive_passage(holders: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The texts in which some window of words, wherever it starts, holds several insults."""
+    later = _PASSAGE_INSULTS - 1
+    are_close = places[later:] - places[:-later] < _PASSAGE_WORDS
+    return holders[later:][are_close & (holders[later:] == holders[:-later])]
+
+
 def _vote(bad: np.ndarray, good: np.ndarray | bool = False) -> np.ndarray:
     return (GOOD * good + BAD * bad).astype(np.int8)
