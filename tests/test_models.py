@@ -14,7 +14,7 @@ from tests.tables import deliver, store_line
 from tillroll.defaults import CUTOFF
 from tillroll.models import lifetime_value, queries, recommendations, repeat_purchase
 from tillroll.models.history import purchase_days
-from tillroll.models.product_model import COMPANIONS, ProductModel
+from tillroll.models.product_model import ProductModel
 from tillroll.models.storage import load_model
 from tillroll.sources.catalog import (
     CUSTOMERS,
@@ -138,7 +138,6 @@ def test_offers_equal_scoring_the_whole_catalogue(spark, tmp_path):
         lift = shared * len(history) / (baskets[own] * baskets[other])
         if shared > 2 and lift >= 3:
             affinity[own][other] = shared / baskets[own] * ((1 - 1 / lift) * (1 - 2 / shared))
-    affinity = {own: dict(Counter(of).most_common(COMPANIONS)) for own, of in affinity.items()}
 
     buyers = Counter(product for owned in history.values() for product in owned & category.keys())
     in_category = Counter(category[product] for product in buyers.elements())
@@ -169,6 +168,20 @@ def test_offers_equal_scoring_the_whole_catalogue(spark, tmp_path):
     assert_rows(saved, [(140, 142, affinity[140][142])])
 
 
+def test_the_weakest_of_many_companions_can_be_the_best_offer(spark, tmp_path):
+    # Products 0 to 29 sell as a set, and user 4 lacks only the last, which is thus the weakest.
+    history = {user: range(30) for user in range(4)} | {4: range(29)}
+    history |= {user: [100 + user % 5] for user in range(5, 55)}
+    bought = [(user, product) for user, owned in history.items() for product in owned]
+    deliver(tmp_path, ORDERS, "order_id user_id", [(user, user) for user in history])
+    deliver(tmp_path, ITEMS, "order_id product_id", bought)
+    deliver(tmp_path, PRODUCTS, "id category", {(product, "Kites") for _, product in bought})
+    output = str(tmp_path / "model")
+    offers = queries.product_recommendations(spark, str(tmp_path), output)
+    assert_rows(offers.where("user_id = 4 AND rank = 1").select("product_id"), [(29,)])
+    assert ProductModel.load(spark, output).companions.count() == 30 * 29
+
+
 def test_offers_beat_best_sellers_after_the_tuning_period(spark, sample_dir):
     # The prior and the pull were chosen on orders from before the cutoff.
     ranks = queries.recommendation_backtest(spark, sample_dir, CUTOFF).collect()

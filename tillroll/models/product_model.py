@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
@@ -14,9 +14,6 @@ from tillroll.sources.workspace import checkpoint, sized_checkpoint
 
 OVERALL = "overall"
 
-# The model knows this many companions of a product: those with the greatest affinity.
-COMPANIONS = 20
-
 # Rare pairs meet by chance. So this many of a pair's baskets are not believed, and neither is a
 # pair that meets less than this many times as often as independent products would.
 _CHANCE_BASKETS = 2
@@ -89,10 +86,4 @@ def _companions(items: DataFrame) -> DataFrame:
         )
         for own, other in ("ab", "ba")
     ]
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("affinity"), "companion_id")
-    return (
-        pairs.select(F.inline(F.array(*directions)))
-        .withColumn("nth", F.row_number().over(closest_first))
-        .where(F.col("nth") <= COMPANIONS)
-        .drop("nth")
-    )
+    return pairs.select(F.inline(F.array(*directions)))
