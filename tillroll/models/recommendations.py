@@ -11,7 +11,8 @@ the companions of what they own. Every product of a history counts, however long
 The best offers are exact, yet no buyer is scored against the catalogue. Apart from companions, the
 order within a category is that of popularity, and so it is across all categories in which the buyer
 has bought nothing. The best ``k`` are thus among the companions, and the first ``k`` unbought
-products of the overall chart and of the charts of the buyer's own categories.
+products of the overall chart and of the charts of the buyer's own categories. Those from the charts
+set a bar, and only the companions that could reach it are weighed.
 """
 
 from datetime import date
@@ -19,10 +20,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.models.contenders import contending_companions
 from tillroll.models.product_model import OVERALL, ProductModel
 from tillroll.operators.joins import lookup
+from tillroll.operators.partitions import task_count
 from tillroll.operators.time_ranges import created_within
-from tillroll.sources.workspace import checkpoint, sized_checkpoint
+from tillroll.sources.workspace import checkpoint, releasing_shuffles, sized_checkpoint
 
 # Everyone's taste weighs as much as this many products of a buyer's own history. The best value
 # depends on the shop, and can be found with backtest().
@@ -65,19 +68,19 @@ def recommend(
     ``bought`` is a checkpoint of :func:`bought_products`. Offers have a ``rank`` from 1, and their
     weight as ``score``. A buyer gets fewer only if the catalogue has run out.
     """
-    charts = model.charts
-    owned = lookup(bought, charts.select("product_id", *_ENTRY), "product_id").drop("product_id")
-    shelves = checkpoint(_shelves(owned, orders.select("user_id").dropna()))
-
-    tops = sized_checkpoint(charts.where(F.col("place") < _TOP_PLACES))
-    candidates = lookup(_open_top_places(shelves, count), tops, _ENTRY)
-    crowded = shelves.where(_TOP_PLACES - F.bit_count("top_owned") < count)
-    if not crowded.isEmpty():
-        lower = checkpoint(_open_lower_places(owned, sized_checkpoint(crowded), count))
-        candidates = candidates.unionByName(lookup(lower, charts, _ENTRY))
-    from_charts = _weighed(candidates.withColumn("affinity", F.lit(0.0)), prior, pull)
-    companions = _ranked(_weighed(_companions(bought, shelves, model), prior, pull), count)
-    return _best_offers(from_charts.unionByName(companions.drop("rank")), count, prior)
+    with releasing_shuffles(bought.sparkSession):
+        entries = model.charts.select("product_id", *_ENTRY)
+        owned = lookup(bought, entries, "product_id").drop("product_id")
+        shelves = checkpoint(_shelves(owned, orders.select("user_id").dropna()))
+        from_charts = checkpoint(_chart_offers(owned, shelves, model.charts, count, prior))
+        last = from_charts.where(F.col("rank") == count)
+        bars = last.select("user_id", F.col("weight").alias("bar"))
+        drawn = checkpoint(contending_companions(bought, bars, model, prior, pull))
+    companions = _ranked(_weighed(_shelved(drawn, shelves, model.charts), prior, pull), count)
+    tasks = task_count(from_charts, drawn)
+    offers = _best_offers(from_charts.unionByName(companions).repartition(tasks, "user_id"), count)
+    score = F.col("weight") / (F.col("owned") + prior)
+    return offers.select("user_id", "rank", "product_id", "category", score.alias("score"))
 
 
 def backtest(
@@ -123,6 +126,25 @@ def _shelves(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
+def _chart_offers(
+    owned: DataFrame, shelves: DataFrame, charts: DataFrame, count: int, prior: float
+) -> DataFrame:
+    """Each buyer's best offers from the tops of the charts and, ranked apart, from below them."""
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return _best_offers(_weighed(candidates.withColumn("affinity", F.lit(0)), prior, 0), count)
+
+    tops = sized_checkpoint(charts.where(F.col("place") < _TOP_PLACES))
+    # Shelves are far fewer than their open places, so they are what is shuffled by buyer.
+    by_buyer = shelves.repartition(task_count(shelves, times=count), "user_id")
+    offers = best(lookup(_open_top_places(by_buyer, count), tops, _ENTRY))
+    crowded = shelves.where(_TOP_PLACES - F.bit_count("top_owned") < count)
+    if crowded.isEmpty():
+        return offers
+    lower = checkpoint(_open_lower_places(owned, sized_checkpoint(crowded), count))
+    return offers.unionByName(best(lookup(lower, charts, _ENTRY)))
+
+
 def _open_top_places(shelves: DataFrame, count: int) -> DataFrame:
     """The first ``count`` places that are not owned, as far as the top of the chart has them."""
     last_needed = F.least(F.bit_count("top_owned") + count, F.lit(_TOP_PLACES)) - 1
@@ -153,15 +175,9 @@ def _open_lower_places(owned: DataFrame, shelves: DataFrame, count: int) -> Data
     )
 
 
-def _companions(bought: DataFrame, shelves: DataFrame, model: ProductModel) -> DataFrame:
-    """The unbought companions of each buyer's products, with their summed ``affinity``."""
-    drawn = checkpoint(
-        lookup(bought, model.companions, "product_id")
-        .groupBy("user_id", F.col("companion_id").alias("product_id"))
-        .agg(F.sum("affinity").alias("affinity"))
-        .join(bought, ["user_id", "product_id"], "left_anti")
-    )
-    listed = lookup(drawn, model.charts.where(F.col("chart") != OVERALL), "product_id")
+def _shelved(drawn: DataFrame, shelves: DataFrame, charts: DataFrame) -> DataFrame:
+    """Add to buyers' companions the entry in their category's chart, and how much is ``owned``."""
+    listed = lookup(drawn, charts.where(F.col("chart") != OVERALL), "product_id")
     return lookup(listed, shelves, _SHELF, "left").fillna({"owned": 0})
 
 
@@ -180,13 +196,14 @@ def _ranked(candidates: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("rank") <= count)
 
 
-def _best_offers(candidates: DataFrame, count: int, prior: float) -> DataFrame:
-    """Score and rank the candidates, of which a buyer has a few for each of their charts."""
-    history = F.max("owned").over(Window.partitionBy("user_id"))
-    scored = (
-        candidates.repartition("user_id")
-        .groupBy("user_id", "product_id", "category")
+def _best_offers(candidates: DataFrame, count: int) -> DataFrame:
+    """Rank the candidates, of which a buyer has a few for each of their charts.
+
+    ``owned`` becomes the buyer's highest, which is that of the overall chart.
+    """
+    merged = (
+        candidates.groupBy("user_id", "product_id", "category")
         .agg(F.max("weight").alias("weight"), F.max("owned").alias("owned"))
-        .withColumn("score", F.col("weight") / (history + prior))
+        .withColumn("owned", F.max("owned").over(Window.partitionBy("user_id")))
     )
-    return _ranked(scored, count).select("user_id", "rank", "product_id", "category", "score")
+    return _ranked(merged, count)

@@ -5,13 +5,14 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,6 +61,14 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, previous)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark drop each step's shuffle files as it ends, for a block that hands on checkpoints.
+
+    They otherwise stay until the next garbage collection, and those of a long job pile up.
+    """
+    return session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, for a result that is read again."""
     spark = rows.sparkSession
