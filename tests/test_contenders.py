@@ -53,6 +53,15 @@ def test_buyers_of_a_best_seller_do_not_meet_all_its_companions(spark, tmp_path,
     assert max(checkpointed) < 5 * items
 
 
+def test_a_backtest_does_not_list_all_companions_either(spark, tmp_path, checkpointed):
+    items = deliver_best_seller(tmp_path)
+    deliver(tmp_path, ORDERS, "order_id user_id created_at", [(9000, 0, "2023-08-01")])
+    deliver(tmp_path, ITEMS, "order_id product_id", [(9000, 2)])
+    ranks = queries.recommendation_backtest(spark, str(tmp_path))
+    assert_rows(ranks.drop("hit_rate"), [(rank, 1, int(rank == 2)) for rank in range(1, 6)])
+    assert max(checkpointed) < 5 * items
+
+
 @pytest.mark.parametrize(("prior", "pull"), [(30.0, 0.3), (1.0, 2.0)])
 def test_weak_links_count_as_if_all_were_followed(spread_frame, prior, pull):
     draw = random.Random(1)

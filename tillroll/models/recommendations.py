@@ -98,10 +98,11 @@ def backtest(
     """
     earlier = created_within(orders, None, cutoff)
     their_items = lookup(items, earlier.select("order_id").distinct(), "order_id", "left_semi")
-    bought = checkpoint(bought_products(earlier, items))
-    model = ProductModel.learn(bought, their_items, products)
+    with releasing_shuffles(orders.sparkSession):
+        bought = checkpoint(bought_products(earlier, items))
+        model = ProductModel.learn(bought, their_items, products)
+        later = checkpoint(bought_products(created_within(orders, cutoff, None), items))
     offers = recommend(earlier, bought, model, count, prior, pull)
-    later = checkpoint(bought_products(created_within(orders, cutoff, None), items))
     return (
         offers.join(later.select("user_id").distinct(), "user_id")
         .join(later.withColumn("is_hit", F.lit(True)), ["user_id", "product_id"], "left")
