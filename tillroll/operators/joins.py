@@ -10,6 +10,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.partitions import task_count
+
 # Hot keys are spotted among this fraction of the rows. It decides only how the work is spread.
 _PROBE_FRACTION = 0.01
 
@@ -96,15 +98,19 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     return left.join(right, keys).drop("_left_salt", "_right_salt")
 
 
-def partition_unless_hot(rows: DataFrame, key: str, probe: KeyProbe | None = None) -> DataFrame:
+def partition_unless_hot(
+    rows: DataFrame, key: str, probe: KeyProbe | None = None, tasks: int | None = None
+) -> DataFrame:
     """Prepare rows that will be grouped by ``key`` and more, and then joined on ``key`` alone.
 
     Partitioned by the key, they need one shuffle for both steps. If a key is hot they are left as
     they are, so that the grouping shrinks that key before any shuffle gathers it.
+
+    ``tasks`` defaults to enough for the probed table. Give both sides of the join the same number.
     """
     probe = probe or KeyProbe(rows, key)
     if _is_small(probe.table.select(key)) or probe.is_hot(key) is None:
-        return rows.repartition(key)
+        return rows.repartition(tasks or task_count(probe.table), key)
     return rows
 
 

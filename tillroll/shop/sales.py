@@ -72,13 +72,13 @@ def valued_orders(orders: DataFrame, items: DataFrame, how: str = "left") -> Dat
     return lookup(rows, order_totals(items).drop("priced_items"), "order_id", how).distinct()
 
 
-def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+def order_categories(items: DataFrame, products: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per ``order_id`` and ``category``: the ``revenue`` and ``cost`` of its catalogue items."""
     lines = items.select("order_id", "product_id", "sale_price").dropna(subset="order_id")
     probe = KeyProbe(lines, "product_id", "order_id")
     return (
         lookup(lines, catalogue(products, "category", "cost"), "product_id", probe=probe)
-        .transform(partition_unless_hot, "order_id", probe)
+        .transform(partition_unless_hot, "order_id", probe, tasks)
         .groupBy("order_id", "category")
         .agg(F.sum("sale_price").alias("revenue"), F.sum("cost").alias("cost"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.periods import trailing_months, wall_clock, within
 from tillroll.operators.joins import KeyProbe, lookup
+from tillroll.operators.partitions import task_count
 from tillroll.operators.ranking import with_dense_rank
 from tillroll.operators.time_ranges import created_within
 from tillroll.shop.sales import order_categories
@@ -60,8 +61,9 @@ def top_categories_by_gender_age(
     placed = orders.select("order_id", "user_id")
     probe = KeyProbe(placed, "user_id", "order_id")
     buyers = lookup(placed, audience, "user_id", probe=probe).distinct()
+    sales = order_categories(items, products, task_count(items, orders))
     totals = (
-        lookup(buyers, order_categories(items, products), "order_id", probe=probe)
+        lookup(buyers, sales, "order_id", probe=probe)
         .groupBy("gender", "age_band", "category")
         .agg(sum_or_zero("revenue").alias("revenue"), F.count_distinct("user_id").alias("buyers"))
     )
