@@ -16,6 +16,9 @@ from tillroll.sources.catalog import ITEMS, ORDERS, read_tables
     ("name", "tables"),
     [
         ("top_categories_by_gender_age", [ITEMS, ORDERS]),
+        ("category_monthly_metrics", [ITEMS, ORDERS]),
+        ("monthly_revenue_reconciliation", [ITEMS, ORDERS]),
+        ("order_item_count_mismatches", [ITEMS, ORDERS]),
     ],
 )
 def test_tasks_follow_the_number_of_rows(spark, tmp_path, name, tables):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.periods import month_label, month_number
-from tillroll.operators.joins import partition_unless_hot
+from tillroll.operators.joins import KeyProbe, partition_unless_hot
+from tillroll.operators.partitions import task_count
 from tillroll.shop.sales import order_months, order_totals, product_sales, with_product
 
 
@@ -59,12 +60,15 @@ def order_item_count_mismatches(orders: DataFrame, items: DataFrame) -> DataFram
     ``problem`` is ``no_order``, ``not_stated``, ``items_missing`` or ``items_extra``. An order with
     several rows is held to the largest count that they state.
     """
-    stated = orders.groupBy("order_id").agg(
-        F.max("num_of_item").alias("stated_items"), F.lit(True).alias("ordered")
+    tasks = task_count(items, orders)
+    stated = (
+        partition_unless_hot(orders, "order_id", tasks=tasks)
+        .groupBy("order_id")
+        .agg(F.max("num_of_item").alias("stated_items"), F.lit(True).alias("ordered"))
     )
     found = (
         items.where(F.col("order_id").isNotNull())
-        .transform(partition_unless_hot, "order_id")
+        .transform(partition_unless_hot, "order_id", tasks=tasks)
         .groupBy("order_id")
         .agg(F.count_distinct("id").alias("found_items"))
     )
@@ -94,11 +98,13 @@ def monthly_revenue_reconciliation(
     by_item = product_sales(items, products, month_number("created_at")).select(
         F.col("period").alias("month"), F.col("revenue").alias("by_item_time")
     )
-    listed = with_product(items.select("order_id", "product_id", "sale_price"), products)
+    lines = items.select("order_id", "product_id", "sale_price").dropna(subset="order_id")
+    probe, tasks = KeyProbe(lines, "order_id"), task_count(items, orders)
+    listed = partition_unless_hot(with_product(lines, products), "order_id", probe, tasks)
     value = F.col("order_value")
     by_order = (
         order_totals(listed)
-        .join(order_months(orders), "order_id")
+        .join(order_months(orders, tasks), "order_id")
         .select(
             "month",
             value.alias("by_order_time"),

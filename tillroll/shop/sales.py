@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_number
 from tillroll.operators.joins import KeyProbe, lookup, partition_unless_hot
+from tillroll.operators.partitions import task_count
 
 
 def catalogue(products: DataFrame, *columns: str) -> DataFrame:
@@ -84,10 +85,10 @@ def order_categories(items: DataFrame, products: DataFrame, tasks: int | None =
     )
 
 
-def order_months(orders: DataFrame) -> DataFrame:
+def order_months(orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per ``order_id`` and ``month``: its ``order_rows``, and their summed ``stated_items``."""
     return (
-        partition_unless_hot(orders, "order_id")
+        partition_unless_hot(orders, "order_id", tasks=tasks)
         .groupBy("order_id", month_number("created_at").alias("month"))
         .agg(F.count("*").alias("order_rows"), F.sum("num_of_item").alias("stated_items"))
     )
@@ -101,9 +102,10 @@ def category_months(
     An item counts ``weight`` times in every month in which its order has a row. The weight may use
     the columns of :func:`order_months`.
     """
+    tasks = task_count(items, orders)
     return (
-        order_categories(items, products)
-        .join(order_months(orders), "order_id")
+        order_categories(items, products, tasks)
+        .join(order_months(orders, tasks), "order_id")
         .groupBy("month", "category")
         .agg(
             F.sum(F.col("revenue") * weight).alias("revenue"),
