@@ -19,6 +19,7 @@ from tillroll.sources.catalog import ITEMS, ORDERS, read_tables
         ("category_monthly_metrics", [ITEMS, ORDERS]),
         ("monthly_revenue_reconciliation", [ITEMS, ORDERS]),
         ("order_item_count_mismatches", [ITEMS, ORDERS]),
+        ("publish_named_tables", [ITEMS, ORDERS]),
     ],
 )
 def test_tasks_follow_the_number_of_rows(spark, tmp_path, name, tables):
