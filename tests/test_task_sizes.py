@@ -20,6 +20,8 @@ from tillroll.sources.catalog import ITEMS, ORDERS, read_tables
         ("monthly_revenue_reconciliation", [ITEMS, ORDERS]),
         ("order_item_count_mismatches", [ITEMS, ORDERS]),
         ("publish_named_tables", [ITEMS, ORDERS]),
+        ("shop_analysis_run", [ITEMS, ORDERS]),
+        ("monthly_product_profit_rank", [ITEMS]),
     ],
 )
 def test_tasks_follow_the_number_of_rows(spark, tmp_path, name, tables):

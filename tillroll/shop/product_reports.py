@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import ratio
 from tillroll.functions.periods import month_label, month_number
 from tillroll.operators.ordering import running_totals
+from tillroll.operators.partitions import task_count
 from tillroll.operators.ranking import with_dense_rank
 from tillroll.shop.sales import catalogue, product_sales
 from tillroll.sources.workspace import checkpoint
@@ -20,7 +21,8 @@ def monthly_product_profit_rank(
     profit is unknown. ``descending`` finds the most profitable and puts unknown profits last. An
     item costs the shop its product's cost even if it has no price.
     """
-    sold = product_sales(items, products, month_number("created_at"), "name", "cost")
+    month = month_number("created_at")
+    sold = product_sales(items, products, month, "name", "cost", tasks=task_count(items))
     cost = F.col("cost") * F.col("units")
     profits = sold.select(
         F.col("period").alias("month_year"),

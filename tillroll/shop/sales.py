@@ -30,14 +30,18 @@ def purchases(orders: DataFrame) -> DataFrame:
 
 
 def product_sales(
-    items: DataFrame, products: DataFrame, period: Column, *columns: str
+    items: DataFrame, products: DataFrame, period: Column, *columns: str, tasks: int | None = None
 ) -> DataFrame:
-    """``units`` and ``revenue`` per ``period`` and catalogue product, with some of its columns."""
-    return (
-        items.groupBy(period.alias("period"), "product_id")
-        .agg(F.count("*").alias("units"), F.sum("sale_price").alias("revenue"))
-        .join(catalogue(products, *columns), "product_id")
+    """``units`` and ``revenue`` per ``period`` and catalogue product, with some of its columns.
+
+    The sums, among which no product is hot, are spread over ``tasks`` partitions if that is given.
+    """
+    sold = items.groupBy(period.alias("period"), "product_id").agg(
+        F.count("*").alias("units"), F.sum("sale_price").alias("revenue")
     )
+    if tasks is not None:
+        sold = sold.repartition(tasks, "product_id")
+    return sold.join(catalogue(products, *columns), "product_id")
 
 
 def category_sales(items: DataFrame, products: DataFrame, period: Column) -> DataFrame:
