@@ -4,13 +4,17 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_rows
-from tests.tables import deliver
+from tests.tables import deliver, make_frame
 from tillroll.models import queries
+from tillroll.models.contenders import contending_companions
 from tillroll.models.product_model import OVERALL, ProductModel
 from tillroll.models.recommendations import recommend
+from tillroll.operators.partitions import ROWS_PER_TASK_SETTING
+from tillroll.sources import files
 from tillroll.sources.catalog import ITEMS, ORDERS, PRODUCTS
 
 CHARTS = (
@@ -20,19 +24,38 @@ CHARTS = (
 
 
 @pytest.fixture
-def checkpointed(monkeypatch) -> list[int]:
-    """The number of rows in each checkpoint that the test makes."""
-    sizes, checkpoint = [], DataFrame.checkpoint
+def checkpointed(spark, monkeypatch) -> list[int]:
+    """The number of rows in each checkpoint that the test makes, compressed ones included."""
+    sizes, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
 
     def counted(rows):
         kept = checkpoint(rows)
         sizes.append(kept.count())
         return kept
 
+    def counted_table(writer, path, **options):
+        parquet(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
     monkeypatch.setattr(DataFrame, "checkpoint", counted)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_table)
     return sizes
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The folder of each table that the test writes. A checkpoint, which would stay, fails it."""
+    folders, parquet = [], DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        parquet(writer, path, **options)
+        folders.append(path)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: pytest.fail("A checkpoint stays"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return folders
+
+
 def deliver_best_seller(folder) -> int:
     """A shop whose product 0 has 600 buyers and 200 weak companions. Returns its items' number."""
     baskets = [(0, 100 + user % 200) for user in range(600)]
@@ -62,6 +85,32 @@ def test_a_backtest_does_not_list_all_companions_either(spark, tmp_path, checkpo
     assert max(checkpointed) < 5 * items
 
 
+def test_only_the_results_of_steps_stay_on_disk(spark, tmp_path, written):
+    deliver_best_seller(tmp_path)
+    offers = queries.product_recommendations(spark, str(tmp_path), str(tmp_path / "model"))
+    assert offers.count() == 5 * 2400
+    # Six steps, and the two tables of the saved model.
+    assert sum(bool(files.list_names(spark, folder)) for folder in written) == 8
+
+
+def test_buyers_take_turns_and_none_is_left_out(spark, checkpointed):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, 10)
+    users, others = range(40), range(1, 51)
+    bought = make_frame(session, "user_id bigint, product_id bigint", [(u, 0) for u in users])
+    bars = make_frame(session, "user_id bigint, bar double", [(u, 0.01) for u in users])
+    charts = make_frame(session, CHARTS, [("A", p, p, "A", 0.02, 0.02) for p in others])
+    links = make_frame(
+        session,
+        "product_id bigint, companion_id bigint, affinity double",
+        [(0, p, 1 / p) for p in others],
+    )
+    drawn = contending_companions(bought, bars, ProductModel(charts, links), 30.0, 0.3)
+    expected = [(u, p, 1 / p) for u in users for p in others]
+    assert_rows(drawn, expected)
+    assert max(checkpointed) < len(expected) / 2
+
+
 @pytest.mark.parametrize(("prior", "pull"), [(30.0, 0.3), (1.0, 2.0)])
 def test_weak_links_count_as_if_all_were_followed(spread_frame, prior, pull):
     draw = random.Random(1)

@@ -11,14 +11,16 @@ the other half. A buyer thus follows only strong links, and the weak ones are lo
 for the few products that came half way. No offer is lost, and every link counts in its weight.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.product_model import OVERALL, ProductModel
 from tillroll.operators.joins import KeyProbe, balanced_join, lookup
-from tillroll.operators.partitions import task_count
+from tillroll.operators.partitions import filled_tasks, task_count
 from tillroll.operators.totals import add_up
-from tillroll.sources.workspace import checkpoint, sized_checkpoint
+from tillroll.sources.workspace import checkpoint, compact_step, sized_checkpoint
 
 # Links are followed a little below the bar, lest rounding hide one that just reaches it.
 _ROUNDING = 1e-9
@@ -26,6 +28,9 @@ _ROUNDING = 1e-9
 # The level of everything that is weaker still, zero included.
 _LAST_LEVEL = 40
 
+# Buyers take turns in up to this many passes, so that only one pass's pairs are on disk at a time.
+_MOST_PASSES = 4
+
 _OFFER = ["user_id", "companion_id"]
 _LINK = ["product_id", "companion_id"]
 
@@ -40,6 +45,18 @@ def contending_companions(
     """
     links = sized_checkpoint(_levelled_links(model, prior, pull))
     sources = checkpoint(_sources(bought, bars, links))
+    passes = min(filled_tasks(sources), _MOST_PASSES)
+    turns = [F.pmod(F.xxhash64("user_id"), passes) == turn for turn in range(passes)]
+    parts = [
+        compact_step(_whole_affinities, sources.where(due), links, bought.where(due), prior, pull)
+        for due in turns
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _whole_affinities(
+    sources: DataFrame, links: DataFrame, bought: DataFrame, prior: float, pull: float
+) -> DataFrame:
     contenders = checkpoint(_follow_strong_links(sources, links, bought, prior, pull))
     strong = contenders.select(*_OFFER, "affinity")
     whole = add_up(_OFFER, strong, _weak_links(contenders, sources, links))

@@ -10,7 +10,7 @@ from tillroll.operators.ordering import running_totals
 from tillroll.shop.baskets import product_pairs
 from tillroll.shop.sales import catalogue
 from tillroll.sources.saved import SavedTables
-from tillroll.sources.workspace import checkpoint, sized_checkpoint
+from tillroll.sources.workspace import checkpoint, compact_step
 
 OVERALL = "overall"
 
@@ -30,8 +30,7 @@ class ProductModel:
     @classmethod
     def learn(cls, bought: DataFrame, items: DataFrame, products: DataFrame) -> "ProductModel":
         """Learn the charts from who bought what, and the companions from the items' baskets."""
-        charts, companions = _charts(bought, products), _companions(items)
-        return cls(sized_checkpoint(charts), sized_checkpoint(companions))
+        return cls(compact_step(_charts, bought, products), compact_step(_companions, items))
 
     def save(self, path: str) -> "ProductModel":
         """Make this the current model at a path, and return it as loaded from there."""

@@ -28,7 +28,7 @@ from tillroll.sources.catalog import (
     read_table,
     read_tables,
 )
-from tillroll.sources.workspace import checkpoint, output_folder, releasing_shuffles
+from tillroll.sources.workspace import checkpoint, compact_step, output_folder
 
 
 def rfm_clusters(
@@ -85,9 +85,8 @@ def product_recommendations(
 ) -> DataFrame:
     """The products to offer each buyer, among those that they have not bought yet."""
     orders, items, products = read_tables(spark, data_dir, ORDERS, ITEMS, PRODUCTS)
-    with releasing_shuffles(spark):
-        bought = checkpoint(recommendations.bought_products(orders, items))
-        model = ProductModel.learn(bought, items, products).save(output_folder(spark, output_dir))
+    bought = compact_step(recommendations.bought_products, orders, items)
+    model = ProductModel.learn(bought, items, products).save(output_folder(spark, output_dir))
     return recommendations.recommend(orders, bought, model, count, prior)
 
 

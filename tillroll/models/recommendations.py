@@ -25,7 +25,7 @@ from tillroll.models.product_model import OVERALL, ProductModel
 from tillroll.operators.joins import lookup
 from tillroll.operators.partitions import task_count
 from tillroll.operators.time_ranges import created_within
-from tillroll.sources.workspace import checkpoint, releasing_shuffles, sized_checkpoint
+from tillroll.sources.workspace import checkpoint, compact_step, releasing_shuffles, sized_checkpoint
 
 # Everyone's taste weighs as much as this many products of a buyer's own history. The best value
 # depends on the shop, and can be found with backtest().
@@ -68,14 +68,13 @@ def recommend(
     ``bought`` is a checkpoint of :func:`bought_products`. Offers have a ``rank`` from 1, and their
     weight as ``score``. A buyer gets fewer only if the catalogue has run out.
     """
-    with releasing_shuffles(bought.sparkSession):
-        entries = model.charts.select("product_id", *_ENTRY)
-        owned = lookup(bought, entries, "product_id").drop("product_id")
-        shelves = checkpoint(_shelves(owned, orders.select("user_id").dropna()))
-        from_charts = checkpoint(_chart_offers(owned, shelves, model.charts, count, prior))
-        last = from_charts.where(F.col("rank") == count)
-        bars = last.select("user_id", F.col("weight").alias("bar"))
-        drawn = checkpoint(contending_companions(bought, bars, model, prior, pull))
+    entries = model.charts.select("product_id", *_ENTRY)
+    owned = lookup(bought, entries, "product_id").drop("product_id")
+    shelves = compact_step(_shelves, owned, orders.select("user_id").dropna())
+    from_charts = compact_step(_chart_offers, owned, shelves, model.charts, count, prior)
+    last = from_charts.where(F.col("rank") == count)
+    bars = last.select("user_id", F.col("weight").alias("bar"))
+    drawn = compact_step(contending_companions, bought, bars, model, prior, pull)
     companions = _ranked(_weighed(_shelved(drawn, shelves, model.charts), prior, pull), count)
     tasks = task_count(from_charts, drawn)
     offers = _best_offers(from_charts.unionByName(companions).repartition(tasks, "user_id"), count)

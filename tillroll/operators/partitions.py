@@ -18,7 +18,13 @@ def task_count(*tables: DataFrame, times: int = 1) -> int:
 
     The rows are counted, so the tables should be stored or checkpointed ones.
     """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(filled_tasks(*tables, times=times), cores)
+
+
+def filled_tasks(*tables: DataFrame, times: int = 1) -> int:
+    """As :func:`task_count`, but at least one in all, however many cores there are."""
     spark = tables[0].sparkSession
     rows = times * reduce(DataFrame.union, (table.select() for table in tables)).count()
     per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, _ROWS_PER_TASK_DEFAULT))
-    return max(ceil(rows / per_task), spark.sparkContext.defaultParallelism)
+    return max(ceil(rows / per_task), 1)

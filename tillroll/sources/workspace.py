@@ -4,8 +4,9 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,12 @@ from tillroll.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A compressed row can take as little as three bytes, so a task reads no more than this of them.
+_COMPACT_SPLIT_BYTES = 8 << 20
+
+# The folders that the running compact step has written, or None outside of one.
+_step_folders: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -71,6 +78,8 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, for a result that is read again."""
+    if _step_folders.get() is not None:
+        return _compressed(rows)
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
@@ -97,5 +106,42 @@ def sized_checkpoint(rows: DataFrame) -> DataFrame:
 
     A plain one inherits the estimate of its plan, which after a join is far too high to broadcast.
     """
+    if _step_folders.get() is not None:
+        return _compressed(rows)
     with cached(rows) as measured:
         return checkpoint(measured)
+
+
+def compact_step(build: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """Compute ``build(rows, *arguments)``, and leave only its compressed result on disk.
+
+    The checkpoints that it makes on the way are compressed tables too. They are removed once the
+    result is complete, so ``build`` must not hand them on by any other way.
+    """
+    spark = rows.sparkSession
+    usual_split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split = str(min(usual_split, _COMPACT_SPLIT_BYTES))
+    interim = []
+    with (
+        releasing_shuffles(spark),
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", split),
+    ):
+        outer = _step_folders.set(interim)
+        try:
+            built = build(rows, *arguments)
+        finally:
+            _step_folders.reset(outer)
+        result = _compressed(built)
+    for folder in interim:
+        files.remove_folder(spark, folder)
+    return result
+
+
+def _compressed(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    writer = rows.write.option("parquet.block.size", _COMPACT_SPLIT_BYTES)
+    writer.parquet(folder, compression="zstd")
+    if (interim := _step_folders.get()) is not None:
+        interim.append(folder)
+    return spark.read.schema(rows.schema).parquet(files.literally(folder))
