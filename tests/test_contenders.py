@@ -93,6 +93,14 @@ def test_only_the_results_of_steps_stay_on_disk(spark, tmp_path, written):
     assert sum(bool(files.list_names(spark, folder)) for folder in written) == 8
 
 
+def test_a_backtest_leaves_only_the_results_of_its_steps(spark, tmp_path, written):
+    deliver_best_seller(tmp_path)
+    deliver(tmp_path, ORDERS, "order_id user_id created_at", [(9000, 0, "2023-08-01")])
+    deliver(tmp_path, ITEMS, "order_id product_id", [(9000, 2)])
+    assert queries.recommendation_backtest(spark, str(tmp_path)).count() == 5
+    assert sum(bool(files.list_names(spark, folder)) for folder in written) == 7
+
+
 def test_buyers_take_turns_and_none_is_left_out(spark, checkpointed):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, 10)

@@ -25,7 +25,7 @@ from tillroll.models.product_model import OVERALL, ProductModel
 from tillroll.operators.joins import lookup
 from tillroll.operators.partitions import task_count
 from tillroll.operators.time_ranges import created_within
-from tillroll.sources.workspace import checkpoint, compact_step, releasing_shuffles, sized_checkpoint
+from tillroll.sources.workspace import checkpoint, compact_step, sized_checkpoint
 
 # Everyone's taste weighs as much as this many products of a buyer's own history. The best value
 # depends on the shop, and can be found with backtest().
@@ -97,10 +97,9 @@ def backtest(
     """
     earlier = created_within(orders, None, cutoff)
     their_items = lookup(items, earlier.select("order_id").distinct(), "order_id", "left_semi")
-    with releasing_shuffles(orders.sparkSession):
-        bought = checkpoint(bought_products(earlier, items))
-        model = ProductModel.learn(bought, their_items, products)
-        later = checkpoint(bought_products(created_within(orders, cutoff, None), items))
+    bought = compact_step(bought_products, earlier, items)
+    model = ProductModel.learn(bought, their_items, products)
+    later = compact_step(bought_products, created_within(orders, cutoff, None), items)
     offers = recommend(earlier, bought, model, count, prior, pull)
     return (
         offers.join(later.select("user_id").distinct(), "user_id")
