@@ -4,12 +4,17 @@ from math import ceil
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import write_awkward_tables
 from tillroll import plain_sql
+from tillroll.operators import ordering
 from tillroll.operators.partitions import ROWS_PER_TASK_SETTING
+from tillroll.operators.ranking import with_tiles
+from tillroll.plans.publishing import publish_tables
 from tillroll.registry import all_queries
-from tillroll.sources.catalog import ITEMS, ORDERS, read_tables
+from tillroll.sources.catalog import ITEMS, ORDERS, read_table, read_tables
+from tillroll.sources.saved import SavedTables
+from tillroll.sources.workspace import checkpoint
 
 
 @pytest.mark.parametrize(
@@ -42,3 +47,40 @@ def test_tasks_follow_the_number_of_rows(spark, tmp_path, name, tables):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert ceil(rows / per_task) in {stage.numCompletedTasks for stage in stages if stage}
+
+
+def test_tiles_are_found_in_slices_of_bounded_size(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 20)
+    session.conf.set(ROWS_PER_TASK_SETTING, 100)
+    sizes = []
+
+    def measured(rows):
+        sliced = checkpoint(rows)
+        sizes.extend(size for _, size in sliced.groupBy("_slice").count().collect())
+        return sliced
+
+    monkeypatch.setattr(ordering, "checkpoint", measured)
+    rows = session.range(0, 2000, numPartitions=4)
+    tiled = with_tiles(rows, {"up": rows.id, "down": -rows.id}, "id")
+    assert_rows(tiled, [(n, 1 + n // 400, 5 - n // 400) for n in range(2000)])
+    assert sum(sizes) == 4000 and max(sizes) < 500
+
+
+def test_publishing_reads_in_small_splits_and_restores_the_session(spark, tmp_path, monkeypatch):
+    write_awkward_tables(tmp_path, seed=4)
+    session, replace, splits = spark.newSession(), SavedTables.replace, {}
+    session.conf.set(ROWS_PER_TASK_SETTING, 50)
+
+    def order_splits():
+        return read_table(session, str(tmp_path), ORDERS).rdd.getNumPartitions()
+
+    def measured(tables, rows, name):
+        splits[name] = order_splits()
+        replace(tables, rows, name)
+
+    monkeypatch.setattr(SavedTables, "replace", measured)
+    usual = order_splits()
+    figures = publish_tables(session, str(tmp_path))
+    assert assert_matches_sql(figures, plain_sql.statement("publish_tables"), str(tmp_path)) == 6
+    assert splits["dashboard"] > usual == order_splits()

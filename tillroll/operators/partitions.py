@@ -2,16 +2,24 @@
 
 Spark merges shuffle partitions by their compressed bytes. Narrow rows take some twenty times that
 in a task that groups, sorts and joins them, so such a step names its number of partitions itself.
+Scans, and the shuffles that Spark adds on its own, are held down by :func:`small_tasks`.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources.workspace import session_setting
 
 ROWS_PER_TASK_SETTING = "spark.tillroll.rowsPerTask"
 _ROWS_PER_TASK_DEFAULT = "500000"
 
+# A narrow row takes less than this in a Parquet file or a compressed shuffle.
+_BYTES_PER_ROW = 32
+
 
 def task_count(*tables: DataFrame, times: int = 1) -> int:
     """Enough tasks for the rows of all the tables, ``times`` over, and at least one for each core.
@@ -26,5 +34,29 @@ def filled_tasks(*tables: DataFrame, times: int = 1) -> int:
     """As :func:`task_count`, but at least one in all, however many cores there are."""
     spark = tables[0].sparkSession
     rows = times * reduce(DataFrame.union, (table.select() for table in tables)).count()
-    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, _ROWS_PER_TASK_DEFAULT))
-    return max(ceil(rows / per_task), 1)
+    return max(ceil(rows / _rows_per_task(spark)), 1)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Size file splits and merged shuffle partitions for narrow rows, for the actions of a block.
+
+    Unlike naming the partitions, this lets a grouping shrink its rows before they are shuffled.
+    A session that has smaller sizes keeps them.
+    """
+    most = _BYTES_PER_ROW * _rows_per_task(spark)
+
+    def lowered(key: str) -> AbstractContextManager[None]:
+        usual = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(key))
+        return session_setting(spark, key, str(min(usual, most)))
+
+    with (
+        lowered("spark.sql.files.maxPartitionBytes"),
+        lowered("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+        lowered("spark.sql.adaptive.coalescePartitions.minPartitionSize"),
+    ):
+        yield
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, _ROWS_PER_TASK_DEFAULT))

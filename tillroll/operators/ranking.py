@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import Order, rows_at
+from tillroll.operators.partitions import small_tasks
 from tillroll.sources.workspace import checkpoint
 
 
@@ -31,7 +32,9 @@ def with_tiles(
     row with which each tile starts, for all measures in one range shuffle, and then tiles every
     row where it lies by comparing it with those few.
     """
-    rows = checkpoint(rows.withColumns(dict(measures)))
+    with small_tasks(rows.sparkSession):
+        rows = checkpoint(rows.withColumns(dict(measures)))
+        starts = _tile_starts(rows, list(measures), key, tiles)
     types = dict(rows.dtypes)
 
     def tile(name: str, starts: list[Row]) -> Column:
@@ -43,7 +46,6 @@ def with_tiles(
         ]
         return sum((flag.cast("int") for flag in reached), F.lit(1))
 
-    starts = _tile_starts(rows, list(measures), key, tiles)
     return rows.withColumns({name: tile(name, starts[name]) for name in measures})
 
 

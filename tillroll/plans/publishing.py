@@ -13,6 +13,7 @@ from tillroll.customers.metrics import rfm_metrics
 from tillroll.customers.segments import BEST_SEGMENT, customers_in_segment
 from tillroll.defaults import RUN_DATE
 from tillroll.functions.money import decimals_as_doubles
+from tillroll.operators.partitions import small_tasks
 from tillroll.shop.category_reports import Growth, category_monthly_metrics
 from tillroll.sources import catalog
 from tillroll.sources.saved import SavedTables, attach_tables
@@ -69,8 +70,9 @@ def publish_tables(
         "segment_customers": customers_in_segment(metrics, segment_score, segment),
     }
     tables = SavedTables(spark, output_folder(spark, output_dir))
-    for name, rows in edition.items():
-        tables.replace(rows, name)
+    with small_tasks(spark):
+        for name, rows in edition.items():
+            tables.replace(rows, name)
     tables.commit()
     attach_tables(spark, tables.path)
     return checkpoint(spark.sql(_CONTROL_FIGURES))
